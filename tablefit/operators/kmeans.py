@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablefit.functions.vectors import ColumnLike, all_finite, argmin, col, seeded_uniform, squared_distance
-from tablefit.session import maybe_broadcast
+from tablefit.session import maybe_broadcast, scratch_folder
 
 
 def require_finite(xs: Sequence[ColumnLike]) -> Column:
@@ -179,12 +179,15 @@ def grouped_lloyd(
     group's point farthest from its centroid.  Returns the final centroids
     with a ``steps`` column.
     """
-    cent = start.select(group, "cluster", *xs, F.lit(False).alias("_done"), F.lit(0).alias("steps")).checkpoint()
+    spark = points.sparkSession
+    folder = scratch_folder(spark, "grouped-lloyd")
+    cent = _written(start.select(group, "cluster", *xs, F.lit(False).alias("_done"), F.lit(0).alias("steps")), f"{folder}/step-0")
     n_groups = cent.select(group).distinct().count()
-    for _ in range(max_iter):
-        active = cent.where(~F.col("_done"))
-        if active.limit(1).count() == 0:
+    n_active = n_groups
+    for step in range(1, max_iter + 1):
+        if n_active == 0:
             break
+        active = cent.where(~F.col("_done"))
         pal = _palettes(active, group, xs)
         assigned = assign_to_palette(points, pal, xs, n_groups, group)
         sums = assigned.groupBy(group, F.col("_choice.cluster").alias("cluster")).agg(
@@ -214,5 +217,108 @@ def grouped_lloyd(
             group, "cluster", *xs, ((gmax <= F.lit(tol)) & ~F.col("_has_empty")).alias("_done"), (F.col("steps") + 1).alias("steps")
         )
         done = cent.where(F.col("_done"))
-        cent = done.unionByName(new_active).checkpoint()
+        cent = _written(done.unionByName(new_active), f"{folder}/step-{step}")
+        n_active = cent.where(~F.col("_done")).select(group).distinct().count()
     return cent.drop("_done")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a small per-step table to the shared scratch folder and read it back.
+
+    This cuts the lineage of the iteration in one job, and a lost executor
+    never forces earlier steps to be recomputed.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+# Groups with at most this many distinct points run their k-means inside one
+# task; larger groups run the distributed steps above.
+LOCAL_GROUP_LIMIT = 200_000
+
+
+def grouped_kmeans(
+    points: DataFrame,
+    start: DataFrame,
+    group: str,
+    xs: Sequence[str],
+    max_iter: int = 20,
+    tol: float = 1e-3,
+    reseed_empty: bool = False,
+    local_limit: int = LOCAL_GROUP_LIMIT,
+) -> DataFrame:
+    """Per-group k-means that splits hot groups from the rest.
+
+    Groups with at most ``local_limit`` distinct weighted points (a bound on
+    the memory one task needs) run all their steps in one task with NumPy,
+    cogrouped with their start centroids.  Larger groups, such as one photo
+    holding a third of all pixels, run the distributed steps of
+    :func:`grouped_lloyd`, so no task ever holds such a group whole.  Both
+    paths follow the same rules and give the same centroids.
+    """
+    # Fresh column ids on each input, since both usually derive from one table.
+    points = points.toDF(*points.columns)
+    start = start.toDF(*start.columns)
+    sizes = points.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    large = sizes.where(F.col("_size") > local_limit).select(group).persist()
+    try:
+        n_large = large.count()
+        small_points = points.join(maybe_broadcast(large, n_large), group, "left_anti").toDF(*points.columns)
+        small_start = start.join(maybe_broadcast(large, n_large), group, "left_anti").toDF(*start.columns)
+        d = len(xs)
+        out_schema = f"{group} {_type_of(points, group)}, cluster INT, " + ", ".join(f"{x} DOUBLE" for x in xs) + ", steps INT"
+
+        def run(pts, st):
+            import pandas as pd
+
+            if st.empty:
+                return pd.DataFrame(columns=[group, "cluster", *xs, "steps"])
+            st = st.sort_values("cluster")
+            cent = st[list(xs)].to_numpy(float)
+            x = pts[list(xs)].to_numpy(float).reshape(-1, d)
+            w = pts["_w"].to_numpy(float)
+            cent, steps = _local_lloyd(x, w, cent, max_iter, tol, reseed_empty)
+            out = pd.DataFrame(cent, columns=list(xs))
+            out.insert(0, "cluster", st["cluster"].to_numpy().astype("int32"))
+            out.insert(0, group, st[group].iloc[0])
+            out["steps"] = steps
+            return out
+
+        local = small_points.groupBy(group).cogroup(small_start.groupBy(group)).applyInPandas(run, out_schema)
+        if n_large == 0:
+            return local
+        big_points = points.join(F.broadcast(large), group)
+        big_start = start.join(F.broadcast(large), group)
+        distributed = grouped_lloyd(big_points, big_start, group, xs, max_iter, tol, reseed_empty)
+        return local.unionByName(distributed.select(group, "cluster", *xs, F.col("steps").cast("int")))
+    finally:
+        large.unpersist()
+
+
+def _type_of(df: DataFrame, name: str) -> str:
+    return df.schema[name].dataType.simpleString()
+
+
+def _local_lloyd(x: np.ndarray, w: np.ndarray, cent: np.ndarray, max_iter: int, tol: float, reseed_empty: bool):
+    """The per-group rules of :func:`grouped_lloyd`, for one group in memory."""
+    k = cent.shape[0]
+    steps = 0
+    for _ in range(max_iter):
+        d2 = ((x[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2)
+        idx = np.argmin(d2, axis=1)
+        wsum = np.bincount(idx, weights=w, minlength=k)
+        new = cent.copy()
+        for j in range(x.shape[1]):
+            s = np.bincount(idx, weights=w * x[:, j], minlength=k)
+            filled = wsum > 0
+            new[filled, j] = s[filled] / wsum[filled]
+        empty = np.nonzero(wsum == 0)[0]
+        if reseed_empty and empty.size:
+            far = int(np.argmax(d2[np.arange(x.shape[0]), idx]))
+            new[empty[0]] = x[far]
+        moved = np.sqrt(((new - cent) ** 2).sum(axis=1)).max()
+        cent = new
+        steps += 1
+        if moved <= tol and not (reseed_empty and empty.size):
+            break
+    return cent, steps

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.vectors import argmin, squared_distance
-from tablefit.operators.kmeans import assign_to_palette, first_distinct_start, grouped_lloyd, weighted_points, _palettes
+from tablefit.operators.kmeans import _palettes, _written, assign_to_palette, first_distinct_start, grouped_kmeans, weighted_points
+from tablefit.session import scratch_folder
 from tablefit.sources.tables import read_table
 from tablefit.sources.text import write_vectors
 
@@ -39,11 +40,10 @@ def fit_palettes(pixels: DataFrame, max_iter: int, tol: float = 1e-3, reseed_emp
     Returns photo_id, cluster, red, green, blue, steps.
     """
     start = first_distinct_start(pixels, "photo_id", "pixel_id", RGB, PALETTE_SIZE)
-    colours = weighted_points(pixels, "photo_id", RGB).persist()
-    try:
-        return grouped_lloyd(colours, start, "photo_id", RGB, max_iter=max_iter, tol=tol, reseed_empty=reseed_empty)
-    finally:
-        colours.unpersist()
+    colours = weighted_points(pixels, "photo_id", RGB)
+    palette = grouped_kmeans(colours, start, "photo_id", RGB, max_iter=max_iter, tol=tol, reseed_empty=reseed_empty)
+    # The palette table is small and read several times: keep it as a table.
+    return _written(palette, scratch_folder(pixels.sparkSession, "palettes"))
 
 
 def _palette_report(pixels: DataFrame, palette: DataFrame) -> DataFrame:
