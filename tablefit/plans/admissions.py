@@ -254,3 +254,57 @@ def monthly_admission_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _MONTHLY_SCHEMA = "month_start DATE, n_rows BIGINT, intercept DOUBLE, w_exam1 DOUBLE, w_exam2 DOUBLE, error_rate DOUBLE"
+
+
+# DuckDB statements that state what the stored-model and split jobs return,
+# over tables registered under their own names.  The margin of the stored
+# model is 1.2 + 3.0 (exam1 - 62) / 17 + 2.8 (exam2 - 64) / 16.
+STORED_MARGIN_SQL = "(1.2 + 3.0 * ((exam1 - 62.0) / 17.0) + 2.8 * ((exam2 - 64.0) / 16.0))"
+
+ADMISSION_PROBABILITIES_SQL = f"""
+SELECT applicant_id,
+       CASE WHEN exam1 IS NULL OR exam2 IS NULL THEN NULL
+            ELSE 1.0 / (1.0 + exp(-{STORED_MARGIN_SQL})) END AS probability
+FROM applicants
+"""
+
+ADMISSION_DECISIONS_SQL = f"""
+SELECT applicant_id,
+       CASE WHEN exam1 IS NULL OR exam2 IS NULL THEN NULL
+            WHEN {STORED_MARGIN_SQL} >= 0 THEN 1 ELSE 0 END AS decision
+FROM applicants
+"""
+
+ADMISSION_ERROR_RATE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM applicants
+  WHERE exam1 IS NOT NULL AND exam2 IS NOT NULL AND isfinite(exam1) AND isfinite(exam2) AND admitted IN (0, 1)
+), d AS (
+  SELECT admitted, CASE WHEN {STORED_MARGIN_SQL} >= 0 THEN 1 ELSE 0 END AS decision FROM r
+)
+SELECT count(*)::BIGINT AS n_rows,
+       coalesce(sum(CASE WHEN decision <> admitted THEN 1 ELSE 0 END), 0)::BIGINT AS n_wrong,
+       CASE WHEN count(*) > 0 THEN sum(CASE WHEN decision <> admitted THEN 1 ELSE 0 END) / count(*) END AS error_rate
+FROM d
+"""
+
+STANDARDIZE_APPLICANTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM applicants
+  WHERE exam1 IS NOT NULL AND exam2 IS NOT NULL AND isfinite(exam1) AND isfinite(exam2)
+), s AS (
+  SELECT avg(exam1) AS m1, stddev_pop(exam1) AS s1, avg(exam2) AS m2, stddev_pop(exam2) AS s2 FROM r
+)
+SELECT applicant_id, admitted,
+       CASE WHEN s1 = 0 THEN 0.0 ELSE (exam1 - m1) / s1 END AS z_exam1,
+       CASE WHEN s2 = 0 THEN 0.0 ELSE (exam2 - m2) / s2 END AS z_exam2
+FROM r, s
+"""
+
+# The side of an applicant: the first 8 hex digits of md5('42:<id>') over 2^32, train when <= 0.7.
+SEEDED_RANDOM_SPLIT_SQL = """
+SELECT applicant_id,
+       CASE WHEN ('0x' || substr(md5('42:' || CAST(applicant_id AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0 <= 0.7
+            THEN 'train' ELSE 'test' END AS side
+FROM (SELECT DISTINCT applicant_id FROM applicants)
+"""

@@ -101,3 +101,18 @@ def chip_poly_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     test = with_terms(rows.where(F.col("tested_at") >= cutoff))
     held = error_rate(test, fit.model.decision(TERM_COLS), "accepted")
     return held.select(F.lit(fit.n_rows).cast("bigint").alias("n_train"), F.col("n_rows").alias("n_test"), "error_rate")
+
+
+# DuckDB statement for the 14 degree-4 terms of each test, from b^4 down to a.
+POLYNOMIAL_EXPAND_SQL = """
+WITH t AS (
+  SELECT test_id, any_value(accepted) AS accepted, any_value(test1) AS a, any_value(test2) AS b
+  FROM chip_tests GROUP BY test_id
+)
+SELECT test_id, accepted,
+       [b * b * b * b, a * (b * b * b), (a * a) * (b * b), (a * a * a) * b, a * a * a * a,
+        b * b * b, a * (b * b), (a * a) * b, a * a * a,
+        b * b, a * b, a * a,
+        b, a] AS terms
+FROM t
+"""

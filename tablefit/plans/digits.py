@@ -202,3 +202,39 @@ def digit_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, scaler, comps = scaled_components(spark, data_dir)
     lead = comps.leading(N_COMPONENTS)
     return rows.select("image_id", project(scale_array("pixels", scaler), lead.vectors).alias("scores"))
+
+
+# DuckDB statements for the digit-image checks and statistics.
+PIXEL_COLUMN_STATS_SQL = """
+WITH e AS (
+  SELECT unnest(pixels) AS x, unnest(generate_series(0, len(pixels) - 1)) AS idx FROM digit_images
+)
+SELECT idx::INTEGER AS idx, count(x)::BIGINT AS n, avg(x) AS mean, stddev_pop(x) AS sd
+FROM e WHERE x IS NOT NULL GROUP BY idx
+"""
+
+CHECK_DIGIT_INPUT_SQL = """
+WITH c AS (
+  SELECT CASE
+           WHEN pixels IS NULL OR len(pixels) <> 400 THEN 'wrong_width'
+           WHEN len(list_filter(pixels, lambda x: x IS NULL)) > 0 THEN 'null_pixel'
+           WHEN len(list_filter(pixels, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'non_finite'
+           WHEN digit IS NULL OR digit NOT BETWEEN 1 AND 10 THEN 'bad_label'
+           ELSE 'usable' END AS problem
+  FROM digit_images
+), names(problem) AS (
+  VALUES ('rows'), ('wrong_width'), ('null_pixel'), ('non_finite'), ('bad_label'), ('usable')
+)
+SELECT n.problem,
+       CASE WHEN n.problem = 'rows' THEN (SELECT count(*) FROM digit_images)
+            ELSE (SELECT count(*) FROM c WHERE c.problem = n.problem) END::BIGINT AS n_rows
+FROM names n
+"""
+
+ONE_VS_REST_EXPAND_SQL = """
+WITH u AS (
+  SELECT image_id, digit FROM digit_images
+  WHERE len(pixels) = 400 AND len(list_filter(pixels, lambda x: x IS NULL)) = 0 AND digit IS NOT NULL
+), k AS (SELECT DISTINCT digit AS class_id FROM u)
+SELECT image_id, class_id, CASE WHEN digit = class_id THEN 1.0 ELSE 0.0 END AS target FROM u, k
+"""

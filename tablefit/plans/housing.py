@@ -285,3 +285,34 @@ def house_price_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(train.n, n_test, rmse, rmse_best)], "n_train BIGINT, n_test BIGINT, rmse DOUBLE, rmse_best DOUBLE"
     )
+
+
+# DuckDB statements that state what the stored-model and least-squares jobs
+# return.  The stored model's prediction in price units is
+# (0.8 (sqft - 1900) / 750 - 0.1 (bedrooms - 3)) * 110000 + 330000.
+STORED_PRICE_SQL = "(0.0 + 0.8 * ((sqft - 1900.0) / 750.0) + (-0.1) * ((bedrooms - 3.0) / 1.0))"
+
+PREDICT_LISTING_PRICES_SQL = f"""
+SELECT listing_id, listed_at, {STORED_PRICE_SQL} * 110000.0 + 330000.0 AS predicted_price FROM listings
+"""
+
+LISTING_HALF_MSE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM listings
+  WHERE sqft IS NOT NULL AND bedrooms IS NOT NULL AND price IS NOT NULL
+    AND isfinite(sqft) AND isfinite(price)
+)
+SELECT count(*)::BIGINT AS n_rows,
+       avg(pow((price - 330000.0) / 110000.0 - {STORED_PRICE_SQL}, 2)) / 2 AS half_mse
+FROM r
+"""
+
+TOWN_PROFIT_LEAST_SQUARES_SQL = """
+WITH r AS (
+  SELECT population AS x, truck_profit AS y FROM towns
+  WHERE population IS NOT NULL AND truck_profit IS NOT NULL AND isfinite(population) AND isfinite(truck_profit)
+), f AS (SELECT regr_intercept(y, x) AS b, regr_slope(y, x) AS w, count(*) AS n FROM r)
+SELECT b AS intercept, w AS weight, (b + 3.5 * w) * 10000 AS profit_at_35000,
+       (b + 7.0 * w) * 10000 AS profit_at_70000, n::BIGINT AS n_rows
+FROM f
+"""

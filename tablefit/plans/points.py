@@ -174,3 +174,39 @@ def legacy_shift_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.select("point_id", s1.alias("s1"), s2.alias("s2"))
 
 
+
+
+# DuckDB statements for cost and quantization against the given centroids
+# (2, 7), (5, 2.5), (9, 6.5) over the distinct blobs points.
+BLOB_POINTS_SQL = """
+SELECT point_id, any_value(x1) AS x1, any_value(x2) AS x2 FROM plane_points
+WHERE dataset = 'blobs' AND x1 IS NOT NULL AND x2 IS NOT NULL GROUP BY point_id
+"""
+
+KMEANS_COST_SQL = f"""
+WITH p AS ({BLOB_POINTS_SQL})
+SELECT count(*)::BIGINT AS n_points,
+       coalesce(sum(least(pow(x1 - 2.0, 2) + pow(x2 - 7.0, 2), pow(x1 - 5.0, 2) + pow(x2 - 2.5, 2),
+                          pow(x1 - 9.0, 2) + pow(x2 - 6.5, 2))), 0.0) AS cost
+FROM p
+"""
+
+QUANTIZE_POINTS_SQL = f"""
+WITH p AS ({BLOB_POINTS_SQL}), d AS (
+  SELECT point_id, pow(x1 - 2.0, 2) + pow(x2 - 7.0, 2) AS d0, pow(x1 - 5.0, 2) + pow(x2 - 2.5, 2) AS d1,
+         pow(x1 - 9.0, 2) + pow(x2 - 6.5, 2) AS d2 FROM p
+), c AS (
+  SELECT point_id, CASE WHEN d0 <= d1 AND d0 <= d2 THEN 0 WHEN d1 <= d2 THEN 1 ELSE 2 END AS cluster FROM d
+)
+SELECT point_id, cluster, [2.0, 5.0, 9.0][cluster + 1] AS c_x1, [7.0, 2.5, 6.5][cluster + 1] AS c_x2 FROM c
+"""
+
+LEGACY_SHIFT_SCALING_SQL = """
+WITH p AS (
+  SELECT point_id, any_value(x1) AS x1, any_value(x2) AS x2 FROM plane_points
+  WHERE dataset = 'ellipse' AND x1 IS NOT NULL AND x2 IS NOT NULL GROUP BY point_id
+), s AS (SELECT avg(x1) AS m1, stddev_pop(x1) AS s1, avg(x2) AS m2, stddev_pop(x2) AS s2 FROM p)
+SELECT point_id, CASE WHEN s1 = 0 THEN x1 ELSE x1 - m1 / s1 END AS s1,
+       CASE WHEN s2 = 0 THEN x2 ELSE x2 - m2 / s2 END AS s2
+FROM p, s
+"""
