@@ -117,27 +117,68 @@ def stream_chip_hourly_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each copy of a test is classified on arrival (its hour, whether it came
     more than two hours after the hour ended, and whether the model is
-    wrong).  Per test only its earliest-received copy counts; the stream
-    keeps one row per test and hour in its state and the final table sums
-    per hour.
+    wrong).  Per test only its earliest-received copy counts, and that copy
+    also decides the hour, since copies sent again may carry another test
+    time.  The stream keeps one row per test in its state; hourly counts are
+    summed from the sink, so no per-hour state is held open by the stream.
     """
     sink, ckpt = stream_folders(spark, "stream_chip_hourly_error", data_dir)
     rows = read_table_stream(spark, data_dir, "chip_tests")
-    hour = F.date_trunc("hour", "tested_at")
+    # The UTC hour, whatever the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("tested_at") / 3600) * 3600)
     late = F.col("received_at") > hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATE_AFTER}")
     m = F.lit(CHIP_MONITOR_INTERCEPT) + F.lit(CHIP_MONITOR_SQUARES[0]) * F.col("test1") * F.col("test1") + F.lit(
         CHIP_MONITOR_SQUARES[1]
     ) * F.col("test2") * F.col("test2")
     decision = (m >= 0).cast("int")
-    per_test = rows.groupBy("test_id", hour.alias("hour_start")).agg(
-        F.min_by(F.struct(late.alias("late"), (decision != F.col("accepted")).alias("wrong")), F.col("received_at")).alias("first")
+    copy = F.struct(
+        F.col("received_at"),
+        hour.alias("hour_start"),
+        late.alias("late"),
+        (decision != F.col("accepted")).alias("wrong"),
     )
+    # The struct orders by received_at first, so min picks the earliest copy.
+    per_test = rows.groupBy("test_id").agg(F.min(copy).alias("first"))
     run_to_completion(per_test, sink, ckpt, output_mode="update")
-    seen = read_sink(spark, sink, "rows", "test_id BIGINT, hour_start TIMESTAMP, first STRUCT<late: BOOLEAN, wrong: BOOLEAN>, batch_id INT")
-    latest = seen.groupBy("test_id", "hour_start").agg(F.max_by("first", "batch_id").alias("first"))
+    seen = read_sink(
+        spark,
+        sink,
+        "rows",
+        "test_id BIGINT, first STRUCT<received_at: TIMESTAMP, hour_start: TIMESTAMP, late: BOOLEAN, wrong: BOOLEAN>, batch_id INT",
+    )
+    latest = seen.groupBy("test_id").agg(F.max_by("first", "batch_id").alias("first")).select(
+        F.col("first.hour_start").alias("hour_start"), "first"
+    )
     return latest.groupBy("hour_start").agg(
         F.sum((~F.col("first.late")).cast("long")).alias("n_tests"),
         F.sum((~F.col("first.late") & F.col("first.wrong")).cast("long")).alias("n_wrong"),
         F.sum(F.col("first.late").cast("long")).alias("n_late"),
     ).select("hour_start", "n_tests", "n_wrong", "n_late", F.when(F.col("n_tests") > 0, F.col("n_wrong") / F.col("n_tests")).alias("error_rate"))
 
+
+
+# DuckDB statement of the hourly chip monitor's final table, over a table
+# registered as chip_tests (timestamps read in UTC).
+CHIP_HOURLY_ERROR_SQL = """
+WITH copies AS (
+    SELECT test_id,
+           received_at,
+           date_trunc('hour', tested_at) AS hour_start,
+           received_at > date_trunc('hour', tested_at) + INTERVAL 3 HOUR AS late,
+           CAST(1.0 - 1.8 * test1 * test1 - 1.5 * test2 * test2 >= 0 AS INTEGER) <> accepted AS wrong
+    FROM chip_tests
+),
+firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY test_id ORDER BY received_at, hour_start, late, wrong) AS rn
+    FROM copies
+)
+SELECT hour_start,
+       sum(CAST(NOT late AS BIGINT)) AS n_tests,
+       sum(CAST(NOT late AND wrong AS BIGINT)) AS n_wrong,
+       sum(CAST(late AS BIGINT)) AS n_late,
+       CASE WHEN sum(CAST(NOT late AS BIGINT)) > 0
+            THEN sum(CAST(NOT late AND wrong AS BIGINT)) / sum(CAST(NOT late AS BIGINT)) END AS error_rate
+FROM firsts
+WHERE rn = 1
+GROUP BY hour_start
+"""

@@ -46,8 +46,22 @@ def idempotent_writer(sink: str, tables: Callable[[DataFrame], dict[str, DataFra
     return write
 
 
+# Keyed de-duplication state grows with the number of distinct keys, so it
+# lives in RocksDB on local disk rather than in executor memory.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Choose the RocksDB state store unless the session names another one."""
+    current = spark.conf.get(STATE_STORE_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STORE)
+
+
 def run_to_completion(stream: DataFrame, sink: str, checkpoint: str, tables=None, output_mode: str = "append") -> None:
     """Process everything available now, then stop."""
+    use_disk_state_store(stream.sparkSession)
     query = (
         stream.writeStream.foreachBatch(idempotent_writer(sink, tables))
         .outputMode(output_mode)
