@@ -370,10 +370,19 @@ def _partial_gradient(theta: np.ndarray, width: int, loss: str, classes: np.ndar
 def persisted(df: DataFrame) -> DataFrame:
     """Keep a training table in memory (spilling to disk) for repeated passes.
 
-    The table's lineage is a scan plus a projection, so a lost executor's
-    blocks are recomputed from the source; no lineage grows across steps.
+    A table with fewer partitions than the cluster has cores (a small table
+    stored as one file) is first spread over all cores, since every later
+    pass runs one task per partition; a large table keeps its partitions.
+    The lineage is a scan plus a projection, so a lost executor's blocks are
+    recomputed from the source; no lineage grows across steps.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return spread(df).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` with at least one partition per core of the cluster."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 __all__ = [

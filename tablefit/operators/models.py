@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +19,7 @@ from pyspark.sql import types as T
 
 from tablefit.functions.vectors import ColumnLike, argmax, col, dot, sigmoid
 from tablefit.operators.gradient import Params
-from tablefit.operators.scaling import Scaler, scale_array
+from tablefit.operators.scaling import Scaler
 
 
 def _scaled(xs: Sequence[ColumnLike], scaler: Scaler | None) -> list[Column]:
@@ -84,15 +87,22 @@ class OneVsRestModel:
     scaler: Scaler | None = None
 
     def margins(self, features: ColumnLike) -> Column:
-        """Array of every class's margin, in class order."""
-        z = scale_array(features, self.scaler) if self.scaler is not None else col(features)
-        weights = F.array(*[F.array(*[F.lit(float(v)) for v in p.weights]) for p in self.models])
-        intercepts = F.array(*[F.lit(float(p.intercept)) for p in self.models])
-
-        def one(w):
-            return F.aggregate(F.zip_with(w, z, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-
-        return F.zip_with(F.transform(weights, one), intercepts, lambda m, b: m + b)
+        """Array of every class's margin, in class order.
+
+        Null when the features are null, of another width or hold a null or
+        NaN.  Scaling and all k dot products run as one NumPy matrix product
+        per Arrow batch: the k x d weights would otherwise be k x d
+        interpreted lambda calls per row.
+        """
+        weights = np.array([p.weights for p in self.models], dtype=float)
+        intercepts = np.array([p.intercept for p in self.models], dtype=float)
+        width = weights.shape[1]
+        if self.scaler is not None:
+            mean = np.asarray(self.scaler.mean, dtype=float)
+            std = np.asarray(self.scaler.std, dtype=float)
+        else:
+            mean, std = np.zeros(width), np.ones(width)
+        return _margins_udf(weights, intercepts, mean, std)(col(features))
 
     def predict_class(self, margins: ColumnLike) -> Column:
         """Class with the largest margin; the lowest class id wins ties."""
@@ -112,3 +122,32 @@ class OneVsRestModel:
         )
         rows = [(int(c), float(p.intercept), [float(v) for v in p.weights]) for c, p in zip(self.classes, self.models)]
         return spark.createDataFrame(rows, schema)
+
+
+def _margins_udf(weights: np.ndarray, intercepts: np.ndarray, mean: np.ndarray, std: np.ndarray):
+    """Pandas UDF: ``b + W z`` per row with ``z = (x - mean) / std`` (0 where std is 0)."""
+    width = weights.shape[1]
+    safe_std = np.where(std == 0.0, 1.0, std)
+    keep = std != 0.0
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def margins(features: pd.Series) -> pd.Series:
+        out = [None] * len(features)
+        rows, idx = [], []
+        for i, v in enumerate(features):
+            if v is None or len(v) != width:
+                continue
+            x = np.asarray(v, dtype=float)
+            if np.isnan(x).any():
+                continue
+            rows.append(x)
+            idx.append(i)
+        if rows:
+            x = np.vstack(rows)
+            z = np.where(keep, (x - mean) / safe_std, 0.0)
+            m = z @ weights.T + intercepts
+            for i, row in zip(idx, m):
+                out[i] = row
+        return pd.Series(out, dtype=object)
+
+    return margins

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.operators.gradient import persisted
 from tablefit.functions.vectors import all_finite, dot, sigmoid
 from tablefit.operators.features import random_split, split_side
 from tablefit.operators.fitting import error_rate, fit_logistic_scaled
@@ -150,7 +151,7 @@ def admission_converged_model(spark: SparkSession, data_dir: str, tol: float = 1
     rows = labelled_applicants(read_table(spark, data_dir, "applicants"))
     stats = fit_scaler(rows, list(EXAMS))
     zs = stats.features.scale(list(EXAMS))
-    train = rows.select(*[z.alias(f"z{i}") for i, z in enumerate(zs)], F.col("admitted").cast("double").alias("y")).persist()
+    train = rows.select(*[z.alias(f"z{i}") for i, z in enumerate(zs)], F.col("admitted").cast("double").alias("y")).transform(persisted)
     try:
         theta = np.zeros(3)
         cols = [F.lit(1.0), F.col("z0"), F.col("z1")]
@@ -225,7 +226,7 @@ def monthly_admission_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     start = 1
     if saved is not None:
         start, theta = saved[0] + 1, np.asarray(saved[1]["theta"], float)
-    train = rows.select("month_start", *EXAMS, F.col("admitted").cast("double").alias("y")).persist()
+    train = rows.select("month_start", *EXAMS, F.col("admitted").cast("double").alias("y")).transform(persisted)
     try:
         for t in range(start, ADMISSION_SETTINGS.iterations + 1):
             aggs = []

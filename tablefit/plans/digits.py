@@ -54,15 +54,18 @@ def train_one_vs_rest(images: DataFrame, job: str = "digit_one_vs_rest") -> tupl
     last finished step.
     """
     spark = images.sparkSession
-    rows = usable_images(images)
-    n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
-    classes = sorted(r[0] for r in rows.select("digit").distinct().collect())
-    train = persisted(rows.select(scale_array("pixels", scaler).alias("features"), F.col("digit").alias("label")))
-    log = StepLog(spark, state_folder(spark, job, n, scaler.mean, scaler.std, classes, DIGIT_SETTINGS))
+    rows = persisted(usable_images(images).select("pixels", "digit"))
     try:
-        params = descend_wide(train, "features", "label", WIDTH, DIGIT_SETTINGS, classes=classes, state=log)
+        n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
+        classes = sorted(r[0] for r in rows.select("digit").distinct().collect())
+        train = persisted(rows.select(scale_array("pixels", scaler).alias("features"), F.col("digit").alias("label")))
+        log = StepLog(spark, state_folder(spark, job, n, scaler.mean, scaler.std, classes, DIGIT_SETTINGS))
+        try:
+            params = descend_wide(train, "features", "label", WIDTH, DIGIT_SETTINGS, classes=classes, state=log)
+        finally:
+            train.unpersist()
     finally:
-        train.unpersist()
+        rows.unpersist()
     return OneVsRestModel(tuple(classes), tuple(params), scaler), n
 
 

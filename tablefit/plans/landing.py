@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.operators.gradient import persisted
 from tablefit.operators.fitting import fit_linear_scaled
 from tablefit.operators.kmeans import lloyd, seeded_start
 from tablefit.plans import admissions, chips, digits, housing, photos, points
@@ -128,7 +129,7 @@ def digits_from_files(spark: SparkSession, data_dir: str, quarantine_path: str |
 
 def blob_clusters_from_files(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     rows = _folder_rows(spark, data_dir, "blobs", False, quarantine_path)
-    pts = rows.select("file_name", "line_no", F.col("features")[0].alias("x1"), F.col("features")[1].alias("x2")).persist()
+    pts = rows.select("file_name", "line_no", F.col("features")[0].alias("x1"), F.col("features")[1].alias("x2")).transform(persisted)
     try:
         start = seeded_start(pts, points.XS, points.K_BLOBS, ["file_name", "line_no"])
         result = lloyd(pts, points.XS, start, max_iter=100, tol=1e-9)
@@ -158,7 +159,7 @@ def pixel_quantization_from_files(spark: SparkSession, data_dir: str, quarantine
     pixels = rows.select(
         F.col("file_name").alias("photo_id"), F.col("line_no").alias("pixel_id"),
         *[F.col("features")[j].alias(c) for j, c in enumerate(photos.RGB)],
-    ).persist()
+    ).transform(persisted)
     palette = photos.fit_palettes(pixels, max_iter=300, reseed_empty=True)
     out = photos.quantize_photos(pixels, palette).select(
         F.col("photo_id").alias("file_name"), F.col("pixel_id").alias("line_no"), "cluster", *photos.RGB

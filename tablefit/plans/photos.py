@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.operators.gradient import persisted
 from tablefit.functions.vectors import argmin, squared_distance
 from tablefit.operators.kmeans import _palettes, _written, assign_to_palette, first_distinct_start, grouped_kmeans, weighted_points
 from tablefit.session import scratch_folder
@@ -61,14 +62,14 @@ def _palette_report(pixels: DataFrame, palette: DataFrame) -> DataFrame:
 
 def photo_palette_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's 16-colour palette from its first distinct colours, at most 20 steps."""
-    pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB).persist()
+    pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB).transform(persisted)
     palette = fit_palettes(pixels, max_iter=20)
     return _palette_report(pixels, palette)
 
 
 def photo_palettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's palette run to a k-means fixed point where every colour has pixels."""
-    pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB).persist()
+    pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB).transform(persisted)
     palette = fit_palettes(pixels, max_iter=300, reseed_empty=True)
     return _palette_report(pixels, palette).drop("photo_cost")
 
@@ -87,7 +88,7 @@ def quantize_photos(pixels: DataFrame, palette: DataFrame) -> DataFrame:
 
 def photo_color_quantization(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Replace every pixel by its photo's palette colour; optionally write tab-separated lines."""
-    pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB).persist()
+    pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB).transform(persisted)
     palette = fit_palettes(pixels, max_iter=300, reseed_empty=True)
     out = quantize_photos(pixels, palette)
     if output_path is not None:

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.operators.gradient import persisted
 from tablefit.operators.kmeans import lloyd, nearest, require_finite, seeded_start
 from tablefit.operators.pca import decompose
 from tablefit.operators.scaling import Scaler
@@ -51,7 +52,7 @@ def _cluster_rows(spark: SparkSession, centroids: np.ndarray, sizes, cost: float
 
 def cluster_points(points: DataFrame, k: int = K_BLOBS, seed: int = 1):
     """Seeded k-means refined by Lloyd steps to a fixed point, numbered by x1."""
-    points = points.select("point_id", *XS).persist()
+    points = points.select("point_id", *XS).transform(persisted)
     try:
         start = seeded_start(points, XS, k, ["point_id"], seed)
         result = lloyd(points, XS, start, max_iter=100, tol=1e-9)
@@ -69,7 +70,7 @@ def blob_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lloyd steps from three fixed centroids: a fully determined clustering."""
-    points = dataset_points(read_table(spark, data_dir, "plane_points"), "blobs").select(*XS).persist()
+    points = dataset_points(read_table(spark, data_dir, "plane_points"), "blobs").select(*XS).transform(persisted)
     try:
         result = lloyd(points, XS, FIXED_START, max_iter=20, tol=1e-3)
     finally:

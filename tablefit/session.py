@@ -14,27 +14,29 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+# Private folders of local sessions that name no checkpoint folder, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; jobs keep intermediate
-    tables and resumable state there.  Only a local session without the
-    setting gets a fresh private folder of its own.
+    tables and resumable state there, under names that do not depend on the
+    application, so a restarted application finds the state of the last one.
+    Only a local session without the setting gets a fresh private folder.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(path)
-        return sc.getCheckpointDir() or path
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
-    path = tempfile.mkdtemp(prefix="tablefit-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="tablefit-checkpoint-")
+        path = _LOCAL_ROOTS[sc.applicationId]
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return path
 
 
 def state_folder(spark: SparkSession, job: str, *fingerprint: object) -> str:
@@ -43,10 +45,21 @@ def state_folder(spark: SparkSession, job: str, *fingerprint: object) -> str:
     The key hashes parameters and statistics of the input, so a rerun over the
     same data finds its earlier progress and a run over other data does not.
     """
-    digest = hashlib.sha256(repr(fingerprint).encode()).hexdigest()[:20]
+    digest = hashlib.sha256(repr(_stable(fingerprint)).encode()).hexdigest()[:20]
     return f"{checkpoint_root(spark).rstrip('/')}/tablefit-state/{job}/{digest}"
 
 
+def _stable(value: object) -> object:
+    """Floats to 10 significant digits, so sums added in another order match."""
+    if isinstance(value, float):
+        return f"{value:.10g}"
+    if isinstance(value, (list, tuple)):
+        return tuple(_stable(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted((str(k), _stable(v)) for k, v in value.items()))
+    return value
+
+
 def scratch_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run's intermediate tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/tablefit-scratch/{job}-{uuid.uuid4().hex}"
