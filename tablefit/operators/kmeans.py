@@ -287,8 +287,8 @@ def grouped_kmeans(
         local = small_points.groupBy(group).cogroup(small_start.groupBy(group)).applyInPandas(run, out_schema)
         if n_large == 0:
             return local
-        big_points = points.join(F.broadcast(large), group)
-        big_start = start.join(F.broadcast(large), group)
+        big_points = points.join(maybe_broadcast(large, n_large), group)
+        big_start = start.join(maybe_broadcast(large, n_large), group)
         distributed = grouped_lloyd(big_points, big_start, group, xs, max_iter, tol, reseed_empty)
         return local.unionByName(distributed.select(group, "cluster", *xs, F.col("steps").cast("int")))
     finally:
