@@ -28,9 +28,20 @@ SAMPLE_CHIPS = ((-0.21947, -0.016813), (0.60426, 0.59722))
 HOLDOUT_CUTOFF = "2026-10-01 00:00:00"
 
 
+# Columns that order the copies of a test: the copy received first counts.
+COPY_ORDER = ("received_at", "tested_at", "test1", "test2", "accepted", "lot_id")
+
+
 def one_per_test(chips: DataFrame) -> DataFrame:
-    """One row per test_id: a test sent again repeats the same values."""
-    return chips.dropDuplicates(["test_id"])
+    """One row per test_id: the copy received first, the same copy whatever the partitioning.
+
+    A test sent again may repeat its values or, when an id was reused, carry
+    other ones; ties in arrival time fall to the remaining columns in order.
+    The minimum is a partial aggregation, so a test id repeated many times is
+    still reduced in parallel.
+    """
+    first = F.min(F.struct(*[F.col(c) for c in COPY_ORDER])).alias("_first")
+    return chips.groupBy("test_id").agg(first).select("test_id", *[F.col(f"_first.{c}").alias(c) for c in COPY_ORDER])
 
 
 def with_terms(df: DataFrame, a: str = "test1", b: str = "test2") -> DataFrame:
@@ -106,8 +117,12 @@ def chip_poly_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statement for the 14 degree-4 terms of each test, from b^4 down to a.
 POLYNOMIAL_EXPAND_SQL = """
 WITH t AS (
-  SELECT test_id, any_value(accepted) AS accepted, any_value(test1) AS a, any_value(test2) AS b
-  FROM chip_tests GROUP BY test_id
+  SELECT test_id, accepted, test1 AS a, test2 AS b
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY test_id ORDER BY received_at, tested_at, test1, test2, accepted, lot_id) AS rn
+    FROM chip_tests
+  ) WHERE rn = 1
 )
 SELECT test_id, accepted,
        [b * b * b * b, a * (b * b * b), (a * a) * (b * b), (a * a * a) * b, a * a * a * a,
