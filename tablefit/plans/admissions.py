@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.operators.gradient import persisted
+from tablefit.functions.times import utc_instant, utc_month_start
 from tablefit.functions.vectors import all_finite, dot, sigmoid
 from tablefit.operators.features import random_split, split_side
 from tablefit.operators.fitting import error_rate, fit_logistic_scaled
@@ -100,7 +101,7 @@ def standardize_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_stored_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit scaling on applications before July, apply it unchanged to later ones."""
     a = read_table(spark, data_dir, "applicants").dropDuplicates()
-    cutoff = F.lit(SCALER_CUTOFF).cast("timestamp")
+    cutoff = utc_instant(SCALER_CUTOFF)
     fit_rows = a.where((F.col("applied_at") < cutoff) & all_finite(EXAMS))
     scaler = fit_scaler(fit_rows, list(EXAMS)).features
     z1, z2 = scaler.scale(list(EXAMS))
@@ -191,34 +192,42 @@ def monthly_admission_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     All months train together: every pass carries, for each month, sums over
     the rows up to that month scaled with that month's statistics, so the
     whole job is one statistics pass, ten step passes and one error pass,
-    however many months there are.  Finished months are stored; a rerun over
-    the same input reads them back instead of refitting.
+    however many months there are.  The models of all months are stored
+    after every step, so a rerun over the same input continues after the last
+    stored step instead of refitting.
     """
-    rows = labelled_applicants(read_table(spark, data_dir, "applicants")).withColumn(
-        "month_start", F.trunc(F.col("applied_at"), "month")
-    )
-    monthly = rows.groupBy("month_start").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(x).alias(f"mean_{x}") for x in EXAMS],
-        *[F.var_pop(x).alias(f"var_{x}") for x in EXAMS],
-    ).orderBy("month_start").collect()
-    months = [r["month_start"] for r in monthly]
+    applicants = read_table(spark, data_dir, "applicants")
+    # Every month with any applicants row gets a model, even one whose rows are unusable.
+    months = sorted(r[0] for r in applicants.select(utc_month_start("applied_at")).distinct().collect() if r[0] is not None)
     if not months:
         return spark.createDataFrame([], _MONTHLY_SCHEMA)
+    rows = labelled_applicants(applicants).withColumn("month_start", utc_month_start("applied_at"))
+    by_month = {
+        r["month_start"]: r
+        for r in rows.groupBy("month_start")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.avg(x).alias(f"mean_{x}") for x in EXAMS],
+            *[F.var_pop(x).alias(f"var_{x}") for x in EXAMS],
+        )
+        .collect()
+    }
     # Merge per-month counts, means and variances into running statistics.
     scalers, counts = [], []
     n, mean, m2 = 0, np.zeros(2), np.zeros(2)
-    for r in monthly:
-        nb = r["n"]
-        mb = np.array([r[f"mean_{x}"] for x in EXAMS], float)
-        m2b = np.array([r[f"var_{x}"] for x in EXAMS], float) * nb
-        delta = mb - mean
-        tot = n + nb
-        mean = mean + delta * nb / tot
-        m2 = m2 + m2b + delta**2 * n * nb / tot
-        n = tot
+    for month in months:
+        r = by_month.get(month)
+        if r is not None:
+            nb = r["n"]
+            mb = np.array([r[f"mean_{x}"] for x in EXAMS], float)
+            m2b = np.array([r[f"var_{x}"] for x in EXAMS], float) * nb
+            delta = mb - mean
+            tot = n + nb
+            mean = mean + delta * nb / tot
+            m2 = m2 + m2b + delta**2 * n * nb / tot
+            n = tot
         counts.append(n)
-        scalers.append(Scaler(tuple(mean), tuple(float(np.sqrt(v / n)) for v in m2)))
+        scalers.append(Scaler(tuple(mean), tuple(float(np.sqrt(v / n)) if n else 0.0 for v in m2)))
     log = StepLog(spark, state_folder(spark, "monthly_admission_refit", data_dir, [(str(m), c) for m, c in zip(months, counts)]))
     saved = log.latest()
     k = len(months)
@@ -237,7 +246,7 @@ def monthly_admission_refit(spark: SparkSession, data_dir: str) -> DataFrame:
                 aggs += [F.sum(F.when(inside, r)), *[F.sum(F.when(inside, r * zj)) for zj in z]]
             vals = np.array(train.agg(*aggs).first(), dtype=float).reshape(k, 3)
             eta = ADMISSION_SETTINGS.step / np.sqrt(t)
-            theta = theta - eta * vals / np.asarray(counts, float)[:, None]
+            theta = theta - eta * vals / np.maximum(np.asarray(counts, float), 1.0)[:, None]
             log.save(t, {"theta": theta.tolist()})
         wrong_aggs = []
         for i, month in enumerate(months):
@@ -247,8 +256,11 @@ def monthly_admission_refit(spark: SparkSession, data_dir: str) -> DataFrame:
         wrong = train.agg(*wrong_aggs).first()
     finally:
         train.unpersist()
+    # A month with no usable rows up to its end has no model.
     out = [
         (months[i], counts[i], float(theta[i, 0]), float(theta[i, 1]), float(theta[i, 2]), float(wrong[i] or 0) / counts[i])
+        if counts[i]
+        else (months[i], 0, None, None, None, None)
         for i in range(k)
     ]
     return spark.createDataFrame(out, _MONTHLY_SCHEMA)

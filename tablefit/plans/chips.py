@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions.times import utc_instant
 from tablefit.operators.features import n_polynomial_terms, polynomial_terms, polynomial_values
 from tablefit.operators.fitting import LogisticFit, error_rate, fit_logistic_scaled
 from tablefit.operators.gradient import DescentSettings
@@ -107,7 +108,7 @@ def chip_error_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
 def chip_poly_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on tests before October, measure the error on later tests."""
     rows = one_per_test(read_table(spark, data_dir, "chip_tests"))
-    cutoff = F.lit(HOLDOUT_CUTOFF).cast("timestamp")
+    cutoff = utc_instant(HOLDOUT_CUTOFF)
     fit = fit_chips(rows.where(F.col("tested_at") < cutoff))
     test = with_terms(rows.where(F.col("tested_at") >= cutoff))
     held = error_rate(test, fit.model.decision(TERM_COLS), "accepted")

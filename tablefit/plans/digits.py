@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions.times import utc_instant
 from tablefit.operators.features import one_vs_rest_expand as expand_classes
 from tablefit.operators.gradient import DescentSettings, descend_wide, persisted
 from tablefit.operators.models import OneVsRestModel
@@ -120,7 +121,7 @@ def one_vs_rest_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on scans before October, report accuracy on later scans."""
     images = usable_images(read_table(spark, data_dir, "digit_images"))
-    cutoff = F.lit(HOLDOUT_CUTOFF).cast("timestamp")
+    cutoff = utc_instant(HOLDOUT_CUTOFF)
     model, n_train = train_one_vs_rest(images.where(F.col("scanned_at") < cutoff), job="digit_classifier_holdout")
     test = scored_images(images.where(F.col("scanned_at") >= cutoff), model)
     return test.agg(

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions.times import utc_instant
 from tablefit.functions.vectors import all_finite
 from tablefit.operators.fitting import LinearFit, fit_linear_minibatch, fit_linear_scaled
 from tablefit.operators.gradient import (
@@ -267,7 +268,7 @@ def house_price_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     line follows from the test side's means and covariances.
     """
     sales = clean_sales(read_table(spark, data_dir, "listings"))
-    side = F.when(F.col("listed_at") < F.lit(HOLDOUT_CUTOFF).cast("timestamp"), "train").otherwise("test")
+    side = F.when(F.col("listed_at") < utc_instant(HOLDOUT_CUTOFF), "train").otherwise("test")
     rows = {r["side"]: r for r in sales.groupBy(side.alias("side")).agg(*covariance_aggregates(list(HOUSE_FEATURES), "price")).collect()}
     train = summary_from_row(rows["train"], 2) if "train" in rows else None
     test = summary_from_row(rows["test"], 2) if "test" in rows else None

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions.times import utc_date
 from tablefit.plans import digits, housing, photos
 from tablefit.sources.lines import LAYOUTS, parse_lines
 from tablefit.sources.tables import read_table
@@ -98,7 +99,7 @@ def stream_listing_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table_stream(spark, data_dir, "listings")
     keyed = rows.withColumn("_row", F.sha2(F.to_json(F.struct(*rows.columns)), 256)).dropDuplicates(["_row"])
     cols = ["sqft", "bedrooms", "price"]
-    day = F.to_date("listed_at").alias("listed_day")
+    day = utc_date("listed_at").alias("listed_day")
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in cols:
         aggs += [F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"mean_{c}"), F.stddev_pop(c).alias(f"sd_{c}")]

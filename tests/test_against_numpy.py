@@ -187,3 +187,19 @@ def test_digit_one_vs_rest(spark, data_root):
         assert [r.intercept, *r.weights] == pytest.approx(list(theta), rel=1e-7, abs=1e-10)
         assert r.error_rate == pytest.approx(error)
         assert r.n_rows == len(digit)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_monthly_refit_ends_with_the_full_model(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    months = sorted(admissions.monthly_admission_refit(spark, data_dir).collect(), key=lambda r: r.month_start)
+    full = admissions.admission_classifier(spark, data_dir).first()
+    last = months[-1]
+    assert last.n_rows == full.n_rows
+    assert [last.intercept, last.w_exam1, last.w_exam2, last.error_rate] == pytest.approx(
+        [full.intercept, full.w_exam1, full.w_exam2, full.error_rate], rel=1e-9, abs=1e-12
+    )
+    apps = _table(data_root, folder, "applicants")
+    utc_months = apps["applied_at"].dropna().dt.tz_convert("UTC").dt.strftime("%Y-%m").unique()
+    assert sorted(r.month_start.strftime("%Y-%m") for r in months) == sorted(utc_months)
+    assert [r.n_rows for r in months] == sorted(r.n_rows for r in months)
