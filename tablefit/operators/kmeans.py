@@ -274,6 +274,8 @@ def grouped_kmeans(
             if st.empty:
                 return pd.DataFrame(columns=[group, "cluster", *xs, "steps"])
             st = st.sort_values("cluster")
+            # A fixed point order makes every sum, and so every tie, the same in each run.
+            pts = pts.sort_values(list(xs), kind="stable")
             cent = st[list(xs)].to_numpy(float)
             x = pts[list(xs)].to_numpy(float).reshape(-1, d)
             w = pts["_w"].to_numpy(float)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablefit.plans import admissions, chips, digits, housing, points
+from tablefit.plans import admissions, chips, digits, housing, photos, points
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -203,3 +203,61 @@ def test_monthly_refit_ends_with_the_full_model(spark, data_root, folder):
     utc_months = apps["applied_at"].dropna().dt.tz_convert("UTC").dt.strftime("%Y-%m").unique()
     assert sorted(r.month_start.strftime("%Y-%m") for r in months) == sorted(utc_months)
     assert [r.n_rows for r in months] == sorted(r.n_rows for r in months)
+
+
+def _photo_pixels(data_root, folder):
+    px = _table(data_root, folder, "photo_pixels")
+    px = px[px["red"].notna() & px["green"].notna() & px["blue"].notna()].drop_duplicates("pixel_id")
+    return px.sort_values("pixel_id")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_photo_palette_fixed_start(spark, data_root, folder):
+    expected = {}
+    for photo, g in _photo_pixels(data_root, folder).groupby("photo_id"):
+        x = g[["red", "green", "blue"]].to_numpy(float)
+        start = []
+        for colour in map(tuple, x):
+            if colour not in start:
+                start.append(colour)
+            if len(start) == 16:
+                break
+        c = np.array(start)
+        for _ in range(20):
+            label = np.argmin(((x[:, None, :] - c[None]) ** 2).sum(axis=2), axis=1)
+            new = np.array([x[label == i].mean(axis=0) if np.any(label == i) else c[i] for i in range(len(c))])
+            moved = np.sqrt(((new - c) ** 2).sum(axis=1)).max()
+            c = new
+            if moved <= 1e-3:
+                break
+        d = ((x[:, None, :] - c[None]) ** 2).sum(axis=2)
+        label = np.argmin(d, axis=1)
+        for i in range(len(c)):
+            expected[(photo, i)] = (*c[i], int(np.sum(label == i)), d.min(axis=1).sum())
+    rows = photos.photo_palette_fixed_start(spark, f"{data_root}/{folder}").collect()
+    got = {(r.photo_id, r.cluster): (r.red, r.green, r.blue, r.n_pixels, r.photo_cost) for r in rows}
+    assert got.keys() == expected.keys()
+    for key, e in expected.items():
+        assert got[key][3] == e[3]
+        assert got[key][:3] + got[key][4:] == pytest.approx(e[:3] + e[4:], rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_photo_color_quantization_is_a_fixed_point(spark, data_root, folder):
+    px = _photo_pixels(data_root, folder)
+    rows = photos.photo_color_quantization(spark, f"{data_root}/{folder}").toPandas()
+    assert sorted(rows["pixel_id"]) == sorted(px["pixel_id"])
+    merged = rows.merge(px, on=["pixel_id", "photo_id"], suffixes=("", "_px"))
+    for photo, g in merged.groupby("photo_id"):
+        palette = g.groupby("cluster")[["red", "green", "blue"]].first()
+        assert len(palette) <= 16
+        x = g[["red_px", "green_px", "blue_px"]].to_numpy(float)
+        # Pixels of equal colour share a cluster.
+        assert (g.groupby(["red_px", "green_px", "blue_px"])["cluster"].nunique() == 1).all()
+        # Every palette colour is within 0.001 of the mean of its pixels.
+        means = g.groupby("cluster")[["red_px", "green_px", "blue_px"]].mean().to_numpy()
+        assert np.sqrt(((means - palette.to_numpy()) ** 2).sum(axis=1)).max() <= 1e-3 + 1e-12
+        # Every pixel sits at a nearest palette colour.
+        d = ((x[:, None, :] - palette.to_numpy()[None]) ** 2).sum(axis=2)
+        own = ((x - g[["red", "green", "blue"]].to_numpy(float)) ** 2).sum(axis=1)
+        assert np.all(own <= d.min(axis=1) + 1e-12)
