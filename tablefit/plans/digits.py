@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tablefit.functions.times import utc_instant
 from tablefit.operators.features import one_vs_rest_expand as expand_classes
@@ -98,6 +99,22 @@ def digit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_images(images, model).select("image_id", "digit", "predicted_digit", "margin")
 
 
+def digit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each true digit is read as each predicted digit by the one-vs-rest model.
+
+    One row per (digit, predicted_digit) pair that occurs, with its image
+    count and its share of that digit's images; the diagonal is the
+    per-digit accuracy.  The counts are a partial aggregation over the
+    scored images, so a digit holding most images is still summed in
+    parallel.
+    """
+    images = read_table(spark, data_dir, "digit_images")
+    model, _ = train_one_vs_rest(images)
+    pairs = scored_images(images, model).groupBy("digit", "predicted_digit").agg(F.count(F.lit(1)).alias("n_images"))
+    per_digit = F.sum("n_images").over(Window.partitionBy("digit"))
+    return pairs.select("digit", "predicted_digit", "n_images", (F.col("n_images") / per_digit).alias("share_of_digit"))
+
+
 def digit_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class model's probability for every usable image, one row per pair."""
     images = read_table(spark, data_dir, "digit_images")

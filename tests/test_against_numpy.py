@@ -261,3 +261,20 @@ def test_photo_color_quantization_is_a_fixed_point(spark, data_root, folder):
         d = ((x[:, None, :] - palette.to_numpy()[None]) ** 2).sum(axis=2)
         own = ((x - g[["red", "green", "blue"]].to_numpy(float)) ** 2).sum(axis=1)
         assert np.all(own <= d.min(axis=1) + 1e-12)
+
+
+def test_digit_confusion_matrix_adds_up(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    cells = digits.digit_confusion_matrix(spark, data_dir).collect()
+    model = digits.digit_one_vs_rest(spark, data_dir).first()
+    assert sum(c.n_images for c in cells) == model.n_rows
+    wrong = sum(c.n_images for c in cells if c.digit != c.predicted_digit)
+    assert wrong / model.n_rows == pytest.approx(model.error_rate)
+    preds = {}
+    for r in digits.digit_predictions(spark, data_dir).collect():
+        preds[(r.digit, r.predicted_digit)] = preds.get((r.digit, r.predicted_digit), 0) + 1
+    assert {(c.digit, c.predicted_digit): c.n_images for c in cells} == preds
+    by_digit = {}
+    for c in cells:
+        by_digit[c.digit] = by_digit.get(c.digit, 0.0) + c.share_of_digit
+    assert all(v == pytest.approx(1.0) for v in by_digit.values())
