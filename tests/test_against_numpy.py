@@ -1,6 +1,6 @@
 """Fitted jobs agree with plain NumPy versions of the same recurrences.
 
-Each reference below reads the table with pandas and follows the job's rules
+Each check below reads the table with pandas and follows the job's rules
 row by row on one machine; it shares no code with the library.
 """
 
