@@ -135,7 +135,7 @@ def weighted_points(points: DataFrame, group: str, xs: Sequence[str]) -> DataFra
     return points.groupBy(group, *xs).agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
-def _palettes(centroids: DataFrame, group: str, xs: Sequence[str]) -> DataFrame:
+def palettes_by_group(centroids: DataFrame, group: str, xs: Sequence[str]) -> DataFrame:
     """One row per group with its centroids as an array sorted by cluster (k is small)."""
     entry = F.struct(F.col("cluster"), *[F.col(x).alias(f"c{j}") for j, x in enumerate(xs)])
     return centroids.groupBy(group).agg(F.array_sort(F.collect_list(entry)).alias("_palette"))
@@ -181,14 +181,14 @@ def grouped_lloyd(
     """
     spark = points.sparkSession
     folder = scratch_folder(spark, "grouped-lloyd")
-    cent = _written(start.select(group, "cluster", *xs, F.lit(False).alias("_done"), F.lit(0).alias("steps")), f"{folder}/step-0")
+    cent = written_table(start.select(group, "cluster", *xs, F.lit(False).alias("_done"), F.lit(0).alias("steps")), f"{folder}/step-0")
     n_groups = cent.select(group).distinct().count()
     n_active = n_groups
     for step in range(1, max_iter + 1):
         if n_active == 0:
             break
         active = cent.where(~F.col("_done"))
-        pal = _palettes(active, group, xs)
+        pal = palettes_by_group(active, group, xs)
         assigned = assign_to_palette(points, pal, xs, n_groups, group)
         sums = assigned.groupBy(group, F.col("_choice.cluster").alias("cluster")).agg(
             F.sum("_w").alias("_n"), *[(F.sum(F.col(x) * F.col("_w")) / F.sum("_w")).alias(f"_m{j}") for j, x in enumerate(xs)]
@@ -217,12 +217,12 @@ def grouped_lloyd(
             group, "cluster", *xs, ((gmax <= F.lit(tol)) & ~F.col("_has_empty")).alias("_done"), (F.col("steps") + 1).alias("steps")
         )
         done = cent.where(F.col("_done"))
-        cent = _written(done.unionByName(new_active), f"{folder}/step-{step}")
+        cent = written_table(done.unionByName(new_active), f"{folder}/step-{step}")
         n_active = cent.where(~F.col("_done")).select(group).distinct().count()
     return cent.drop("_done")
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
+def written_table(df: DataFrame, path: str) -> DataFrame:
     """Write a small per-step table to the shared scratch folder and read it back.
 
     This cuts the lineage of the iteration in one job, and a lost executor

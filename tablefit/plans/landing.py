@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.operators.gradient import persisted
 from tablefit.operators.fitting import fit_linear_scaled
-from tablefit.operators.kmeans import lloyd, seeded_start
+from tablefit.operators.gradient import persisted
+from tablefit.operators.kmeans import lloyd, seeded_start, written_table
 from tablefit.plans import admissions, chips, digits, housing, photos, points
+from tablefit.session import scratch_folder
 from tablefit.sources.lines import labeled_rows, parse_lines, quarantine, vector_rows, write_quarantine
 from tablefit.sources.tables import read_table
 
@@ -159,7 +160,8 @@ def pixel_quantization_from_files(spark: SparkSession, data_dir: str, quarantine
     pixels = rows.select(
         F.col("file_name").alias("photo_id"), F.col("line_no").alias("pixel_id"),
         *[F.col("features")[j].alias(c) for j, c in enumerate(photos.RGB)],
-    ).transform(persisted)
+    )
+    pixels = written_table(pixels, scratch_folder(spark, "landed-pixels"))
     palette = photos.fit_palettes(pixels, max_iter=300, reseed_empty=True)
     out = photos.quantize_photos(pixels, palette).select(
         F.col("photo_id").alias("file_name"), F.col("pixel_id").alias("line_no"), "cluster", *photos.RGB

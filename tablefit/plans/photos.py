@@ -14,9 +14,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.operators.gradient import persisted
 from tablefit.functions.vectors import argmin, squared_distance
-from tablefit.operators.kmeans import _palettes, _written, assign_to_palette, first_distinct_start, grouped_kmeans, weighted_points
+from tablefit.operators.kmeans import (
+    assign_to_palette,
+    first_distinct_start,
+    grouped_kmeans,
+    palettes_by_group,
+    weighted_points,
+    written_table,
+)
 from tablefit.session import scratch_folder
 from tablefit.sources.tables import read_table
 from tablefit.sources.text import write_vectors
@@ -35,6 +41,18 @@ def clean_pixels(pixels: DataFrame) -> DataFrame:
     return pixels.where(F.col("red").isNotNull() & F.col("green").isNotNull() & F.col("blue").isNotNull()).dropDuplicates(["pixel_id"])
 
 
+def cleaned_pixel_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean pixels written once to the checkpoint folder and read back.
+
+    The photo jobs read the pixels three times (start colours, k-means,
+    quantization); a written table saves repeating the de-duplication
+    shuffle, cuts the lineage, and leaves no cached blocks behind the lazy
+    result.
+    """
+    pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB)
+    return written_table(pixels, scratch_folder(spark, "clean-pixels"))
+
+
 def fit_palettes(pixels: DataFrame, max_iter: int, tol: float = 1e-3, reseed_empty: bool = False) -> DataFrame:
     """Per photo: start at its first 16 distinct colours by pixel_id, then Lloyd steps.
 
@@ -44,13 +62,13 @@ def fit_palettes(pixels: DataFrame, max_iter: int, tol: float = 1e-3, reseed_emp
     colours = weighted_points(pixels, "photo_id", RGB)
     palette = grouped_kmeans(colours, start, "photo_id", RGB, max_iter=max_iter, tol=tol, reseed_empty=reseed_empty)
     # The palette table is small and read several times: keep it as a table.
-    return _written(palette, scratch_folder(pixels.sparkSession, "palettes"))
+    return written_table(palette, scratch_folder(pixels.sparkSession, "palettes"))
 
 
 def _palette_report(pixels: DataFrame, palette: DataFrame) -> DataFrame:
     """Pixel counts and squared-distance cost per photo and palette colour."""
     n_photos = palette.select("photo_id").distinct().count()
-    assigned = assign_to_palette(pixels, _palettes(palette, "photo_id", RGB), RGB, n_photos, "photo_id")
+    assigned = assign_to_palette(pixels, palettes_by_group(palette, "photo_id", RGB), RGB, n_photos, "photo_id")
     counts = assigned.groupBy("photo_id", F.col("_choice.cluster").alias("cluster")).agg(F.count(F.lit(1)).alias("n_pixels"))
     costs = assigned.groupBy("photo_id").agg(F.sum("_dist").alias("photo_cost"))
     return (
@@ -62,14 +80,14 @@ def _palette_report(pixels: DataFrame, palette: DataFrame) -> DataFrame:
 
 def photo_palette_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's 16-colour palette from its first distinct colours, at most 20 steps."""
-    pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB).transform(persisted)
+    pixels = cleaned_pixel_table(spark, data_dir)
     palette = fit_palettes(pixels, max_iter=20)
     return _palette_report(pixels, palette)
 
 
 def photo_palettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's palette run to a k-means fixed point where every colour has pixels."""
-    pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB).transform(persisted)
+    pixels = cleaned_pixel_table(spark, data_dir)
     palette = fit_palettes(pixels, max_iter=300, reseed_empty=True)
     return _palette_report(pixels, palette).drop("photo_cost")
 
@@ -77,7 +95,7 @@ def photo_palettes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantize_photos(pixels: DataFrame, palette: DataFrame) -> DataFrame:
     """Every pixel with its cluster and palette colour."""
     n_photos = palette.select("photo_id").distinct().count()
-    assigned = assign_to_palette(pixels, _palettes(palette, "photo_id", RGB), RGB, n_photos, "photo_id")
+    assigned = assign_to_palette(pixels, palettes_by_group(palette, "photo_id", RGB), RGB, n_photos, "photo_id")
     return assigned.select(
         "pixel_id",
         "photo_id",
@@ -88,7 +106,7 @@ def quantize_photos(pixels: DataFrame, palette: DataFrame) -> DataFrame:
 
 def photo_color_quantization(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Replace every pixel by its photo's palette colour; optionally write tab-separated lines."""
-    pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB).transform(persisted)
+    pixels = cleaned_pixel_table(spark, data_dir)
     palette = fit_palettes(pixels, max_iter=300, reseed_empty=True)
     out = quantize_photos(pixels, palette)
     if output_path is not None:
