@@ -96,23 +96,27 @@ def fit_logistic_scaled(
 ) -> LogisticFit:
     """Scaled logistic regression by fixed-step gradient descent.
 
-    One pass fits the scaler; the scaled training columns are persisted and
-    every step is one aggregation over them; a last pass counts errors.
+    The input is computed once into a persisted table of raw features and
+    label; the scaler is fitted on it, and every step (and the final error
+    pass) scales inside its own projection, so no pass recomputes the
+    input's scan or shuffles.
     """
-    stats = fit_scaler(df, xs)
+    raw = [f"x{j}" for j in range(len(xs))]
     train = persisted(
         df.select(
-            *[z.alias(f"z{j}") for j, z in enumerate(stats.features.scale(xs))],
+            *[col(x).alias(name) for x, name in zip(xs, raw)],
             col(y).cast("double").alias("y"),
             *(key_cols or []),
         )
     )
     try:
-        cols = [f"z{j}" for j in range(len(xs))]
-        params = descend_passes(train, cols, "y", settings, key_cols=key_cols, state=state)[0]
+        stats = fit_scaler(train, raw)
+        zs = stats.features.scale(raw)
+        params = descend_passes(train, zs, "y", settings, key_cols=key_cols, state=state)[0]
         if settings.l1 > 0:
             params = params.cleaned()
-        wrong = train.agg(F.avg((_decision(cols, params) != F.col("y")).cast("double"))).first()[0]
+        decision = (LinearModel(params).margin(zs) >= F.lit(0.0)).cast("double")
+        wrong = train.agg(F.avg((decision != F.col("y")).cast("double"))).first()[0]
     finally:
         train.unpersist()
     return LogisticFit(LogisticModel(params, stats.features), stats.n, float(wrong))
@@ -122,10 +126,6 @@ def _margin(cols: Sequence[str], p: Params) -> Column:
     return LinearModel(p).margin(cols)
 
 
-def _decision(cols: Sequence[str], p: Params) -> Column:
-    return (_margin(cols, p) >= F.lit(0.0)).cast("double")
-
-
 def error_rate(df: DataFrame, decision: Column, label: ColumnLike) -> DataFrame:
     """n_rows, n_wrong and their ratio (null when there are no rows)."""
     wrong = (decision.cast("double") != col(label).cast("double")).cast("long")
