@@ -21,3 +21,17 @@ def test_chip_hourly_error_survives_a_rerun(spark, data_root):
     first = sorted(tuple(r) for r in jobs.stream_chip_hourly_error(spark, data_dir).collect())
     again = sorted(tuple(r) for r in jobs.stream_chip_hourly_error(spark, data_dir).collect())
     assert first == again
+
+
+def test_streamed_lines_match_the_batch_ingest(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tablefit.plans import landing
+
+    data_dir = f"{data_root}/odd"
+    streamed = jobs.stream_ingest_lines(spark, data_dir)
+    good_labeled = streamed.where((F.col("status") == "good") & F.col("label").isNotNull())
+    got = sorted(tuple(r) for r in good_labeled.select("file_name", "line_no", "label", "features").collect())
+    batch = landing.ingest_labeled_lines(spark, data_dir)
+    expected = sorted(tuple(r) for r in batch.select("file_name", "line_no", "label", "features").collect())
+    assert got == expected
