@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.llm import bpe, fingerprints, languages, line_cleaning, mixing, token_counts, token_files
+from tablefit.llm import bpe, fingerprints, languages, line_cleaning, mixing, repeats, token_counts, token_files
 from tablefit.llm.words import count_words, text_or_empty
 from tablefit.session import checkpoint_root, scratch_folder
 from tablefit.sources.tables import table_path
@@ -93,6 +93,14 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without strings of 400 bytes that occur elsewhere too."""
+    cleaned = repeats.remove_repeats(documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select(
+        "doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.kept", 256).alias("kept_sha256")
+    )
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix takes from each document: doc_id, size, source_size, target, taken."""
     docs = documents(spark, data_dir)
