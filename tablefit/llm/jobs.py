@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.llm import bpe, fingerprints, languages, line_cleaning, mixing, repeats, token_counts, token_files
+from tablefit.llm import bpe, fingerprints, language_model, languages, line_cleaning, mixing, near_duplicates, repeats, token_counts, token_files
 from tablefit.llm.words import count_words, text_or_empty
 from tablefit.session import checkpoint_root, scratch_folder
 from tablefit.sources.tables import table_path
@@ -29,6 +29,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return bpe.read_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 0.8 of their five-word shingles: doc_id, class_id, n_links."""
+    return near_duplicates.near_duplicate_groups(documents(spark, data_dir))
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy token counts: doc_id, n_words, n_tokens."""
     return token_counts.count_tokens(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
@@ -93,6 +98,12 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked log-likelihood of each document under a network trained on all of them."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return language_model.score_texts(docs, language_model.train_network(docs))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document without strings of 400 bytes that occur elsewhere too."""
     cleaned = repeats.remove_repeats(documents(spark, data_dir).select("doc_id", "text"))

@@ -137,4 +137,5 @@ def judge_lines(docs: DataFrame, into: str = "lines") -> DataFrame:
         *(F.col(c).cast("long").alias(c) for c in counts),
         base.alias("base_failed"), (~base & enough).alias("kept"), F.col("cleaned"),
     )
-    return step.select("row.*", verdict.alias(into))
+    # Generated rows keep a later filter on the verdict from being evaluated inside the steps above.
+    return step.select("row", F.explode(F.array(verdict)).alias("verdict")).select("row.*", F.col("verdict").alias(into))
