@@ -190,6 +190,7 @@ def link_candidates(texts: DataFrame, threshold: float) -> DataFrame:
         values = data.view(np.uint32).reshape(-1, VALUES)
         group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         free = np.ones(len(node), bool)
+        claimed_by = np.arange(len(node))
         edges = []
         while free.any():
             # The first text of each group that no other one has claimed meets the whole group.
@@ -207,8 +208,13 @@ def link_candidates(texts: DataFrame, threshold: float) -> DataFrame:
                 same += (values[other, part] == values[mine, part]).sum(axis=1)
                 stay = same >= least
                 other, mine, same = other[stay], mine[stay], same[stay]
+            # Texts that another one claimed before are linked already; one edge to each such claim is enough.
+            fresh, claims = free[other], mine * len(node) + claimed_by[other]
+            keep = fresh.copy()
+            keep[np.flatnonzero(~fresh)[np.unique(claims[~fresh], return_index=True)[1]]] = True
+            claimed_by[other[fresh]] = mine[fresh]
             free[other] = False
-            edges.append((node[mine], node[other]))
+            edges.append((node[mine[keep]], node[other[keep]]))
         a, b = (np.concatenate([e[k] for e in edges]) for k in (0, 1))
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
