@@ -1,13 +1,13 @@
 """Token ids in compact files: frequency-ranked, byte-aligned codes with separate control bytes.
 
 Ids are replaced by their rank, the most frequent id first, so most take one
-byte.  A block of documents holds two streams: control bytes with the lengths
-of four codes each (two bits a code), and the codes' bytes without the zero
-bytes at their ends.  Decoding looks the lengths up in a table of 256 entries and
+byte.  A document has two streams: control bytes with the lengths of four codes
+each (two bits a code), and the codes' bytes without the zero bytes at their
+ends.  Decoding looks the lengths up in a table of 256 entries and
 gathers the bytes, all in NumPy.
 
-Blocks are rows of Parquet files, so Spark writes and commits them: a lost
-executor repeats its own blocks only.  Files and blocks follow ascending doc_id.
+Documents are rows of Parquet files, so Spark writes and commits them: a lost
+executor repeats its own files only.  Files and rows follow ascending doc_id.
 """
 
 from __future__ import annotations
@@ -21,29 +21,41 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.llm.batches import ragged, string_bytes, sums_of
 from tablefit.session import scratch_folder
 
-BLOCK_IDS = 1_000_000
 CODE_LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], np.uint8)
-BLOCK_SCHEMA = "shard int, block int, before long, doc_ids array<long>, sizes array<long>, control binary, data binary"
+FILE_SCHEMA = "shard int, before long, doc_id long, n_tokens long, control binary, data binary"
 
 
-def pack(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and code bytes of unsigned 32-bit integers."""
-    values = values.astype("<u4")
-    lengths = 1 + (values >= 1 << 8) + (values >= 1 << 16) + (values >= 1 << 24).astype(np.int64)
-    codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    codes[: len(values)] = lengths - 1
+def padded_places(counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """Where each code stands if every run of codes is filled up to a multiple of four, and their total."""
+    quads = -(-counts // 4) * 4
+    return ragged(np.cumsum(quads) - quads, counts), int(quads.sum())
+
+
+def pack(values: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and code bytes of each run ``offsets[i]:offsets[i + 1]`` of unsigned 32-bit integers."""
+    values, counts = values.astype("<u4"), np.diff(offsets)
+    lengths = 1 + (values >= 1 << 8).astype(np.uint8) + (values >= 1 << 16) + (values >= 1 << 24)
+    places, total = padded_places(counts)
+    codes = np.zeros(total, np.uint8)
+    codes[places] = lengths - 1
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4) < lengths[:, None]
-    return control.tobytes(), values.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
+    return binaries(control, -(-counts // 4)), binaries(data, sums_of(lengths, offsets))
+
+
+def binaries(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    cuts = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
 
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` integers that ``pack`` wrote."""
-    lengths = CODE_LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    values = np.zeros((count, 4), np.uint8)
-    values[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
+def unpack(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The integers of all runs that ``pack`` wrote, in a row."""
+    lengths = CODE_LENGTHS[string_bytes(control)[0]].reshape(-1)[padded_places(counts)[0]]
+    values = np.zeros((len(lengths), 4), np.uint8)
+    values[np.arange(4) < lengths[:, None]] = string_bytes(data)[0]
     return values.reshape(-1).view("<u4")
 
 
@@ -77,69 +89,64 @@ def write_token_files(encoded: DataFrame, path: str) -> np.ndarray:
     rank = np.zeros(int(ranking.max()) + 1 if len(ranking) else 1, np.uint32)
     rank[ranking] = np.arange(len(ranking))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, block, before = TaskContext.get().partitionId(), 0, 0
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("ids")
             offsets = lists.offsets.to_numpy().astype(np.int64)
-            ids, offsets = rank[lists.flatten().to_numpy(zero_copy_only=False)], offsets - offsets[0]
-            start = 0
-            while start < batch.num_rows:
-                stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + BLOCK_IDS, side="right")) - 1)
-                control, data = pack(ids[offsets[start] : offsets[stop]])
-                sizes = np.diff(offsets[start : stop + 1])
-                row = {
-                    "shard": [shard], "block": [block], "before": [before],
-                    "doc_ids": [batch.column("doc_id").slice(start, stop - start).to_pylist()],
-                    "sizes": [sizes], "control": [control], "data": [data],
-                }
-                yield pa.RecordBatch.from_pydict(row, schema=BLOCK_ARROW)
-                block, before, start = block + 1, before + int(sizes.sum()), stop
-
-    ordered = (
-        encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "ids")
-    )
-    ordered.mapInArrow(run, BLOCK_SCHEMA).write.parquet(path)
+            ids = rank[lists.flatten().to_numpy(zero_copy_only=False)]
+            control, data = pack(ids, offsets - offsets[0])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(offsets)), control, data],
+                names=["doc_id", "n_tokens", "control", "data"],
+            )
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
+            starts = pa.array(ends - batch.column("n_tokens").to_numpy())
+            before = int(ends[-1]) if len(ends) else before
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(ends), shard, np.int32)), starts, *batch.columns],
+                names=["shard", "before", *batch.schema.names],
+            )
+
+    filled = encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    short = filled.mapInArrow(shorten, "doc_id long, n_tokens long, control binary, data binary")
+    ordered = short.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
+    ordered.mapInArrow(number, FILE_SCHEMA).write.parquet(path)
     return ranking
 
 
-BLOCK_ARROW = pa.schema([
-    ("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-    ("sizes", pa.list_(pa.int64())), ("control", pa.binary()), ("data", pa.binary()),
-])
-
-
 def read_token_files(spark: SparkSession, path: str, ranking: np.ndarray) -> DataFrame:
     """Each document of the files: (doc_id, start, n_tokens, ids_crc32 long).
 
     ``start`` counts the ids of all documents before it.  The checksum covers
     its ids as little-endian unsigned 32-bit integers.
     """
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    rows = spark.read.schema(FILE_SCHEMA).parquet(path)
     # One row for each file, however many documents there are.
-    shards = blocks.groupBy("shard").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
     first, firsts = 0, {}
-    for r in shards.orderBy("shard").collect():
+    for r in rows.groupBy("shard").agg(F.sum("n_tokens").alias("n")).orderBy("shard").collect():
         firsts[r.shard], first = first, first + r.n
     known = ranking.astype("<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in range(batch.num_rows):
-                row = batch.slice(b, 1)
-                sizes = row.column("sizes").flatten().to_numpy()
-                ids = known[unpack(row.column("control")[0].as_py(), row.column("data")[0].as_py(), int(sizes.sum()))]
-                ends = np.cumsum(sizes)
-                sums = [zlib.crc32(ids[e - n : e]) for e, n in zip(ends, sizes)]
-                start = firsts[row.column("shard")[0].as_py()] + row.column("before")[0].as_py() + ends - sizes
-                yield pa.RecordBatch.from_arrays(
-                    [row.column("doc_ids").flatten(), pa.array(start), pa.array(sizes), pa.array(sums, pa.int64())],
-                    names=["doc_id", "start", "n_tokens", "ids_crc32"],
-                )
-
-    return blocks.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+            counts = batch.column("n_tokens").to_numpy()
+            ids = known[unpack(batch.column("control"), batch.column("data"), counts)]
+            ends = np.cumsum(counts)
+            sums = [zlib.crc32(ids[e - n : e]) for e, n in zip(ends, counts)]
+            shard = np.array([firsts[s] for s in batch.column("shard").to_pylist()], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"), pa.array(shard + batch.column("before").to_numpy()),
+                    batch.column("n_tokens"), pa.array(sums, pa.int64()),
+                ],
+                names=["doc_id", "start", "n_tokens", "ids_crc32"],
+            )
+
+    return rows.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
