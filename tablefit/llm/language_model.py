@@ -30,7 +30,8 @@ OTHER = 0
 EDGE = VOCABULARY
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
-BATCH = 2048
+BATCH = 4096
+TINY = 1e-30
 RATE = 0.1
 FIRST_ROUND = 8
 SLICE = 4_000_000
@@ -88,7 +89,7 @@ class WindowNetwork:
     def neighbours(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each word the ids around it; beyond a text's ends stands EDGE."""
         owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        out = np.full((len(OFFSETS), len(ids)), EDGE)
+        out = np.full((len(OFFSETS), len(ids)), EDGE, np.int16)
         place = np.arange(len(ids))
         for k, step in enumerate(OFFSETS):
             at = np.clip(place + step, 0, max(0, len(ids) - 1))
@@ -97,20 +98,24 @@ class WindowNetwork:
         return out
 
     def _forward(self, around: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Hidden values by word; shares and log shares of classes and of members, a column for each word."""
         w = self.weights
-        hidden = np.tanh(sum(w["near"][k][around[k]] for k in range(len(OFFSETS))))
+        hidden = w["near"][0][around[0]]
+        for k in range(1, len(OFFSETS)):
+            hidden += w["near"][k][around[k]]
+        np.tanh(hidden, out=hidden)
         group, member = ids // CLASSES, ids % CLASSES
-        by_class = _log_softmax(hidden @ w["to_class"] + w["class_bias"])
-        by_member = _log_softmax(hidden @ w["to_member"] + w["member_bias"][group])
-        return hidden, group, member, by_class, by_member
+        classes = _softmax(w["to_class"].T @ hidden.T + w["class_bias"][:, None])
+        members = _softmax(w["to_member"].T @ hidden.T + w["member_bias"].T[:, group])
+        return hidden, group, member, classes, members
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         around, out = self.neighbours(ids, offsets), np.empty(len(ids))
-        for a in range(0, len(ids), 8 * BATCH):
-            part = slice(a, a + 8 * BATCH)
-            _, group, member, by_class, by_member = self._forward(around[:, part], ids[part])
+        for a in range(0, len(ids), BATCH):
+            part = slice(a, a + BATCH)
+            _, group, member, classes, members = self._forward(around[:, part], ids[part])
             row = np.arange(len(group))
-            out[part] = by_class[row, group] + by_member[row, member]
+            out[part] = np.log(np.maximum(classes[group, row], TINY)) + np.log(np.maximum(members[member, row], TINY))
         return out
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray) -> None:
@@ -121,17 +126,18 @@ class WindowNetwork:
         for a in range(0, len(ids), BATCH):
             part = order[a : a + BATCH]
             near = around[:, part]
-            hidden, group, member, by_class, by_member = self._forward(near, ids[part])
+            hidden, group, member, d_class, d_member = self._forward(near, ids[part])
             row = np.arange(len(part))
-            d_class, d_member = np.exp(by_class), np.exp(by_member)
-            d_class[row, group] -= 1
-            d_member[row, member] -= 1
-            back = d_class @ self.weights["to_class"].T + d_member @ self.weights["to_member"].T
-            back *= 1 - hidden * hidden
-            self._step("to_class", hidden.T @ d_class)
-            self._step("to_member", hidden.T @ d_member)
-            self._step("class_bias", d_class.sum(axis=0))
-            self._step("member_bias", *_sum_rows(group, d_member))
+            d_class[group, row] -= 1
+            d_member[member, row] -= 1
+            back = (self.weights["to_class"] @ d_class + self.weights["to_member"] @ d_member).T
+            back = back * (1 - hidden * hidden)
+            in_class = np.zeros((CLASSES, len(part)), np.float32)
+            in_class[group, row] = 1
+            self._step("to_class", hidden.T @ d_class.T)
+            self._step("to_member", hidden.T @ d_member.T)
+            self._step("class_bias", d_class.sum(axis=1))
+            self._step("member_bias", in_class @ d_member.T)
             for k in range(len(OFFSETS)):
                 self._step("near", *_sum_rows(near[k], back), k)
 
@@ -150,9 +156,11 @@ class WindowNetwork:
         weights[rows] -= RATE * slope / np.sqrt(slopes[rows])
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
+    return x
 
 
 def _sum_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
