@@ -7,7 +7,7 @@ label with the sample deviation (divide by n - 1).  A zero deviation scales to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,6 +79,11 @@ class FittedStats:
     label: Scaler | None = None
 
 
+def deviation(x: Column, measure: Callable[[Column], Column]) -> Column:
+    """``measure(x)``, and exactly 0 for a constant column, whose partial sums may leave a rounding error."""
+    return F.when(F.min(x) == F.max(x), F.lit(0.0)).otherwise(measure(x))
+
+
 def fit_scaler(
     df: DataFrame,
     features: Sequence[ColumnLike],
@@ -88,9 +93,9 @@ def fit_scaler(
     and, when a label is given, its mean and sample deviation."""
     aggs = [F.count(F.lit(1))]
     for x in features:
-        aggs += [F.avg(col(x)), F.stddev_pop(col(x))]
+        aggs += [F.avg(col(x)), deviation(col(x), F.stddev_pop)]
     if label is not None:
-        aggs += [F.avg(col(label)), F.stddev_samp(col(label))]
+        aggs += [F.avg(col(label)), deviation(col(label), F.stddev_samp)]
     row = df.agg(*aggs).first()
     return stats_from_row(list(row), len(features), label is not None)
 
@@ -127,7 +132,7 @@ def array_column_stats(df: DataFrame, array_col: str = "features") -> DataFrame:
         .agg(
             F.count("x").alias("n"),
             F.avg("x").alias("mean"),
-            F.stddev_pop("x").alias("sd"),
+            deviation(F.col("x"), F.stddev_pop).alias("sd"),
         )
         .select(F.col("idx").cast("int"), "n", "mean", "sd")
     )

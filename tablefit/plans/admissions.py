@@ -22,7 +22,7 @@ from tablefit.operators.gradient import DescentSettings, Params
 from tablefit.operators.models import LogisticModel
 from tablefit.operators.scaling import Scaler, fit_scaler
 from tablefit.operators.steplog import StepLog
-from tablefit.session import state_folder
+from tablefit.session import rows_fingerprint, state_folder
 from tablefit.sources.tables import read_table
 
 EXAMS = ("exam1", "exam2")
@@ -228,14 +228,14 @@ def monthly_admission_refit(spark: SparkSession, data_dir: str) -> DataFrame:
             n = tot
         counts.append(n)
         scalers.append(Scaler(tuple(mean), tuple(float(np.sqrt(v / n)) if n else 0.0 for v in m2)))
-    log = StepLog(spark, state_folder(spark, "monthly_admission_refit", data_dir, [(str(m), c) for m, c in zip(months, counts)]))
-    saved = log.latest()
     k = len(months)
     theta = np.tile([ADMISSION_SETTINGS.intercept, 0.0, 0.0], (k, 1))
     start = 1
+    train = rows.select("month_start", *EXAMS, F.col("admitted").cast("double").alias("y")).transform(persisted)
+    log = StepLog(spark, state_folder(spark, "monthly_admission_refit", rows_fingerprint(train), [str(m) for m in months]))
+    saved = log.latest()
     if saved is not None:
         start, theta = saved[0] + 1, np.asarray(saved[1]["theta"], float)
-    train = rows.select("month_start", *EXAMS, F.col("admitted").cast("double").alias("y")).transform(persisted)
     try:
         for t in range(start, ADMISSION_SETTINGS.iterations + 1):
             aggs = []

@@ -29,7 +29,7 @@ from tablefit.operators.pca import (
 )
 from tablefit.operators.scaling import array_column_stats, fit_array_scaler, scale_array
 from tablefit.operators.steplog import StepLog
-from tablefit.session import state_folder
+from tablefit.session import rows_fingerprint, state_folder
 from tablefit.sources.tables import read_table
 
 WIDTH = 400
@@ -52,7 +52,7 @@ def train_one_vs_rest(images: DataFrame, job: str = "digit_one_vs_rest") -> tupl
 
     The scaled table is persisted and every step is one distributed pass for
     all classes.  Each finished step is saved under the checkpoint folder,
-    keyed by the scaling statistics, so a restarted job resumes after the
+    keyed by the training rows, so a restarted job resumes after the
     last finished step.
     """
     spark = images.sparkSession
@@ -61,7 +61,7 @@ def train_one_vs_rest(images: DataFrame, job: str = "digit_one_vs_rest") -> tupl
         n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
         classes = sorted(r[0] for r in rows.select("digit").distinct().collect())
         train = persisted(rows.select(scale_array("pixels", scaler).alias("features"), F.col("digit").alias("label")))
-        log = StepLog(spark, state_folder(spark, job, n, scaler.mean, scaler.std, classes, DIGIT_SETTINGS))
+        log = StepLog(spark, state_folder(spark, job, rows_fingerprint(rows), classes, DIGIT_SETTINGS))
         try:
             params = descend_wide(train, "features", "label", WIDTH, DIGIT_SETTINGS, classes=classes, state=log)
         finally:

@@ -162,7 +162,7 @@ def pixel_quantization_from_files(spark: SparkSession, data_dir: str, quarantine
         *[F.col("features")[j].alias(c) for j, c in enumerate(photos.RGB)],
     )
     pixels = written_table(pixels, scratch_folder(spark, "landed-pixels"))
-    palette = photos.fit_palettes(pixels, max_iter=300, reseed_empty=True)
+    palette = photos.fit_palettes(pixels, max_iter=photos.SETTLED_STEPS, tol=photos.SETTLED, reseed_empty=True)
     out = photos.quantize_photos(pixels, palette).select(
         F.col("photo_id").alias("file_name"), F.col("pixel_id").alias("line_no"), "cluster", *photos.RGB
     )

@@ -53,6 +53,11 @@ def cleaned_pixel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_table(pixels, scratch_folder(spark, "clean-pixels"))
 
 
+# Colours that move no further than rounding: no pixel has changed its colour, so each is its pixels' mean.
+SETTLED = 1e-12
+SETTLED_STEPS = 2000
+
+
 def fit_palettes(pixels: DataFrame, max_iter: int, tol: float = 1e-3, reseed_empty: bool = False) -> DataFrame:
     """Per photo: start at its first 16 distinct colours by pixel_id, then Lloyd steps.
 
@@ -88,7 +93,7 @@ def photo_palette_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_palettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's palette run to a k-means fixed point where every colour has pixels."""
     pixels = cleaned_pixel_table(spark, data_dir)
-    palette = fit_palettes(pixels, max_iter=300, reseed_empty=True)
+    palette = fit_palettes(pixels, max_iter=SETTLED_STEPS, tol=SETTLED, reseed_empty=True)
     return _palette_report(pixels, palette).drop("photo_cost")
 
 
@@ -107,7 +112,7 @@ def quantize_photos(pixels: DataFrame, palette: DataFrame) -> DataFrame:
 def photo_color_quantization(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Replace every pixel by its photo's palette colour; optionally write tab-separated lines."""
     pixels = cleaned_pixel_table(spark, data_dir)
-    palette = fit_palettes(pixels, max_iter=300, reseed_empty=True)
+    palette = fit_palettes(pixels, max_iter=SETTLED_STEPS, tol=SETTLED, reseed_empty=True)
     out = quantize_photos(pixels, palette)
     if output_path is not None:
         write_vectors(out, RGB, output_path)

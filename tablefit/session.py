@@ -49,6 +49,15 @@ def state_folder(spark: SparkSession, job: str, *fingerprint: object) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/tablefit-state/{job}/{digest}"
 
 
+def rows_fingerprint(df: DataFrame) -> tuple[int, int, int]:
+    """A summary of all rows that does not depend on their order: other rows give another one."""
+    row = F.xxhash64(*df.columns)
+    n, mixed, total = df.agg(
+        F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(2**31 - 1)))
+    ).first()
+    return n, mixed or 0, total or 0
+
+
 def _stable(value: object) -> object:
     """Floats to 10 significant digits, so sums added in another order match."""
     if isinstance(value, float):

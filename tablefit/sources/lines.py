@@ -52,14 +52,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     unknown_folder) and ``values`` (all fields as doubles, null unless good).
     """
     folder = folder_of(F.col("file_name"))
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), "\r\\z", "")
     is_space = folder.isin(*SPACE_FOLDERS)
-    stripped = F.when(is_space, F.regexp_replace(body, " +$", "")).otherwise(F.regexp_replace(body, ",+$", ""))
+    stripped = F.when(is_space, F.regexp_replace(body, r" +\z", "")).otherwise(F.regexp_replace(body, r",+\z", ""))
     fields = F.when(is_space, F.split(stripped, " ", -1)).otherwise(F.split(stripped, ",", -1))
     df = lines.select(
         "*",
         folder.alias("folder"),
-        body.rlike("^ *$").alias("_blank"),
+        body.rlike(r"^ *\z").alias("_blank"),
         is_space.alias("_space"),
         fields.alias("_fields"),
     )

@@ -8,7 +8,7 @@ the same input folder resumes from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.times import utc_date
@@ -24,11 +24,17 @@ CHIP_MONITOR_SQUARES = (-1.8, -1.5)
 LATE_AFTER = "2 hours"
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A hash of all values of a row; timestamps count to the microsecond."""
+    values = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in rows.dtypes]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
+
+
 def stream_listing_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each distinct listing row once with the stored price model."""
     sink, ckpt = stream_folders(spark, "stream_listing_price_scores", data_dir)
     rows = read_table_stream(spark, data_dir, "listings")
-    keyed = rows.withColumn("_row", F.sha2(F.to_json(F.struct(*rows.columns)), 256)).dropDuplicates(["_row"])
+    keyed = rows.withColumn("_row", row_digest(rows)).dropDuplicates(["_row"])
     scored = keyed.select(
         "listing_id", "listed_at", "received_at",
         housing.STORED_PRICE_MODEL.predict(list(housing.HOUSE_FEATURES)).alias("predicted_price"),
@@ -97,7 +103,7 @@ def stream_listing_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sink, ckpt = stream_folders(spark, "stream_listing_daily_stats", data_dir)
     rows = read_table_stream(spark, data_dir, "listings")
-    keyed = rows.withColumn("_row", F.sha2(F.to_json(F.struct(*rows.columns)), 256)).dropDuplicates(["_row"])
+    keyed = rows.withColumn("_row", row_digest(rows)).dropDuplicates(["_row"])
     cols = ["sqft", "bedrooms", "price"]
     day = utc_date("listed_at").alias("listed_day")
     aggs = [F.count(F.lit(1)).alias("n_rows")]

@@ -15,16 +15,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.session import checkpoint_root, path_exists, state_folder
-from tablefit.sources.tables import SCHEMAS
+from tablefit.sources.tables import SCHEMAS, table_path
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet file(s) of table ``name`` in ``data_dir`` as a stream."""
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 200) -> DataFrame:
+    """Table ``name`` in ``data_dir`` as a stream, whether it is one Parquet file or a folder of them.
+
+    Only a path with a pattern may name a single file, hence the braces.
+    """
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
+        .parquet(table_path(data_dir, f"{{{name}}}"))
     )
 
 
