@@ -47,6 +47,15 @@ def test_stages_keep_clean_documents_and_their_decisions_take_effect(spark, docs
     assert encoded.count() == mixed.count() > 0 and encoded.where("size(ids) = 0").count() == 0
 
 
+def test_cuts_inside_a_character_leave_whole_characters(spark):
+    # The passages end in letters that share their first byte; the last text has a mark of its own.
+    passage = "\n".join(prose(5, 8))
+    texts = [f"start {passage}é end", f"other {passage}è stop", "a \ufffd b"]
+    docs = spark.createDataFrame([(i, t, None, None, len(t)) for i, t in enumerate(texts)], SCHEMA)
+    rows = corpus_pipeline.drop_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["start end", "other stop", "a \ufffd b"]
+
+
 def test_no_documents(spark, docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
