@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.functions.vectors import ColumnLike, col, dot, seeded_uniform, sigmoid
+from tablefit.operators.scaling import Scaler
 from tablefit.operators.steplog import StepLog
 from tablefit.session import iteration_conf
 
@@ -290,13 +291,15 @@ def descend_wide(
     classes: Sequence[int] | None = None,
     key_cols: Sequence[str] | None = None,
     state: StepLog | None = None,
+    scaler: Scaler | None = None,
 ) -> list[Params]:
     """Wide data: per-partition NumPy products over Arrow batches.
 
     Each task turns its batches into a matrix ``X``, forms the residuals of
     every model at once and adds ``R^T [1 X]`` into a k x (d + 1) buffer.  It
     emits that buffer as (idx, value) rows; a grouped sum adds the buffers of
-    all tasks, partially aggregated before the shuffle.
+    all tasks, partially aggregated before the shuffle.  With ``scaler`` the
+    features are raw and scaled inside each task.
     """
     k = 1 if classes is None else len(classes)
     theta = np.tile(np.concatenate([[settings.intercept], np.zeros(width)]), (k, 1))
@@ -306,16 +309,16 @@ def descend_wide(
     base = train.select(F.col(features).alias("features"), F.col(label).cast("double").alias("y"), *(key_cols or []))
     class_arr = None if classes is None else np.asarray(classes, dtype=float)
     with iteration_conf(train.sparkSession):
-        theta = _wide_loop(base, width, class_arr, theta, start, settings, key_cols, state)
+        theta = _wide_loop(base, width, class_arr, theta, start, settings, key_cols, state, scaler)
     return [Params.from_list(theta[c]) for c in range(theta.shape[0])]
 
 
-def _wide_loop(base, width, class_arr, theta, start, settings, key_cols, state):
+def _wide_loop(base, width, class_arr, theta, start, settings, key_cols, state, scaler):
     k = theta.shape[0]
     for t in range(start, settings.iterations + 1):
         batch = _batch(base, settings, t, key_cols).select("features", "y")
         partial = batch.mapInArrow(
-            _partial_gradient(theta, width, settings.loss, class_arr),
+            _partial_gradient(theta, width, settings.loss, class_arr, scaler),
             "idx INT, value DOUBLE",
         )
         sums = partial.groupBy("idx").agg(F.sum("value").alias("value")).collect()
@@ -331,7 +334,7 @@ def _wide_loop(base, width, class_arr, theta, start, settings, key_cols, state):
     return theta
 
 
-def _partial_gradient(theta: np.ndarray, width: int, loss: str, classes: np.ndarray | None):
+def _partial_gradient(theta: np.ndarray, width: int, loss: str, classes: np.ndarray | None, scaler: Scaler | None):
     b = theta[:, 0].copy()
     w = theta[:, 1:].copy()
 
@@ -346,6 +349,7 @@ def _partial_gradient(theta: np.ndarray, width: int, loss: str, classes: np.ndar
                 continue
             feats = rb.column(0)
             x = np.asarray(feats.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, width)
+            x = x if scaler is None else scaler.scale_matrix(x)
             y = rb.column(1).to_numpy(zero_copy_only=False).astype(float)
             m = x @ w.T + b
             if loss == "logistic":
@@ -370,8 +374,8 @@ def _partial_gradient(theta: np.ndarray, width: int, loss: str, classes: np.ndar
 def persisted(df: DataFrame) -> DataFrame:
     """Keep a training table in memory (spilling to disk) for repeated passes.
 
-    A table with fewer partitions than the cluster has cores (a small table
-    stored as one file) is first spread over all cores, since every later
+    A table with fewer files than the cluster has cores (a small table stored
+    as one file) is first spread over all cores, since every later
     pass runs one task per partition; a large table keeps its partitions.
     The lineage is a scan plus a projection, so a lost executor's blocks are
     recomputed from the source; no lineage grows across steps.
@@ -380,9 +384,12 @@ def persisted(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` with at least one partition per core of the cluster."""
+    """``df`` dealt to every core when its tables have fewer files than the cluster has cores.
+
+    Files are counted, since counting partitions would run the plan's shuffles.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
 
 
 __all__ = [

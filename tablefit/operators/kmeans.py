@@ -22,6 +22,9 @@ from tablefit.functions.vectors import ColumnLike, all_finite, argmin, col, seed
 from tablefit.session import maybe_broadcast, scratch_folder
 
 
+NOT_SETTLED = "k-means did not reach a fixed point in {} steps"
+
+
 def require_finite(xs: Sequence[ColumnLike]) -> Column:
     """A column that fails the job on a null or non-finite coordinate."""
     return F.when(~all_finite(xs), F.raise_error(F.lit("non-finite coordinate in k-means input"))).otherwise(F.lit(True))
@@ -41,11 +44,12 @@ class KMeansResult:
     cost: float
 
 
-def lloyd(df: DataFrame, xs: Sequence[str], start: np.ndarray, max_iter: int = 20, tol: float = 1e-3) -> KMeansResult:
+def lloyd(df: DataFrame, xs: Sequence[str], start: np.ndarray, max_iter: int = 20, tol: float = 1e-3, settle: bool = False) -> KMeansResult:
     """Lloyd steps from ``start``; a centroid without points stays where it is.
 
     Stops after the first step that moves no centroid further than ``tol``
-    (Euclidean), or after ``max_iter`` steps.  Sizes and cost are measured at
+    (Euclidean), or after ``max_iter`` steps, which is an error when the
+    centroids must ``settle``.  Sizes and cost are measured at
     the final centroids.
     """
     centroids = np.asarray(start, dtype=float).copy()
@@ -62,6 +66,9 @@ def lloyd(df: DataFrame, xs: Sequence[str], start: np.ndarray, max_iter: int = 2
         steps += 1
         if moved <= tol:
             break
+    else:
+        if settle:
+            raise RuntimeError(NOT_SETTLED.format(max_iter))
     sizes, cost = assignment_summary(df, xs, centroids)
     return KMeansResult(centroids, steps, sizes, cost)
 
@@ -118,7 +125,7 @@ def first_distinct_start(
     the at most k x buckets survivors, so no task holds a whole large group.
     """
     firsts = points.groupBy(group, *xs).agg(F.min(order).alias("_first"))
-    salted = firsts.withColumn("_salt", F.abs(F.hash(*xs)) % F.lit(salt_buckets))
+    salted = firsts.withColumn("_salt", F.pmod(F.hash(*xs), F.lit(salt_buckets)))
     w1 = Window.partitionBy(group, "_salt").orderBy("_first")
     local = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
     w2 = Window.partitionBy(group).orderBy("_first")
@@ -176,7 +183,8 @@ def grouped_lloyd(
     ``group``, ``cluster`` and ``xs``.  A group stops after its first step
     moving no centroid more than ``tol``, or after ``max_iter`` steps.  An
     empty cluster keeps its centroid, or with ``reseed_empty`` moves to the
-    group's point farthest from its centroid.  Returns the final centroids
+    group's point farthest from its centroid; such a run must reach a fixed
+    point, so ``max_iter`` steps without one are an error.  Returns the final centroids
     with a ``steps`` column.
     """
     spark = points.sparkSession
@@ -219,6 +227,8 @@ def grouped_lloyd(
         done = cent.where(F.col("_done"))
         cent = written_table(done.unionByName(new_active), f"{folder}/step-{step}")
         n_active = cent.where(~F.col("_done")).select(group).distinct().count()
+    if reseed_empty and n_active:
+        raise RuntimeError(NOT_SETTLED.format(max_iter))
     return cent.drop("_done")
 
 
@@ -323,4 +333,7 @@ def _local_lloyd(x: np.ndarray, w: np.ndarray, cent: np.ndarray, max_iter: int,
         steps += 1
         if moved <= tol and not (reseed_empty and empty.size):
             break
+    else:
+        if reseed_empty:
+            raise RuntimeError(NOT_SETTLED.format(max_iter))
     return cent, steps

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from dataclasses import dataclass
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,13 +97,7 @@ class OneVsRestModel:
         """
         weights = np.array([p.weights for p in self.models], dtype=float)
         intercepts = np.array([p.intercept for p in self.models], dtype=float)
-        width = weights.shape[1]
-        if self.scaler is not None:
-            mean = np.asarray(self.scaler.mean, dtype=float)
-            std = np.asarray(self.scaler.std, dtype=float)
-        else:
-            mean, std = np.zeros(width), np.ones(width)
-        return _margins_udf(weights, intercepts, mean, std)(col(features))
+        return scaled_products(features, weights, intercepts, self.scaler)
 
     def predict_class(self, margins: ColumnLike) -> Column:
         """Class with the largest margin; the lowest class id wins ties."""
@@ -124,30 +119,27 @@ class OneVsRestModel:
         return spark.createDataFrame(rows, schema)
 
 
-def _margins_udf(weights: np.ndarray, intercepts: np.ndarray, mean: np.ndarray, std: np.ndarray):
-    """Pandas UDF: ``b + W z`` per row with ``z = (x - mean) / std`` (0 where std is 0)."""
-    width = weights.shape[1]
-    safe_std = np.where(std == 0.0, 1.0, std)
-    keep = std != 0.0
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def margins(features: pd.Series) -> pd.Series:
-        out = [None] * len(features)
-        rows, idx = [], []
-        for i, v in enumerate(features):
-            if v is None or len(v) != width:
-                continue
-            x = np.asarray(v, dtype=float)
-            if np.isnan(x).any():
-                continue
-            rows.append(x)
-            idx.append(i)
-        if rows:
-            x = np.vstack(rows)
-            z = np.where(keep, (x - mean) / safe_std, 0.0)
-            m = z @ weights.T + intercepts
-            for i, row in zip(idx, m):
-                out[i] = row
-        return pd.Series(out, dtype=object)
-
-    return margins
+def scaled_products(
+    features: ColumnLike, weights: np.ndarray, intercepts: np.ndarray | None = None, scaler: Scaler | None = None
+) -> Column:
+    """Array ``b + W z`` per row, with ``z`` the scaled features (0 for a zero deviation).
+
+    One NumPy product per Arrow batch.  Null when the features are null, of
+    another width than ``W`` or hold a null or NaN.
+    """
+    k, width = weights.shape
+    shift = np.zeros(k) if intercepts is None else intercepts
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def products(rows: pa.Array) -> pa.Array:
+        fits = pc.fill_null(pc.equal(pc.list_value_length(rows), width), False)
+        x = rows.filter(fits).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
+        fits = fits.to_numpy(zero_copy_only=False)
+        out = np.zeros((len(rows), k))
+        out[fits] = (x if scaler is None else scaler.scale_matrix(x)) @ weights.T + shift
+        known = fits.copy()
+        known[fits] = ~np.isnan(x).any(axis=1)
+        offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * k)
+        return pa.ListArray.from_arrays(offsets, pa.array(out.ravel()), mask=pa.array(~known))
+
+    return products(col(features))

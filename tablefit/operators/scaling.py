@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +53,11 @@ class Scaler:
     def scale_values(self, values: Sequence[float]) -> list[float]:
         return [0.0 if s == 0.0 else (v - m) / s for v, m, s in zip(values, self.mean, self.std)]
 
+    def scale_matrix(self, x: np.ndarray) -> np.ndarray:
+        """Every row of a matrix scaled; a zero deviation gives 0."""
+        std = np.asarray(self.std)
+        return np.where(std == 0.0, 0.0, (x - np.asarray(self.mean)) / np.where(std == 0.0, 1.0, std))
+
     def unscale_value(self, z: float) -> float:
         """Back from scaled to original units (for a one-column label scaler)."""
         return z * self.std[0] + self.mean[0]
@@ -139,15 +145,42 @@ def array_column_stats(df: DataFrame, array_col: str = "features") -> DataFrame:
 
 
 def fit_array_scaler(df: DataFrame, array_col: str, width: int) -> tuple[int, Scaler]:
-    """Scaler of a fixed-width array column whose rows are all complete."""
-    rows = array_column_stats(df, array_col).collect()
-    by_idx = {r["idx"]: r for r in rows}
-    if not by_idx:
+    """Row count and scaler of a fixed-width array column whose rows are all complete.
+
+    Each task sums its Arrow batches with NumPy.  The sums are taken of the
+    distance to one of the rows, so a large common offset costs no precision.
+    """
+    one = df.select(array_col).first()
+    if one is None:
         raise ValueError("no rows to fit: the input is empty after cleaning")
-    n = int(by_idx[0]["n"])
-    means = tuple(float(by_idx[j]["mean"]) for j in range(width))
-    stds = tuple(_clean_sd(by_idx[j]["sd"]) for j in range(width))
-    return n, Scaler(means, stds)
+    origin = np.asarray(one[0], dtype=float)
+
+    def partial(batches):
+        import pyarrow as pa
+
+        n, total, squares = 0, np.zeros(width), np.zeros(width)
+        low, high = np.full(width, np.inf), np.full(width, -np.inf)
+        for rb in batches:
+            if rb.num_rows:
+                x = rb.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width) - origin
+                n += len(x)
+                total += x.sum(axis=0)
+                squares += (x * x).sum(axis=0)
+                low, high = np.minimum(low, x.min(axis=0)), np.maximum(high, x.max(axis=0))
+        if n:
+            columns = [np.arange(width, dtype=np.int32), np.full(width, n), total, squares, low, high]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["idx", "n", "total", "squares", "low", "high"])
+
+    parts = df.select(array_col).mapInArrow(partial, "idx INT, n BIGINT, total DOUBLE, squares DOUBLE, low DOUBLE, high DOUBLE")
+    sums = parts.groupBy("idx").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("squares").alias("squares"),
+        (F.min("low") == F.max("high")).alias("constant"),
+    )
+    rows = sorted(sums.collect(), key=lambda r: r["idx"])
+    n = int(rows[0]["n"])
+    means = [r["total"] / n for r in rows]
+    stds = [0.0 if r["constant"] else float(np.sqrt(max(r["squares"] / n - m * m, 0.0))) for r, m in zip(rows, means)]
+    return n, Scaler(tuple(float(v) for v in origin + np.asarray(means)), tuple(stds))
 
 
 def scale_array(array_col: ColumnLike, scaler: Scaler) -> Column:

@@ -175,6 +175,8 @@ def admission_converged_model(spark: SparkSession, data_dir: str, tol: float = 1
             theta = theta - delta
             if np.abs(delta).max() < tol:
                 break
+        else:
+            raise RuntimeError(f"no optimum within {max_iter} Newton steps")
         m = dot(["z0", "z1"], theta[1:], theta[0])
         loss = F.avg(F.when(m > 0, m + F.log1p(F.exp(-m))).otherwise(F.log1p(F.exp(m))) - F.col("y") * m)
         log_loss = float(train.agg(loss).first()[0])

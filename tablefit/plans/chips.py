@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.functions.times import utc_instant
+from tablefit.functions.times import utc_date, utc_instant
 from tablefit.operators.features import n_polynomial_terms, polynomial_terms, polynomial_values
 from tablefit.operators.fitting import LogisticFit, error_rate, fit_logistic_scaled
 from tablefit.operators.gradient import DescentSettings
+from tablefit.operators.scaling import fit_scaler
 from tablefit.sources.tables import read_table
 
 DEGREE = 4
@@ -115,6 +116,39 @@ def chip_poly_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.select(F.lit(fit.n_rows).cast("bigint").alias("n_train"), F.col("n_rows").alias("n_test"), "error_rate")
 
 
+# A lot drifts when a weekly mean lies this many standard errors from the overall mean.
+DRIFT_LIMIT = 3.0
+
+
+def chip_lot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lot and week, how far its mean test results lie from those the classifier was scaled with.
+
+    Shifts are in deviations of a single test; a lot drifts when one of them
+    is beyond what so many tests would show by chance.
+    """
+    rows = one_per_test(read_table(spark, data_dir, "chip_tests"))
+    scaler = fit_scaler(rows, ["test1", "test2"]).features
+    weekly = rows.groupBy("lot_id", F.trunc(utc_date("tested_at"), "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_tests"), F.avg("test1").alias("mean_test1"), F.avg("test2").alias("mean_test2")
+    )
+    shifts = scaler.scale(["mean_test1", "mean_test2"])
+    far = F.greatest(*[F.abs(s) for s in shifts]) * F.sqrt("n_tests") > DRIFT_LIMIT
+    return weekly.select("*", shifts[0].alias("shift_test1"), shifts[1].alias("shift_test2"), far.alias("drifted"))
+
+
+CHIP_LOT_DRIFT_SQL = """
+WITH t AS (
+  SELECT * FROM chip_tests
+  QUALIFY row_number() OVER (PARTITION BY test_id ORDER BY received_at, tested_at, test1, test2, accepted, lot_id) = 1
+), s AS (SELECT avg(test1) AS m1, stddev_pop(test1) AS s1, avg(test2) AS m2, stddev_pop(test2) AS s2 FROM t
+), w AS (
+  SELECT lot_id, date_trunc('week', tested_at)::DATE AS week_start, count(*)::BIGINT AS n_tests,
+         avg(test1) AS mean_test1, avg(test2) AS mean_test2
+  FROM t GROUP BY ALL
+), d AS (SELECT w.*, (mean_test1 - m1) / s1 AS shift_test1, (mean_test2 - m2) / s2 AS shift_test2 FROM w, s)
+SELECT *, greatest(abs(shift_test1), abs(shift_test2)) * sqrt(n_tests) > 3 AS drifted FROM d
+"""
+
 # DuckDB statement for the 14 degree-4 terms of each test, from b^4 down to a.
 POLYNOMIAL_EXPAND_SQL = """
 WITH t AS (

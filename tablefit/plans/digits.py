@@ -18,18 +18,18 @@ from pyspark.sql.window import Window
 from tablefit.functions.times import utc_instant
 from tablefit.operators.features import one_vs_rest_expand as expand_classes
 from tablefit.operators.gradient import DescentSettings, descend_wide, persisted
-from tablefit.operators.models import OneVsRestModel
+from tablefit.operators.models import OneVsRestModel, scaled_products
 from tablefit.operators.pca import (
+    Components,
     collect_matrix,
     components_df,
     covariance_table,
     decompose,
-    project,
     retained_profile,
 )
-from tablefit.operators.scaling import array_column_stats, fit_array_scaler, scale_array
+from tablefit.operators.scaling import Scaler, array_column_stats, fit_array_scaler
 from tablefit.operators.steplog import StepLog
-from tablefit.session import rows_fingerprint, state_folder
+from tablefit.session import output_folder, rows_fingerprint, state_folder
 from tablefit.sources.tables import read_table
 
 WIDTH = 400
@@ -50,8 +50,8 @@ def usable_images(images: DataFrame) -> DataFrame:
 def train_one_vs_rest(images: DataFrame, job: str = "digit_one_vs_rest") -> tuple[OneVsRestModel, int]:
     """Scale the pixels and fit one logistic model per digit class.
 
-    The scaled table is persisted and every step is one distributed pass for
-    all classes.  Each finished step is saved under the checkpoint folder,
+    The pixels are persisted once, and every step scales them and is one
+    distributed pass for all classes.  Each finished step is saved under the checkpoint folder,
     keyed by the training rows, so a restarted job resumes after the
     last finished step.
     """
@@ -60,12 +60,8 @@ def train_one_vs_rest(images: DataFrame, job: str = "digit_one_vs_rest") -> tupl
     try:
         n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
         classes = sorted(r[0] for r in rows.select("digit").distinct().collect())
-        train = persisted(rows.select(scale_array("pixels", scaler).alias("features"), F.col("digit").alias("label")))
         log = StepLog(spark, state_folder(spark, job, rows_fingerprint(rows), classes, DIGIT_SETTINGS))
-        try:
-            params = descend_wide(train, "features", "label", WIDTH, DIGIT_SETTINGS, classes=classes, state=log)
-        finally:
-            train.unpersist()
+        params = descend_wide(rows, "pixels", "digit", WIDTH, DIGIT_SETTINGS, classes=classes, state=log, scaler=scaler)
     finally:
         rows.unpersist()
     return OneVsRestModel(tuple(classes), tuple(params), scaler), n
@@ -87,8 +83,7 @@ def digit_one_vs_rest(spark: SparkSession, data_dir: str, model_path: str | None
     models = model.to_df(spark).select(
         F.col("class_id").alias("digit"), "intercept", "weights", F.lit(float(wrong)).alias("error_rate"), F.lit(n).cast("bigint").alias("n_rows")
     )
-    if model_path is not None:
-        models.write.mode("overwrite").parquet(model_path)
+    models.write.mode("overwrite").parquet(output_folder(spark, "digit-models", model_path))
     return models
 
 
@@ -179,29 +174,31 @@ def pixel_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return array_column_stats(read_table(spark, data_dir, "digit_images"), "pixels")
 
 
-def _usable_with_stats(spark: SparkSession, data_dir: str):
-    rows = usable_images(read_table(spark, data_dir, "digit_images"))
-    n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
-    return rows, n, scaler
-
-
 def pixel_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample covariance of every pixel-position pair i <= j over usable images."""
-    rows, n, scaler = _usable_with_stats(spark, data_dir)
+    rows = usable_images(read_table(spark, data_dir, "digit_images"))
+    n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
     return covariance_table(rows, "pixels", WIDTH, scaler.mean, n)
 
 
-def scaled_components(spark: SparkSession, data_dir: str):
-    """Usable rows, their scaler and the eigenpairs of the scaled covariance.
+def pixel_components(rows: DataFrame) -> tuple[int, Scaler, Components]:
+    """Row count, scaler and eigenpairs of the scaled pixels' covariance.
 
     The covariance of the z-scores is the raw covariance divided by both
-    positions' deviations, so the data is scanned once for statistics and
-    once for the covariance.
+    positions' deviations, so no row is scaled: the data is read once for
+    the statistics and once for the covariance.
     """
-    rows, n, scaler = _usable_with_stats(spark, data_dir)
-    z = rows.select("image_id", scale_array("pixels", scaler).alias("z"))
-    cov = collect_matrix(covariance_table(z, "z", WIDTH, np.zeros(WIDTH), n), WIDTH)
-    return rows, scaler, decompose(cov)
+    n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
+    std = np.asarray(scaler.std)
+    inverse = np.where(std == 0.0, 0.0, 1.0 / np.where(std == 0.0, 1.0, std))
+    cov = collect_matrix(covariance_table(rows, "pixels", WIDTH, scaler.mean, n), WIDTH)
+    return n, scaler, decompose(cov * np.outer(inverse, inverse))
+
+
+def scaled_components(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaler, Components]:
+    rows = usable_images(read_table(spark, data_dir, "digit_images"))
+    _, scaler, comps = pixel_components(rows)
+    return rows, scaler, comps
 
 
 def digit_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +219,69 @@ def digit_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every usable image on the ten leading components."""
     rows, scaler, comps = scaled_components(spark, data_dir)
     lead = comps.leading(N_COMPONENTS)
-    return rows.select("image_id", project(scale_array("pixels", scaler), lead.vectors).alias("scores"))
+    return rows.select("image_id", scaled_products("pixels", lead.vectors.T, scaler=scaler).alias("scores"))
+
+
+def finite_images(images: DataFrame) -> DataFrame:
+    """Usable images without NaN or infinite pixels."""
+    return usable_images(images).where(~F.exists("pixels", lambda x: F.isnan(x) | (F.abs(x) == F.lit(float("inf")))))
+
+
+def digit_pca_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the digit classifier loses when it sees only the leading components.
+
+    The one-vs-rest models train on the scores of the first ten components, of
+    as many as keep 99% of the variance, and of all 400.
+    """
+    rows = persisted(finite_images(read_table(spark, data_dir, "digit_images")).select("pixels", "digit"))
+    try:
+        n, scaler, comps = pixel_components(rows)
+        classes = sorted(r[0] for r in rows.select("digit").distinct().collect())
+        _, retained, chosen = retained_profile(comps.eigenvalues)
+        out = []
+        for k in sorted({N_COMPONENTS, chosen + 1, WIDTH}):
+            axes = comps.leading(k).vectors.T
+            scores = persisted(rows.select(scaled_products("pixels", axes, scaler=scaler).alias("scores"), "digit"))
+            try:
+                params = descend_wide(scores, "scores", "digit", k, DIGIT_SETTINGS, classes=classes)
+                model = OneVsRestModel(tuple(classes), tuple(params))
+                read = scores.select("digit", model.margins("scores").alias("margins"))
+                wrong = read.agg(F.avg((model.predict_class("margins") != F.col("digit")).cast("double"))).first()[0]
+            finally:
+                scores.unpersist()
+            out.append((k, float(retained[k - 1]), float(wrong), n))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(out, "n_components INT, retained DOUBLE, error_rate DOUBLE, n_rows BIGINT")
+
+
+# Images are judged in this many parts, each by models that never saw it.
+AUDIT_FOLDS = 5
+
+
+def digit_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images whose recorded digit is contradicted by models trained without them.
+
+    ``doubt`` is how far the predicted digit's margin exceeds the recorded
+    one's; it is null when no training image shows the recorded digit.
+    """
+    images = finite_images(read_table(spark, data_dir, "digit_images"))
+    fold = F.pmod("image_id", F.lit(AUDIT_FOLDS))
+    judged = None
+    for i in range(AUDIT_FOLDS):
+        others = images.where(fold != i)
+        if others.isEmpty():
+            continue
+        model, _ = train_one_vs_rest(others, job="digit_label_audit")
+        place = F.array_position(F.array(*[F.lit(c) for c in model.classes]), F.col("digit")).cast("int")
+        part = scored_images(images.where(fold == i), model).where("predicted_digit != digit").select(
+            "image_id", "digit", "predicted_digit",
+            F.when(place > 0, F.col("margin") - F.try_element_at("margins", F.nullif(place, F.lit(0)))).alias("doubt"),
+        )
+        judged = part if judged is None else judged.unionByName(part)
+    if judged is None:
+        return spark.createDataFrame([], "image_id BIGINT, digit INT, predicted_digit INT, doubt DOUBLE")
+    return judged
 
 
 # DuckDB statements for the digit-image checks and statistics.

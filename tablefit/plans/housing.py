@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.times import utc_instant
-from tablefit.functions.vectors import all_finite
+from tablefit.functions.vectors import all_finite, dot
 from tablefit.operators.fitting import LinearFit, fit_linear_minibatch, fit_linear_scaled
 from tablefit.operators.gradient import (
     DescentSettings,
@@ -23,6 +23,7 @@ from tablefit.operators.gradient import (
     half_mse_arrays,
 )
 from tablefit.operators.least_squares import (
+    LeastSquares,
     covariance_aggregates,
     mean_squared_error,
     solve,
@@ -119,9 +120,11 @@ def clean_sales(listings: DataFrame) -> DataFrame:
     """Distinct listing rows with a known, finite area, bedroom count and price.
 
     An exact repeated row counts once; a relisting with other values is its
-    own row.  The row filter runs before the de-duplicating shuffle.
+    own row.  The row filter runs before the de-duplicating shuffle, which
+    carries a hash of each note instead of its text.
     """
-    return listings.where(all_finite([*HOUSE_FEATURES, "price"])).dropDuplicates()
+    sales = listings.where(all_finite([*HOUSE_FEATURES, "price"]))
+    return sales.withColumn("note", F.sha2("note", 256)).dropDuplicates()
 
 
 def fit_house_price(sales: DataFrame) -> LinearFit:
@@ -139,11 +142,14 @@ def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fit_price_line(sales: DataFrame) -> LeastSquares:
+    row = sales.agg(*covariance_aggregates(list(HOUSE_FEATURES), "price")).first()
+    return solve(summary_from_row(row, 2))
+
+
 def least_squares_house_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact least-squares price model in original units and the 1650 sqft, 3-bed quote."""
-    sales = clean_sales(read_table(spark, data_dir, "listings"))
-    row = sales.agg(*covariance_aggregates(list(HOUSE_FEATURES), "price")).first()
-    fit = solve(summary_from_row(row, 2))
+    fit = fit_price_line(clean_sales(read_table(spark, data_dir, "listings")))
     out = (fit.intercept, fit.weights[0], fit.weights[1], fit.predict_value([1650.0, 3.0]), fit.n_rows)
     return spark.createDataFrame(
         [out], "intercept DOUBLE, w_sqft DOUBLE, w_bedrooms DOUBLE, price_at_1650_3 DOUBLE, n_rows BIGINT"
@@ -288,6 +294,20 @@ def house_price_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def town_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each town sells above or below what area and bedrooms explain.
+
+    Sales are averaged per town before the survey is joined, so a town with
+    many sales adds one row to that join.
+    """
+    sales = clean_sales(read_table(spark, data_dir, "listings"))
+    fit = fit_price_line(sales)
+    gap = F.col("price") - dot(list(HOUSE_FEATURES), fit.weights, fit.intercept)
+    per_town = sales.groupBy("town_id").agg(F.count(F.lit(1)).alias("n_sales"), F.avg(gap).alias("mean_gap"))
+    towns = read_table(spark, data_dir, "towns").select("town_id", "town_name", "population")
+    return per_town.join(towns, "town_id", "left").select("town_id", "town_name", "population", "n_sales", "mean_gap")
+
+
 # DuckDB statements that state what the stored-model and least-squares jobs
 # return.  The stored model's prediction in price units is
 # (0.8 (sqft - 1900) / 750 - 0.1 (bedrooms - 3)) * 110000 + 330000.

@@ -23,7 +23,7 @@ from tablefit.operators.kmeans import (
     weighted_points,
     written_table,
 )
-from tablefit.session import scratch_folder
+from tablefit.session import output_folder, scratch_folder
 from tablefit.sources.tables import read_table
 from tablefit.sources.text import write_vectors
 
@@ -110,12 +110,11 @@ def quantize_photos(pixels: DataFrame, palette: DataFrame) -> DataFrame:
 
 
 def photo_color_quantization(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Replace every pixel by its photo's palette colour; optionally write tab-separated lines."""
+    """Replace every pixel by its photo's palette colour, and write the colours as tab-separated lines."""
     pixels = cleaned_pixel_table(spark, data_dir)
     palette = fit_palettes(pixels, max_iter=SETTLED_STEPS, tol=SETTLED, reseed_empty=True)
     out = quantize_photos(pixels, palette)
-    if output_path is not None:
-        write_vectors(out, RGB, output_path)
+    write_vectors(out, RGB, output_folder(spark, "quantized-pixels", output_path))
     return out
 
 
@@ -123,8 +122,7 @@ def write_pixel_text(spark: SparkSession, data_dir: str, output_path: str | None
     """Each pixel's colour as one tab-separated line of three numbers."""
     pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels"))
     lines = pixels.select("pixel_id", F.concat_ws("\t", *[F.col(c).cast("string") for c in RGB]).alias("line"))
-    if output_path is not None:
-        lines.select("line").write.mode("overwrite").text(output_path)
+    lines.select("line").write.mode("overwrite").text(output_folder(spark, "pixel-text", output_path))
     return lines
 
 

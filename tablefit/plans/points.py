@@ -17,7 +17,9 @@ from tablefit.operators.gradient import persisted
 from tablefit.operators.kmeans import lloyd, nearest, require_finite, seeded_start
 from tablefit.operators.pca import decompose
 from tablefit.operators.scaling import Scaler
+from tablefit.session import output_folder
 from tablefit.sources.tables import read_table
+from tablefit.sources.text import write_delimited
 
 XS = ["x1", "x2"]
 # Start centroids of the fixed-start clustering, in index order.
@@ -55,7 +57,7 @@ def cluster_points(points: DataFrame, k: int = K_BLOBS, seed: int = 1):
     points = points.select("point_id", *XS).transform(persisted)
     try:
         start = seeded_start(points, XS, k, ["point_id"], seed)
-        result = lloyd(points, XS, start, max_iter=100, tol=1e-9)
+        result = lloyd(points, XS, start, max_iter=1000, tol=1e-9, settle=True)
     finally:
         points.unpersist()
     order = sorted(range(k), key=lambda i: (result.centroids[i][0], result.centroids[i][1]))
@@ -149,20 +151,14 @@ def ellipse_scores(points: DataFrame, as_written: bool = False) -> DataFrame:
 def ellipse_pca_projection(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """One principal-component score per ellipse point after z-scoring."""
     scores = ellipse_scores(dataset_points(read_table(spark, data_dir, "plane_points"), "ellipse"))
-    if output_path is not None:
-        from tablefit.sources.text import write_delimited
-
-        write_delimited(scores, ["point_id", "score"], ",", output_path)
+    write_delimited(scores, ["point_id", "score"], ",", output_folder(spark, "point-scores", output_path))
     return scores
 
 
 def pca_projection_as_written(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The original PCA job's numbers: shift-only scaling and its mixed covariance."""
     scores = ellipse_scores(dataset_points(read_table(spark, data_dir, "plane_points"), "ellipse"), as_written=True)
-    if output_path is not None:
-        from tablefit.sources.text import write_delimited
-
-        write_delimited(scores, ["point_id", "score"], ",", output_path)
+    write_delimited(scores, ["point_id", "score"], ",", output_folder(spark, "point-scores", output_path))
     return scores
 
 

@@ -74,6 +74,11 @@ def scratch_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/tablefit-scratch/{job}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, job: str, path: str | None = None) -> str:
+    """Where a job writes its files: ``path``, or a fresh folder under the checkpoint root."""
+    return path or f"{checkpoint_root(spark).rstrip('/')}/tablefit-output/{job}-{uuid.uuid4().hex}"
+
+
 def local_path(path: str) -> str | None:
     """The plain file-system path behind ``path``, or None for remote storage."""
     if path.startswith("file:"):

@@ -14,6 +14,10 @@ decimal.  A bad number wins over a wrong field count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +118,32 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     )
 
 
-def write_quarantine(parsed: DataFrame, path: str, mode: str = "append") -> None:
-    """Keep bad lines aside as a table for inspection and replay."""
-    quarantine(parsed).write.mode(mode).parquet(path)
+LANDED_SCHEMA = "file_name STRING, line_no BIGINT, reason STRING, line STRING, values ARRAY<DOUBLE>, outcome STRING"
+
+
+def landed_in(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Lines of some folders, by a prefix filter that reaches the Parquet scan."""
+    return lines.where(reduce(or_, [F.col("file_name").startswith(f"landing/{f}/") for f in folders]))
+
+
+def load_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parses lines once into a table under ``path`` and returns its good and its quarantined rows.
+
+    The table has a part ``outcome=loaded`` with file, line number and values,
+    and a part ``outcome=quarantined`` with file, line number, reason and the
+    line as it landed, for inspection and replay.  Blank lines are left out.
+    """
+    good = F.col("status") == "good"
+    parsed = parse_lines(lines).where("status != 'blank'").select(
+        "file_name", "line_no",
+        F.when(~good, F.col("status")).alias("reason"),
+        F.when(~good, F.col("line")).alias("line"),
+        "values",
+        F.when(good, "loaded").otherwise("quarantined").alias("outcome"),
+    )
+    parsed.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    table = lines.sparkSession.read.schema(LANDED_SCHEMA).parquet(path)
+    loaded = table.where("outcome = 'loaded'").select(
+        "file_name", "line_no", F.lit("good").alias("status"), folder_of(F.col("file_name")).alias("folder"), "values"
+    )
+    return loaded, table.where("outcome = 'quarantined'").select("file_name", "line_no", "reason", "line")

@@ -278,3 +278,53 @@ def test_digit_confusion_matrix_adds_up(spark, data_root):
     for c in cells:
         by_digit[c.digit] = by_digit.get(c.digit, 0.0) + c.share_of_digit
     assert all(v == pytest.approx(1.0) for v in by_digit.values())
+
+
+def _usable_digits(data_root, folder):
+    images = _table(data_root, folder, "digit_images")
+    ok = images["pixels"].map(lambda p: p is not None and len(p) == 400 and np.isfinite(np.array(p, dtype=float)).all())
+    images = images[ok & images["digit"].notna()]
+    return images["image_id"].to_numpy(), images["digit"].to_numpy(), np.vstack(images["pixels"].to_list()).astype(float)
+
+
+def test_digit_label_audit(spark, data_root):
+    ids, digit, x = _usable_digits(data_root, "sf0.001")
+    expected = {}
+    for fold in range(5):
+        seen, held = ids % 5 != fold, ids % 5 == fold
+        z, mean, sd = _scale(x[seen])
+        classes = np.unique(digit[seen])
+        thetas = np.array([_descend(z, (digit[seen] == c).astype(float), 50, 1.0, np.zeros(400), logistic=True) for c in classes])
+        zh = np.where(sd == 0, 0.0, (x[held] - mean) / np.where(sd == 0, 1.0, sd))
+        for i, d, m in zip(ids[held], digit[held], np.column_stack([np.ones(len(zh)), zh]) @ thetas.T):
+            if classes[m.argmax()] != d:
+                expected[i] = (d, classes[m.argmax()], m.max() - m[classes == d][0] if d in classes else None)
+    got = {r.image_id: (r.digit, r.predicted_digit, r.doubt) for r in digits.digit_label_audit(spark, f"{data_root}/sf0.001").collect()}
+    assert got.keys() == expected.keys()
+    for i, (d, p, doubt) in expected.items():
+        assert got[i][:2] == (d, p) and got[i][2] == pytest.approx(doubt, rel=1e-6)
+
+
+def test_digit_pca_classifier(spark, data_root):
+    _, digit, x = _usable_digits(data_root, "sf0.001")
+    vals = np.linalg.eigvalsh(np.cov(_scale(x)[0], rowvar=False))[::-1]
+    kept = np.cumsum(vals) / vals.sum()
+    rows = {r.n_components: r for r in digits.digit_pca_classifier(spark, f"{data_root}/sf0.001").collect()}
+    assert rows.keys() == {10, int(np.argmax(kept >= 0.99)) + 1, 400}
+    for k, r in rows.items():
+        assert r.retained == pytest.approx(kept[k - 1]) and r.n_rows == len(digit)
+    assert rows[400].error_rate == pytest.approx(digits.digit_one_vs_rest(spark, f"{data_root}/sf0.001").first().error_rate)
+
+
+def test_town_price_gap(spark, data_root):
+    sales = _finite(_table(data_root, "sf0.001", "listings").drop_duplicates(), ["sqft", "bedrooms", "price"])
+    a = np.column_stack([np.ones(len(sales)), sales[["sqft", "bedrooms"]].to_numpy(float)])
+    price = sales["price"].to_numpy(float)
+    gap = price - a @ np.linalg.lstsq(a, price, rcond=None)[0]
+    expected = pd.Series(gap).groupby(sales["town_id"].to_numpy()).agg(["size", "mean"])
+    names = _table(data_root, "sf0.001", "towns").set_index("town_id")["town_name"]
+    rows = housing.town_price_gap(spark, f"{data_root}/sf0.001").collect()
+    assert {r.town_id for r in rows} == set(expected.index)
+    for r in rows:
+        assert r.n_sales == expected["size"][r.town_id] and r.town_name == names.get(r.town_id)
+        assert r.mean_gap == pytest.approx(expected["mean"][r.town_id], rel=1e-6, abs=1e-4)

@@ -17,6 +17,7 @@ CASES = [
     (points.quantize_points, points.QUANTIZE_POINTS_SQL),
     (points.legacy_shift_scaling, points.LEGACY_SHIFT_SCALING_SQL),
     (chips.polynomial_expand, chips.POLYNOMIAL_EXPAND_SQL),
+    (chips.chip_lot_drift, chips.CHIP_LOT_DRIFT_SQL),
     (digits.pixel_column_stats, digits.PIXEL_COLUMN_STATS_SQL),
     (digits.check_digit_input, digits.CHECK_DIGIT_INPUT_SQL),
     (digits.one_vs_rest_expand, digits.ONE_VS_REST_EXPAND_SQL),

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablefit.operators.kmeans import grouped_kmeans, lloyd
 from tablefit.operators.scaling import fit_scaler
-from tablefit.plans import digits, photos
+from tablefit.plans import digits, landing, photos, points
 from tablefit.sources.lines import parse_lines
 from tablefit.sources.tables import read_table
 from tablefit.streaming import jobs
@@ -54,3 +55,35 @@ def test_palette_colours_are_the_means_of_their_pixels(spark, small_dir):
         near = ((colours[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
         for k in np.unique(near):
             assert np.allclose(colours[near == k].mean(axis=0), centres[k], atol=1e-3)
+
+
+def test_groups_split_over_tasks_get_the_same_centres(spark):
+    rows = [(g, float(i * i % 23), float(i % (7 + g))) for g in range(3) for i in range(60)]
+    pts = spark.createDataFrame(rows, "g INT, x DOUBLE, y DOUBLE").distinct().withColumn("_w", F.lit(1.0))
+    start = spark.createDataFrame([(g, c, 5.0 * c, 3.0) for g in range(3) for c in range(4)], "g INT, cluster INT, x DOUBLE, y DOUBLE")
+    runs = []
+    for limit in (1000, 0):
+        out = grouped_kmeans(pts, start, "g", ["x", "y"], max_iter=200, tol=1e-12, reseed_empty=True, local_limit=limit)
+        runs.append(np.array(out.orderBy("g", "cluster").collect(), dtype=float))
+    assert np.allclose(*runs)
+
+
+def test_unsettled_clusters_are_an_error(spark):
+    pts = spark.range(100).select(F.col("id").cast("double").alias("x"))
+    with pytest.raises(RuntimeError, match="fixed point"):
+        lloyd(pts, ["x"], np.array([[0.0], [1.0]]), max_iter=1, tol=1e-9, settle=True)
+
+
+def test_load_keeps_typed_rows_and_quarantine(spark, small_dir, tmp_path):
+    rows = landing.ingest_labeled_lines(spark, small_dir, f"{tmp_path}/load")
+    written = spark.read.parquet(f"{tmp_path}/load")
+    assert rows.count() == written.where("outcome = 'loaded'").count() > 0
+    bad = written.where("outcome = 'quarantined'").select("file_name", "line_no", "reason", "line").collect()
+    labeled = landing.quarantine_bad_lines(spark, small_dir).where(r"file_name RLIKE '^landing/(towns|houses|scores|chips|digits)/'")
+    assert bad and sorted(bad) == sorted(labeled.collect())
+
+
+def test_scores_are_written_as_lines(spark, small_dir, tmp_path):
+    scores = points.ellipse_pca_projection(spark, small_dir, f"{tmp_path}/scores").collect()
+    lines = [r.value.split(",") for r in spark.read.text(f"{tmp_path}/scores").collect()]
+    assert sorted((int(i), float(s)) for i, s in lines) == sorted(map(tuple, scores))
