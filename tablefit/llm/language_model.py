@@ -65,7 +65,10 @@ class WindowNetwork:
     @classmethod
     def fresh(cls, words: list[str], seed: int = 3) -> WindowNetwork:
         rng = np.random.default_rng(seed)
-        draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+
+        def draw(*shape: int) -> np.ndarray:
+            return rng.normal(0, 0.1, shape).astype(np.float32)
+
         return cls(words, {
             "near": draw(len(OFFSETS), VOCABULARY + 1, WIDTH),
             "to_class": draw(WIDTH, CLASSES), "class_bias": np.zeros(CLASSES, np.float32),
