@@ -39,7 +39,10 @@ def section_hash(section: Column) -> Column:
 
 def fingerprint(tree: Column) -> Column:
     root = F.md5(F.array_join(F.transform(tree, section_hash), ""))
-    short = lambda p: F.array_join(F.transform(p, lambda s: F.left(s, F.lit(8))), "")
+
+    def short(p: Column) -> Column:
+        return F.array_join(F.transform(p, lambda s: F.left(s, F.lit(8))), "")
+
     spelled = F.array_join(F.transform(tree, lambda s: F.array_join(F.transform(s, short), ",")), ";")
     return F.concat(root, F.lit(":"), spelled)
 
