@@ -11,6 +11,8 @@ together only text that can match:
    are found by counting hashes; their text is not moved.
 3. The text of runs that share their least hash with another run is gathered by
    that hash.  A task sorts its suffixes in two stages and compares neighbours.
+   A string that many texts share can bring more runs under one hash than a task
+   holds; the starts in such a group are dealt by the hash of their own string.
 4. Each document receives its repeated stretches and drops them.
 
 Copies of a document meet only as counts, so their number does not matter.
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -190,6 +192,39 @@ def match_runs(cut: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(run, "row long, from int, to int")
 
 
+def match_starts(cut: DataFrame, length: int) -> DataFrame:
+    """Repeated stretches (row, from, to) of runs, found by counting the string behind each start.
+
+    No task needs to hold a group, so this serves groups of any size.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces_of(batch, "cut", SLICE // 4):
+                data, offsets = string_bytes(part.column("cut"))
+                starts = part.column("starts").to_numpy()
+                owner = np.repeat(np.arange(len(starts)), starts)
+                at = ragged(offsets[:-1], starts.astype(np.int64))
+                place = at - offsets[owner] + part.column("start").to_numpy()[owner]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("row").take(pa.array(owner)), pa.array(place.astype(np.int32)),
+                        part.column("least").take(pa.array(owner)),
+                        pa.array(SubstringHashes(data).of(at, at + length).view(np.int64)),
+                    ],
+                    names=["row", "start", "least", "content"],
+                )
+
+    starts = stored(cut.mapInArrow(run, "row long, start int, least long, content long"), "shared-starts")
+    twice = starts.groupBy("least", "content").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # Starts that follow each other keep their distance to their number in the row.
+    number = F.row_number().over(Window.partitionBy("row").orderBy("start"))
+    hits = starts.join(twice, ["least", "content"]).select("row", "start", (F.col("start") - number).alias("stretch"))
+    return hits.groupBy("row", "stretch").agg(
+        F.min("start").alias("from"), (F.max("start") + length).alias("to")
+    ).drop("stretch")
+
+
 def drop_spans(docs: DataFrame, spans: DataFrame, into: str) -> DataFrame:
     """Cuts the stretches of ``spans`` (row, spans) out of the texts and adds what is left as ``into``."""
 
@@ -229,34 +264,49 @@ def drop_spans(docs: DataFrame, spans: DataFrame, into: str) -> DataFrame:
     return joined.mapInArrow(run, schema).select("doc.*", F.col("rest").alias(into))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, into: str = "rest") -> DataFrame:
-    """Adds the struct ``into``: n_bytes, n_removed, n_spans (long) and kept (binary, the bytes that stay).
+def repeated_spans(rows: DataFrame, length: int, group_bytes: int = SLICE) -> DataFrame:
+    """Stretches (row, from, to) of the texts in ``rows`` (row, text) that strings of ``length`` bytes repeat.
 
-    Texts are read as UTF-8 bytes, a null one as empty.  All copies of a
-    repeated string go, the first one too; overlaps count, and every string is
-    judged on the input.  Rows are told apart by doc_id and text, so rows that
-    are stored twice repeat each other and get the same result.  A column
-    already called ``into`` is replaced; all others stay.
+    Runs that share a least hash are compared in one task if they have at most ``group_bytes`` together.
     """
-    docs = docs.drop(into)
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.xxhash64("doc_id", text).alias("row"), text.alias("text"))
     runs = stored(find_runs(rows, length), "text-runs")
 
     contents = runs.groupBy("least", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "starts")).alias("at"), F.max("loops").alias("loops")
     )
     groups = contents.groupBy("least").agg(
-        (F.count(F.lit(1)) > 1).alias("mixed"), F.min("n").alias("fewest"), F.max("n").alias("most"), F.max("loops").alias("_l")
+        (F.count(F.lit(1)) > 1).alias("mixed"), F.min("n").alias("fewest"), F.max("n").alias("most"), F.max("loops").alias("_l"),
+        F.sum(F.col("at.starts") + length - 1).alias("bytes"),
     )
     groups = groups.where("mixed or most > 1 or _l").drop("_l", "most")
     contents = stored(contents.join(groups, "least"), "shared-runs")
     whole = runs.join(contents.where("n > 1").select("least", "content"), ["least", "content"]).select(
         "row", F.col("start").alias("from"), (F.col("start") + F.col("starts") + length - 1).alias("to")
     )
-    unsure = contents.where("fewest = 1 and (mixed or loops)").groupBy(F.col("at.row").alias("row")).agg(
-        F.collect_list(F.struct("at.start", "at.starts", "least", "content", (F.col("n") > 1).alias("known"))).alias("runs")
-    )
-    part = match_runs(cut_runs(rows.join(unsure, "row"), length), length)
-    spans = whole.unionByName(part).groupBy("row").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
+
+    def texts_of_runs(unsure: DataFrame) -> DataFrame:
+        named = F.struct("at.start", "at.starts", "least", "content", (F.col("n") > 1).alias("known"))
+        lists = unsure.groupBy(F.col("at.row").alias("row")).agg(F.collect_list(named).alias("runs"))
+        return cut_runs(rows.join(lists, "row"), length)
+
+    unsure = contents.where("fewest = 1 and (mixed or loops)")
+    large = unsure.where(F.col("bytes") > group_bytes)
+    spans = whole.unionByName(match_runs(texts_of_runs(unsure.where(F.col("bytes") <= group_bytes)), length))
+    return spans if large.isEmpty() else spans.unionByName(match_starts(texts_of_runs(large), length))
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, into: str = "rest", group_bytes: int = SLICE) -> DataFrame:
+    """Adds the struct ``into``: n_bytes, n_removed, n_spans (long) and kept (binary, the bytes that stay).
+
+    Texts are read as UTF-8 bytes, a null one as empty.  All copies of a
+    repeated string go, the first one too; overlaps count, and every string is
+    judged on the input.  Rows are told apart by doc_id and text, so rows that
+    are stored twice repeat each other and get the same result.  A column
+    already called ``into`` is replaced; all others stay.
+    """
+    docs = docs.drop(into)
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(F.xxhash64("doc_id", text).alias("row"), text.alias("text"))
+    spans = repeated_spans(rows, length, group_bytes)
+    spans = spans.groupBy("row").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
     return drop_spans(docs, spans, into)

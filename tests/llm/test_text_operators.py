@@ -220,6 +220,18 @@ def test_repeated_passages_go_as_brute_force_says(spark, length):
         assert (row.rest.n_bytes, row.rest.n_removed, row.rest.n_spans, bytes(row.rest.kept)) == want, row.doc_id
 
 
+def test_a_string_shared_by_many_texts_does_not_gather_them_in_one_task(spark):
+    # The header is shorter than a passage, so each text has its own run around it; some share more than the header.
+    header = " ".join(made_words(1, 60))[:300]
+    longer = header + " ".join(made_words(2, 60))[:250]
+    texts = [" ".join(made_words(10 + s, 60)) + (longer if s % 9 == 0 else header) + " ".join(made_words(500 + s, 60)) for s in range(80)]
+    texts += ["z" * 3000, texts[5], texts[5]]
+    docs = frame(spark, texts).repartition(4)
+    rows = repeats.remove_repeats(docs, 400, group_bytes=5000).orderBy("doc_id").collect()
+    for row, want in zip(rows, without_repeats(texts, 400), strict=True):
+        assert (row.rest.n_bytes, row.rest.n_removed, row.rest.n_spans, bytes(row.rest.kept)) == want, row.doc_id
+
+
 def shingle_set(text):
     words = (text or "").lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
