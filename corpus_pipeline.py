@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts passages of 400 bytes or more that occur elsewhere; documents with no words left go."""
-    cut = repeats.remove_repeats(docs, into="_rest")
+    """Cuts passages of 400 bytes or of over 50 words that occur elsewhere; documents with no words left go."""
+    cut = repeats.remove_repeats(docs, into="_rest", words=51)
     # A cut inside a character leaves bytes that belong to none; they are marked and dropped.
     left = "cast(_rest.kept AS string)"
     kept = with_text(cut, f"if(is_valid_utf8({left}), {left}, replace(make_valid_utf8({left}), '\\ufffd', ''))")

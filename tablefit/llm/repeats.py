@@ -16,6 +16,9 @@ together only text that can match:
 4. Each document receives its repeated stretches and drops them.
 
 Copies of a document meet only as counts, so their number does not matter.
+
+Repeated runs of words are found in the same way, in texts that spell each word
+by a code of fixed length; the spaces between words do not count there.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from tablefit.llm.token_files import stored
 
 LENGTH = 400
 SLICE = 4_000_000
+CODE = 5
 REST = "n_bytes long, n_removed long, n_spans long, kept binary"
 RUN = "row long, start int, starts int, least long, content long, loops boolean"
 
@@ -102,11 +106,50 @@ def repeated_starts(data: np.ndarray, valid: np.ndarray, length: int) -> np.ndar
     return out
 
 
-def find_runs(rows: DataFrame, length: int) -> DataFrame:
+def words_in(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts begin and end; spaces and U+0009 to U+000D part them."""
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    heads = offsets[:-1][offsets[:-1] < len(data)]
+    first[heads] = inside[heads]
+    tails = offsets[1:][offsets[1:] > 0] - 1
+    last[tails] = inside[tails]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def code_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with each word as ``CODE`` bytes of its hash, and nothing between words."""
+    begin, end = words_in(data, offsets)
+    hashes = SubstringHashes(data).of(begin, end)
+    codes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE]
+    return np.ascontiguousarray(codes).reshape(-1), np.searchsorted(begin, offsets) * CODE
+
+
+def read_texts(batch: pa.RecordBatch, coded: bool) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Pieces of the batch with the bytes of their texts or coded texts, and the offsets where each begins."""
+    # Coding needs memory of its own, so it gets smaller pieces.
+    for part in pieces_of(batch, "text", SLICE // 2 if coded else SLICE):
+        data, offsets = string_bytes(texts_of(part.column("text")))
+        yield part, *(code_words(data, offsets) if coded else (data, offsets))
+
+
+def word_places(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte stretches, from their text's begin, of places in coded texts; the spaces behind the words belong to them."""
+    begin, _ = words_in(data, offsets)
+    before = np.searchsorted(begin, offsets)[owner]
+    begin = np.append(begin, len(data))
+    # Only words whose whole code is repeated go.
+    start = begin[before - (-first // CODE)]
+    stop = np.minimum(begin[before + last // CODE], offsets[owner + 1])
+    return start - offsets[owner], stop - offsets[owner]
+
+
+def find_runs(rows: DataFrame, length: int, coded: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces_of(batch, "text", SLICE):
-                data, offsets = string_bytes(texts_of(part.column("text")))
+            for part, data, offsets in read_texts(batch, coded):
                 starts, count, least, content, loops = runs_of(data, offsets, length)
                 owner = np.searchsorted(offsets, starts, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
@@ -121,13 +164,12 @@ def find_runs(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(run, RUN)
 
 
-def cut_runs(rows: DataFrame, length: int) -> DataFrame:
+def cut_runs(rows: DataFrame, length: int, coded: bool) -> DataFrame:
     """The text of each run that a row's list ``runs`` names."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces_of(batch, "text", SLICE):
-                data, offsets = string_bytes(texts_of(part.column("text")))
+            for part, data, offsets in read_texts(batch, coded):
                 lists = part.column("runs")
                 owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
                 fields = dict(zip(("start", "starts", "least", "content", "known"), lists.flatten().flatten()))
@@ -226,7 +268,10 @@ def match_starts(cut: DataFrame, length: int) -> DataFrame:
 
 
 def drop_spans(docs: DataFrame, spans: DataFrame, into: str) -> DataFrame:
-    """Cuts the stretches of ``spans`` (row, spans) out of the texts and adds what is left as ``into``."""
+    """Cuts the stretches of ``spans`` (row, spans) out of the texts and adds what is left as ``into``.
+
+    A stretch (from, to, coded) counts bytes of the text, or of the coded text if ``coded``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,8 +286,13 @@ def drop_spans(docs: DataFrame, spans: DataFrame, into: str) -> DataFrame:
                 begin = np.repeat(offsets[:-1], count)
                 edge = np.zeros(len(data) + 1, np.int64)
                 fields = lists.flatten()
-                np.add.at(edge, begin + fields.field("from").to_numpy(), 1)
-                np.add.at(edge, begin + fields.field("to").to_numpy(), -1)
+                start, stop = (fields.field(k).to_numpy().astype(np.int64) for k in ("from", "to"))
+                coded = fields.field("coded").to_numpy(zero_copy_only=False)
+                if coded.any():
+                    owner = np.repeat(np.arange(len(lists)), count)[coded]
+                    start[coded], stop[coded] = word_places(data, offsets, owner, start[coded], stop[coded])
+                np.add.at(edge, begin + start, 1)
+                np.add.at(edge, begin + stop, -1)
                 gone = np.cumsum(edge)[:-1] > 0
                 first = gone.copy()
                 first[1:] &= ~gone[:-1]
@@ -264,12 +314,14 @@ def drop_spans(docs: DataFrame, spans: DataFrame, into: str) -> DataFrame:
     return joined.mapInArrow(run, schema).select("doc.*", F.col("rest").alias(into))
 
 
-def repeated_spans(rows: DataFrame, length: int, group_bytes: int = SLICE) -> DataFrame:
-    """Stretches (row, from, to) of the texts in ``rows`` (row, text) that strings of ``length`` bytes repeat.
+def repeated_spans(rows: DataFrame, length: int, group_bytes: int = SLICE, coded: bool = False) -> DataFrame:
+    """Stretches (row, from, to, coded) of the texts in ``rows`` (row, text) that strings of ``length`` bytes repeat.
+
+    With ``coded``, all bytes are those of the coded texts.
 
     Runs that share a least hash are compared in one task if they have at most ``group_bytes`` together.
     """
-    runs = stored(find_runs(rows, length), "text-runs")
+    runs = stored(find_runs(rows, length, coded), "text-runs")
 
     contents = runs.groupBy("least", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "starts")).alias("at"), F.max("loops").alias("loops")
@@ -287,20 +339,25 @@ def repeated_spans(rows: DataFrame, length: int, group_bytes: int = SLICE) -> Da
     def texts_of_runs(unsure: DataFrame) -> DataFrame:
         named = F.struct("at.start", "at.starts", "least", "content", (F.col("n") > 1).alias("known"))
         lists = unsure.groupBy(F.col("at.row").alias("row")).agg(F.collect_list(named).alias("runs"))
-        return cut_runs(rows.join(lists, "row"), length)
+        return cut_runs(rows.join(lists, "row"), length, coded)
 
     unsure = contents.where("fewest = 1 and (mixed or loops)")
     large = unsure.where(F.col("bytes") > group_bytes)
     spans = whole.unionByName(match_runs(texts_of_runs(unsure.where(F.col("bytes") <= group_bytes)), length))
-    return spans if large.isEmpty() else spans.unionByName(match_starts(texts_of_runs(large), length))
+    if not large.isEmpty():
+        spans = spans.unionByName(match_starts(texts_of_runs(large), length))
+    return spans.withColumn("coded", F.lit(coded))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, into: str = "rest", group_bytes: int = SLICE) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, into: str = "rest", group_bytes: int = SLICE, words: int | None = None
+) -> DataFrame:
     """Adds the struct ``into``: n_bytes, n_removed, n_spans (long) and kept (binary, the bytes that stay).
 
     Texts are read as UTF-8 bytes, a null one as empty.  All copies of a
     repeated string go, the first one too; overlaps count, and every string is
-    judged on the input.  Rows are told apart by doc_id and text, so rows that
+    judged on the input.  With ``words``, runs of that many words that occur
+    elsewhere go too, however short they are.  Rows are told apart by doc_id and text, so rows that
     are stored twice repeat each other and get the same result.  A column
     already called ``into`` is replaced; all others stay.
     """
@@ -308,5 +365,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, into: str = "rest", gr
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.xxhash64("doc_id", text).alias("row"), text.alias("text"))
     spans = repeated_spans(rows, length, group_bytes)
-    spans = spans.groupBy("row").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
+    if words:
+        spans = spans.unionByName(repeated_spans(rows, words * CODE, group_bytes, coded=True))
+    spans = spans.groupBy("row").agg(F.collect_set(F.struct("from", "to", "coded")).alias("spans"))
     return drop_spans(docs, spans, into)

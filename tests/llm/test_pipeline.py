@@ -56,6 +56,23 @@ def test_cuts_inside_a_character_leave_whole_characters(spark):
     assert [r.text for r in rows] == ["start end", "other stop", "a \ufffd b"]
 
 
+def test_passages_of_over_50_words_go_however_short(spark):
+    def words(seed, count):
+        rng = random.Random(seed)
+        return [rng.choice("abcdefgh") + rng.choice("aeiou") + rng.choice("klmné") for _ in range(count)]
+
+    long, short = words(1, 51), words(2, 50)
+    assert len(" ".join(long).encode()) < 400
+    own = [" ".join(words(10 + i, 60)) for i in range(5)]
+    texts = [
+        f"{own[0]} {' '.join(long)} end", f"{own[1]}\n{'  '.join(long)}", f"{' '.join(long)}\n{own[2]}",
+        f"{own[3]} {' '.join(short)} end", f"{own[4]} {' '.join(short)}",
+    ]
+    docs = spark.createDataFrame([(i, t, None, None, len(t)) for i, t in enumerate(texts)], SCHEMA)
+    rows = corpus_pipeline.drop_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [f"{own[0]} end", f"{own[1]}\n", own[2], *texts[3:]]
+
+
 def test_no_documents(spark, docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
