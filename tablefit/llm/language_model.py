@@ -1,9 +1,12 @@
 """Masked language-model scores: how well each word follows from its neighbours on both sides.
 
-A small network sees the two words before and the two behind a place and gives
-a probability to every word of the vocabulary there.  A text's score is the sum
-of the log probabilities of its words, each hidden in turn (its
-pseudo-log-likelihood).
+A small network sees the two tokens before a word and the two behind it and
+gives a probability to every word there.  A text's score is the sum of the log
+probabilities of its words, each hidden in turn (its pseudo-log-likelihood).
+
+Every word that the corpus has often enough is a token, so the vocabulary grows
+with the corpus.  Any other word is spelled in pieces, frequent ones or bytes,
+each predicted from those before it while the rest of the word stays hidden.
 
 The vocabulary comes from counts over all documents.  The network is trained
 with NumPy where the documents are: each task goes once through its own texts,
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +26,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.llm.batches import pieces_of, sums_of, texts_of
+from tablefit.llm.batches import pieces_of, ragged, sums_of, texts_of
 
-CLASSES = 64
-VOCABULARY = CLASSES * CLASSES
-OTHER = 0
-EDGE = VOCABULARY
+LEAST_COUNT = 50
+PIECE = 3
+BYTES = 512
+LEVELS = 3
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
 BATCH = 4096
@@ -41,8 +45,11 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts)))
 
 
-def frequent_words(docs: DataFrame, size: int = VOCABULARY - 1) -> list[str]:
-    """The most frequent words of all texts; ties go by name."""
+def frequent_tokens(docs: DataFrame, least: int = LEAST_COUNT) -> list[str]:
+    """Words that all texts have ``least`` times, and as frequent pieces of other words; most frequent first.
+
+    A piece begins with a space, and the last one of a word ends with one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,12 +58,33 @@ def frequent_words(docs: DataFrame, size: int = VOCABULARY - 1) -> list[str]:
                 yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "n"])
 
     counts = docs.select("text").mapInArrow(run, "word string, n long").where("word <> ''").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    pieces = F.regexp_extract_all(F.concat("word", F.lit(" ")), F.lit(f"[^ ]{{1,{PIECE}}} ?"), F.lit(0))
+    pieces = F.transform(pieces, lambda piece: F.concat(F.lit(" "), piece))
+    tokens = counts.select(F.explode(F.when(F.col("n") >= least, F.array("word")).otherwise(pieces)).alias("token"), "n")
+    tokens = tokens.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return [r.token for r in tokens.orderBy(F.desc("n"), "token").collect()]
+
+
+def spell(word: str, known: dict[str, int]) -> list[int]:
+    """Ids of a word: its own, or those of its pieces; an unknown piece goes byte by byte, the word's last byte marked."""
+    if word in known:
+        return [known[word]]
+    out: list[int] = []
+    for a in range(0, len(word), PIECE):
+        piece, last = word[a : a + PIECE], a + PIECE >= len(word)
+        token = known.get(f" {piece} " if last else f" {piece}")
+        if token is not None:
+            out.append(token)
+            continue
+        out += piece.encode()
+        if last:
+            out[-1] += BYTES // 2
+    return out
 
 
 @dataclass
 class WindowNetwork:
-    """Sums an embedding for each neighbour, then predicts a word's class and its place in the class."""
+    """Sums an embedding for each neighbour, then predicts a token as a path of ``LEVELS`` branches."""
 
     words: list[str]
     weights: dict[str, np.ndarray]
@@ -69,78 +97,84 @@ class WindowNetwork:
         def draw(*shape: int) -> np.ndarray:
             return rng.normal(0, 0.1, shape).astype(np.float32)
 
-        return cls(words, {
-            "near": draw(len(OFFSETS), VOCABULARY + 1, WIDTH),
-            "to_class": draw(WIDTH, CLASSES), "class_bias": np.zeros(CLASSES, np.float32),
-            "to_member": draw(WIDTH, CLASSES), "member_bias": np.zeros((CLASSES, CLASSES), np.float32),
-        })
+        size = BYTES + len(words)
+        branches = next(b for b in range(1, size + 1) if b**LEVELS >= size)
+        weights = {"near": draw(len(OFFSETS), size + 1, WIDTH)}
+        for k in range(LEVELS):
+            weights |= {f"to_{k}": draw(WIDTH, branches), f"bias_{k}": np.zeros((branches**k, branches), np.float32)}
+        return cls(words, weights)
 
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Word ids of all texts in a row and the offsets where each text's begin."""
+    def __post_init__(self) -> None:
+        self.known = {word: BYTES + i for i, word in enumerate(self.words)}
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, the offsets where each word's begin, and those where each text's words begin."""
         lists = split_words(texts)
         table = lists.flatten().dictionary_encode()
-        known = pc.index_in(table.dictionary, value_set=pa.array(self.words, pa.string()))
-        known = pc.fill_null(pc.add(known, 1), OTHER).to_numpy(zero_copy_only=False).astype(np.int64)
-        ids = known[table.indices.to_numpy()] if len(table) else np.zeros(0, np.int64)
-        full = pc.not_equal(pc.binary_length(table.dictionary), 0).to_numpy(zero_copy_only=False)
-        real = full[table.indices.to_numpy()] if len(table) else np.zeros(0, bool)
+        spelled = [spell(word, self.known) for word in table.dictionary.to_pylist()]
+        sizes = np.array([len(s) for s in spelled], np.int64)
+        tokens = np.fromiter(chain.from_iterable(spelled), np.int64, int(sizes.sum()))
+        # An empty string between spaces has no tokens and is no word.
+        which = table.indices.to_numpy().astype(np.int64)
+        real = sizes[which] > 0
         offsets = lists.offsets.to_numpy().astype(np.int64)
         counts = sums_of(real, offsets - offsets[0])
-        return ids[real], np.concatenate(([0], np.cumsum(counts)))
+        which = which[real]
+        ids = tokens[ragged((np.cumsum(sizes) - sizes)[which], sizes[which])]
+        return ids, np.concatenate(([0], np.cumsum(sizes[which]))), np.concatenate(([0], np.cumsum(counts)))
 
     @staticmethod
-    def neighbours(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each word the ids around it; beyond a text's ends stands EDGE."""
-        owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        out = np.full((len(OFFSETS), len(ids)), EDGE, np.int16)
-        place = np.arange(len(ids))
+    def neighbours(ids: np.ndarray, words: np.ndarray, offsets: np.ndarray, edge: int) -> np.ndarray:
+        """For each token the ids before it and those behind its word; beyond a text's ends stands ``edge``."""
+        bounds = words[offsets]
+        low, high = (np.repeat(b, np.diff(bounds)) for b in (bounds[:-1], bounds[1:]))
+        behind = np.repeat(words[1:], np.diff(words)) - 1
+        out = np.full((len(OFFSETS), len(ids)), edge, np.int32)
         for k, step in enumerate(OFFSETS):
-            at = np.clip(place + step, 0, max(0, len(ids) - 1))
-            inside = (at == place + step) & (owner[at] == owner) if len(ids) else np.zeros(0, bool)
+            at = (np.arange(len(ids)) if step < 0 else behind) + step
+            inside = (at >= low) & (at < high)
             out[k, inside] = ids[at[inside]]
         return out
 
-    def _forward(self, around: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Hidden values by word; shares and log shares of classes and of members, a column for each word."""
+    def _forward(self, around: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """Hidden values by token; for each level the branch it starts from, the one taken and all shares, a column for each token."""
         w = self.weights
         hidden = w["near"][0][around[0]]
         for k in range(1, len(OFFSETS)):
             hidden += w["near"][k][around[k]]
         np.tanh(hidden, out=hidden)
-        group, member = ids // CLASSES, ids % CLASSES
-        classes = _softmax(w["to_class"].T @ hidden.T + w["class_bias"][:, None])
-        members = _softmax(w["to_member"].T @ hidden.T + w["member_bias"].T[:, group])
-        return hidden, group, member, classes, members
-
-    def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        around, out = self.neighbours(ids, offsets), np.empty(len(ids))
+        levels, branches = [], w["to_0"].shape[1]
+        for k in range(LEVELS):
+            path = ids // branches ** (LEVELS - 1 - k)
+            start = path // branches
+            shares = _softmax(w[f"to_{k}"].T @ hidden.T + w[f"bias_{k}"].T[:, start])
+            levels.append((start, path % branches, shares))
+        return hidden, levels
+
+    def log_probabilities(self, ids: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        around, out = self.neighbours(ids, words, offsets, BYTES + len(self.words)), np.zeros(len(ids))
         for a in range(0, len(ids), BATCH):
             part = slice(a, a + BATCH)
-            _, group, member, classes, members = self._forward(around[:, part], ids[part])
-            row = np.arange(len(group))
-            out[part] = np.log(np.maximum(classes[group, row], TINY)) + np.log(np.maximum(members[member, row], TINY))
+            for _, branch, shares in self._forward(around[:, part], ids[part])[1]:
+                out[part] += np.log(np.maximum(shares[branch, np.arange(len(branch))], TINY))
         return out
 
-    def learn(self, ids: np.ndarray, offsets: np.ndarray) -> None:
-        """One pass over the words of some texts, a batch at a time, with AdaGrad steps."""
-        around = self.neighbours(ids, offsets)
-        # Batches take words from all over the texts, in an order that depends on their number only.
+    def learn(self, ids: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> None:
+        """One pass over the tokens of some texts, a batch at a time, with AdaGrad steps."""
+        around = self.neighbours(ids, words, offsets, BYTES + len(self.words))
+        # Batches take tokens from all over the texts, in an order that depends on their number only.
         order = np.random.default_rng(len(ids)).permutation(len(ids))
         for a in range(0, len(ids), BATCH):
             part = order[a : a + BATCH]
             near = around[:, part]
-            hidden, group, member, d_class, d_member = self._forward(near, ids[part])
-            row = np.arange(len(part))
-            d_class[group, row] -= 1
-            d_member[member, row] -= 1
-            back = (self.weights["to_class"] @ d_class + self.weights["to_member"] @ d_member).T
+            hidden, levels = self._forward(near, ids[part])
+            for _, branch, slope in levels:
+                slope[branch, np.arange(len(part))] -= 1
+            back = sum(self.weights[f"to_{k}"] @ slope for k, (_, _, slope) in enumerate(levels)).T
             back = back * (1 - hidden * hidden)
-            in_class = np.zeros((CLASSES, len(part)), np.float32)
-            in_class[group, row] = 1
-            self._step("to_class", hidden.T @ d_class.T)
-            self._step("to_member", hidden.T @ d_member.T)
-            self._step("class_bias", d_class.sum(axis=1))
-            self._step("member_bias", in_class @ d_member.T)
+            for k, (start, _, slope) in enumerate(levels):
+                self._step(f"to_{k}", hidden.T @ slope.T)
+                self._step(f"bias_{k}", *_sum_rows(start, slope.T))
             for k in range(len(OFFSETS)):
                 self._step("near", *_sum_rows(near[k], back), k)
 
@@ -180,7 +214,7 @@ def _average(a: tuple[int, dict], b: tuple[int, dict]) -> tuple[int, dict]:
 
 def train_network(docs: DataFrame, seed: int = 3) -> WindowNetwork:
     """A network trained on every text of ``docs``; what each task sends is one network, whatever its texts."""
-    network = WindowNetwork.fresh(frequent_words(docs), seed)
+    network = WindowNetwork.fresh(frequent_tokens(docs), seed)
     context = docs.sparkSession.sparkContext
     first = F.pmod(F.xxhash64("text"), F.lit(FIRST_ROUND)) == 0
     for texts in (docs.where(first), docs.where(~first)):
@@ -191,8 +225,8 @@ def train_network(docs: DataFrame, seed: int = 3) -> WindowNetwork:
             own, seen = WindowNetwork(words, {k: v.copy() for k, v in weights.items()}), 0
             for batch in rows:
                 for part in pieces_of(batch, "text", SLICE):
-                    ids, offsets = own.ids(texts_of(part.column("text")))
-                    own.learn(ids, offsets)
+                    ids, *offsets = own.ids(texts_of(part.column("text")))
+                    own.learn(ids, *offsets)
                     seen += len(ids)
             if seen:
                 yield pa.RecordBatch.from_pydict({"seen": [seen]} | {k: [v.tobytes()] for k, v in own.weights.items()})
@@ -221,9 +255,9 @@ def score_texts(docs: DataFrame, network: WindowNetwork) -> DataFrame:
         known = WindowNetwork(*shared.value)
         for batch in batches:
             for part in pieces_of(batch, "text", SLICE):
-                ids, offsets = known.ids(texts_of(part.column("text")))
-                run_ = np.concatenate(([0.0], np.cumsum(known.log_probabilities(ids, offsets))))
-                total, count = run_[offsets[1:]] - run_[offsets[:-1]], np.diff(offsets)
+                ids, words, offsets = known.ids(texts_of(part.column("text")))
+                run_ = np.concatenate(([0.0], np.cumsum(known.log_probabilities(ids, words, offsets))))[words[offsets]]
+                total, count = run_[1:] - run_[:-1], np.diff(offsets)
                 mean = pa.array(total / np.maximum(count, 1), mask=count == 0)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(count), pa.array(total), mean],

@@ -318,11 +318,26 @@ def test_masked_scores_prefer_texts_like_the_corpus(spark):
 
 def test_network_gives_a_probability_to_every_word():
     network = language_model.WindowNetwork.fresh(["a", "b"])
-    ids = np.arange(language_model.VOCABULARY)
+    ids = np.arange(network.weights["to_0"].shape[1] ** language_model.LEVELS)
+    assert len(ids) >= language_model.BYTES + 2
     around = np.tile(np.array([[1], [2], [3], [4]]), len(ids))
-    _, group, member, classes, members = network._forward(around, ids)
-    row = np.arange(len(ids))
-    assert (classes[group, row] * members[member, row]).sum() == pytest.approx(1, abs=1e-4)
+    _, levels = network._forward(around, ids)
+    shares = np.prod([shares[branch, np.arange(len(ids))] for _, branch, shares in levels], axis=0)
+    assert shares.sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_every_word_has_ids_of_its_own_and_the_vocabulary_grows(spark):
+    # Made-up words: 5,000 frequent ones and some that occur once.
+    often = [f"w{i}" for i in range(5000)]
+    rare = ["strange", "stranger", "stranger0", "é", "éé", "日本語の"]
+    tokens = language_model.frequent_tokens(frame(spark, [" ".join(often)] * 50 + [" ".join(rare)]))
+    assert set(often) <= set(tokens)
+    network = language_model.WindowNetwork.fresh(tokens)
+    spelled = {tuple(language_model.spell(w, network.known)) for w in often + rare}
+    assert len(spelled) == len(often + rare)
+    junk = " ".join(made_words(3, 50, "qx"))
+    rows = language_model.score_texts(frame(spark, [" ".join(often[:50]), junk]), network).orderBy("doc_id").collect()
+    assert [r.n_words for r in rows] == [50, 50] and rows[0].log_likelihood > rows[1].log_likelihood
 
 
 def test_empty_table(spark, word_bpe):
