@@ -59,14 +59,17 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:
-    """Places (section, paragraph) where tree ``b`` differs from tree ``a``; sections with equal hashes are skipped."""
-    return F.flatten(F.transform(b, lambda section, i: F.when(
-        F.coalesce(section_hash(F.get(a, i)) == section_hash(section), F.lit(False)),
+    """Places (section, paragraph) where trees differ, also those that only one has; sections with equal hashes are skipped."""
+
+    def places(x: Column, y: Column) -> Column:
+        return F.sequence(F.lit(0), F.greatest(F.size(x), F.size(y)) - 1)
+
+    return F.flatten(F.transform(places(a, b), lambda i: F.when(
+        F.coalesce(section_hash(F.get(a, i)) == section_hash(F.get(b, i)), F.lit(False)),
         F.array().cast("array<struct<section:int,paragraph:int>>"),
-    ).otherwise(F.filter(
-        F.transform(section, lambda p, k: F.when(
-            ~F.get(F.get(a, i), k).eqNullSafe(p), F.struct(i.alias("section"), k.alias("paragraph")))),
-        lambda x: x.isNotNull(),
+    ).otherwise(F.transform(
+        F.filter(places(F.get(a, i), F.get(b, i)), lambda k: ~F.get(F.get(a, i), k).eqNullSafe(F.get(F.get(b, i), k))),
+        lambda k: F.struct(i.alias("section"), k.alias("paragraph")),
     ))))
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablefit.llm import (
@@ -178,6 +179,15 @@ def test_differing_branches_name_the_edited_paragraph(spark):
     assert [tuple(p) for p in row["at"]] == [(1, 1)] and row.near == pytest.approx(4 / 6)
 
 
+def test_deleted_and_added_ends_are_named(spark):
+    text = "A one.\nA two.\n\nB one.\nB two."
+    for other, want in [("A one.\nA two.\n\nB one.", [(1, 1)]), ("A one.\nA two.", [(1, 0), (1, 1)]), ("A one.\n\nB one.\nB two.", [(0, 1)]), (text, [])]:
+        for pair in ((text, other), (other, text)):
+            trees = [fingerprints.merkle_tree(F.col(c)) for c in "ab"]
+            row = spark.createDataFrame([pair], "a string, b string").select(fingerprints.changed_paragraphs(*trees).alias("at")).first()
+            assert [tuple(x) for x in row.at] == want
+
+
 def test_suffix_array_is_the_sorted_suffixes():
     rng = random.Random(9)
     for k in range(300):
