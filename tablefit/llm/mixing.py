@@ -1,11 +1,12 @@
-"""Mixing sources to target weights by Pareto order sampling.
+"""Mixing sources to target weights by whole copies and a random sample.
 
 Sources share a number of words by weight.  None gets more than ``most``
 times its own words; what it cannot use goes to the others.  A source that
 should appear 1.3 times gives every document once and a sample of documents
 once more.  The sample has a fixed size in words: each document draws a
 uniform number from its id, and those with the smallest ratio of drawn odds to
-inclusion odds are taken until the words are used up.
+inclusion odds are taken until the words are used up.  All documents of a
+source have the same inclusion odds, so they are drawn with equal probability.
 
 Only sums for each source and slice of ranks are shuffled.  The exact cut is
 found inside one slice of the ranks, a small share of a source's documents,
