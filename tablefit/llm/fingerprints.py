@@ -58,6 +58,22 @@ def likeness(a: Column, b: Column) -> Column:
     return both / (F.size(a) + F.size(b) - both)
 
 
+def compare_with(docs: DataFrame, others: list[str]) -> DataFrame:
+    """Replaces ``text`` and the text columns ``others`` by fingerprints and by the text's likeness to each other one.
+
+    ``text`` becomes ``fingerprint``, and another column c becomes
+    ``c_fingerprint`` and ``near_c``.  Null texts read as empty ones.
+    """
+    kept = [c for c in docs.columns if c not in ("text", *others)]
+    trees = docs.select(*kept, *(merkle_tree(F.col(c)).alias(c) for c in ("text", *others)))
+    shown = trees.select(
+        *kept,
+        *(fingerprint(F.col(c)).alias("fingerprint" if c == "text" else f"{c}_fingerprint") for c in ("text", *others)),
+        *(leaves(F.col(c)).alias(c) for c in ("text", *others)),
+    )
+    return shown.select("*", *(likeness(F.col("text"), F.col(c)).alias(f"near_{c}") for c in others)).drop("text", *others)
+
+
 def changed_paragraphs(a: Column, b: Column) -> Column:
     """Places (section, paragraph) where trees differ, also those that only one has; sections with equal hashes are skipped."""
 

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.llm import bpe, fingerprints, language_model, languages, line_cleaning, mixing, near_duplicates, repeats, token_counts, token_files
-from tablefit.llm.words import count_words, text_or_empty
+from tablefit.llm import bpe, byte_bpe, language_model, languages, line_cleaning, mixing, near_duplicates, repeats, token_counts, token_files
+from tablefit.llm.words import count_words
 from tablefit.session import checkpoint_root, scratch_folder
 from tablefit.sources.tables import table_path
 
@@ -51,6 +51,18 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_level_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``encoded_and_decoded``, by byte-level ranks for many languages; ids are joined by commas."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    both = byte_bpe.decode_ids(byte_bpe.encode_texts(documents(spark, data_dir), ranks), ranks)
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of line-first cleaning for each document."""
     judged = line_cleaning.judge_lines(documents(spark, data_dir).select("doc_id", "text"))
@@ -74,30 +86,6 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path, ranking)
 
 
-def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every text and of an edited one, whose second half comes from the next document."""
-    docs = documents(spark, data_dir).select("doc_id", text_or_empty().alias("text"))
-    docs = fingerprints.with_next(docs, ["text"])
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
-    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
-    trees = docs.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        *(fingerprints.merkle_tree(F.col(c)).alias(c) for c in ("text", "edited", "next_text")),
-    )
-    shown = trees.select(
-        "doc_id", "n_chars", "edited_sha256",
-        fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
-        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        *(fingerprints.leaves(F.col(c)).alias(c) for c in ("text", "edited", "next_text")),
-    )
-    return shown.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        fingerprints.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        fingerprints.likeness(F.col("text"), F.col("next_text")).alias("near_next"),
-    )
-
-
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked log-likelihood of each document under a network trained on all of them."""
     docs = documents(spark, data_dir).select("doc_id", "text")

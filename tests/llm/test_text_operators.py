@@ -17,6 +17,7 @@ from tablefit.llm import (
     token_files,
 )
 from tablefit.llm.suffix_array import suffix_array
+from tablefit.llm.words import text_or_empty
 from tablefit.session import scratch_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, extra string"
@@ -164,7 +165,7 @@ def test_languages_of_held_out_texts(spark):
 
 def test_next_document_goes_round_and_equal_texts_have_equal_fingerprints(spark):
     texts = [*ODD_TEXTS, *(f"row {i}. Second." for i in range(200))]
-    docs = frame(spark, texts).select("doc_id", jobs.text_or_empty().alias("text"))
+    docs = frame(spark, texts).select("doc_id", text_or_empty().alias("text"))
     rows = fingerprints.with_next(docs.repartition(5), ["text"], rows_in_bucket=7).orderBy("doc_id").collect()
     plain = [t or "" for t in texts]
     assert [(r.doc_id, r.text, r.next_text) for r in rows] == list(zip(range(len(plain)), plain, plain[1:] + plain[:1]))
@@ -375,7 +376,7 @@ def test_jobs_run_over_odd_documents(spark, odd_dir):
     ids = Counter(r.doc_id for r in docs)
     for job in (
         jobs.near_duplicate_documents, jobs.word_piece_counts, jobs.encoded_and_decoded, jobs.line_quality, jobs.document_languages,
-        jobs.packed_token_files, jobs.fingerprint_edits, jobs.repeated_passages, jobs.mixed_sources, jobs.language_model_scores,
+        jobs.packed_token_files, jobs.byte_level_round_trip, jobs.repeated_passages, jobs.mixed_sources, jobs.language_model_scores,
     ):
         assert Counter(r.doc_id for r in job(spark, odd_dir).select("doc_id").collect()) == ids, job.__name__
     rows = {(r.doc_id, r.ids_sha256) for r in jobs.encoded_and_decoded(spark, odd_dir).collect()}
