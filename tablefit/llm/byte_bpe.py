@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -89,8 +90,23 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(np.searchsorted(starts, offsets))
 
 
+def places_by_length(words: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The order of words that gives frequent ones places of few bytes.
+
+    Among places of equally many bytes it is the words' own order: neighbours
+    are then alike, and their rows compress better in the shuffle.
+    """
+    spelled = np.empty(len(words), np.int64)
+    spelled[pc.sort_indices(words).to_numpy()] = np.arange(len(words))
+    order = np.argsort(-counts, kind="stable")
+    for n_bytes in range(4):
+        same = slice(256**n_bytes if n_bytes else 0, 256 ** (n_bytes + 1))
+        order[same] = order[same][np.argsort(spelled[order[same]])]
+    return order
+
+
 def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array, np.ndarray, np.ndarray]]:
-    """Blocks of whole texts: name, doc_ids, distinct words (most frequent first), each word's place, words a text."""
+    """Blocks of whole texts: name, doc_ids, distinct words, each word's place among them, words a text."""
     for batch in batches:
         for block in pieces_of(batch, "text", BLOCK_BYTES):
             name = hashlib.blake2b(repr(block.column("doc_id").to_pylist()).encode(), digest_size=8)
@@ -104,7 +120,7 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array
             table = pa.chunked_array(words, pa.binary()).dictionary_encode().unify_dictionaries()
             index = np.concatenate([c.indices.to_numpy() for c in table.chunks])
             distinct = table.chunk(0).dictionary
-            order = np.argsort(-np.bincount(index, minlength=len(distinct)), kind="stable")
+            order = places_by_length(distinct, np.bincount(index, minlength=len(distinct)))
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
             key = int.from_bytes(name.digest(), "little", signed=True)
@@ -142,47 +158,58 @@ def word_encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=token_ranks(ranks), special_tokens={})
 
 
+def id_width(ranks: bytes) -> str:
+    """The unsigned integers that hold every id of the vocabulary."""
+    return "<u2" if max(token_ranks(ranks).values()) < 1 << 16 else "<u4"
+
+
 def encode_sorted(ranks: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replaces words, whose equal ones follow each other, by ids; each distinct word is encoded once."""
+    """Replaces words, whose equal ones follow each other, by their place and ids in one binary value.
+
+    Each distinct word is encoded once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last, last_ids = word_encoder(ranks), None, []
+        encoder, width, last, last_ids = word_encoder(ranks), id_width(ranks), None, b""
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = batch.column("word").dictionary_encode()
             words = table.dictionary.to_pylist()
-            ids = [last_ids if w == last else encoder.encode_ordinary(w.decode("utf-8")) for w in words]
+            ids = [
+                last_ids if w == last else np.array(encoder.encode_ordinary(w.decode("utf-8")), width).tobytes()
+                for w in words
+            ]
             last, last_ids = words[-1], ids[-1]
-            lists = pa.array(ids, pa.list_(pa.int32())).take(table.indices)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), lists], names=["block", "place", "ids"]
-            )
+            places = batch.column("place").to_numpy().astype("<u4")
+            places = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4), len(places), [None, pa.py_buffer(places)])
+            both = pc.binary_join_element_wise(places.cast(pa.binary()), pa.array(ids, pa.binary()).take(table.indices), b"")
+            yield pa.RecordBatch.from_arrays([batch.column("block"), both], names=["block", "ids"])
 
     return run
 
 
-def join_block(texts: pa.Table, words: pa.Table) -> pa.Table:
+def join_block(width: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The ids of a block's texts from the ids of its words."""
-    texts, words = texts.combine_chunks(), words.combine_chunks()
-    counts = texts.column("n_words").to_numpy()
-    control, data = (texts.column(c).combine_chunks() for c in ("control", "data"))
-    places = unpack(control, data, counts) if counts.sum() else np.zeros(0, np.int64)
-    known, at = np.unique(words.column("place").to_numpy(), return_index=True)
-    if len(places) and places.max() >= len(known):
-        raise RuntimeError("the texts changed between two reads; encode a stored table instead")
-    offsets = np.concatenate(([0], np.cumsum(counts)))
-    if len(known):
-        lists = words.column("ids").combine_chunks()
-        cuts = lists.offsets.to_numpy().astype(np.int64)
-        flat = lists.values.to_numpy()
-        first, size = cuts[:-1][at], np.diff(cuts)[at]
-        ids, sizes = flat[ragged(first[places], size[places])], sums_of(size[places], offsets)
-    else:
-        ids, sizes = np.zeros(0, np.int32), np.zeros(len(counts), np.int64)
-    ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
-    lists = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
-    return pa.table({"doc_id": texts.column("doc_id"), "ids": lists})
+
+    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
+        counts = texts.column("n_words").to_numpy()
+        control, data = (texts.column(c).combine_chunks() for c in ("control", "data"))
+        places = unpack(control, data, counts) if counts.sum() else np.zeros(0, np.int64)
+        data, cuts = string_bytes(words.column("ids").combine_chunks())
+        known, at = np.unique(data[ragged(cuts[:-1], np.full(len(cuts) - 1, 4))].view("<u4"), return_index=True)
+        if len(places) and places.max() >= len(known):
+            raise RuntimeError("the texts changed between two reads; encode a stored table instead")
+        bytes_ = np.diff(cuts)[at] - 4
+        flat = data[ragged(cuts[:-1][at] + 4, bytes_)].view(width)
+        size = bytes_ // np.dtype(width).itemsize
+        first = np.cumsum(size) - size
+        ids = flat[ragged(first[places], size[places])].astype(np.int32)
+        sizes = sums_of(size[places], np.concatenate(([0], np.cumsum(counts))))
+        ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, pa.array(ids))})
+
+    return run
 
 
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -197,11 +224,11 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     texts = docs.select("doc_id", "text")
     words = texts.mapInArrow(words_of_blocks, "word binary, block long, place int")
     encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        encode_sorted(ranks), "block long, place int, ids array<int>"
+        encode_sorted(ranks), "block long, ids binary"
     )
     placed = texts.mapInArrow(places_of_blocks, "block long, doc_id long, n_words long, control binary, data binary")
     return placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
-        join_block, "doc_id long, ids array<int>"
+        join_block(id_width(ranks)), "doc_id long, ids array<int>"
     )
 
 
