@@ -31,7 +31,7 @@ HOLDOUT_CUTOFF = "2026-10-01 00:00:00"
 
 
 # Columns that order the copies of a test: the copy received first counts.
-COPY_ORDER = ("received_at", "tested_at", "test1", "test2", "accepted", "lot_id")
+COPY_ORDER = ("received_at", "tested_at", "lot_id", "test1", "test2", "accepted")
 
 
 def one_per_test(chips: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def chip_lot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 CHIP_LOT_DRIFT_SQL = """
 WITH t AS (
   SELECT * FROM chip_tests
-  QUALIFY row_number() OVER (PARTITION BY test_id ORDER BY received_at, tested_at, test1, test2, accepted, lot_id) = 1
+  QUALIFY row_number() OVER (PARTITION BY test_id ORDER BY received_at, tested_at, lot_id, test1, test2, accepted) = 1
 ), s AS (SELECT avg(test1) AS m1, stddev_pop(test1) AS s1, avg(test2) AS m2, stddev_pop(test2) AS s2 FROM t
 ), w AS (
   SELECT lot_id, date_trunc('week', tested_at)::DATE AS week_start, count(*)::BIGINT AS n_tests,
@@ -155,7 +155,7 @@ WITH t AS (
   SELECT test_id, accepted, test1 AS a, test2 AS b
   FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY test_id ORDER BY received_at, tested_at, test1, test2, accepted, lot_id) AS rn
+      PARTITION BY test_id ORDER BY received_at, tested_at, lot_id, test1, test2, accepted) AS rn
     FROM chip_tests
   ) WHERE rn = 1
 )

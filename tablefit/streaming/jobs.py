@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.times import utc_date
 from tablefit.plans import digits, housing, photos
+from tablefit.plans.chips import COPY_ORDER
 from tablefit.sources.lines import LAYOUTS, parse_lines
 from tablefit.sources.tables import read_table
-from tablefit.streaming.runner import read_sink, read_table_stream, run_to_completion, stream_folders
+from tablefit.streaming.runner import StreamState, read_table_stream
 
 # A deployed chip acceptance model over polynomial terms: m = 1.0 - 1.8 test1^2 - 1.5 test2^2.
 CHIP_MONITOR_INTERCEPT = 1.0
@@ -32,42 +33,44 @@ def row_digest(rows: DataFrame) -> Column:
 
 def stream_listing_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each distinct listing row once with the stored price model."""
-    sink, ckpt = stream_folders(spark, "stream_listing_price_scores", data_dir)
+    state = StreamState(spark, "stream_listing_price_scores", data_dir, "listings")
     rows = read_table_stream(spark, data_dir, "listings")
     keyed = rows.withColumn("_row", row_digest(rows)).dropDuplicates(["_row"])
     scored = keyed.select(
         "listing_id", "listed_at", "received_at",
         housing.STORED_PRICE_MODEL.predict(list(housing.HOUSE_FEATURES)).alias("predicted_price"),
     )
-    run_to_completion(scored, sink, ckpt)
-    return read_sink(spark, sink, "rows", "listing_id BIGINT, listed_at TIMESTAMP, received_at TIMESTAMP, predicted_price DOUBLE, batch_id INT").drop("batch_id")
+    state.run(scored)
+    return state.read("rows", "listing_id BIGINT, listed_at TIMESTAMP, received_at TIMESTAMP, predicted_price DOUBLE, batch_id INT").drop("batch_id")
 
 
 def stream_pixel_quantize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest fixed-palette colour of each arriving pixel, once per pixel_id."""
-    sink, ckpt = stream_folders(spark, "stream_pixel_quantize", data_dir)
+    state = StreamState(spark, "stream_pixel_quantize", data_dir, "photo_pixels")
     rows = read_table_stream(spark, data_dir, "photo_pixels").dropDuplicates(["pixel_id"])
     known = F.col("red").isNotNull() & F.col("green").isNotNull() & F.col("blue").isNotNull()
     out = rows.select("pixel_id", "photo_id", F.when(known, photos.nearest_fixed_colour()).alias("cluster"))
-    run_to_completion(out, sink, ckpt)
-    return read_sink(spark, sink, "rows", "pixel_id BIGINT, photo_id BIGINT, cluster INT, batch_id INT").drop("batch_id")
+    state.run(out)
+    return state.read("rows", "pixel_id BIGINT, photo_id BIGINT, cluster INT, batch_id INT").drop("batch_id")
 
 
 def stream_digit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label arriving images with the batch-trained one-vs-rest models, once per image."""
     model, _ = digits.train_one_vs_rest(read_table(spark, data_dir, "digit_images"))
-    sink, ckpt = stream_folders(spark, "stream_digit_predictions", data_dir)
+    # Weights of equal fits may differ in their last digits.
+    rounded = [[round(v, 6) + 0.0 for v in p.as_list()] for p in model.models]
+    state = StreamState(spark, "stream_digit_predictions", data_dir, "digit_images", rounded)
     rows = read_table_stream(spark, data_dir, "digit_images").dropDuplicates(["image_id"])
     usable = (F.size("pixels") == digits.WIDTH) & ~F.exists("pixels", lambda x: x.isNull())
     predicted = model.predict_class(model.margins("pixels"))
     out = rows.select("image_id", F.when(usable, predicted).alias("predicted_digit"))
-    run_to_completion(out, sink, ckpt)
-    return read_sink(spark, sink, "rows", "image_id BIGINT, predicted_digit INT, batch_id INT").drop("batch_id")
+    state.run(out)
+    return state.read("rows", "image_id BIGINT, predicted_digit INT, batch_id INT").drop("batch_id")
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse arriving lines once each; good rows and quarantined lines go to their tables."""
-    sink, ckpt = stream_folders(spark, "stream_ingest_lines", data_dir)
+    state = StreamState(spark, "stream_ingest_lines", data_dir, "text_lines")
     lines = read_table_stream(spark, data_dir, "text_lines").dropDuplicates(["file_name", "line_no"])
     parsed = parse_lines(lines).where(F.col("status") != "blank")
     labeled = F.col("folder").isin(*[f for f, (_, _, lab) in LAYOUTS.items() if lab])
@@ -88,9 +91,8 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             "quarantine": batch.where(F.col("status") == "bad").select("file_name", "line_no", "reason", "line"),
         }
 
-    run_to_completion(out, sink, ckpt, tables)
-    return read_sink(
-        spark, sink, "rows", "file_name STRING, line_no BIGINT, status STRING, label DOUBLE, features ARRAY<DOUBLE>, batch_id INT"
+    state.run(out, tables)
+    return state.read("rows", "file_name STRING, line_no BIGINT, status STRING, label DOUBLE, features ARRAY<DOUBLE>, batch_id INT"
     ).drop("batch_id")
 
 
@@ -101,7 +103,7 @@ def stream_listing_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     squared deviations) in its state; the final table derives means and
     population deviations from them.
     """
-    sink, ckpt = stream_folders(spark, "stream_listing_daily_stats", data_dir)
+    state = StreamState(spark, "stream_listing_daily_stats", data_dir, "listings")
     rows = read_table_stream(spark, data_dir, "listings")
     keyed = rows.withColumn("_row", row_digest(rows)).dropDuplicates(["_row"])
     cols = ["sqft", "bedrooms", "price"]
@@ -110,9 +112,9 @@ def stream_listing_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in cols:
         aggs += [F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"mean_{c}"), F.stddev_pop(c).alias(f"sd_{c}")]
     daily = keyed.groupBy(day).agg(*aggs)
-    run_to_completion(daily, sink, ckpt, output_mode="complete")
+    state.run(daily, output_mode="complete")
     schema = "listed_day DATE, n_rows BIGINT, " + ", ".join(f"n_{c} BIGINT, mean_{c} DOUBLE, sd_{c} DOUBLE" for c in cols) + ", batch_id INT"
-    final = read_sink(spark, sink, "rows", schema)
+    final = state.read("rows", schema)
     last = final.agg(F.max("batch_id")).first()[0]
     return final.where(F.col("batch_id") == F.lit(last)).select(
         "listed_day", "n_rows", *[x for c in cols for x in (f"mean_{c}", f"sd_{c}")]
@@ -122,44 +124,28 @@ def stream_listing_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_chip_hourly_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly misclassification counts of a deployed chip model on arriving results.
 
-    Each copy of a test is classified on arrival (its hour, whether it came
-    more than two hours after the hour ended, and whether the model is
-    wrong).  Per test only its earliest-received copy counts, and that copy
-    also decides the hour, since copies sent again may carry another test
-    time.  The stream keeps one row per test in its state; hourly counts are
-    summed from the sink, so no per-hour state is held open by the stream.
+    Per test only the copy received first counts (ties: see ``chips.COPY_ORDER``),
+    and that copy also decides the hour, since copies sent again may carry
+    another test time.  The stream keeps one row per test in its state; hourly
+    counts are summed from the sink, so no per-hour state is held open.
     """
-    sink, ckpt = stream_folders(spark, "stream_chip_hourly_error", data_dir)
+    state = StreamState(spark, "stream_chip_hourly_error", data_dir, "chip_tests")
     rows = read_table_stream(spark, data_dir, "chip_tests")
+    # The struct orders by its columns in turn, so min picks the copy received first.
+    per_test = rows.groupBy("test_id").agg(F.min(F.struct(*COPY_ORDER)).alias("first"))
+    state.run(per_test, output_mode="update")
+    seen = state.read("rows", f"test_id BIGINT, first STRUCT<{per_test.schema['first'].dataType.simpleString()[7:-1]}>, batch_id INT")
+    latest = seen.groupBy("test_id").agg(F.max_by("first", "batch_id").alias("first")).select("first.*")
     # The UTC hour, whatever the session time zone.
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("tested_at") / 3600) * 3600)
     late = F.col("received_at") > hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATE_AFTER}")
-    m = F.lit(CHIP_MONITOR_INTERCEPT) + F.lit(CHIP_MONITOR_SQUARES[0]) * F.col("test1") * F.col("test1") + F.lit(
-        CHIP_MONITOR_SQUARES[1]
-    ) * F.col("test2") * F.col("test2")
-    decision = (m >= 0).cast("int")
-    copy = F.struct(
-        F.col("received_at"),
-        hour.alias("hour_start"),
-        late.alias("late"),
-        (decision != F.col("accepted")).alias("wrong"),
-    )
-    # The struct orders by received_at first, so min picks the earliest copy.
-    per_test = rows.groupBy("test_id").agg(F.min(copy).alias("first"))
-    run_to_completion(per_test, sink, ckpt, output_mode="update")
-    seen = read_sink(
-        spark,
-        sink,
-        "rows",
-        "test_id BIGINT, first STRUCT<received_at: TIMESTAMP, hour_start: TIMESTAMP, late: BOOLEAN, wrong: BOOLEAN>, batch_id INT",
-    )
-    latest = seen.groupBy("test_id").agg(F.max_by("first", "batch_id").alias("first")).select(
-        F.col("first.hour_start").alias("hour_start"), "first"
-    )
+    squares = (F.lit(w) * F.col(x) * F.col(x) for w, x in zip(CHIP_MONITOR_SQUARES, ("test1", "test2")))
+    decision = (sum(squares, F.lit(CHIP_MONITOR_INTERCEPT)) >= 0).cast("int")
+    latest = latest.select(hour.alias("hour_start"), late.alias("late"), (decision != F.col("accepted")).alias("wrong"))
     return latest.groupBy("hour_start").agg(
-        F.sum((~F.col("first.late")).cast("long")).alias("n_tests"),
-        F.sum((~F.col("first.late") & F.col("first.wrong")).cast("long")).alias("n_wrong"),
-        F.sum(F.col("first.late").cast("long")).alias("n_late"),
+        F.sum((~F.col("late")).cast("long")).alias("n_tests"),
+        F.sum((~F.col("late") & F.col("wrong")).cast("long")).alias("n_wrong"),
+        F.sum(F.col("late").cast("long")).alias("n_late"),
     ).select("hour_start", "n_tests", "n_wrong", "n_late", F.when(F.col("n_tests") > 0, F.col("n_wrong") / F.col("n_tests")).alias("error_rate"))
 
 
@@ -168,15 +154,14 @@ def stream_chip_hourly_error(spark: SparkSession, data_dir: str) -> DataFrame:
 # registered as chip_tests (timestamps read in UTC).
 CHIP_HOURLY_ERROR_SQL = """
 WITH copies AS (
-    SELECT test_id,
-           received_at,
+    SELECT *,
            date_trunc('hour', tested_at) AS hour_start,
            received_at > date_trunc('hour', tested_at) + INTERVAL 3 HOUR AS late,
            CAST(1.0 - 1.8 * test1 * test1 - 1.5 * test2 * test2 >= 0 AS INTEGER) <> accepted AS wrong
     FROM chip_tests
 ),
 firsts AS (
-    SELECT *, row_number() OVER (PARTITION BY test_id ORDER BY received_at, hour_start, late, wrong) AS rn
+    SELECT *, row_number() OVER (PARTITION BY test_id ORDER BY received_at, tested_at, lot_id, test1, test2, accepted) AS rn
     FROM copies
 )
 SELECT hour_start,
