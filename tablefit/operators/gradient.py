@@ -15,24 +15,26 @@ compute ``g``:
   (or, per group, as column expressions on a table of per-group moments);
 * narrow data (a few features) runs one aggregation per step with every term
   spelled out, so each pass is a single code-generated stage;
-* wide data (hundreds of features, many classes) sums the per-partition
-  products ``R^T [1 X]`` with NumPy over Arrow batches and adds the partial
-  sums with a grouped aggregation, so only model-sized rows are shuffled.
+* wide data and many models at once (hundreds of features, many classes) sum
+  ``R^T [1 X]`` in each task with NumPy over Arrow batches and add these
+  model-sized blocks in stages.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.functions.vectors import ColumnLike, col, dot, seeded_uniform, sigmoid
-from tablefit.operators.scaling import Scaler
+from tablefit.operators.partials import merged
+from tablefit.operators.scaling import Scaler, deviation
 from tablefit.operators.steplog import StepLog
 from tablefit.session import iteration_conf
 
@@ -164,8 +166,8 @@ def moment_aggregates(xs: Sequence[ColumnLike], y: ColumnLike) -> list[Column]:
     d = len(xs)
     aggs = [F.count(F.lit(1))]
     for x in xs:
-        aggs += [F.avg(col(x)), F.stddev_pop(col(x))]
-    aggs += [F.avg(col(y)), F.stddev_samp(col(y))]
+        aggs += [F.avg(col(x)), deviation(col(x), F.stddev_pop)]
+    aggs += [F.avg(col(y)), deviation(col(y), F.stddev_samp)]
     for i in range(d):
         for j in range(i + 1, d):
             aggs.append(F.covar_pop(col(xs[i]), col(xs[j])))
@@ -292,83 +294,63 @@ def descend_wide(
     key_cols: Sequence[str] | None = None,
     state: StepLog | None = None,
     scaler: Scaler | None = None,
+    penalties: Sequence[float] | None = None,
+    used: np.ndarray | None = None,
 ) -> list[Params]:
-    """Wide data: per-partition NumPy products over Arrow batches.
+    """Wide data or many models: per-task NumPy products over Arrow batches.
 
     Each task turns its batches into a matrix ``X``, forms the residuals of
-    every model at once and adds ``R^T [1 X]`` into a k x (d + 1) buffer.  It
-    emits that buffer as (idx, value) rows; a grouped sum adds the buffers of
-    all tasks, partially aggregated before the shuffle.  With ``scaler`` the
-    features are raw and scaled inside each task.
+    every model at once and adds ``R^T [1 X]`` into a k x (d + 1) block; the
+    blocks of all tasks are added in stages.  With ``scaler`` the features are
+    raw and scaled inside each task.
+
+    The models are one for each of ``classes`` (target ``label == c``), or one
+    for each of ``penalties``, which replace the settings' L1 penalty.  A model
+    sees only the features that its row of ``used`` names, if given.
     """
-    k = 1 if classes is None else len(classes)
+    k = len(classes or penalties or [0])
     theta = np.tile(np.concatenate([[settings.intercept], np.zeros(width)]), (k, 1))
     start = 1
     if state is not None and (saved := state.latest()) is not None:
         start, theta = saved[0] + 1, np.asarray(saved[1]["theta"], dtype=float)
     base = train.select(F.col(features).alias("features"), F.col(label).cast("double").alias("y"), *(key_cols or []))
-    class_arr = None if classes is None else np.asarray(classes, dtype=float)
+    targets = None if classes is None else np.asarray(classes, dtype=float)
+    l1 = np.asarray([settings.l1] * k if penalties is None else penalties, dtype=float)[:, None]
+    mask = np.ones((k, width + 1)) if used is None else np.hstack([np.ones((k, 1)), used])
     with iteration_conf(train.sparkSession):
-        theta = _wide_loop(base, width, class_arr, theta, start, settings, key_cols, state, scaler)
-    return [Params.from_list(theta[c]) for c in range(theta.shape[0])]
-
-
-def _wide_loop(base, width, class_arr, theta, start, settings, key_cols, state, scaler):
-    k = theta.shape[0]
-    for t in range(start, settings.iterations + 1):
-        batch = _batch(base, settings, t, key_cols).select("features", "y")
-        partial = batch.mapInArrow(
-            _partial_gradient(theta, width, settings.loss, class_arr, scaler),
-            "idx INT, value DOUBLE",
-        )
-        sums = partial.groupBy("idx").agg(F.sum("value").alias("value")).collect()
-        buf = np.zeros(k * (width + 1) + 1)
-        for r in sums:
-            buf[r["idx"]] = r["value"]
-        n = int(round(buf[0]))
-        if n > 0:
-            grad = buf[1:].reshape(k, width + 1) / n
-            theta = np.vstack([_apply_step(theta[c], grad[c], _eta(settings, t), settings.l1) for c in range(k)])
-        if state is not None:
-            state.save(t, {"theta": theta.tolist()})
-    return theta
+        for t in range(start, settings.iterations + 1):
+            batch = _batch(base, settings, t, key_cols).select("features", "y")
+            sums = merged(batch, _partial_gradient(theta, width, settings.loss, targets, scaler))
+            if sums is not None and sums[0, 0] > 0:
+                grad = sums[0, 1:].reshape(k, width + 1) / sums[0, 0]
+                theta = theta - _eta(settings, t) * grad * mask
+                theta = np.where(l1 > 0, np.sign(theta) * np.maximum(0.0, np.abs(theta) - l1 * _eta(settings, t)), theta)
+            if state is not None:
+                state.save(t, {"theta": theta.tolist()})
+    return [Params.from_list(row) for row in theta]
 
 
 def _partial_gradient(theta: np.ndarray, width: int, loss: str, classes: np.ndarray | None, scaler: Scaler | None):
-    b = theta[:, 0].copy()
-    w = theta[:, 1:].copy()
-
-    def run(batches):
-        import pyarrow as pa
-
-        k = b.shape[0]
-        acc = np.zeros((k, width + 1))
-        n = 0
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            feats = rb.column(0)
-            x = np.asarray(feats.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, width)
+    """A task's row count and summed gradients of all models, in one row."""
+    b, w = theta[:, 0].copy(), theta[:, 1:].copy()
+
+    def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        n, total = 0, np.zeros((len(b), width + 1))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
             x = x if scaler is None else scaler.scale_matrix(x)
-            y = rb.column(1).to_numpy(zero_copy_only=False).astype(float)
+            y = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
             m = x @ w.T + b
             if loss == "logistic":
                 e = np.exp(-np.abs(m))
-                h = np.where(m >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
-            else:
-                h = m
-            target = y[:, None] if classes is None else (y[:, None] == classes[None, :]).astype(float)
-            r = h - target
-            acc[:, 0] += r.sum(axis=0)
-            acc[:, 1:] += r.T @ x
-            n += rb.num_rows
-        values = np.concatenate([[float(n)], acc.ravel()])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(values.size, dtype=np.int32)), pa.array(values)],
-            names=["idx", "value"],
-        )
-
-    return run
+                m = np.where(m >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
+            r = m - (y[:, None] if classes is None else y[:, None] == classes)
+            total[:, 0] += r.sum(axis=0)
+            total[:, 1:] += r.T @ x
+            n += len(y)
+        return np.concatenate([[n], total.ravel()])[None]
+
+    return part
 
 
 def persisted(df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablefit.functions.vectors import ColumnLike, col
+from tablefit.operators.scaling import deviation
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,10 @@ def covariance_aggregates(xs: Sequence[ColumnLike], y: ColumnLike, prefix: str =
     aggs.append(F.avg(col(y)).alias(f"{prefix}my"))
     for i in range(d):
         for j in range(i, d):
-            aggs.append(F.covar_pop(col(xs[i]), col(xs[j])).alias(f"{prefix}c{i}_{j}"))
+            both = F.covar_pop(col(xs[i]), col(xs[j])) if i < j else deviation(col(xs[i]), F.var_pop)
+            aggs.append(both.alias(f"{prefix}c{i}_{j}"))
         aggs.append(F.covar_pop(col(xs[i]), col(y)).alias(f"{prefix}cy{i}"))
-    aggs.append(F.var_pop(col(y)).alias(f"{prefix}vy"))
+    aggs.append(deviation(col(y), F.var_pop).alias(f"{prefix}vy"))
     return aggs
 
 

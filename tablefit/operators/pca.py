@@ -1,61 +1,47 @@
 """Covariance and principal components of a fixed-width array column.
 
-The covariance is summed per partition with NumPy over Arrow batches (two
-passes: means first, then centred products), and the partial d x d blocks
-are added by a grouped aggregation.  Only the d x d result reaches the
-driver, where a symmetric eigendecomposition of model size runs.
+Each task sums centred products with NumPy over Arrow batches, and the d x d
+blocks are added in stages (see ``partials``).  Only the d x d result reaches
+the driver, where a symmetric eigendecomposition of model size runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.vectors import ColumnLike, col
+from tablefit.operators.partials import merged
 
 
-def covariance_table(df: DataFrame, array_col: str, width: int, means: Sequence[float], n: int) -> DataFrame:
-    """Sample covariance (divide by n - 1) of every position pair i <= j.
+def covariance_matrix(df: DataFrame, array_col: str, width: int, means: Sequence[float], n: int) -> np.ndarray:
+    """Sample covariance (divide by n - 1) of all position pairs.
 
-    ``means`` are the per-position means of the same rows.  The result is a
-    distributed table ``i, j, cov`` of d(d + 1)/2 rows.
+    ``means`` are the per-position means of the same rows.
     """
     if n < 2:
         raise ValueError("a sample covariance needs at least two rows")
     mu = np.asarray(means, dtype=float)
-    iu, ju = np.triu_indices(width)
-
-    def partial(batches):
-        import pyarrow as pa
-
-        acc = np.zeros((width, width))
-        seen = False
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            x = np.asarray(rb.column(0).flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, width) - mu
-            acc += x.T @ x
-            seen = True
-        if seen:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(iu.astype(np.int32)), pa.array(ju.astype(np.int32)), pa.array(acc[iu, ju])],
-                names=["i", "j", "s"],
-            )
-
-    sums = df.select(F.col(array_col)).mapInArrow(partial, "i INT, j INT, s DOUBLE")
-    return sums.groupBy("i", "j").agg((F.sum("s") / F.lit(float(n - 1))).alias("cov"))
-
-
-def collect_matrix(cov: DataFrame, width: int) -> np.ndarray:
-    """The full symmetric matrix from an ``i <= j`` table (model-sized)."""
-    m = np.zeros((width, width))
-    for r in cov.collect():
-        m[r["i"], r["j"]] = m[r["j"], r["i"]] = r["cov"]
-    return m
+
+    def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros((width, width))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width) - mu
+            total += x.T @ x
+        return total
+
+    return merged(df.select(array_col), part) / (n - 1)
+
+
+def covariance_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    """The matrix as a table ``i, j, cov`` of its d(d + 1)/2 pairs i <= j."""
+    i, j = np.triu_indices(len(matrix))
+    return spark.createDataFrame(pa.table({"i": i.astype(np.int32), "j": j.astype(np.int32), "cov": matrix[i, j]}))
 
 
 def sign_fixed(vectors: np.ndarray) -> np.ndarray:

@@ -7,15 +7,18 @@ label with the sample deviation (divide by n - 1).  A zero deviation scales to
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.functions.vectors import ColumnLike, col
+from tablefit.operators.partials import merged, merged_moments, moments
 
 
 @dataclass(frozen=True)
@@ -86,8 +89,12 @@ class FittedStats:
 
 
 def deviation(x: Column, measure: Callable[[Column], Column]) -> Column:
-    """``measure(x)``, and exactly 0 for a constant column, whose partial sums may leave a rounding error."""
-    return F.when(F.min(x) == F.max(x), F.lit(0.0)).otherwise(measure(x))
+    """``measure(x)``, and exactly 0 for a constant column, whose partial sums may leave a rounding error.
+
+    A column of NaN has no deviation, so it is not constant.
+    """
+    least = F.min(x)
+    return F.when((least == F.max(x)) & ~F.isnan(least.cast("double")), F.lit(0.0)).otherwise(measure(x))
 
 
 def fit_scaler(
@@ -123,64 +130,54 @@ def _clean_sd(v) -> float:
     return 0.0 if v is None else float(v)
 
 
-def array_column_stats(df: DataFrame, array_col: str = "features") -> DataFrame:
-    """Per-position count, mean and population deviation of an array column.
+def array_moments(df: DataFrame, array_col: str) -> np.ndarray | None:
+    """Count, mean and summed squared deviations of every position of an array column, as three rows.
 
-    Positions are 0-based.  Arrays of different lengths and null entries are
-    allowed: each position is summarised over the rows that have a value
-    there.  The explode is pipelined into a partial aggregation, so only one
-    small row per position and task is shuffled.
+    Arrays may differ in length and hold nulls; a position is summarised over
+    the rows with a value there.  None for a table without values.
     """
-    exploded = df.select(F.posexplode(F.col(array_col)).alias("idx", "x"))
-    return (
-        exploded.where(F.col("x").isNotNull())
-        .groupBy("idx")
-        .agg(
-            F.count("x").alias("n"),
-            F.avg("x").alias("mean"),
-            deviation(F.col("x"), F.stddev_pop).alias("sd"),
-        )
-        .select(F.col("idx").cast("int"), "n", "mean", "sd")
-    )
 
+    def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
+        total = None
+        for batch in batches:
+            rows = batch.column(0).drop_null()
+            lengths = pc.list_value_length(rows).to_numpy(zero_copy_only=False)
+            if not lengths.any():
+                continue
+            flat = rows.flatten()
+            x, known = np.zeros((len(rows), lengths.max())), np.arange(lengths.max()) < lengths[:, None]
+            x[known] = pc.fill_null(flat.cast(pa.float64()), 0.0).to_numpy(zero_copy_only=False)
+            known[known] = flat.is_valid().to_numpy(zero_copy_only=False)
+            new = moments(x, known)
+            if total is not None:
+                width = max(total.shape[1], new.shape[1])
+                new = merged_moments(np.stack([np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (total, new)]))
+            total = new
+        return total
+
+    return merged(df.select(array_col), part, merged_moments)
 
-def fit_array_scaler(df: DataFrame, array_col: str, width: int) -> tuple[int, Scaler]:
-    """Row count and scaler of a fixed-width array column whose rows are all complete.
 
-    Each task sums its Arrow batches with NumPy.  The sums are taken of the
-    distance to one of the rows, so a large common offset costs no precision.
+def array_column_stats(df: DataFrame, array_col: str = "features") -> DataFrame:
+    """Per-position count, mean and population deviation of an array column, 0-based.
+
+    A NaN or infinite value makes its position's mean and deviation NaN.
     """
-    one = df.select(array_col).first()
-    if one is None:
+    found = array_moments(df, array_col)
+    n, mean, squares = np.zeros((3, 0)) if found is None else found
+    rows = [(i, int(k), float(m), float(np.sqrt(s / k))) for i, (k, m, s) in enumerate(zip(n, mean, squares)) if k]
+    return df.sparkSession.createDataFrame(rows, "idx INT, n BIGINT, mean DOUBLE, sd DOUBLE")
+
+
+def fit_array_scaler(df: DataFrame, array_col: str, width: int) -> tuple[int, Scaler]:
+    """Row count and scaler of an array column whose rows all hold ``width`` values."""
+    found = array_moments(df, array_col)
+    if found is None:
         raise ValueError("no rows to fit: the input is empty after cleaning")
-    origin = np.asarray(one[0], dtype=float)
-
-    def partial(batches):
-        import pyarrow as pa
-
-        n, total, squares = 0, np.zeros(width), np.zeros(width)
-        low, high = np.full(width, np.inf), np.full(width, -np.inf)
-        for rb in batches:
-            if rb.num_rows:
-                x = rb.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width) - origin
-                n += len(x)
-                total += x.sum(axis=0)
-                squares += (x * x).sum(axis=0)
-                low, high = np.minimum(low, x.min(axis=0)), np.maximum(high, x.max(axis=0))
-        if n:
-            columns = [np.arange(width, dtype=np.int32), np.full(width, n), total, squares, low, high]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["idx", "n", "total", "squares", "low", "high"])
-
-    parts = df.select(array_col).mapInArrow(partial, "idx INT, n BIGINT, total DOUBLE, squares DOUBLE, low DOUBLE, high DOUBLE")
-    sums = parts.groupBy("idx").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("squares").alias("squares"),
-        (F.min("low") == F.max("high")).alias("constant"),
-    )
-    rows = sorted(sums.collect(), key=lambda r: r["idx"])
-    n = int(rows[0]["n"])
-    means = [r["total"] / n for r in rows]
-    stds = [0.0 if r["constant"] else float(np.sqrt(max(r["squares"] / n - m * m, 0.0))) for r, m in zip(rows, means)]
-    return n, Scaler(tuple(float(v) for v in origin + np.asarray(means)), tuple(stds))
+    if found.shape[1] != width:
+        raise ValueError(f"arrays of {found.shape[1]} values, expected {width}")
+    n, mean, squares = found
+    return int(n[0]), Scaler(tuple(map(float, mean)), tuple(map(float, np.sqrt(squares / n))))
 
 
 def scale_array(array_col: ColumnLike, scaler: Scaler) -> Column:

@@ -8,14 +8,16 @@ per-lot error report and a time-based holdout check.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.times import utc_date, utc_instant
 from tablefit.operators.features import n_polynomial_terms, polynomial_terms, polynomial_values
 from tablefit.operators.fitting import LogisticFit, error_rate, fit_logistic_scaled
-from tablefit.operators.gradient import DescentSettings
-from tablefit.operators.scaling import fit_scaler
+from tablefit.operators.gradient import DescentSettings, descend_wide, persisted
+from tablefit.operators.models import scaled_products
+from tablefit.operators.scaling import fit_array_scaler, fit_scaler
 from tablefit.sources.tables import read_table
 
 DEGREE = 4
@@ -116,6 +118,50 @@ def chip_poly_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.select(F.lit(fit.n_rows).cast("bigint").alias("n_train"), F.col("n_rows").alias("n_test"), "error_rate")
 
 
+# Candidate settings of the classifier: polynomial degrees and L1 penalties.
+CANDIDATE_DEGREES = (1, 2, 3, 4, 5, 6)
+CANDIDATE_PENALTIES = (0.0, 0.01, 0.05, 0.1)
+
+
+def chip_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every degree and L1 penalty, trained on tests before October and judged on later ones.
+
+    All candidates share each pass over the training rows: they are models over
+    the terms of the highest degree, of which each uses those up to its own.
+    The lowest error on later tests is chosen; on ties the lowest degree, then
+    the highest penalty.
+    """
+    top = max(CANDIDATE_DEGREES)
+    width = n_polynomial_terms(top)
+    # Terms come in falling degree, i + 1 of degree i.
+    degrees = np.repeat(np.arange(top, 0, -1), np.arange(top + 1, 1, -1))
+    models = [(d, p) for d in CANDIDATE_DEGREES for p in CANDIDATE_PENALTIES]
+    tests = one_per_test(read_table(spark, data_dir, "chip_tests")).select(
+        F.array(*polynomial_terms("test1", "test2", top)).alias("terms"),
+        "accepted",
+        (F.col("tested_at") < utc_instant(HOLDOUT_CUTOFF)).alias("trains"),
+    )
+    tests = persisted(tests)
+    try:
+        train = tests.where("trains")
+        _, scaler = fit_array_scaler(train, "terms", width)
+        fits = descend_wide(
+            train, "terms", "accepted", width, CHIP_SETTINGS, scaler=scaler,
+            penalties=[p for _, p in models], used=np.array([degrees <= d for d, _ in models]),
+        )
+        weights, intercepts = np.array([f.weights for f in fits]), np.array([f.intercept for f in fits])
+        judged = tests.select("accepted", "trains", scaled_products("terms", weights, intercepts, scaler).alias("margins"))
+        wrong = [F.avg(((F.get("margins", F.lit(i)) >= 0).cast("int") != F.col("accepted")).cast("double")) for i in range(len(models))]
+        errors = {r["trains"]: r["errors"] for r in judged.groupBy("trains").agg(F.array(*wrong).alias("errors")).collect()}
+    finally:
+        tests.unpersist()
+    train_errors, test_errors = (errors.get(side, [None] * len(models)) for side in (True, False))
+    judged_models = [i for i in range(len(models)) if test_errors[i] is not None]
+    best = min(judged_models, key=lambda i: (test_errors[i], models[i][0], -models[i][1]), default=None)
+    rows = [(*models[i], train_errors[i], test_errors[i], i == best) for i in range(len(models))]
+    return spark.createDataFrame(rows, "degree INT, penalty DOUBLE, train_error DOUBLE, test_error DOUBLE, chosen BOOLEAN")
+
+
 # A lot drifts when a weekly mean lies this many standard errors from the overall mean.
 DRIFT_LIMIT = 3.0
 

@@ -21,8 +21,8 @@ from tablefit.operators.gradient import DescentSettings, descend_wide, persisted
 from tablefit.operators.models import OneVsRestModel, scaled_products
 from tablefit.operators.pca import (
     Components,
-    collect_matrix,
     components_df,
+    covariance_matrix,
     covariance_table,
     decompose,
     retained_profile,
@@ -178,7 +178,7 @@ def pixel_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample covariance of every pixel-position pair i <= j over usable images."""
     rows = usable_images(read_table(spark, data_dir, "digit_images"))
     n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
-    return covariance_table(rows, "pixels", WIDTH, scaler.mean, n)
+    return covariance_table(spark, covariance_matrix(rows, "pixels", WIDTH, scaler.mean, n))
 
 
 def pixel_components(rows: DataFrame) -> tuple[int, Scaler, Components]:
@@ -191,7 +191,7 @@ def pixel_components(rows: DataFrame) -> tuple[int, Scaler, Components]:
     n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
     std = np.asarray(scaler.std)
     inverse = np.where(std == 0.0, 0.0, 1.0 / np.where(std == 0.0, 1.0, std))
-    cov = collect_matrix(covariance_table(rows, "pixels", WIDTH, scaler.mean, n), WIDTH)
+    cov = covariance_matrix(rows, "pixels", WIDTH, scaler.mean, n)
     return n, scaler, decompose(cov * np.outer(inverse, inverse))
 
 

@@ -31,7 +31,7 @@ from tablefit.operators.least_squares import (
 )
 from tablefit.operators.models import LinearModel
 from tablefit.operators.gradient import Params
-from tablefit.operators.scaling import Scaler, fit_scaler
+from tablefit.operators.scaling import Scaler, deviation, fit_scaler
 from tablefit.sources.tables import read_table
 
 # Settings of the single-feature profit program: 30 steps of 0.6 from weight 0.8.
@@ -225,7 +225,7 @@ def price_model_per_town(spark: SparkSession, data_dir: str) -> DataFrame:
     xs = list(HOUSE_FEATURES)
     per_town = (
         sales.groupBy("town_id")
-        .agg(*covariance_aggregates(xs, "price"), F.stddev_samp("price").alias("sdy"))
+        .agg(*covariance_aggregates(xs, "price"), deviation(F.col("price"), F.stddev_samp).alias("sdy"))
         .where(F.col("n") >= MIN_TOWN_SALES)
     )
     settings = HOUSE_PRICE_SETTINGS

@@ -126,7 +126,8 @@ def digits_from_files(spark: SparkSession, data_dir: str, lines_path: str | None
     rows = _folder_rows(spark, data_dir, "digits", True, lines_path).where(F.col("label") == F.floor("label"))
     images = rows.select(
         F.xxhash64("file_name", "line_no").alias("image_id"),
-        F.col("label").cast("int").alias("digit"),
+        # A whole number beyond INT is no class; usable images have one.
+        F.col("label").try_cast("int").alias("digit"),
         F.col("features").alias("pixels"),
     )
     model, n = digits.train_one_vs_rest(images, job="digits_from_files")

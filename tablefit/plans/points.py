@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablefit.operators.gradient import persisted
 from tablefit.operators.kmeans import lloyd, nearest, require_finite, seeded_start
 from tablefit.operators.pca import decompose
-from tablefit.operators.scaling import Scaler
+from tablefit.operators.scaling import Scaler, deviation
 from tablefit.session import output_folder
 from tablefit.sources.tables import read_table
 from tablefit.sources.text import write_delimited
@@ -104,12 +104,11 @@ def _pca_aggregates(df: DataFrame):
         F.count(F.lit(1)).alias("n"),
         F.avg("x1").alias("m1"),
         F.avg("x2").alias("m2"),
-        F.stddev_pop("x1").alias("s1"),
-        F.stddev_pop("x2").alias("s2"),
-        F.var_pop("x1").alias("v1"),
-        F.var_pop("x2").alias("v2"),
-        F.var_samp("x1").alias("vs1"),
-        F.var_samp("x2").alias("vs2"),
+        *(
+            deviation(F.col(f"x{i}"), measure).alias(f"{name}{i}")
+            for name, measure in (("s", F.stddev_pop), ("v", F.var_pop), ("vs", F.var_samp))
+            for i in (1, 2)
+        ),
         F.covar_samp("x1", "x2").alias("c12"),
     ).first()
 

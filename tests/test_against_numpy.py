@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tablefit.plans import admissions, chips, digits, housing, photos, points
+from tablefit.sources.tables import read_table
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -328,3 +329,23 @@ def test_town_price_gap(spark, data_root):
     for r in rows:
         assert r.n_sales == expected["size"][r.town_id] and r.town_name == names.get(r.town_id)
         assert r.mean_gap == pytest.approx(expected["mean"][r.town_id], rel=1e-6, abs=1e-4)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_chip_model_selection(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = {(r.degree, r.penalty): r for r in chips.chip_model_selection(spark, data_dir).collect()}
+    assert len(rows) == 24 and sum(r.chosen for r in rows.values()) == 1
+    assert rows[4, 0.05].test_error == pytest.approx(chips.chip_poly_holdout(spark, data_dir).first().error_rate)
+    chosen = next(r for r in rows.values() if r.chosen)
+    assert (chosen.test_error, chosen.degree, -chosen.penalty) == min((r.test_error, r.degree, -r.penalty) for r in rows.values())
+    kept = chips.one_per_test(read_table(spark, data_dir, "chip_tests")).toPandas()
+    early = (kept["tested_at"] < "2026-10-01").to_numpy()
+    a, b, y = (kept[c].to_numpy(float) for c in ("test1", "test2", "accepted"))
+    for degree, penalty in ((1, 0.0), (3, 0.1), (6, 0.01)):
+        x = np.column_stack([a ** (i - j) * b**j for i in range(1, degree + 1) for j in range(i + 1)])
+        z, mean, sd = _scale(x[early])
+        theta = _descend(z, y[early], 20, 1.0, np.zeros(x.shape[1]), logistic=True, l1=penalty)
+        wrong = (np.column_stack([np.ones(len(x)), (x - mean) / sd]) @ theta >= 0) != y
+        assert rows[degree, penalty].train_error == pytest.approx(wrong[early].mean(), abs=2 / early.sum())
+        assert rows[degree, penalty].test_error == pytest.approx(wrong[~early].mean(), abs=2 / (~early).sum())

@@ -13,7 +13,7 @@ from tablefit.operators.features import n_polynomial_terms, polynomial_terms, po
 from tablefit.operators.gradient import DescentSettings, Params, descend_moments, descend_passes, moment_aggregates, moments_from_row
 from tablefit.operators.kmeans import lloyd, nearest, require_finite
 from tablefit.operators.models import LinearModel, LogisticModel, OneVsRestModel
-from tablefit.operators.pca import collect_matrix, covariance_table, decompose, project, retained_profile
+from tablefit.operators.pca import covariance_matrix, decompose, project, retained_profile
 from tablefit.operators.scaling import Scaler, array_column_stats, fit_scaler, scale_array
 from tablefit.plans.points import fit_plane_pca
 from tablefit.sources.lines import labeled_rows, parse_lines
@@ -178,7 +178,7 @@ def test_shift_scaling_is_not_a_z_score(spark):
 
 def test_covariance_of_a_line(spark):
     df = spark.createDataFrame([([1.0, 1.0],), ([2.0, 2.0],), ([3.0, 3.0],)], "f ARRAY<DOUBLE>")
-    m = collect_matrix(covariance_table(df, "f", 2, [2.0, 2.0], 3), 2)
+    m = covariance_matrix(df, "f", 2, [2.0, 2.0], 3)
     assert m.tolist() == [[1.0, 1.0], [1.0, 1.0]]
     pts = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 3.0)], "x1 DOUBLE, x2 DOUBLE")
     _, comps = fit_plane_pca(pts, as_written=True)
