@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -133,207 +134,218 @@ def first_distinct_start(
     return top.select(group, "cluster", *xs)
 
 
-def weighted_points(points: DataFrame, group: str, xs: Sequence[str]) -> DataFrame:
+def weighted_points(points: DataFrame, by: Sequence[str], xs: Sequence[str]) -> DataFrame:
     """Distinct points per group with their multiplicity as a weight.
 
     Equal points always share a cluster, so k-means over the distinct points
     with weights gives the same centroids from fewer rows.
     """
-    return points.groupBy(group, *xs).agg(F.count(F.lit(1)).cast("double").alias("_w"))
-
-
-def palettes_by_group(centroids: DataFrame, group: str, xs: Sequence[str]) -> DataFrame:
-    """One row per group with its centroids as an array sorted by cluster (k is small)."""
-    entry = F.struct(F.col("cluster"), *[F.col(x).alias(f"c{j}") for j, x in enumerate(xs)])
-    return centroids.groupBy(group).agg(F.array_sort(F.collect_list(entry)).alias("_palette"))
-
-
-def assign_to_palette(points: DataFrame, palettes: DataFrame, xs: Sequence[str], n_groups: int, group: str) -> DataFrame:
-    """Each point with the cluster id of its group's nearest centroid (lowest index on ties)."""
-    joined = points.join(maybe_broadcast(palettes, n_groups), group)
-    dists = F.transform(
-        "_palette",
-        lambda p: _sq(xs, p),
-    )
-    pos = F.array_position(dists, F.array_min(dists))
-    chosen = F.element_at("_palette", pos.cast("int"))
-    return joined.withColumn("_choice", chosen).withColumn("_dist", F.array_min(dists))
-
-
-def _sq(xs: Sequence[str], p: Column) -> Column:
-    expr = F.lit(0.0)
-    for j, x in enumerate(xs):
-        diff = F.col(x) - p[f"c{j}"]
-        expr = expr + diff * diff
-    return expr
-
-
-def grouped_lloyd(
-    points: DataFrame,
-    start: DataFrame,
-    group: str,
-    xs: Sequence[str],
-    max_iter: int = 20,
-    tol: float = 1e-3,
-    reseed_empty: bool = False,
+    return points.groupBy(*by, *xs).agg(F.count(F.lit(1)).cast("double").alias("_w"))
+
+
+def palettes_by_group(centroids: DataFrame, by: Sequence[str], xs: Sequence[str]) -> DataFrame:
+    """One row per group with its centroids as an array of arrays, in the order of ``cluster`` (k is small)."""
+    entries = F.array_sort(F.collect_list(F.struct("cluster", F.array(*xs).alias("c"))))
+    return centroids.groupBy(*by).agg(F.transform(entries, lambda e: e["c"]).alias("_palette"))
+
+
+def centroid_rows(palettes: DataFrame, by: Sequence[str], xs: Sequence[str], *others: str) -> DataFrame:
+    """The inverse of ``palettes_by_group``: one row for each centroid, numbered from 0."""
+    rows = palettes.select(*by, F.posexplode("_palette").alias("cluster", "_c"), *others)
+    return rows.select(*by, "cluster", *[F.col("_c")[j].alias(x) for j, x in enumerate(xs)], *others)
+
+
+def assign_to_palette(
+    points: DataFrame, palettes: DataFrame, xs: Sequence[str], n_groups: int, by: Sequence[str], needed: str = "true"
 ) -> DataFrame:
-    """Independent Lloyd steps in every group, from per-group start centroids.
-
-    ``points`` has ``group``, ``xs`` and a weight ``_w``; ``start`` has
-    ``group``, ``cluster`` and ``xs``.  A group stops after its first step
-    moving no centroid more than ``tol``, or after ``max_iter`` steps.  An
-    empty cluster keeps its centroid, or with ``reseed_empty`` moves to the
-    group's point farthest from its centroid; such a run must reach a fixed
-    point, so ``max_iter`` steps without one are an error.  Returns the final centroids
-    with a ``steps`` column.
+    """Adds each point's nearest centroid of its group: ``cluster`` (lowest index on ties) and the squared distances.
+
+    They are null where ``needed``, a condition on the group, does not hold.
     """
-    spark = points.sparkSession
-    folder = scratch_folder(spark, "grouped-lloyd")
-    cent = written_table(start.select(group, "cluster", *xs, F.lit(False).alias("_done"), F.lit(0).alias("steps")), f"{folder}/step-0")
-    n_groups = cent.select(group).distinct().count()
-    n_active = n_groups
-    for step in range(1, max_iter + 1):
-        if n_active == 0:
-            break
-        active = cent.where(~F.col("_done"))
-        pal = palettes_by_group(active, group, xs)
-        assigned = assign_to_palette(points, pal, xs, n_groups, group)
-        sums = assigned.groupBy(group, F.col("_choice.cluster").alias("cluster")).agg(
-            F.sum("_w").alias("_n"), *[(F.sum(F.col(x) * F.col("_w")) / F.sum("_w")).alias(f"_m{j}") for j, x in enumerate(xs)]
-        )
-        upd = active.join(sums, [group, "cluster"], "left")
-        if reseed_empty:
-            far_point = F.struct(*[F.col(x).alias(f"f{j}") for j, x in enumerate(xs)])
-            far = assigned.groupBy(group).agg(F.max_by(far_point, F.col("_dist")).alias("_far"))
-            first_empty = upd.where(F.col("_n").isNull()).groupBy(group).agg(F.min("cluster").alias("_empty"))
-            upd = upd.join(first_empty, group, "left").join(far, group, "left")
-            reseed = F.coalesce(F.col("cluster") == F.col("_empty"), F.lit(False))
-            new_xs = [
-                F.when(reseed, F.col(f"_far.f{j}")).otherwise(F.coalesce(F.col(f"_m{j}"), F.col(x)))
-                for j, x in enumerate(xs)
-            ]
-            has_empty = F.col("_empty").isNotNull()
-        else:
-            new_xs = [F.coalesce(F.col(f"_m{j}"), F.col(x)) for j, x in enumerate(xs)]
-            has_empty = F.lit(False)
-        moved = F.sqrt(sum(((nx - F.col(x)) * (nx - F.col(x)) for nx, x in zip(new_xs, xs)), F.lit(0.0)))
-        stepped = upd.select(
-            group, "cluster", *[nx.alias(x) for nx, x in zip(new_xs, xs)], moved.alias("_moved"), "steps", has_empty.alias("_has_empty")
-        )
-        gmax = F.max("_moved").over(Window.partitionBy(group))
-        new_active = stepped.select(
-            group, "cluster", *xs, ((gmax <= F.lit(tol)) & ~F.col("_has_empty")).alias("_done"), (F.col("steps") + 1).alias("steps")
+    joined = points.join(maybe_broadcast(palettes, n_groups), list(by))
+    distances = F.transform("_palette", lambda c: sum(((F.col(x) - c[j]) * (F.col(x) - c[j]) for j, x in enumerate(xs)), F.lit(0.0)))
+    near = joined.withColumn("_distances", F.when(F.expr(needed), distances)).withColumn("_d", F.array_min("_distances"))
+    return near.withColumn("cluster", F.array_position("_distances", F.col("_d")).cast("int") - 1)
+
+
+def farthest_first(points: DataFrame, by: Sequence[str], xs: Sequence[str], k: int) -> DataFrame:
+    """Per group, its lowest point and then, again and again, the one farthest from all chosen ones: (by, _palette).
+
+    The first j of them are the start for j centroids, so one run serves every
+    size up to ``k``.  Squared distances that agree to 11 decimals tie, and the
+    lowest point goes first.  A group with fewer distinct points gets these.
+    """
+    folder = scratch_folder(points.sparkSession, "farthest-first")
+    chosen = written_table(points.groupBy(*by).agg(F.array(F.array(*[F.min(F.struct(*xs))[x] for x in xs])).alias("_palette")), f"{folder}/1")
+    n_groups = chosen.count()
+    for size in range(2, k + 1):
+        near = assign_to_palette(points, chosen, xs, n_groups, by)
+        far = near.groupBy(*by).agg(
+            F.any_value("_palette").alias("_palette"), F.max(F.struct(F.round("_d", 11).alias("d"), *[(-F.col(x)).alias(x) for x in xs])).alias("far")
         )
-        done = cent.where(F.col("_done"))
-        cent = written_table(done.unionByName(new_active), f"{folder}/step-{step}")
-        n_active = cent.where(~F.col("_done")).select(group).distinct().count()
-    if reseed_empty and n_active:
-        raise RuntimeError(NOT_SETTLED.format(max_iter))
-    return cent.drop("_done")
+        longer = F.concat("_palette", F.array(F.array(*[-F.col(f"far.{x}") for x in xs])))
+        chosen = written_table(far.select(*by, F.when(F.col("far.d") > 0, longer).otherwise(F.col("_palette")).alias("_palette")), f"{folder}/{size}")
+    return chosen
 
 
 def written_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a small per-step table to the shared scratch folder and read it back.
+    """Write a table to the shared scratch folder and read it back.
 
-    This cuts the lineage of the iteration in one job, and a lost executor
+    This cuts the lineage of an iteration in one job, and a lost executor
     never forces earlier steps to be recomputed.
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-# Groups with at most this many distinct points run their k-means inside one
-# task; larger groups run the distributed steps above.
-LOCAL_GROUP_LIMIT = 200_000
+# Points of a group that one task takes one by one; the rest of a larger group stands for itself by sums.
+OPEN_POINTS = 100_000
+# Distances that differ by less may fall either way.
+CLOSE = 1e-6
+
+
+@dataclass(frozen=True)
+class StepRules:
+    """When the steps of a group end.
+
+    By default they end after the first step that moves no centroid further than
+    ``tol``, or after ``max_iter`` steps, and a centroid without points stays.
+    With ``fixed_point`` they end before that step, so that every centroid lies
+    within ``tol`` of the mean of its points; a centroid without points moves to
+    the point farthest from its own, and ``max_iter`` steps without an end are
+    an error.  Squared distances within ``tie`` count as equal.
+    """
+
+    max_iter: int = 20
+    tol: float = 1e-3
+    fixed_point: bool = False
+    tie: float = 0.0
 
 
 def grouped_kmeans(
-    points: DataFrame,
-    start: DataFrame,
-    group: str,
-    xs: Sequence[str],
-    max_iter: int = 20,
-    tol: float = 1e-3,
-    reseed_empty: bool = False,
-    local_limit: int = LOCAL_GROUP_LIMIT,
+    points: DataFrame, start: DataFrame, by: Sequence[str], xs: Sequence[str], rules: StepRules, open_points: int = OPEN_POINTS
 ) -> DataFrame:
-    """Per-group k-means that splits hot groups from the rest.
-
-    Groups with at most ``local_limit`` distinct weighted points (a bound on
-    the memory one task needs) run all their steps in one task with NumPy,
-    cogrouped with their start centroids.  Larger groups, such as one photo
-    holding a third of all pixels, run the distributed steps of
-    :func:`grouped_lloyd`, so no task ever holds such a group whole.  Both
-    paths follow the same rules and give the same centroids.
+    """Independent Lloyd steps in every group: (by, cluster, xs, steps).
+
+    ``points`` has the columns ``by``, ``xs`` and a weight ``_w``; ``start`` has
+    ``by``, ``cluster`` (from 0) and ``xs``.
+
+    A point keeps its centroid until the centroids have moved by more than its
+    gap, the difference of its distances to the nearest two.  So each round
+    measures all gaps, and one task per group goes on with at most about
+    ``open_points`` points of the smallest gaps and the sums of all others.  It
+    takes steps until one of the summed points might change, which starts the
+    next round.  A group within that number is done in one round; a larger one
+    takes several, and no task ever holds it whole.
     """
-    # Fresh column ids on each input, since both usually derive from one table.
-    points = points.toDF(*points.columns)
-    start = start.toDF(*start.columns)
-    sizes = points.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
-    large = sizes.where(F.col("_size") > local_limit).select(group).persist()
-    try:
-        n_large = large.count()
-        small_points = points.join(maybe_broadcast(large, n_large), group, "left_anti").toDF(*points.columns)
-        small_start = start.join(maybe_broadcast(large, n_large), group, "left_anti").toDF(*start.columns)
-        d = len(xs)
-        out_schema = f"{group} {_type_of(points, group)}, cluster INT, " + ", ".join(f"{x} DOUBLE" for x in xs) + ", steps INT"
-
-        def run(pts, st):
-            import pandas as pd
-
-            if st.empty:
-                return pd.DataFrame(columns=[group, "cluster", *xs, "steps"])
-            st = st.sort_values("cluster")
-            # A fixed point order makes every sum, and so every tie, the same in each run.
-            pts = pts.sort_values(list(xs), kind="stable")
-            cent = st[list(xs)].to_numpy(float)
-            x = pts[list(xs)].to_numpy(float).reshape(-1, d)
-            w = pts["_w"].to_numpy(float)
-            cent, steps = _local_lloyd(x, w, cent, max_iter, tol, reseed_empty)
-            out = pd.DataFrame(cent, columns=list(xs))
-            out.insert(0, "cluster", st["cluster"].to_numpy().astype("int32"))
-            out.insert(0, group, st[group].iloc[0])
-            out["steps"] = steps
-            return out
-
-        local = small_points.groupBy(group).cogroup(small_start.groupBy(group)).applyInPandas(run, out_schema)
-        if n_large == 0:
-            return local
-        big_points = points.join(maybe_broadcast(large, n_large), group)
-        big_start = start.join(maybe_broadcast(large, n_large), group)
-        distributed = grouped_lloyd(big_points, big_start, group, xs, max_iter, tol, reseed_empty)
-        return local.unionByName(distributed.select(group, "cluster", *xs, F.col("steps").cast("int")))
-    finally:
-        large.unpersist()
-
-
-def _type_of(df: DataFrame, name: str) -> str:
-    return df.schema[name].dataType.simpleString()
-
-
-def _local_lloyd(x: np.ndarray, w: np.ndarray, cent: np.ndarray, max_iter: int, tol: float, reseed_empty: bool):
-    """The per-group rules of :func:`grouped_lloyd`, for one group in memory."""
-    k = cent.shape[0]
-    steps = 0
-    for _ in range(max_iter):
-        d2 = ((x[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2)
-        idx = np.argmin(d2, axis=1)
-        wsum = np.bincount(idx, weights=w, minlength=k)
-        new = cent.copy()
-        for j in range(x.shape[1]):
-            s = np.bincount(idx, weights=w * x[:, j], minlength=k)
-            filled = wsum > 0
-            new[filled, j] = s[filled] / wsum[filled]
-        empty = np.nonzero(wsum == 0)[0]
-        if reseed_empty and empty.size:
-            far = int(np.argmax(d2[np.arange(x.shape[0]), idx]))
-            new[empty[0]] = x[far]
-        moved = np.sqrt(((new - cent) ** 2).sum(axis=1)).max()
-        cent = new
-        steps += 1
-        if moved <= tol and not (reseed_empty and empty.size):
-            break
-    else:
-        if reseed_empty:
-            raise RuntimeError(NOT_SETTLED.format(max_iter))
-    return cent, steps
+    by, d = list(by), len(xs)
+    folder = scratch_folder(points.sparkSession, "grouped-kmeans")
+    sizes = points.groupBy(*by).agg(F.count(F.lit(1)).alias("size"))
+    state = palettes_by_group(start, by, xs).join(sizes, by)
+    state = written_table(state.select("*", F.lit(0).alias("steps"), F.lit(False).alias("done")), f"{folder}/round-0")
+    keys = ", ".join(f"{c} {points.schema[c].dataType.simpleString()}" for c in by)
+    schema = f"{keys}, _palette ARRAY<ARRAY<DOUBLE>>, size LONG, steps INT, done BOOLEAN"
+    rounds = 0
+    while n_active := state.where("NOT done").count():
+        rounds += 1
+        active = state.where("NOT done").drop("done")
+        # Where one task takes all points, no gap is needed.
+        near = assign_to_palette(points, active, xs, n_active, by, f"size > {open_points}").drop("size", "steps", "_palette")
+        second = F.get(F.sort_array("_distances"), F.lit(1))
+        near = near.withColumn("_gap", F.coalesce(F.sqrt(second) - F.sqrt("_d"), F.lit(float("inf"))))
+        # Classes of gaps that grow by a fifth, the close ones first.
+        near = near.withColumn("_class", F.when(F.col("_d").isNotNull() & (F.col("_gap") > 2 * CLOSE), F.floor(4 * F.log2(F.least("_gap", F.lit(1e9))))).otherwise(-1000))
+        near = written_table(near.drop("_distances"), f"{folder}/near-{rounds}")
+        so_far = F.sum("n").over(Window.partitionBy(*by).orderBy("_class"))
+        classes = near.groupBy(*by, "_class").agg(F.count(F.lit(1)).alias("n")).withColumn("n", so_far)
+        limits = classes.groupBy(*by).agg(
+            F.coalesce(F.max(F.when(F.col("n") <= open_points, F.col("_class"))), F.min("_class")).alias("_limit")
+        )
+        near = near.join(maybe_broadcast(limits, n_active), by)
+        summed = near.where("_class > _limit").groupBy(*by, "cluster").agg(
+            F.sum("_w").alias("n"), F.array(*[F.sum(F.col(x) * F.col("_w")) for x in xs]).alias("total"), F.min("_gap").alias("gap"),
+            F.max(F.struct("_d", *[(-F.col(x)).alias(x) for x in xs])).alias("far"),
+        )
+        sums = summed.groupBy(*by).agg(F.collect_list(F.struct("cluster", "n", "total", "gap", "far")).alias("sums"))
+        heads = active.join(sums, by, "left")
+        opened = near.where("_class <= _limit").select(*by, *xs, "_w")
+        moved = opened.groupBy(*by).cogroup(heads.toDF(*heads.columns).groupBy(*by)).applyInArrow(group_steps(by, xs, rules), schema)
+        state = written_table(state.where("done").unionByName(moved), f"{folder}/round-{rounds}")
+    return centroid_rows(state, by, xs, "steps")
+
+
+def group_steps(by: Sequence[str], xs: Sequence[str], rules: StepRules):
+    """The steps of one group's round, from its open points and the sums of the others."""
+
+    def run(points: pa.Table, heads: pa.Table) -> pa.Table:
+        if not heads.num_rows:
+            return heads.select([*by, "_palette", "size", "steps"]).append_column("done", pa.array([], pa.bool_()))
+        head = heads.slice(0, 1).to_pylist()[0]
+        # A fixed order of points makes every sum, and so every tie, the same in each run.
+        points = points.sort_by([(x, "ascending") for x in xs])
+        x = np.column_stack([points.column(c).to_numpy() for c in xs]).astype(float)
+        palette, steps, done = lloyd_steps(
+            x, points.column("_w").to_numpy(), np.array(head["_palette"], float), head["sums"] or [], head["steps"], rules
+        )
+        keys = {c: heads.column(c).slice(0, 1) for c in by}
+        numbers = {"_palette": pa.array([palette.tolist()]), "size": heads.column("size").slice(0, 1), "steps": pa.array([steps], pa.int32()), "done": pa.array([done])}
+        return pa.table(keys | numbers)
+
+    return run
+
+
+def own_and_gap(x: np.ndarray, centroids: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's centroid, and how much farther the second nearest is."""
+    squared = ((x[:, None, :] - centroids) ** 2).sum(axis=2)
+    own = (squared <= squared.min(axis=1, keepdims=True) + tie).argmax(axis=1)
+    if len(centroids) == 1:
+        return own, np.full(len(x), np.inf)
+    nearest_two = np.sqrt(np.partition(squared, 1, axis=1)[:, :2])
+    return own, nearest_two[:, 1] - nearest_two[:, 0]
+
+
+def lloyd_steps(x: np.ndarray, w: np.ndarray, centroids: np.ndarray, sums: list[dict], steps: int, rules: StepRules) -> tuple[np.ndarray, int, bool]:
+    """Steps until the rules end them or a summed point might change its centroid: centroids, steps, whether done."""
+    k, d = centroids.shape
+    other_n, other_total, other_gap = np.zeros(k), np.zeros((k, d)), np.full(k, np.inf)
+    for s in sums:
+        other_n[s["cluster"]], other_total[s["cluster"]], other_gap[s["cluster"]] = s["n"], s["total"], s["gap"]
+    own, gap = own_and_gap(x, centroids, rules.tie)
+    first = True
+    while True:
+        n = np.bincount(own, w, k) + other_n
+        total = np.column_stack([np.bincount(own, w * x[:, j], k) for j in range(d)]) + other_total
+        new = np.where(n[:, None] > 0, total / np.where(n > 0, n, 1.0)[:, None], centroids)
+        empty = np.flatnonzero(n == 0)
+        move = np.sqrt(((new - centroids) ** 2).sum(axis=1))
+        if rules.fixed_point:
+            if not len(empty) and move.max() <= rules.tol:
+                return centroids, steps, True
+            if steps >= rules.max_iter:
+                raise RuntimeError(NOT_SETTLED.format(rules.max_iter))
+            if len(empty):
+                if sums and not first:
+                    # The farthest of the summed points is only known where a round begins.
+                    return centroids, steps, False
+                new[empty[0]] = farthest(x, centroids[own], sums)
+                move = np.sqrt(((new - centroids) ** 2).sum(axis=1))
+        centroids, steps, first = new, steps + 1, False
+        if not rules.fixed_point and (move.max() <= rules.tol or steps >= rules.max_iter):
+            return centroids, steps, True
+        other_gap = other_gap - move - move.max()
+        if (other_gap <= CLOSE).any():
+            return centroids, steps, False
+        gap -= move[own] + move.max()
+        stale = np.flatnonzero(gap <= CLOSE)
+        if len(stale):
+            own[stale], gap[stale] = own_and_gap(x[stale], centroids, rules.tie)
+
+
+def farthest(x: np.ndarray, own: np.ndarray, sums: list[dict]) -> np.ndarray:
+    """The point farthest from its centroid, the lowest one on ties."""
+    squared = ((x - own) ** 2).sum(axis=1)
+    candidates = [tuple(s["far"].values()) for s in sums]
+    if len(x):
+        i = int(squared.argmax())
+        candidates.append((squared[i], *-x[i]))
+    return -np.array(max(candidates)[1:])

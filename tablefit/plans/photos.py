@@ -11,12 +11,15 @@ panorama holding a large share of all pixels is still split across tasks.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablefit.functions.vectors import argmin, squared_distance
+from tablefit.functions.vectors import all_finite, argmin, squared_distance
 from tablefit.operators.kmeans import (
+    StepRules,
     assign_to_palette,
+    centroid_rows,
+    farthest_first,
     first_distinct_start,
     grouped_kmeans,
     palettes_by_group,
@@ -28,6 +31,7 @@ from tablefit.sources.tables import read_table
 from tablefit.sources.text import write_vectors
 
 RGB = ["red", "green", "blue"]
+PHOTO = ["photo_id"]
 PALETTE_SIZE = 16
 # A fixed 16-colour palette: index 8r + 4g + q for r, g in {0, 1}, q in {0..3},
 # colour (0.2 + 0.6r, 0.2 + 0.6g, 0.1 + 0.3q).
@@ -53,66 +57,85 @@ def cleaned_pixel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_table(pixels, scratch_folder(spark, "clean-pixels"))
 
 
-# Colours that move no further than rounding: no pixel has changed its colour, so each is its pixels' mean.
-SETTLED = 1e-12
-SETTLED_STEPS = 2000
+# Every colour of a settled palette lies this near to the mean of its pixels.
+SETTLED = StepRules(max_iter=2000, tol=5e-4, fixed_point=True)
+FROM_FIRST_COLOURS = StepRules(max_iter=20, tol=1e-3)
+# Palette sizes to choose from.
+CANDIDATE_SIZES = (2, 4, 8, 16)
+BY_SIZE = StepRules(max_iter=10_000, tol=1e-3, tie=1e-12)
 
 
-def fit_palettes(pixels: DataFrame, max_iter: int, tol: float = 1e-3, reseed_empty: bool = False) -> DataFrame:
+def colour_table(pixels: DataFrame) -> DataFrame:
+    """Every photo's distinct colours with their number of pixels, written once."""
+    return written_table(weighted_points(pixels, PHOTO, RGB), scratch_folder(pixels.sparkSession, "photo-colours"))
+
+
+def fit_palettes(pixels: DataFrame, colours: DataFrame, rules: StepRules) -> DataFrame:
     """Per photo: start at its first 16 distinct colours by pixel_id, then Lloyd steps.
 
     Returns photo_id, cluster, red, green, blue, steps.
     """
     start = first_distinct_start(pixels, "photo_id", "pixel_id", RGB, PALETTE_SIZE)
-    colours = weighted_points(pixels, "photo_id", RGB)
-    palette = grouped_kmeans(colours, start, "photo_id", RGB, max_iter=max_iter, tol=tol, reseed_empty=reseed_empty)
-    # The palette table is small and read several times: keep it as a table.
-    return written_table(palette, scratch_folder(pixels.sparkSession, "palettes"))
+    return grouped_kmeans(colours, start, PHOTO, RGB, rules)
 
 
-def _palette_report(pixels: DataFrame, palette: DataFrame) -> DataFrame:
-    """Pixel counts and squared-distance cost per photo and palette colour."""
+def _palette_report(colours: DataFrame, palette: DataFrame) -> DataFrame:
+    """Pixel counts per palette colour, and the squared-distance cost per photo, from one look at each colour."""
     n_photos = palette.select("photo_id").distinct().count()
-    assigned = assign_to_palette(pixels, palettes_by_group(palette, "photo_id", RGB), RGB, n_photos, "photo_id")
-    counts = assigned.groupBy("photo_id", F.col("_choice.cluster").alias("cluster")).agg(F.count(F.lit(1)).alias("n_pixels"))
-    costs = assigned.groupBy("photo_id").agg(F.sum("_dist").alias("photo_cost"))
-    return (
-        palette.join(counts, ["photo_id", "cluster"], "left")
-        .join(costs, "photo_id", "left")
-        .select("photo_id", "cluster", *RGB, F.coalesce("n_pixels", F.lit(0)).cast("bigint").alias("n_pixels"), "photo_cost")
+    assigned = assign_to_palette(colours, palettes_by_group(palette, PHOTO, RGB), RGB, n_photos, PHOTO)
+    counts = assigned.groupBy("photo_id", "cluster").agg(
+        F.sum("_w").cast("bigint").alias("n_pixels"), F.sum(F.col("_d") * F.col("_w")).alias("cost")
+    )
+    whole = Window.partitionBy("photo_id")
+    return palette.join(counts, ["photo_id", "cluster"], "left").select(
+        "photo_id", "cluster", *RGB, F.coalesce("n_pixels", F.lit(0).cast("bigint")).alias("n_pixels"), F.sum("cost").over(whole).alias("photo_cost")
     )
 
 
 def photo_palette_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's 16-colour palette from its first distinct colours, at most 20 steps."""
     pixels = cleaned_pixel_table(spark, data_dir)
-    palette = fit_palettes(pixels, max_iter=20)
-    return _palette_report(pixels, palette)
+    colours = colour_table(pixels)
+    return _palette_report(colours, fit_palettes(pixels, colours, FROM_FIRST_COLOURS))
 
 
 def photo_palettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's palette run to a k-means fixed point where every colour has pixels."""
     pixels = cleaned_pixel_table(spark, data_dir)
-    palette = fit_palettes(pixels, max_iter=SETTLED_STEPS, tol=SETTLED, reseed_empty=True)
-    return _palette_report(pixels, palette).drop("photo_cost")
+    colours = colour_table(pixels)
+    return _palette_report(colours, fit_palettes(pixels, colours, SETTLED)).drop("photo_cost")
+
+
+def photo_palette_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What palettes of 2, 4, 8 and 16 colours cost each photo, to choose a size.
+
+    The cost is the squared distance of all pixels to their palette colour.  All
+    sizes start from colours far from each other and are fitted together.
+    """
+    finite = clean_pixels(read_table(spark, data_dir, "photo_pixels")).where(all_finite(RGB))
+    colours = colour_table(finite)
+    chosen = farthest_first(colours, PHOTO, RGB, max(CANDIDATE_SIZES))
+    by = [*PHOTO, "palette_size"]
+    sizes = F.explode(F.array(*map(F.lit, CANDIDATE_SIZES))).alias("palette_size")
+    start = chosen.select("*", sizes).withColumn("_palette", F.slice("_palette", F.lit(1), F.col("palette_size")))
+    by_size = colours.select("*", sizes)
+    palettes = palettes_by_group(grouped_kmeans(by_size, centroid_rows(start, by, RGB), by, RGB, BY_SIZE), by, RGB)
+    assigned = assign_to_palette(by_size, palettes, RGB, len(CANDIDATE_SIZES) * chosen.count(), by)
+    return assigned.groupBy(*by).agg(F.sum("_w").cast("bigint").alias("n_pixels"), F.sum(F.col("_d") * F.col("_w")).alias("cost"))
 
 
 def quantize_photos(pixels: DataFrame, palette: DataFrame) -> DataFrame:
     """Every pixel with its cluster and palette colour."""
     n_photos = palette.select("photo_id").distinct().count()
-    assigned = assign_to_palette(pixels, palettes_by_group(palette, "photo_id", RGB), RGB, n_photos, "photo_id")
-    return assigned.select(
-        "pixel_id",
-        "photo_id",
-        F.col("_choice.cluster").alias("cluster"),
-        *[F.col(f"_choice.c{j}").alias(c) for j, c in enumerate(RGB)],
-    )
+    assigned = assign_to_palette(pixels, palettes_by_group(palette, PHOTO, RGB), RGB, n_photos, PHOTO)
+    colour = F.get("_palette", F.col("cluster"))
+    return assigned.select("pixel_id", "photo_id", "cluster", *[colour[j].alias(c) for j, c in enumerate(RGB)])
 
 
 def photo_color_quantization(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Replace every pixel by its photo's palette colour, and write the colours as tab-separated lines."""
     pixels = cleaned_pixel_table(spark, data_dir)
-    palette = fit_palettes(pixels, max_iter=SETTLED_STEPS, tol=SETTLED, reseed_empty=True)
+    palette = fit_palettes(pixels, colour_table(pixels), SETTLED)
     out = quantize_photos(pixels, palette)
     write_vectors(out, RGB, output_folder(spark, "quantized-pixels", output_path))
     return out

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablefit.operators import kmeans
 from tablefit.plans import admissions, chips, digits, housing, photos, points
 from tablefit.sources.tables import read_table
 
@@ -243,6 +244,33 @@ def test_photo_palette_fixed_start(spark, data_root, folder):
         assert got[key][:3] + got[key][4:] == pytest.approx(e[:3] + e[4:], rel=1e-9, abs=1e-12)
 
 
+@pytest.mark.parametrize("folder, open_points", [("sf0.001", kmeans.OPEN_POINTS), ("odd", kmeans.OPEN_POINTS), ("sf0.001", 200)])
+def test_photo_palette_cost_by_k(spark, data_root, folder, open_points, monkeypatch):
+    monkeypatch.setattr(kmeans.grouped_kmeans, "__defaults__", (open_points,))
+    expected = {}
+    for photo, g in _photo_pixels(data_root, folder).groupby("photo_id"):
+        x, w = np.unique(g[["red", "green", "blue"]].to_numpy(float), axis=0, return_counts=True)
+        chosen = [x[0]]
+        while len(chosen) < 16:
+            d = ((x[:, None] - np.array(chosen)) ** 2).sum(axis=2).min(axis=1)
+            if d.max() == 0:
+                break
+            chosen.append(x[np.flatnonzero(d >= d.max() - 1e-12)[0]])
+        for k in (2, 4, 8, 16):
+            c, moved = np.array(chosen[:k]), 1.0
+            while moved > 1e-3:
+                d = ((x[:, None] - c) ** 2).sum(axis=2)
+                own = (d <= d.min(axis=1, keepdims=True) + 1e-12).argmax(axis=1)
+                new = np.array([np.average(x[own == i], axis=0, weights=w[own == i]) if (own == i).any() else c[i] for i in range(len(c))])
+                c, moved = new, np.sqrt(((new - c) ** 2).sum(axis=1)).max()
+            expected[photo, k] = (w.sum(), (w * ((x[:, None] - c) ** 2).sum(axis=2).min(axis=1)).sum())
+    rows = photos.photo_palette_cost_by_k(spark, f"{data_root}/{folder}").collect()
+    found = {(r.photo_id, r.palette_size): (r.n_pixels, r.cost) for r in rows}
+    assert found.keys() == expected.keys()
+    for key, (n, cost) in expected.items():
+        assert found[key] == (n, pytest.approx(cost, rel=1e-9, abs=1e-12))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_photo_color_quantization_is_a_fixed_point(spark, data_root, folder):
     px = _photo_pixels(data_root, folder)

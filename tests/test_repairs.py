@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablefit.operators.kmeans import grouped_kmeans, lloyd
+from tablefit.operators.kmeans import StepRules, grouped_kmeans, lloyd
 from tablefit.operators.scaling import fit_scaler
 from tablefit.plans import digits, landing, photos, points
 from tablefit.sources.lines import parse_lines
@@ -57,15 +57,15 @@ def test_palette_colours_are_the_means_of_their_pixels(spark, small_dir):
             assert np.allclose(colours[near == k].mean(axis=0), centres[k], atol=1e-3)
 
 
-def test_groups_split_over_tasks_get_the_same_centres(spark):
+def test_summed_points_leave_the_centres_as_they_are(spark):
     rows = [(g, float(i * i % 23), float(i % (7 + g))) for g in range(3) for i in range(60)]
     pts = spark.createDataFrame(rows, "g INT, x DOUBLE, y DOUBLE").distinct().withColumn("_w", F.lit(1.0))
     start = spark.createDataFrame([(g, c, 5.0 * c, 3.0) for g in range(3) for c in range(4)], "g INT, cluster INT, x DOUBLE, y DOUBLE")
     runs = []
-    for limit in (1000, 0):
-        out = grouped_kmeans(pts, start, "g", ["x", "y"], max_iter=200, tol=1e-12, reseed_empty=True, local_limit=limit)
+    for limit in (1000, 20, 0):
+        out = grouped_kmeans(pts, start, ["g"], ["x", "y"], StepRules(max_iter=200, tol=1e-12, fixed_point=True), open_points=limit)
         runs.append(np.array(out.orderBy("g", "cluster").collect(), dtype=float))
-    assert np.allclose(*runs)
+    assert np.allclose(runs[0], runs[1]) and np.allclose(runs[0], runs[2])
 
 
 def test_unsettled_clusters_are_an_error(spark):
