@@ -17,7 +17,7 @@ from tablefit.operators.gradient import (
     half_mse_from_moments,
     moment_aggregates,
     moments_from_row,
-    persisted,
+    training_table,
 )
 from tablefit.operators.models import LinearModel, LogisticModel
 from tablefit.operators.scaling import Scaler, fit_scaler
@@ -62,13 +62,12 @@ def fit_linear_minibatch(
 ) -> LinearFit:
     """Scaled least squares where each step sees a fresh seeded sample of rows."""
     stats = fit_scaler(df, xs, y)
-    train = persisted(
-        df.select(
-            *[z.alias(f"z{j}") for j, z in enumerate(stats.features.scale(xs))],
-            stats.label.scale([y])[0].alias("zy"),
-            *key_cols,
-        )
+    rows = df.select(
+        *[z.alias(f"z{j}") for j, z in enumerate(stats.features.scale(xs))],
+        stats.label.scale([y])[0].alias("zy"),
+        *key_cols,
     )
+    train, key_cols = training_table(rows, settings, key_cols)
     try:
         cols = [f"z{j}" for j in range(len(xs))]
         params = descend_passes(train, cols, "zy", settings, w0, key_cols=key_cols)[0]
@@ -102,13 +101,12 @@ def fit_logistic_scaled(
     input's scan or shuffles.
     """
     raw = [f"x{j}" for j in range(len(xs))]
-    train = persisted(
-        df.select(
-            *[col(x).alias(name) for x, name in zip(xs, raw)],
-            col(y).cast("double").alias("y"),
-            *(key_cols or []),
-        )
+    rows = df.select(
+        *[col(x).alias(name) for x, name in zip(xs, raw)],
+        col(y).cast("double").alias("y"),
+        *(key_cols or []),
     )
+    train, key_cols = training_table(rows, settings, key_cols)
     try:
         stats = fit_scaler(train, raw)
         zs = stats.features.scale(raw)

@@ -32,7 +32,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.functions.vectors import ColumnLike, col, dot, seeded_uniform, sigmoid
+from tablefit.functions.vectors import ColumnLike, col, dot, sigmoid
+from tablefit.operators.buckets import BUCKET, draw_rows, in_buckets
 from tablefit.operators.partials import merged
 from tablefit.operators.scaling import Scaler, deviation
 from tablefit.operators.steplog import StepLog
@@ -222,12 +223,23 @@ def _targets(label: Column, classes: Sequence[int] | None) -> list[Column]:
     return [(label == F.lit(c)).cast("double") for c in classes]
 
 
+def training_table(df: DataFrame, settings: DescentSettings, key_cols: Sequence[str] | None) -> tuple[DataFrame, list[str]]:
+    """``df`` kept for repeated passes, and the columns that a step draws its rows by.
+
+    Full batches are read from memory; steps on a part of the rows read theirs
+    from a table in random buckets.
+    """
+    if settings.fraction >= 1.0:
+        return persisted(df), list(key_cols or [])
+    return in_buckets(df, settings.seed, key_cols), [BUCKET, *key_cols]
+
+
 def _batch(train: DataFrame, settings: DescentSettings, t: int, key_cols: Sequence[str] | None) -> DataFrame:
     if settings.fraction >= 1.0:
         return train
     if not key_cols:
         raise ValueError("a mini-batch needs key columns to draw rows reproducibly")
-    return train.where(seeded_uniform(settings.seed + t, *key_cols) <= F.lit(settings.fraction))
+    return draw_rows(train, settings.fraction, settings.seed + t, key_cols)
 
 
 def descend_passes(

@@ -1,13 +1,17 @@
 """Statistics of all rows do not depend on how these are partitioned."""
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tablefit.operators import buckets
 from tablefit.operators.fitting import fit_linear_scaled
 from tablefit.operators.gradient import DescentSettings
 from tablefit.operators.partials import PIECE_NUMBERS, merged
 from tablefit.operators.scaling import array_column_stats, fit_array_scaler, fit_scaler
-from tablefit.plans import points
+from tablefit.plans import admissions, housing, points
 
 PARTITIONS = [1, 3]
 
@@ -65,3 +69,28 @@ def test_shuffled_rows_do_not_follow_the_number_of_splits(spark):
     for splits in (50, 200):
         tasks.append(merged(spark.range(1000).repartition(splits), part)[0, 0])
     assert tasks[0] == tasks[1]
+
+
+def test_steps_on_half_the_rows_read_half_the_files(spark):
+    rows = spark.range(20_000).selectExpr("id", "CAST(id AS DOUBLE) AS x")
+    stored = buckets.in_buckets(rows, 3, ["id"])
+    assert sorted(stored.select("id", "x").collect()) == sorted(rows.collect())
+    files = len(stored.inputFiles())
+    drawn = [buckets.draw_rows(stored, 0.5, seed, ["id"]) for seed in (1, 2)]
+    for batch in drawn:
+        # The scan leaves out folders of other buckets.
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ IN", plan)
+        assert batch.select(F.input_file_name()).distinct().count() == pytest.approx(files / 2, rel=0.2)
+        assert batch.count() == pytest.approx(10_000, rel=0.05)
+    assert {r.id for r in drawn[0].collect()} != {r.id for r in drawn[1].collect()}
+    assert buckets.draw_rows(stored, 0.01, 5, ["id"]).count() == pytest.approx(200, rel=0.4)
+
+
+def test_fits_on_half_batches_come_near_the_full_fit(spark, small_dir):
+    price = housing.fit_linear_minibatch_prices(spark, small_dir).first()
+    full = housing.house_price_regression(spark, small_dir).first()
+    assert price.n_rows == full.n_rows and price.half_mse == pytest.approx(full.half_mse, rel=0.2)
+    assert tuple(price) == pytest.approx(tuple(housing.fit_linear_minibatch_prices(spark, small_dir).first()))
+    admission = admissions.fit_logistic_minibatch(spark, small_dir).first()
+    assert admission.error_rate == pytest.approx(admissions.admission_classifier(spark, small_dir).first().error_rate, abs=0.05)
