@@ -25,10 +25,15 @@ def texts_of(column: pa.Array) -> pa.Array:
 
 
 def pieces_of(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows whose ``column`` holds about ``limit`` bytes at most; a longer text comes alone."""
+    """Runs of whole rows whose ``column`` holds about ``limit`` bytes at most; a longer text comes alone.
+
+    The column has texts, bytes or arrays, whose entries count as four bytes.
+    """
     if not batch.num_rows:
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    values = batch.column(column)
+    sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
     run = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < batch.num_rows:

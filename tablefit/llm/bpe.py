@@ -1,10 +1,8 @@
 """Byte-pair encoding of whole tables through a table of distinct words, and its inverse.
 
-Texts are split at white space, every distinct word of a task's batch is encoded
-once, and the ids go back to the places where the words stand.  A corpus
-repeats its words so often that only a tenth or so of them reach the encoder.
-The distinct words are merged together, in NumPy: each round joins, in every
-word, the leftmost pair of the lowest rank.
+Each distinct word of the table is encoded once (see ``word_table``).  A task's
+words are merged together, in NumPy: each round joins, in every word, the
+leftmost pair of the lowest rank.
 
 Normalisation and the split of a word into letters, digits and signs are the
 tokenizer's own, so the ids are those of the tokenizers library.
@@ -14,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +22,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablefit.llm.batches import pieces_of, ragged, string_bytes, sums_of, texts_of
+from tablefit.llm.word_table import encode_by_words
+
+# Text that a task encodes at a time where it makes no table of words.
+BATCH_BYTES = 4_000_000
 
 NO_RANK = np.int32(2**31 - 1)
 # Words that lower case maps letter by letter and NFC leaves alone: printable ASCII and Latin letters.
@@ -128,27 +130,37 @@ class WordEncoder:
         begin[words] = np.cumsum(counts) - counts
         return flat[ragged(begin, lengths)].astype(np.int32), lengths
 
-    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and how many each has."""
+    def plain(self, words: pa.Array) -> np.ndarray:
+        """Which words can be lowered and cut here; markers are looked for in the text as it is written."""
         latin = pc.match_substring_regex(words, LATIN_WORD)
         for token in self.added:
             latin = pc.and_(latin, pc.invert(pc.match_substring(words, token)))
-        latin = latin.to_numpy(zero_copy_only=False) & self.splits_words
+        return latin.to_numpy(zero_copy_only=False) & self.splits_words
+
+    def cut(self, words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Runs of letters, single digits and runs of signs of plain words in a row, and how many each has."""
+        data, offsets = string_bytes(pc.utf8_lower(words))
+        kind = BYTE_CLASS[data]
+        begins = np.ones(len(data), bool)
+        begins[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)
+        begins[offsets[:-1]] = True
+        starts = np.flatnonzero(begins)
+        cuts = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        pieces = pa.StringArray.from_buffers(len(starts), cuts, pa.py_buffer(data)).dictionary_encode()
+        return pieces, np.diff(np.searchsorted(starts, offsets))
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        latin = self.plain(words)
         lengths, parts = np.zeros(len(words), np.int64), []
         plain, rest = np.flatnonzero(latin), np.flatnonzero(~latin)
         if len(plain):
-            data, offsets = string_bytes(pc.utf8_lower(words.take(pa.array(plain))))
-            kind = BYTE_CLASS[data]
-            begins = np.concatenate(([True], (kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)))
-            begins[offsets[:-1]] = True
-            starts = np.flatnonzero(begins)
-            cuts = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
-            pieces = pa.StringArray.from_buffers(len(starts), cuts, pa.py_buffer(data)).dictionary_encode()
+            pieces, counts = self.cut(words.take(pa.array(plain)))
             ids, size = self._merge(pieces.dictionary)
             index = pieces.indices.to_numpy()
             first = np.cumsum(size) - size
             parts.append((plain, ids[ragged(first[index], size[index])]))
-            lengths[plain] = sums_of(size[index], np.searchsorted(starts, offsets))
+            lengths[plain] = sums_of(size[index], np.concatenate(([0], np.cumsum(counts))))
         if len(rest):
             found = self.tokenizer.encode_batch(words.take(pa.array(rest)).to_pylist(), add_special_tokens=False)
             lengths[rest] = [len(e.ids) for e in found]
@@ -159,9 +171,34 @@ class WordEncoder:
             out[ragged(begin[which], lengths[which])] = ids
         return out, lengths
 
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces that can be encoded apart, of all texts in a row, and how many each text has.
+
+        Plain words are lowered and cut into letters, digits and signs; others stay whole.
+        """
+        split = pc.ascii_split_whitespace(texts)
+        at = split.offsets.to_numpy().astype(np.int64)
+        table = split.flatten().dictionary_encode()
+        words = table.dictionary
+        plain = self.plain(words)
+        pieces, counts = self.cut(words.take(pa.array(np.flatnonzero(plain))))
+        rest = words.take(pa.array(np.flatnonzero(~plain)))
+        distinct = pa.concat_arrays([pieces.dictionary, rest]).dictionary_encode()
+        # The distinct pieces of every distinct word, in order.
+        lengths = (pc.binary_length(words).to_numpy(zero_copy_only=False) > 0).astype(np.int64)
+        lengths[plain] = counts
+        first = np.cumsum(lengths) - lengths
+        index, known = np.empty(int(lengths.sum()), np.int64), distinct.indices.to_numpy()
+        index[ragged(first[plain], counts)] = known[pieces.indices.to_numpy()]
+        whole = lengths[~plain] > 0
+        index[first[~plain][whole]] = known[len(pieces.dictionary) :][whole]
+        word = table.indices.to_numpy()
+        found = pa.array(index[ragged(first[word], lengths[word])], pa.int32())
+        return pa.DictionaryArray.from_arrays(found, distinct.dictionary.cast(pa.binary())), sums_of(lengths[word], at - at[0])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets where each text's begin."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
         at = split.offsets.to_numpy().astype(np.int64)
         table = split.flatten().dictionary_encode()
         if not len(table):
@@ -179,22 +216,38 @@ def encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, end_id: int | None = None) -> DataFrame:
-    """The ids of every whole text: (doc_id, ids array<int>).
+def split_pieces(spec: str, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    return encoder(spec).split(texts)
+
+
+def encode_pieces(spec: str, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return encoder(spec).encode_words(pieces.cast(pa.string()))
+
+
+def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The ids of every whole text: (doc_id, ids array<int>); see ``encode_by_words`` for odd rows.
 
     ``tokenizer`` is the content of a tokenizers file (see ``read_tokenizer``)
-    with a BPE model that drops white space.  ``end_id`` is put behind each
-    text's ids if given.  A null or empty text has no ids of its own; repeated
-    rows and ids of documents stay as they are, other columns are left out.
+    with a BPE model that drops white space.  Its markers count where a text
+    spells them exactly, and are ordinary text in other case.
+    """
+    largest = max(encoder(tokenizer).tokenizer.get_vocab().values())
+    return encode_by_words(docs, partial(split_pieces, tokenizer), partial(encode_pieces, tokenizer), largest)
+
+
+def encode_in_batches(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """As ``encode_texts``, with ``end_id`` behind each text's ids, in one pass without a shuffle.
+
+    A word is encoded once in each batch that has it, which costs less where
+    the ids are written at once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces_of(batch, "text"):
+            for part in pieces_of(batch, "text", BATCH_BYTES):
                 ids, offsets = encoder(tokenizer).encode(texts_of(part.column("text")))
-                if end_id is not None:
-                    ids = np.insert(ids, offsets[1:], end_id)
-                    offsets = offsets + np.arange(len(offsets))
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets = offsets + np.arange(len(offsets))
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], names=["doc_id", "ids"])
 

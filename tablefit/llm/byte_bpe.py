@@ -1,37 +1,24 @@
-"""Byte-level BPE through one table of all distinct words, and its inverse.
-
-1. Texts are split into words (letters, digits, signs or white space).  A block
-   of texts sends each of its distinct words once, with the word's place in
-   the block, so a word that is everywhere costs one row a block.
-2. The words are shuffled by their bytes.  All rows of a word meet in one task,
-   which encodes it once and sends the ids back to every block.
-3. Each block joins the ids to its texts, which hold places instead of words.
-
-Blocks are named by a digest of their rows.  The texts are read twice, for the
-words and for the places, and a block that a lost executor makes again gets
-the same name.
+"""Byte-level BPE of whole tables of texts, and its inverse.
+
+Texts are split into words of letters, digits, signs or white space, and each
+distinct word of the table is encoded once (see ``word_table``).
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.llm.batches import pieces_of, ragged, string_bytes, sums_of, texts_of
-from tablefit.llm.token_files import pack, unpack
+from tablefit.llm.batches import string_bytes
+from tablefit.llm.word_table import encode_by_words
 
-BLOCK_BYTES = 32_000_000
-SPLIT_BYTES = 2_000_000
 # How the vocabularies' texts are split; ``word_starts`` follows this pattern without running it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
@@ -77,7 +64,7 @@ def word_starts(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return starts
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts in a row as bytes, and how many each text has."""
     data, offsets = string_bytes(texts)
     codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
@@ -87,59 +74,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts = places[word_starts(codes, first[:-1])]
     cuts = np.append(starts, len(data)).astype(np.int32)
     words = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(data.copy())])
-    return words, np.diff(np.searchsorted(starts, offsets))
-
-
-def places_by_length(words: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """The order of words that gives frequent ones places of few bytes.
-
-    Among places of equally many bytes it is the words' own order: neighbours
-    are then alike, and their rows compress better in the shuffle.
-    """
-    spelled = np.empty(len(words), np.int64)
-    spelled[pc.sort_indices(words).to_numpy()] = np.arange(len(words))
-    order = np.argsort(-counts, kind="stable")
-    for n_bytes in range(4):
-        same = slice(256**n_bytes if n_bytes else 0, 256 ** (n_bytes + 1))
-        order[same] = order[same][np.argsort(spelled[order[same]])]
-    return order
-
-
-def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array, np.ndarray, np.ndarray]]:
-    """Blocks of whole texts: name, doc_ids, distinct words, each word's place among them, words a text."""
-    for batch in batches:
-        for block in pieces_of(batch, "text", BLOCK_BYTES):
-            name = hashlib.blake2b(repr(block.column("doc_id").to_pylist()).encode(), digest_size=8)
-            words, counts = [], []
-            for part in pieces_of(block, "text", SPLIT_BYTES):
-                texts = texts_of(part.column("text"))
-                name.update(string_bytes(texts)[0])
-                found, sizes = split_words(texts)
-                words.append(found)
-                counts.append(sizes)
-            table = pa.chunked_array(words, pa.binary()).dictionary_encode().unify_dictionaries()
-            index = np.concatenate([c.indices.to_numpy() for c in table.chunks])
-            distinct = table.chunk(0).dictionary
-            order = places_by_length(distinct, np.bincount(index, minlength=len(distinct)))
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
-            key = int.from_bytes(name.digest(), "little", signed=True)
-            yield key, block.column("doc_id"), distinct.take(pa.array(order)), place[index], np.concatenate(counts)
-
-
-def words_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for key, _, distinct, _, _ in blocks_of(batches):
-        keys, places = np.full(len(distinct), key), np.arange(len(distinct), dtype=np.int32)
-        yield pa.RecordBatch.from_arrays([distinct, pa.array(keys), pa.array(places)], names=["word", "block", "place"])
-
-
-def places_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for key, doc_ids, _, places, counts in blocks_of(batches):
-        control, data = pack(places, np.concatenate(([0], np.cumsum(counts))))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(counts), key)), doc_ids, pa.array(counts), control, data],
-            names=["block", "doc_id", "n_words", "control", "data"],
-        )
+    return words.dictionary_encode(), np.diff(np.searchsorted(starts, offsets))
 
 
 def read_ranks(path: str) -> bytes:
@@ -158,78 +93,20 @@ def word_encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=token_ranks(ranks), special_tokens={})
 
 
-def id_width(ranks: bytes) -> str:
-    """The unsigned integers that hold every id of the vocabulary."""
-    return "<u2" if max(token_ranks(ranks).values()) < 1 << 16 else "<u4"
-
-
-def encode_sorted(ranks: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replaces words, whose equal ones follow each other, by their place and ids in one binary value.
-
-    Each distinct word is encoded once.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, width, last, last_ids = word_encoder(ranks), id_width(ranks), None, b""
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = batch.column("word").dictionary_encode()
-            words = table.dictionary.to_pylist()
-            ids = [
-                last_ids if w == last else np.array(encoder.encode_ordinary(w.decode("utf-8")), width).tobytes()
-                for w in words
-            ]
-            last, last_ids = words[-1], ids[-1]
-            places = batch.column("place").to_numpy().astype("<u4")
-            places = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4), len(places), [None, pa.py_buffer(places)])
-            both = pc.binary_join_element_wise(places.cast(pa.binary()), pa.array(ids, pa.binary()).take(table.indices), b"")
-            yield pa.RecordBatch.from_arrays([batch.column("block"), both], names=["block", "ids"])
-
-    return run
-
-
-def join_block(width: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The ids of a block's texts from the ids of its words."""
-
-    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        counts = texts.column("n_words").to_numpy()
-        control, data = (texts.column(c).combine_chunks() for c in ("control", "data"))
-        places = unpack(control, data, counts) if counts.sum() else np.zeros(0, np.int64)
-        data, cuts = string_bytes(words.column("ids").combine_chunks())
-        known, at = np.unique(data[ragged(cuts[:-1], np.full(len(cuts) - 1, 4))].view("<u4"), return_index=True)
-        if len(places) and places.max() >= len(known):
-            raise RuntimeError("the texts changed between two reads; encode a stored table instead")
-        bytes_ = np.diff(cuts)[at] - 4
-        flat = data[ragged(cuts[:-1][at] + 4, bytes_)].view(width)
-        size = bytes_ // np.dtype(width).itemsize
-        first = np.cumsum(size) - size
-        ids = flat[ragged(first[places], size[places])].astype(np.int32)
-        sizes = sums_of(size[places], np.concatenate(([0], np.cumsum(counts))))
-        ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, pa.array(ids))})
-
-    return run
+def encode_words(ranks: bytes, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and how many each has."""
+    encoder = word_encoder(ranks)
+    ids = [encoder.encode_ordinary(w.decode("utf-8")) for w in words.to_pylist()]
+    return np.array([i for word in ids for i in word], np.int64), np.array([len(word) for word in ids], np.int64)
 
 
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """The ids of every whole text: (doc_id, ids array<int>).
+    """The ids of every whole text: (doc_id, ids array<int>); see ``encode_by_words`` for odd rows.
 
     ``ranks`` is the content of a rank file (see ``read_ranks``).  Marker
-    strings in a text are ordinary text.  A null or empty text has no ids;
-    repeated rows and ids of documents stay as they are, and columns other than
-    doc_id and text are left out.  An empty table gives an empty one.  A task
-    holds one block of texts, or a longer text alone.
+    strings in a text are ordinary text.
     """
-    texts = docs.select("doc_id", "text")
-    words = texts.mapInArrow(words_of_blocks, "word binary, block long, place int")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        encode_sorted(ranks), "block long, ids binary"
-    )
-    placed = texts.mapInArrow(places_of_blocks, "block long, doc_id long, n_words long, control binary, data binary")
-    return placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
-        join_block(id_width(ranks)), "doc_id long, ids array<int>"
-    )
+    return encode_by_words(docs, split_words, partial(encode_words, ranks), max(token_ranks(ranks).values()))
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes, into: str = "decoded") -> DataFrame:

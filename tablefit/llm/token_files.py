@@ -21,13 +21,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.llm.batches import ragged, string_bytes, sums_of
+from tablefit.llm.batches import pieces_of, ragged, string_bytes, sums_of
 from tablefit.session import scratch_folder
 
 CODE_LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], np.uint8)
+# Ids or codes that a task works on at a time.
+PART_BYTES = 4_000_000
 FILE_SCHEMA = "shard int, before long, doc_id long, n_tokens long, control binary, data binary"
 
 
+def parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in runs that need little memory, however long their documents are."""
+    for batch in batches:
+        yield from pieces_of(batch, column, PART_BYTES)
+
+
 def padded_places(counts: np.ndarray) -> tuple[np.ndarray, int]:
     """Where each code stands if every run of codes is filled up to a multiple of four, and their total."""
     quads = -(-counts // 4) * 4
@@ -68,7 +76,7 @@ def id_ranks(encoded: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in parts(batches, "ids"):
             counts = np.bincount(batch.column(0).flatten().to_numpy(zero_copy_only=False), minlength=len(total))
             counts[: len(total)] += total
             total = counts
@@ -90,7 +98,7 @@ def write_token_files(encoded: DataFrame, path: str) -> np.ndarray:
     rank[ranking] = np.arange(len(ranking))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, "ids"):
             lists = batch.column("ids")
             offsets = lists.offsets.to_numpy().astype(np.int64)
             ids = rank[lists.flatten().to_numpy(zero_copy_only=False)]
@@ -132,7 +140,7 @@ def read_token_files(spark: SparkSession, path: str, ranking: np.ndarray) -> Dat
     known = ranking.astype("<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, "data"):
             counts = batch.column("n_tokens").to_numpy()
             ids = known[unpack(batch.column("control"), batch.column("data"), counts)]
             ends = np.cumsum(counts)

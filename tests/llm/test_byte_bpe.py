@@ -8,7 +8,7 @@ import pytest
 import regex
 import tiktoken
 
-from tablefit.llm import byte_bpe
+from tablefit.llm import byte_bpe, word_table
 
 # Made-up texts: null, empty, white space of all kinds, endings, markers, other scripts, one very long word.
 TEXTS = [
@@ -31,9 +31,9 @@ def test_words_are_those_of_the_pattern():
     assert [w.decode() for w in words.to_pylist()] == [w for e in expected for w in e]
 
 
-@pytest.mark.parametrize("block", [200, byte_bpe.BLOCK_BYTES])
+@pytest.mark.parametrize("block", [200, word_table.BLOCK_BYTES])
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, ranks, monkeypatch, block):
-    monkeypatch.setattr(byte_bpe, "BLOCK_BYTES", block)
+    monkeypatch.setattr(word_table, "BLOCK_BYTES", block)
     rng = random.Random(7)
     texts = [*TEXTS, *(" ".join(rng.choices(["one", "two's", "drei", "quatré", "\n", "55"], k=30)) for _ in range(200))]
     # Extra columns with the names of the operator's own ones, a repeated row and a null doc_id.

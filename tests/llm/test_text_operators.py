@@ -33,6 +33,8 @@ def made_words(seed: int, count: int, first: str = "w") -> list[str]:
 ODD_TEXTS = [
     None, "", "   ", "\n\n\t", "12345 67.8!", "It's a test, isn't it? Yes; we'll see.", "Ünïcode ÀÉÎ straße İstanbul ŉ",
     "漢字かな交じり文。 次の文。", "a b　c d", "emoji 👩‍👩‍👧 and \x00 control \x07 signs", "<unk> </s> <s>mid</s>dle",
+    # A marker, and text that only looks like it.
+    "end<|endoftext|>next <|ENDOFTEXT|> <|EndOfText|>x É<|endoftext|>漢 É<|ENDOFTEXT|>漢",
     "x" * 5000, "é café", "tab\tand\x0bvertical\x0cfeed\rreturn", "same text", "same text",
     " ".join(made_words(1, 3000)),
 ]
@@ -74,7 +76,7 @@ def test_ids_and_decoded_texts_are_the_librarys(spark, odd, word_bpe):
 def test_token_files_return_every_id_in_order(spark, odd, word_bpe):
     spec = bpe.read_tokenizer(word_bpe)
     path = scratch_folder(spark, "token-files-test")
-    ranking = token_files.write_token_files(token_files.stored(bpe.encode_texts(odd, spec, 2), "ids-test"), path)
+    ranking = token_files.write_token_files(token_files.stored(bpe.encode_in_batches(odd, spec, 2), "ids-test"), path)
     rows = token_files.read_token_files(spark, path, ranking).orderBy("doc_id").collect()
     start = 0
     for row, ids in zip(rows, library_ids(word_bpe, ODD_TEXTS)[1]):
@@ -356,7 +358,7 @@ def test_empty_table(spark, word_bpe):
     spec = bpe.read_tokenizer(word_bpe)
     byte_spec = bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     path = scratch_folder(spark, "no-token-files")
-    ranking = token_files.write_token_files(bpe.encode_texts(docs, spec, 2), path)
+    ranking = token_files.write_token_files(bpe.encode_in_batches(docs, spec, 2), path)
     for result in (
         bpe.decode_ids(bpe.encode_texts(docs, spec), spec),
         token_files.read_token_files(spark, path, ranking),
