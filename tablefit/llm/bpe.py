@@ -25,7 +25,7 @@ from tablefit.llm.batches import pieces_of, ragged, string_bytes, sums_of, texts
 from tablefit.llm.word_table import encode_by_words
 
 # Text that a task encodes at a time where it makes no table of words.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 10_000_000
 
 NO_RANK = np.int32(2**31 - 1)
 # Words that lower case maps letter by letter and NFC leaves alone: printable ASCII and Latin letters.
