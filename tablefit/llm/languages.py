@@ -1,6 +1,7 @@
 """Language identification with one Bloom filter for all languages.
 
-The filter's slots hold a bit for each language instead of a single bit.  An
+The filter's slots hold a bit for each language instead of a single bit, in as
+many mask words as the languages need.  An
 n-gram's slots are read and combined with AND, which gives the set of all
 languages that contain it in one lookup.  A text's n-grams are counted for each
 language, the expected share of false positives is taken off, and the largest
@@ -26,7 +27,7 @@ from tablefit.llm.batches import pieces_of, string_bytes, sums_of, texts_of
 GRAM = 4
 SLOT_BITS = 22
 HASHES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-MOST_LANGUAGES = 64
+MASK_BITS = 64
 UNKNOWN = "und"
 
 
@@ -60,11 +61,14 @@ class LanguageFilter:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the corrected share of n-grams that the language contains."""
         codes, offsets = grams(texts)
-        found = np.full(len(codes), ~self.masks.dtype.type(0))
-        for slot in slots(codes.astype(np.uint64)):
-            found &= self.masks[slot]
-        total = np.maximum(np.diff(offsets), 1)
-        hits = [sums_of((found >> found.dtype.type(k)) & found.dtype.type(1), offsets) for k in range(len(self.languages))]
+        total, at = np.maximum(np.diff(offsets), 1), slots(codes.astype(np.uint64))
+        one, hits = self.masks.dtype.type(1), []
+        for word, masks in enumerate(self.masks):
+            found = masks[at[0]]
+            for slot in at[1:]:
+                found &= masks[slot]
+            for k in range(min(MASK_BITS, len(self.languages) - word * MASK_BITS)):
+                hits.append(sums_of((found >> found.dtype.type(k)) & one, offsets))
         share = np.stack(hits, axis=1) / total[:, None] if hits else np.zeros((len(texts), 0))
         return np.clip((share - self.false_positives) / (1 - self.false_positives), 0, 1)
 
@@ -72,16 +76,20 @@ class LanguageFilter:
 def fit_language_filter(labelled: DataFrame, rows: int = 40_000, least_share: float = 0.2) -> LanguageFilter:
     """Learns which n-grams each language contains from the columns text and lang.
 
-    About ``rows`` labelled texts are used, spread over the table by a hash of
-    the text; all of them if there are fewer.  A language contains an n-gram if
+    About ``rows`` labelled texts are used, shared evenly between the languages
+    and spread over the table by a hash of the text; a language with fewer gives
+    all it has, so rare ones are learned too.  A language contains an n-gram if
     it uses it at least ``least_share`` times as often as the language that
     uses it most; this leaves out n-grams that are only quoted.  Null labels
     and texts are skipped.  The driver gets the filter's n-grams: at most as
     many as ``rows`` texts hold, and few in practice, as texts share them.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    share = min(1.0, rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One row for each language.
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    shares = [F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows / len(sizes) / n))]
+    share = F.try_element_at(F.create_map(*shares), F.col("lang")) if shares else F.lit(1.0)
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * float(1 << 40))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,20 +105,16 @@ def fit_language_filter(labelled: DataFrame, rows: int = 40_000, least_share: fl
     counts = sample.mapInArrow(run, "lang string, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
     counts = counts.where("n > 1").toPandas()
     languages = sorted(counts["lang"].unique())
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; the filter holds {MOST_LANGUAGES}")
     counts["rate"] = counts["n"] / counts.groupby("lang")["n"].transform("sum")
     counts = counts[counts["rate"] >= least_share * counts.groupby("gram")["rate"].transform("max")]
     width = np.uint8 if len(languages) <= 8 else np.uint64
-    masks, wrong = np.zeros(1 << SLOT_BITS, width), np.zeros(len(languages))
+    masks = np.zeros((-(-len(languages) // MASK_BITS), 1 << SLOT_BITS), width)
+    wrong = np.zeros(len(languages))
     for k, lang in enumerate(languages):
-        codes = counts.loc[counts["lang"] == lang, "gram"].to_numpy(np.uint64)
-        chance = 1.0
-        for slot in slots(codes):
-            masks[slot] |= width(1 << k)
-        filled = np.count_nonzero(masks & width(1 << k)) / len(masks)
-        chance = filled ** len(HASHES)
-        wrong[k] = chance
+        own, bit = masks[k // MASK_BITS], width(1 << k % MASK_BITS)
+        for slot in slots(counts.loc[counts["lang"] == lang, "gram"].to_numpy(np.uint64)):
+            own[slot] |= bit
+        wrong[k] = (np.count_nonzero(own & bit) / own.size) ** len(HASHES)
     return LanguageFilter(languages, masks, wrong)
 
 

@@ -1,12 +1,14 @@
-"""Mixing sources to target weights by whole copies and a random sample.
+"""Mixing sources to target weights by whole copies and a Pareto sample.
 
 Sources share a number of words by weight.  None gets more than ``most``
-times its own words; what it cannot use goes to the others.  A source that
-should appear 1.3 times gives every document once and a sample of documents
-once more.  The sample has a fixed size in words: each document draws a
-uniform number from its id, and those with the smallest ratio of drawn odds to
-inclusion odds are taken until the words are used up.  All documents of a
-source have the same inclusion odds, so they are drawn with equal probability.
+times its own words; what it cannot use goes to the others.  Within a source
+the expected number of copies grows with a document's length, up to ``most``.
+A document that should appear 1.3 times is taken once for certain, and once
+more with inclusion probability 0.3: each document draws a uniform number from
+its id, and those with the smallest ratio of drawn odds to inclusion odds are
+taken until the source's words are used up.  Later documents that still fit
+then fill what is left, and after them second copies, so small sources meet
+their targets too.
 
 Only sums for each source and slice of ranks are shuffled.  The exact cut is
 found inside one slice of the ranks, a small share of a source's documents,
@@ -21,6 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICES = 4096
+# Expected copies grow with this power of a document's length, which counts by its power of two.
+LENGTH_POWER = 0.25
+# Documents of each length that may fill what the cut leaves.
+FILLERS = 4
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -58,58 +64,139 @@ def odds_rank(seed: int, inclusion: Column) -> Column:
     return ratio / (1 + ratio)
 
 
+def length_class(size: Column) -> Column:
+    """The number of binary digits of a size, so at most 63."""
+    return F.length(F.bin(size))
+
+
+def expected_copies(sums: DataFrame, most: float) -> DataFrame:
+    """Expected copies by length: (source, rates map<int,double>, words), from sums of words by source and length.
+
+    ``words`` is what the whole copies leave for the sample.  ``sums`` has
+    source, target, length and n.
+    """
+    weight = F.pow(F.lit(2.0), F.col("length") * LENGTH_POWER)
+    longer = Window.partitionBy("source").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.partitionBy("source")
+    # The longest documents reach ``most`` first; the rate is right where the next ones stay below it.
+    full, heavy = (F.coalesce(F.sum(c).over(longer), F.lit(0.0)) for c in (F.col("n"), F.col("n") * weight))
+    rate = F.try_divide(F.col("target") - full * most, F.sum(F.col("n") * weight).over(every) - heavy)
+    table = sums.withColumn("_weight", weight).withColumn("_rate", rate)
+    open_ = F.when(F.col("_rate") * F.col("_weight") < most, F.struct("length", "_rate"))
+    table = table.withColumn("_rate", F.max(open_).over(every)["_rate"])
+    copies = F.coalesce(F.least(F.col("_rate") * F.col("_weight"), F.lit(float(most))), F.lit(float(most)))
+    table = table.withColumn("_copies", F.when(F.col("target") > 0, copies).otherwise(0.0))
+    return table.groupBy("source").agg(
+        F.map_from_entries(F.collect_list(F.struct("length", "_copies"))).alias("rates"),
+        F.sum((F.col("_copies") - F.floor("_copies")) * F.col("n")).alias("words"),
+    )
+
+
+def fillers(beyond: DataFrame) -> DataFrame:
+    """Copies that fill the words left: (_source, extra array<double>).
+
+    ``beyond`` has source, size, _left and the _rank of each copy that may be
+    added: below 1 for a document behind the cut, and 1 more for a second copy.
+    Of each length, the first of every ``FILLERS`` slices stands by.  Second copies
+    come last, otherwise the longest that fits goes first, and a last one
+    is taken if more than half of it fits.
+    """
+    first = (
+        beyond.groupBy("source", length_class(F.col("size")), F.floor("_rank"), F.floor(F.col("_rank") * SLICES) % FILLERS)
+        .agg(F.min(F.struct("_rank", "size")).alias("_doc"), F.first("_left").alias("_left"))
+    )
+    offered = first.groupBy(F.col("source").alias("_source")).agg(
+        F.sort_array(F.collect_list(F.struct((F.col("_doc._rank") < 1).alias("_new"), "_doc.size", "_doc._rank")), asc=False).alias("_docs"),
+        F.first("_left").alias("_left"),
+    )
+
+    def add(state: Column, doc: Column, fits: Column) -> Column:
+        return F.when(
+            fits, F.struct((state["left"] - doc["size"]).alias("left"), F.array_append(state["extra"], doc["_rank"]).alias("extra"))
+        ).otherwise(state)
+
+    start = F.struct(F.col("_left").alias("left"), F.array().cast("array<double>").alias("extra"))
+    filled = offered.withColumn("_fill", F.aggregate("_docs", start, lambda s, d: add(s, d, d["size"] <= s["left"])))
+    last = F.aggregate(
+        F.reverse("_docs"),
+        F.col("_fill"),
+        lambda s, d: add(s, d, (d["size"] < 2 * s["left"]) & ~F.array_contains(s["extra"], d["_rank"])),
+    )
+    return filled.select("_source", last["extra"].alias("extra"))
+
+
 def plan_mix(
     sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 7
 ) -> DataFrame:
-    """What each source gives: (source, source_size, target, whole, part, cut), one row for each source.
+    """What each source gives: (source, source_size, target, rates, cut, extra), one row for each source.
 
-    ``sized`` has doc_id, source and size, and is read three times.  Every
-    document is taken ``whole`` times, and once more if its rank is at most ``cut``.
+    ``sized`` has doc_id, source and size, and is read four times.  ``rates``
+    are the expected copies by length.  Every document is taken as often as its
+    rate's whole part says, and once more if its rank is at most ``cut`` or in
+    ``extra``, which marks second copies by a rank that is 1 higher.
     """
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = source_targets(sizes, weights, share, most).withColumn("_rate", rate)
-    plan = plan.withColumn("whole", F.floor("_rate")).withColumn("part", F.col("_rate") - F.col("whole"))
-    plan = plan.withColumn("_words", F.col("part") * F.col("source_size")).drop("_rate").checkpoint()
-
-    open_ = plan.where("part > 0").select(F.col("source").alias("_source"), "part", "_words")
-    ranked = sized.join(open_, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "source", "size", "_words", odds_rank(seed, F.col("part")).alias("_rank")
+    sums = sized.groupBy("source", length_class(F.col("size")).alias("length")).agg(F.sum("size").alias("n")).checkpoint()
+    targets = source_targets(sums.groupBy("source").agg(F.sum("n").alias("source_size")), weights, share, most)
+    targets = targets.withColumnRenamed("source", "_source").checkpoint()
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    rates = expected_copies(sums.join(targets, same).drop("_source"), most)
+    plan = targets.join(rates, same).select("source", "source_size", "target", "rates", "words").checkpoint()
+
+    open_ = plan.where("words > 0").select(F.col("source").alias("_source"), "rates", F.col("words").alias("_words"))
+    ranked = sized.join(open_, same).select(
+        "source", "size", "_words",
+        sample_rank(seed, F.col("rates"), F.col("size")).alias("_rank"),
+        whole_copies(F.col("rates"), F.col("size")).alias("_whole"),
     )
-    ranked = ranked.withColumn("_slice", F.floor(F.col("_rank") * SLICES))
-    sums = ranked.groupBy("source", "_slice").agg(F.sum("size").alias("_n"), F.first("_words").alias("_words"))
-    upto = Window.partitionBy("source").orderBy("_slice")
-    sums = sums.withColumn("_upto", F.sum("_n").over(upto))
+    ranked = ranked.where("_rank IS NOT NULL").withColumn("_slice", F.floor(F.col("_rank") * SLICES))
+    slices = ranked.groupBy("source", "_slice").agg(F.sum("size").alias("_n"), F.first("_words").alias("_words"))
+    slices = slices.withColumn("_upto", F.sum("_n").over(Window.partitionBy("source").orderBy("_slice")))
     edge = (
-        sums.where("_upto >= _words")
+        slices.where("_upto >= _words")
         .groupBy(F.col("source").alias("_source"))
         .agg(F.min(F.struct("_slice", (F.col("_upto") - F.col("_n")).alias("_before"))).alias("_edge"))
     )
-    last = ranked.join(
-        edge, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_edge._slice"))
-    )
-    # The document at the cut is taken if more than half of it fits.
-    run = F.sum("size").over(Window.partitionBy("source").orderBy("_rank")) + F.col("_edge._before")
-    last = last.withColumn("_fits", run - F.col("size") / 2 <= F.col("_words"))
-    start = F.max(F.col("_edge._slice")) / SLICES
+    last = ranked.join(edge, same & (F.col("_slice") == F.col("_edge._slice")))
+    last = last.withColumn("_run", F.sum("size").over(Window.partitionBy("source").orderBy("_rank")) + F.col("_edge._before"))
+    fits = F.col("_run") <= F.col("_words")
     cuts = last.groupBy(F.col("source").alias("_source")).agg(
-        F.coalesce(F.max(F.when(F.col("_fits"), F.col("_rank"))), start).alias("cut")
-    )
-    return (
-        plan.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
-        .select("source", "source_size", "target", "whole", "part", F.coalesce("cut", F.lit(0.0)).alias("cut"))
-        .checkpoint()
-    )
+        F.coalesce(F.max(F.when(fits, F.col("_rank"))), F.max("_edge._slice") / SLICES).alias("cut"),
+        (F.max("_words") - F.coalesce(F.max(F.when(fits, F.col("_run"))), F.max("_edge._before"))).alias("_left"),
+    ).checkpoint()
+    fitting = ranked.where("size > 0").join(cuts, same & (F.col("size") < 2 * F.col("_left")))
+    second = F.when((F.col("_whole") == 0) & F.lit(most >= 2), F.col("_rank") + 1)
+    added = F.array_compact(F.array(F.when(F.col("_rank") > F.col("cut"), F.col("_rank")), second))
+    extra = fillers(fitting.select("source", "size", "_left", F.explode(added).alias("_rank")))
+    # Without a cut the sample takes every document that has a rank.
+    plan = plan.join(cuts, same, "left").drop("_source").join(extra, same, "left")
+    return plan.select("source", "source_size", "target", "rates", F.coalesce("cut", F.lit(1.0)).alias("cut"), "extra").checkpoint()
 
 
-def take_copies(docs: DataFrame, plan: DataFrame, seed: int = 7, into: str = "copies") -> DataFrame:
-    """Adds how often the mix takes each document, and its source's row of the plan as ``plan``.
+def whole_copies(rates: Column, size: Column) -> Column:
+    return F.floor(F.try_element_at(rates, length_class(size)))
+
+
+def sample_rank(seed: int, rates: Column, size: Column) -> Column:
+    """The document's rank in its source's sample; null where its expected copies are whole."""
+    rate = F.try_element_at(rates, length_class(size))
+    return odds_rank(seed, rate - F.floor(rate))
+
+
+def take_copies(
+    docs: DataFrame, plan: DataFrame, seed: int = 7, into: str = "copies", plan_into: str = "plan", size: Column | None = None
+) -> DataFrame:
+    """Adds how often the mix takes each document, and its source's row of the plan as ``plan_into``.
 
-    Documents with a null source form a source of their own.  Repeated rows
-    share a draw, so they are taken alike.
+    ``size`` is the document's size as in the plan, by default the column of
+    that name.  Documents with a null source form a source of their own.  Repeated rows
+    share a draw, so they are taken alike.  Columns already called ``into`` or
+    ``plan_into`` are replaced; all others stay.
     """
-    per_source = plan.select(F.struct(*plan.columns).alias("plan"))
-    joined = docs.drop("plan", into).join(per_source, docs["source"].eqNullSafe(F.col("plan.source")))
-    part = F.col("plan.part")
-    more = (part > 0) & (odds_rank(seed, part) <= F.col("plan.cut"))
-    return joined.withColumn(into, F.col("plan.whole") + more.cast("long"))
+    size = F.col("size") if size is None else size
+    per_source = plan.select(F.struct(*plan.columns).alias(plan_into))
+    joined = docs.drop(plan_into, into).join(per_source, docs["source"].eqNullSafe(F.col(f"{plan_into}.source")))
+    rates, cut, extra = (F.col(f"{plan_into}.{c}") for c in ("rates", "cut", "extra"))
+    rank = sample_rank(seed, rates, size)
+    more = [(rank <= cut) | F.array_contains(extra, rank), F.array_contains(extra, rank + 1)]
+    first, second = (F.coalesce(m, F.lit(False)).cast("long") for m in more)
+    return joined.withColumn(into, whole_copies(rates, size) + first + second)

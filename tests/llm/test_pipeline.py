@@ -73,6 +73,14 @@ def test_passages_of_over_50_words_go_however_short(spark):
     assert [r.text for r in rows] == [f"{own[0]} end", f"{own[1]}\n", own[2], *texts[3:]]
 
 
+def test_columns_with_the_stages_own_names_stay(spark, docs):
+    names = ["_lines", "_rest", "_copies", "_plan", "_copy", "plan", "size"]
+    marked = docs.where("doc_id < 12").select("*", *(F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, marked, "").collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_no_documents(spark, docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0

@@ -165,6 +165,28 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in languages.identify_languages(odd, empty).collect()} == {"und"}
 
 
+def test_more_than_64_languages_and_a_rare_one(spark):
+    # Made-up languages: each writes words of its own syllables.
+    rng = random.Random(11)
+    own = {f"l{k:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(12)] for k in range(70)}
+    def text(lang):
+        return " ".join(rng.choice(own[lang]) for _ in range(40))
+    langs = [*(list(own)[:69] * 12), "l69", "l69"]
+    fitted = languages.fit_language_filter(frame(spark, [text(lang) for lang in langs], langs=langs), rows=350)
+    assert fitted.languages == list(own) and len(fitted.masks) == 2
+    asked = frame(spark, [text(lang) for lang in own])
+    found = languages.identify_languages(asked, fitted).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == list(own)
+    # The filter agrees with exact sets of the n-grams that it was told, but for its false positives.
+    texts = languages.texts_of(languages.pa.array([text("l05"), text("l68")]))
+    codes, offsets = languages.grams(texts)
+    scores = fitted.scores(texts)
+    for row, lang in enumerate((5, 68)):
+        word, bit = divmod(lang, 64)
+        inside = [all(int(fitted.masks[word][s[0]]) >> bit & 1 for s in languages.slots(languages.np.array([c], languages.np.uint64))) for c in codes[offsets[row] : offsets[row + 1]]]
+        assert scores[row, lang] == pytest.approx(np.mean(inside), abs=0.01)
+
+
 def test_next_document_goes_round_and_equal_texts_have_equal_fingerprints(spark):
     texts = [*ODD_TEXTS, *(f"row {i}. Second." for i in range(200))]
     docs = frame(spark, texts).select("doc_id", text_or_empty().alias("text"))
@@ -312,6 +334,18 @@ def test_mix_meets_the_targets(spark):
         assert all(0 <= r.copies <= 2 for r in own)
 
 
+def test_mix_of_few_documents_meets_the_targets_and_prefers_long_ones(spark):
+    rng = random.Random(5)
+    rows = [(i, "abcdefgh"[i % 8], rng.randint(40, 900)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken = mixing.take_copies(docs, mixing.plan_mix(docs)).collect()
+    for name in "abcdefgh":
+        own = [r for r in taken if r.source == name]
+        assert sum(r.size * r.copies for r in own) == pytest.approx(own[0].plan.target, rel=0.02)
+    long, short = ([r.copies for r in taken if (r.size > 450) == is_long] for is_long in (True, False))
+    assert np.mean(long) > np.mean(short) and {r.copies for r in taken} == {0, 1, 2}
+
+
 def test_masked_scores_prefer_texts_like_the_corpus(spark):
     rng = random.Random(8)
     def text(order):
