@@ -18,6 +18,14 @@ from tablefit.llm.words import count_words
 from tablefit.session import checkpoint_root
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_text(docs: DataFrame, text: str) -> DataFrame:
     """The documents with another text, and their length where they carry one."""
     docs = docs.withColumn("text", F.expr(text))
@@ -26,8 +34,9 @@ def with_text(docs: DataFrame, text: str) -> DataFrame:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops failing lines, and documents that are short, repetitive or lose too much."""
-    judged = line_cleaning.judge_lines(docs, "_lines").where("_lines.kept")
-    return with_text(judged, "_lines.cleaned").select(docs.columns)
+    lines = unused(docs, "_lines")
+    judged = line_cleaning.judge_lines(docs, lines).where(f"{lines}.kept")
+    return with_text(judged, f"{lines}.cleaned").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,9 +49,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages of 400 bytes or of over 50 words that occur elsewhere; documents with no words left go."""
-    cut = repeats.remove_repeats(docs, into="_rest", words=51)
+    rest = unused(docs, "_rest")
+    cut = repeats.remove_repeats(docs, into=rest, words=51)
     # A cut inside a character leaves bytes that belong to none; they are marked and dropped.
-    left = "cast(_rest.kept AS string)"
+    left = f"cast({rest}.kept AS string)"
     kept = with_text(cut, f"if(is_valid_utf8({left}), {left}, replace(make_valid_utf8({left}), '\\ufffd', ''))")
     return kept.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
 
@@ -50,8 +60,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats and samples documents until each source has its share of words."""
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size")).checkpoint()
-    taken = mixing.take_copies(docs, mixing.plan_mix(sized), into="_copies").where("_copies > 0")
-    repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    copies, plan, copy = (unused(docs, name) for name in ("_copies", "_plan", "_copy"))
+    taken = mixing.take_copies(docs, mixing.plan_mix(sized), into=copies, plan_into=plan, size=count_words(docs["text"]))
+    repeated = taken.where(F.col(copies) > 0).withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), copies)))
     return repeated.select(docs.columns)
 
 
