@@ -27,6 +27,8 @@ SLICES = 4096
 LENGTH_POWER = 0.25
 # Documents of each length that may fill what the cut leaves.
 FILLERS = 4
+# Tasks that share the documents of one source where its cut is joined to them.
+SHARES = 64
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -163,7 +165,9 @@ def plan_mix(
         F.coalesce(F.max(F.when(fits, F.col("_rank"))), F.max("_edge._slice") / SLICES).alias("cut"),
         (F.max("_words") - F.coalesce(F.max(F.when(fits, F.col("_run"))), F.max("_edge._before"))).alias("_left"),
     ).checkpoint()
-    fitting = ranked.where("size > 0").join(cuts, same & (F.col("size") < 2 * F.col("_left")))
+    shared = cuts.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    own_share = F.col("_slice") % SHARES == F.col("_share")
+    fitting = ranked.where("size > 0").join(shared, same & own_share & (F.col("size") < 2 * F.col("_left")))
     second = F.when((F.col("_whole") == 0) & F.lit(most >= 2), F.col("_rank") + 1)
     added = F.array_compact(F.array(F.when(F.col("_rank") > F.col("cut"), F.col("_rank")), second))
     extra = fillers(fitting.select("source", "size", "_left", F.explode(added).alias("_rank")))
