@@ -88,8 +88,7 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked log-likelihood of each document under a network trained on all of them."""
-    docs = documents(spark, data_dir).select("doc_id", "text")
-    return language_model.score_texts(docs, language_model.train_network(docs))
+    return language_model.fit_language_model(documents(spark, data_dir))[1]
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

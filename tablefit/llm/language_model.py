@@ -1,202 +1,230 @@
 """Masked language-model scores: how well each word follows from its neighbours on both sides.
 
-A small network sees the two tokens before a word and the two behind it and
-gives a probability to every word there.  A text's score is the sum of the log
-probabilities of its words, each hidden in turn (its pseudo-log-likelihood).
-
-Every word that the corpus has often enough is a token, so the vocabulary grows
-with the corpus.  Any other word is spelled in pieces, frequent ones or bytes,
-each predicted from those before it while the rest of the word stays hidden.
-
-The vocabulary comes from counts over all documents.  The network is trained
-with NumPy where the documents are: each task goes once through its own texts,
-the tasks' networks are averaged by their numbers of words, and a second round
-starts from the average.  The rounds share all documents between them.
+A text's score is the sum of the log probabilities of its words, each hidden in
+turn (its pseudo-log-likelihood).  A word's probability has two factors:
+
+1. A small network sees the two words before it and the two behind it, and
+   gives a probability to every class of words.
+2. Within its class, a word has the share that it has in the whole corpus.
+
+The most frequent words are classes of their own; all others share a class with
+words of like endings.  Counts of every distinct word stay in Spark tables,
+which grow with the corpus, while the network that tasks hold has a fixed size.
+
+The network is trained with NumPy where the words are: each task goes once
+through its own texts, the tasks' networks are averaged by their numbers of
+words, and a second round starts from the average.  The rounds share all
+documents between them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.llm.batches import pieces_of, ragged, sums_of, texts_of
+from tablefit.llm.batches import pieces_of, sums_of
+from tablefit.llm.token_files import stored, unpack
+from tablefit.llm.word_table import blocks_of, places_of_blocks
 
-LEAST_COUNT = 50
-PIECE = 3
-BYTES = 512
-LEVELS = 3
+# Classes are leaves of a tree of two levels with this many branches each.
+BRANCHES = 64
+CLASSES = BRANCHES**2
+# So many words are classes of their own.
+FREQUENT = 3072
+ENDING = 3
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
 BATCH = 4096
-TINY = 1e-30
 RATE = 0.1
 FIRST_ROUND = 8
 SLICE = 4_000_000
+# A word's code holds its class and, in the lower bits, minus the logarithm of its share of that class.
+COST_BITS = 18
+COST_UNIT = 4096
 
 
-def split_words(texts: pa.Array) -> pa.ListArray:
-    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts)))
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The lower-cased words of all texts in a row as bytes, and how many each text has."""
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts)))
+    words, offsets = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
+    # An empty string between spaces is no word.
+    real = pc.greater(pc.binary_length(words), 0)
+    counts = sums_of(real.to_numpy(zero_copy_only=False), offsets - offsets[0])
+    return words.filter(real).cast(pa.binary()).dictionary_encode(), counts
 
 
-def frequent_tokens(docs: DataFrame, least: int = LEAST_COUNT) -> list[str]:
-    """Words that all texts have ``least`` times, and as frequent pieces of other words; most frequent first.
-
-    A piece begins with a space, and the last one of a word ends with one.
-    """
+def words_of_texts(docs: DataFrame) -> DataFrame:
+    """Each distinct word of a block of texts, its place there and how often it occurs: (word, block, place, n)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces_of(batch, "text", 4 * SLICE):
-                found = split_words(texts_of(part.column("text"))).flatten().value_counts()
-                yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "n"])
-
-    counts = docs.select("text").mapInArrow(run, "word string, n long").where("word <> ''").groupBy("word").agg(F.sum("n").alias("n"))
-    pieces = F.regexp_extract_all(F.concat("word", F.lit(" ")), F.lit(f"[^ ]{{1,{PIECE}}} ?"), F.lit(0))
-    pieces = F.transform(pieces, lambda piece: F.concat(F.lit(" "), piece))
-    tokens = counts.select(F.explode(F.when(F.col("n") >= least, F.array("word")).otherwise(pieces)).alias("token"), "n")
-    tokens = tokens.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return [r.token for r in tokens.orderBy(F.desc("n"), "token").collect()]
-
-
-def spell(word: str, known: dict[str, int]) -> list[int]:
-    """Ids of a word: its own, or those of its pieces; an unknown piece goes byte by byte, the word's last byte marked."""
-    if word in known:
-        return [known[word]]
-    out: list[int] = []
-    for a in range(0, len(word), PIECE):
-        piece, last = word[a : a + PIECE], a + PIECE >= len(word)
-        token = known.get(f" {piece} " if last else f" {piece}")
-        if token is not None:
-            out.append(token)
-            continue
-        out += piece.encode()
-        if last:
-            out[-1] += BYTES // 2
-    return out
+        for key, _, distinct, places, _ in blocks_of(batches, split_words):
+            at, n = np.arange(len(distinct), dtype=np.int32), np.bincount(places, minlength=len(distinct))
+            yield pa.RecordBatch.from_arrays(
+                [distinct, pa.array(np.full(len(distinct), key)), pa.array(at), pa.array(n)], names=["word", "block", "place", "n"]
+            )
+
+    words = docs.select("doc_id", "text").mapInArrow(run, "word binary, block long, place int, n long")
+    return stored(words, "words-of-texts")
+
+
+@dataclass
+class Vocabulary:
+    """The code of every distinct word of a corpus, as a table (word, code), and the corpus' number of words."""
+
+    codes: DataFrame
+    n_words: int
+
+    @property
+    def unseen(self) -> Column:
+        """The code of a word that the corpus lacks: as rare as one occurrence among all of its words."""
+        return _code(_ending_class(), F.lit(math.log(self.n_words + 1)))
+
+
+def _ending_class() -> Column:
+    ending = F.substring(F.col("word").cast("string"), -ENDING, ENDING)
+    return (F.lit(FREQUENT) + F.pmod(F.xxhash64(ending), F.lit(CLASSES - FREQUENT))).cast("int")
+
+
+def _code(word_class: Column, cost: Column) -> Column:
+    return (word_class * (1 << COST_BITS) + F.round(cost * COST_UNIT)).cast("int")
+
+
+def learn_vocabulary(words: DataFrame) -> Vocabulary:
+    """Classes and shares of all words, from ``words_of_texts`` of a corpus.
+
+    Words of equal counts take classes in the order of their bytes.
+    """
+    counts = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # At most FREQUENT rows reach Spark's driver here, and CLASSES below.
+    top = [(r.word, i) for i, r in enumerate(counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect())]
+    own = counts.sparkSession.createDataFrame(top, "word binary, own int")
+    classed = counts.join(F.broadcast(own), "word", "left").withColumn("class", F.coalesce("own", _ending_class()))
+    totals = classed.groupBy("class").agg(F.sum("n").alias("total")).collect()
+    of_class = counts.sparkSession.createDataFrame([tuple(r) for r in totals], "class int, total long")
+    coded = classed.join(F.broadcast(of_class), "class").select("word", _code(F.col("class"), F.log(F.col("total") / F.col("n"))).alias("code"))
+    return Vocabulary(coded, sum(r.total for r in totals))
+
+
+def join_codes(texts: pa.Table, words: pa.Table) -> pa.Table:
+    """The codes of a block's texts from those of its distinct words."""
+    counts = texts.column("n_words").to_numpy()
+    control, data = (texts.column(c).combine_chunks() for c in ("control", "data"))
+    places = unpack(control, data, counts) if counts.sum() else np.zeros(0, np.int64)
+    # Equal blocks have one name, and each of them sent its words.
+    known, at = np.unique(words.column("place").to_numpy(), return_index=True)
+    if len(places) and places.max() >= len(known):
+        raise RuntimeError("the texts changed between two reads; score a stored table instead")
+    codes = words.column("code").to_numpy()[at][places].astype(np.int32)
+    ends = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
+    return pa.table({"doc_id": texts.column("doc_id"), "codes": pa.ListArray.from_arrays(ends, pa.array(codes))})
+
+
+def encode_texts(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The code of each word of every whole text: (doc_id, codes array<int>), stored; ``words`` are those of ``docs``."""
+    coded = words.join(vocabulary.codes, "word", "left").select("block", "place", F.coalesce("code", vocabulary.unseen).alias("code"))
+    schema = "block long, doc_id long, n_words long, control binary, data binary"
+    placed = docs.select("doc_id", "text").mapInArrow(places_of_blocks(split_words), schema)
+    joined = placed.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(join_codes, "doc_id long, codes array<int>")
+    return stored(joined, "word-codes")
 
 
 @dataclass
 class WindowNetwork:
-    """Sums an embedding for each neighbour, then predicts a token as a path of ``LEVELS`` branches."""
+    """Sums an embedding for each neighbour, then predicts a class by its branch and its leaf there."""
 
-    words: list[str]
     weights: dict[str, np.ndarray]
     slopes: dict[str, np.ndarray] = field(default_factory=dict)
 
     @classmethod
-    def fresh(cls, words: list[str], seed: int = 3) -> WindowNetwork:
+    def fresh(cls, seed: int = 3) -> WindowNetwork:
         rng = np.random.default_rng(seed)
 
         def draw(*shape: int) -> np.ndarray:
             return rng.normal(0, 0.1, shape).astype(np.float32)
 
-        size = BYTES + len(words)
-        branches = next(b for b in range(1, size + 1) if b**LEVELS >= size)
-        weights = {"near": draw(len(OFFSETS), size + 1, WIDTH)}
-        for k in range(LEVELS):
-            weights |= {f"to_{k}": draw(WIDTH, branches), f"bias_{k}": np.zeros((branches**k, branches), np.float32)}
-        return cls(words, weights)
-
-    def __post_init__(self) -> None:
-        self.known = {word: BYTES + i for i, word in enumerate(self.words)}
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, the offsets where each word's begin, and those where each text's words begin."""
-        lists = split_words(texts)
-        table = lists.flatten().dictionary_encode()
-        spelled = [spell(word, self.known) for word in table.dictionary.to_pylist()]
-        sizes = np.array([len(s) for s in spelled], np.int64)
-        tokens = np.fromiter(chain.from_iterable(spelled), np.int64, int(sizes.sum()))
-        # An empty string between spaces has no tokens and is no word.
-        which = table.indices.to_numpy().astype(np.int64)
-        real = sizes[which] > 0
-        offsets = lists.offsets.to_numpy().astype(np.int64)
-        counts = sums_of(real, offsets - offsets[0])
-        which = which[real]
-        ids = tokens[ragged((np.cumsum(sizes) - sizes)[which], sizes[which])]
-        return ids, np.concatenate(([0], np.cumsum(sizes[which]))), np.concatenate(([0], np.cumsum(counts)))
+        # A text's ends have an embedding too.  The last row of each matrix of branches and leaves is their bias.
+        near = draw(len(OFFSETS), CLASSES + 1, WIDTH)
+        return cls({"near": near, "branch": draw(WIDTH + 1, BRANCHES), "leaf": draw(BRANCHES, WIDTH + 1, BRANCHES)})
 
     @staticmethod
-    def neighbours(ids: np.ndarray, words: np.ndarray, offsets: np.ndarray, edge: int) -> np.ndarray:
-        """For each token the ids before it and those behind its word; beyond a text's ends stands ``edge``."""
-        bounds = words[offsets]
-        low, high = (np.repeat(b, np.diff(bounds)) for b in (bounds[:-1], bounds[1:]))
-        behind = np.repeat(words[1:], np.diff(words)) - 1
-        out = np.full((len(OFFSETS), len(ids)), edge, np.int32)
+    def neighbours(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each word the classes of those around it; ``CLASSES`` stands beyond a text's ends."""
+        low, high = (np.repeat(b, np.diff(offsets)) for b in (offsets[:-1], offsets[1:]))
+        out = np.full((len(OFFSETS), len(classes)), CLASSES, np.int16)
         for k, step in enumerate(OFFSETS):
-            at = (np.arange(len(ids)) if step < 0 else behind) + step
+            at = np.arange(len(classes)) + step
             inside = (at >= low) & (at < high)
-            out[k, inside] = ids[at[inside]]
+            out[k, inside] = classes[at[inside]]
         return out
 
-    def _forward(self, around: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """Hidden values by token; for each level the branch it starts from, the one taken and all shares, a column for each token."""
-        w = self.weights
-        hidden = w["near"][0][around[0]]
+    def _forward(self, around: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """Hidden values, shares of branches and of leaves by word, and the run of words of each branch; ``classes`` ascend."""
+        hidden = np.ones((len(classes), WIDTH + 1), np.float32)
+        hidden[:, :-1] = self.weights["near"][0][around[0]]
         for k in range(1, len(OFFSETS)):
-            hidden += w["near"][k][around[k]]
-        np.tanh(hidden, out=hidden)
-        levels, branches = [], w["to_0"].shape[1]
-        for k in range(LEVELS):
-            path = ids // branches ** (LEVELS - 1 - k)
-            start = path // branches
-            shares = _softmax(w[f"to_{k}"].T @ hidden.T + w[f"bias_{k}"].T[:, start])
-            levels.append((start, path % branches, shares))
-        return hidden, levels
-
-    def log_probabilities(self, ids: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        around, out = self.neighbours(ids, words, offsets, BYTES + len(self.words)), np.zeros(len(ids))
-        for a in range(0, len(ids), BATCH):
-            part = slice(a, a + BATCH)
-            for _, branch, shares in self._forward(around[:, part], ids[part])[1]:
-                out[part] += np.log(np.maximum(shares[branch, np.arange(len(branch))], TINY))
+            hidden[:, :-1] += self.weights["near"][k][around[k]]
+        np.tanh(hidden[:, :-1], out=hidden[:, :-1])
+        cuts = np.searchsorted(classes, np.arange(BRANCHES + 1) * BRANCHES)
+        runs = [(b, slice(cuts[b], cuts[b + 1])) for b in np.flatnonzero(np.diff(cuts))]
+        leaves = np.empty((len(classes), BRANCHES), np.float32)
+        for b, run in runs:
+            np.matmul(hidden[run], self.weights["leaf"][b], out=leaves[run])
+        return hidden, _softmax(hidden @ self.weights["branch"]), _softmax(leaves), runs
+
+    def log_probabilities(self, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Of each word's class, given its neighbours."""
+        around, out = self.neighbours(classes, offsets), np.zeros(len(classes))
+        for a in range(0, len(classes), BATCH):
+            part = a + np.argsort(classes[a : a + BATCH], kind="stable")
+            own, each = classes[part], np.arange(len(part))
+            _, branches, leaves, _ = self._forward(around[:, part], own)
+            out[part] = np.log(branches[each, own // BRANCHES]) + np.log(leaves[each, own % BRANCHES])
         return out
 
-    def learn(self, ids: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> None:
-        """One pass over the tokens of some texts, a batch at a time, with AdaGrad steps."""
-        around = self.neighbours(ids, words, offsets, BYTES + len(self.words))
-        # Batches take tokens from all over the texts, in an order that depends on their number only.
-        order = np.random.default_rng(len(ids)).permutation(len(ids))
-        for a in range(0, len(ids), BATCH):
+    def learn(self, classes: np.ndarray, offsets: np.ndarray) -> None:
+        """One pass over the words of some texts, a batch at a time, with AdaGrad steps."""
+        around = self.neighbours(classes, offsets)
+        # Batches take words from all over the texts, in an order that depends on their number only.
+        order = np.random.default_rng(len(classes)).permutation(len(classes))
+        for a in range(0, len(classes), BATCH):
             part = order[a : a + BATCH]
-            near = around[:, part]
-            hidden, levels = self._forward(near, ids[part])
-            for _, branch, slope in levels:
-                slope[branch, np.arange(len(part))] -= 1
-            back = sum(self.weights[f"to_{k}"] @ slope for k, (_, _, slope) in enumerate(levels)).T
-            back = back * (1 - hidden * hidden)
-            for k, (start, _, slope) in enumerate(levels):
-                self._step(f"to_{k}", hidden.T @ slope.T)
-                self._step(f"bias_{k}", *_sum_rows(start, slope.T))
+            part = part[np.argsort(classes[part], kind="stable")]
+            own, near, each = classes[part], around[:, part], np.arange(len(part))
+            hidden, branches, leaves, runs = self._forward(near, own)
+            branches[each, own // BRANCHES] -= 1
+            leaves[each, own % BRANCHES] -= 1
+            back = branches @ self.weights["branch"].T
+            slopes = np.empty((len(runs), WIDTH + 1, BRANCHES), np.float32)
+            for i, (b, run) in enumerate(runs):
+                back[run] += leaves[run] @ self.weights["leaf"][b].T
+                np.matmul(hidden[run].T, leaves[run], out=slopes[i])
+            back = (back * (1 - hidden * hidden))[:, :-1]
+            self._step("branch", slice(None), hidden.T @ branches)
+            self._step("leaf", np.array([b for b, _ in runs]), slopes)
             for k in range(len(OFFSETS)):
-                self._step("near", *_sum_rows(near[k], back), k)
+                rows, sums = _sum_rows(near[k], back)
+                self._step("near", (k, rows), sums)
 
-    def _step(self, name: str, *change) -> None:
-        """AdaGrad: ``change`` is a whole gradient, or rows, their gradients and maybe a layer."""
+    def _step(self, name: str, rows, slope: np.ndarray) -> None:
         if name not in self.slopes:
             self.slopes[name] = np.full_like(self.weights[name], 1.0)
-        weights, slopes = self.weights[name], self.slopes[name]
-        if len(change) == 1:
-            rows, slope = slice(None), change[0]
-        else:
-            rows, slope = change[:2]
-        if len(change) == 3:
-            weights, slopes = weights[change[2]], slopes[change[2]]
-        slopes[rows] += slope * slope
-        weights[rows] -= RATE * slope / np.sqrt(slopes[rows])
+        seen = self.slopes[name][rows] + slope * slope
+        self.slopes[name][rows] = seen
+        self.weights[name][rows] -= RATE * slope / np.sqrt(seen)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=0)
+    # Within these bounds neither a term nor the sum of a row leaves the range of its type.
+    np.clip(x, -40, 40, out=x)
     np.exp(x, out=x)
-    x /= x.sum(axis=0)
+    x /= x @ np.ones((x.shape[1], 1), x.dtype)
     return x
 
 
@@ -212,57 +240,82 @@ def _average(a: tuple[int, dict], b: tuple[int, dict]) -> tuple[int, dict]:
     return a[0] + b[0], {k: (a[1][k] * (a[0] / total) + b[1][k] * (b[0] / total)).astype(np.float32) for k in a[1]}
 
 
-def train_network(docs: DataFrame, seed: int = 3) -> WindowNetwork:
-    """A network trained on every text of ``docs``; what each task sends is one network, whatever its texts."""
-    network = WindowNetwork.fresh(frequent_tokens(docs), seed)
-    context = docs.sparkSession.sparkContext
-    first = F.pmod(F.xxhash64("text"), F.lit(FIRST_ROUND)) == 0
-    for texts in (docs.where(first), docs.where(~first)):
-        shared = context.broadcast((network.words, network.weights))
-
-        def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, weights = shared.value
-            own, seen = WindowNetwork(words, {k: v.copy() for k, v in weights.items()}), 0
-            for batch in rows:
-                for part in pieces_of(batch, "text", SLICE):
-                    ids, *offsets = own.ids(texts_of(part.column("text")))
-                    own.learn(ids, *offsets)
-                    seen += len(ids)
+def _codes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of whole texts with their words' codes in a row and the offsets where each text's begin."""
+    for batch in batches:
+        for part in pieces_of(batch, "codes", SLICE):
+            lists = part.column("codes")
+            offsets = lists.offsets.to_numpy().astype(np.int64)
+            yield part, lists.flatten().to_numpy(), offsets - offsets[0]
+
+
+def train_network(encoded: DataFrame, seed: int = 3) -> WindowNetwork:
+    """A network trained on every text of ``encode_texts``; what each task sends is one network of fixed size."""
+    network = WindowNetwork.fresh(seed)
+    context = encoded.sparkSession.sparkContext
+    first = F.pmod(F.xxhash64("codes"), F.lit(FIRST_ROUND)) == 0
+    shapes = {k: v.shape for k, v in network.weights.items()}
+    for texts in (encoded.where(first), encoded.where(~first)):
+        shared = context.broadcast(network.weights)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, seen = WindowNetwork({k: v.copy() for k, v in shared.value.items()}), 0
+            for _, codes, offsets in _codes_of(batches):
+                own.learn((codes >> COST_BITS).astype(np.int16), offsets)
+                seen += len(codes)
             if seen:
                 yield pa.RecordBatch.from_pydict({"seen": [seen]} | {k: [v.tobytes()] for k, v in own.weights.items()})
 
-        names = list(network.weights)
-        shapes = {k: v.shape for k, v in network.weights.items()}
-        trained = texts.select("text").mapInArrow(run, "seen long, " + ", ".join(f"{k} binary" for k in names)).rdd.map(
-            lambda r: (r.seen, {k: np.frombuffer(r[k], np.float32).reshape(shapes[k]) for k in names})
+        trained = texts.select("codes").mapInArrow(run, "seen long, " + ", ".join(f"{k} binary" for k in shapes)).rdd.map(
+            lambda r: (r.seen, {k: np.frombuffer(r[k], np.float32).reshape(shape) for k, shape in shapes.items()})
         )
-        nothing = (0, {k: np.zeros(s, np.float32) for k, s in shapes.items()})
+        nothing = (0, {k: np.zeros(shape, np.float32) for k, shape in shapes.items()})
         seen, weights = trained.treeAggregate(nothing, _average, _average, depth=3)
         if seen:
-            network = WindowNetwork(network.words, weights)
+            network = WindowNetwork(weights)
     return network
 
 
-def score_texts(docs: DataFrame, network: WindowNetwork) -> DataFrame:
+def score_texts(encoded: DataFrame, network: WindowNetwork) -> DataFrame:
     """(doc_id, n_words long, log_likelihood double, mean_log_probability double) of every whole text.
 
     A null or empty text has no words, a likelihood of 0 and a null mean.
     Repeated rows get equal scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((network.words, network.weights))
+    shared = encoded.sparkSession.sparkContext.broadcast(network.weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WindowNetwork(*shared.value)
-        for batch in batches:
-            for part in pieces_of(batch, "text", SLICE):
-                ids, words, offsets = known.ids(texts_of(part.column("text")))
-                run_ = np.concatenate(([0.0], np.cumsum(known.log_probabilities(ids, words, offsets))))[words[offsets]]
-                total, count = run_[1:] - run_[:-1], np.diff(offsets)
-                mean = pa.array(total / np.maximum(count, 1), mask=count == 0)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(count), pa.array(total), mean],
-                    names=["doc_id", "n_words", "log_likelihood", "mean_log_probability"],
-                )
+        known = WindowNetwork(shared.value)
+        for part, codes, offsets in _codes_of(batches):
+            by_word = known.log_probabilities((codes >> COST_BITS).astype(np.int16), offsets)
+            by_word -= (codes & ((1 << COST_BITS) - 1)) / COST_UNIT
+            so_far = np.concatenate(([0.0], np.cumsum(by_word)))[offsets]
+            total, count = so_far[1:] - so_far[:-1], np.diff(offsets)
+            mean = pa.array(total / np.maximum(count, 1), mask=count == 0)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(count), pa.array(total), mean],
+                names=["doc_id", "n_words", "log_likelihood", "mean_log_probability"],
+            )
 
     schema = "doc_id long, n_words long, log_likelihood double, mean_log_probability double"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return encoded.select("doc_id", "codes").mapInArrow(run, schema)
+
+
+@dataclass
+class LanguageModel:
+    """A vocabulary and network learned from a corpus, for scoring other texts."""
+
+    vocabulary: Vocabulary
+    network: WindowNetwork
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        return score_texts(encode_texts(docs, words_of_texts(docs), self.vocabulary), self.network)
+
+
+def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
+    """A model of all texts of ``docs`` (doc_id, text), and these texts' own scores."""
+    words = words_of_texts(docs)
+    vocabulary = learn_vocabulary(words)
+    encoded = encode_texts(docs, words, vocabulary)
+    model = LanguageModel(vocabulary, train_network(encoded))
+    return model, score_texts(encoded, model.network)

@@ -1,6 +1,7 @@
 """Text operators against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -355,38 +356,66 @@ def test_masked_scores_prefer_texts_like_the_corpus(spark):
             out.append(f"t{at}")
             at = (at * 7 + 3) % 50 if order else rng.randrange(50)
         return " ".join(out)
-    network = language_model.train_network(frame(spark, [text(True) for _ in range(1500)]).repartition(2))
+    model, own = language_model.fit_language_model(frame(spark, [text(True) for _ in range(1500)]).repartition(2))
     held = frame(spark, [text(i % 2 == 0) for i in range(100)] + [None, "", "unknownword"])
-    rows = language_model.score_texts(held, network).orderBy("doc_id").collect()
+    rows = model.score(held).orderBy("doc_id").collect()
     means = [r.mean_log_probability for r in rows]
     assert np.mean(means[0:100:2]) > np.mean(means[1:100:2]) + 0.5
     assert means[100:102] == [None, None] and rows[100].log_likelihood == 0 and rows[102].n_words == 1
+    assert own.count() == 1500
 
 
-def test_network_gives_a_probability_to_every_word():
-    network = language_model.WindowNetwork.fresh(["a", "b"])
-    ids = np.arange(network.weights["to_0"].shape[1] ** language_model.LEVELS)
-    assert len(ids) >= language_model.BYTES + 2
-    around = np.tile(np.array([[1], [2], [3], [4]]), len(ids))
-    _, levels = network._forward(around, ids)
-    shares = np.prod([shares[branch, np.arange(len(ids))] for _, branch, shares in levels], axis=0)
-    assert shares.sum() == pytest.approx(1, abs=1e-4)
+def coded_words(spark, texts):
+    docs = frame(spark, texts)
+    return docs, language_model.learn_vocabulary(language_model.words_of_texts(docs))
 
 
-def test_every_word_has_ids_of_its_own_and_the_vocabulary_grows(spark):
+def test_words_of_all_classes_share_a_probability_of_one(spark):
+    _, vocabulary = coded_words(spark, [" ".join(f"w{i}" for i in range(k, 6000)) for k in (0, 900, 3500)])
+    codes = np.array([r.code for r in vocabulary.codes.collect()])
+    classes, shares = codes >> language_model.COST_BITS, np.exp(-(codes % (1 << language_model.COST_BITS)) / language_model.COST_UNIT)
+    found, at = np.unique(classes, return_inverse=True)
+    assert np.bincount(at, weights=shares) == pytest.approx(np.ones(len(found)), abs=1e-3)
+    network = language_model.WindowNetwork.fresh()
+    every = np.arange(language_model.CLASSES, dtype=np.int16)
+    _, branches, leaves, _ = network._forward(np.tile(np.array([[1], [2], [3], [4]]), len(every)), every)
+    size = language_model.BRANCHES
+    assert (branches[every, every // size] * leaves[every, every % size]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_every_distinct_word_has_a_code_and_rare_words_cost_more(spark):
     # Made-up words: 5,000 frequent ones and some that occur once.
-    often = [f"w{i}" for i in range(5000)]
-    rare = ["strange", "stranger", "stranger0", "é", "éé", "日本語の"]
-    tokens = language_model.frequent_tokens(frame(spark, [" ".join(often)] * 50 + [" ".join(rare)]))
-    assert set(often) <= set(tokens)
-    network = language_model.WindowNetwork.fresh(tokens)
-    spelled = {tuple(language_model.spell(w, network.known)) for w in often + rare}
-    assert len(spelled) == len(often + rare)
+    often, rare = [f"w{i}" for i in range(5000)], ["strange", "stranger", "stranger0", "é", "éé", "日本語の"]
+    _, vocabulary = coded_words(spark, [" ".join(often)] * 50 + [" ".join(rare)])
+    assert {r.word.decode() for r in vocabulary.codes.collect()} == {*often, *rare} and vocabulary.n_words == 250_006
+    model = language_model.LanguageModel(vocabulary, language_model.WindowNetwork.fresh())
     junk = " ".join(made_words(3, 50, "qx"))
-    rows = language_model.score_texts(frame(spark, [" ".join(often[:50]), junk]), network).orderBy("doc_id").collect()
+    rows = model.score(frame(spark, [" ".join(often[:50]), junk])).orderBy("doc_id").collect()
     assert [r.n_words for r in rows] == [50, 50] and rows[0].log_likelihood > rows[1].log_likelihood
 
 
+def test_masked_scores_equal_a_plain_computation(spark):
+    texts = ["the cat sat on the mat", "The dog  sat", "", None, "mat", "the cat sat on the mat"]
+    docs, vocabulary = coded_words(spark, texts)
+    network = language_model.WindowNetwork.fresh(5)
+    rows = language_model.LanguageModel(vocabulary, network).score(docs).orderBy("doc_id").collect()
+    w, size, end = network.weights, language_model.BRANCHES, language_model.CLASSES
+    # Few distinct words: each is a class of its own, by count and then by spelling.
+    counts = Counter(word for t in texts for word in (t or "").lower().split())
+    classes = {word: i for i, word in enumerate(sorted(counts, key=lambda word: (-counts[word], word)))}
+
+    def share(x, at):
+        return math.exp(x[at]) / sum(map(math.exp, x))
+
+    for text, row in zip(texts, rows):
+        ids, total = [classes[word] for word in (text or "").lower().split()], 0.0
+        for i, own in enumerate(ids):
+            around = [ids[i + step] if 0 <= i + step < len(ids) else end for step in (-2, -1, 1, 2)]
+            hidden = np.append(np.tanh(sum(w["near"][k][c] for k, c in enumerate(around))), 1)
+            total += math.log(share(hidden @ w["branch"], own // size)) + math.log(share(hidden @ w["leaf"][own // size], own % size))
+        assert row.n_words == len(ids) and row.log_likelihood == pytest.approx(total, abs=1e-3)
+
+
 def test_empty_table(spark, word_bpe):
     docs = frame(spark, [])
     spec = bpe.read_tokenizer(word_bpe)
@@ -402,7 +431,7 @@ def test_empty_table(spark, word_bpe):
         near_duplicates.near_duplicate_groups(docs),
         repeats.remove_repeats(docs),
         mixing.take_copies(docs.selectExpr("*", "0L as size"), mixing.plan_mix(docs.selectExpr("*", "0L as size"))),
-        language_model.score_texts(docs, language_model.train_network(docs)),
+        language_model.fit_language_model(docs)[1],
     ):
         assert result.collect() == []
 
