@@ -141,6 +141,8 @@ class WindowNetwork:
 
     weights: dict[str, np.ndarray]
     slopes: dict[str, np.ndarray] = field(default_factory=dict)
+    # Shares of a batch are written here each time; fresh memory for each batch costs more than the sums.
+    room: np.ndarray = field(default_factory=lambda: np.empty((2, BATCH, BRANCHES), np.float32))
 
     @classmethod
     def fresh(cls, seed: int = 3) -> WindowNetwork:
@@ -149,9 +151,10 @@ class WindowNetwork:
         def draw(*shape: int) -> np.ndarray:
             return rng.normal(0, 0.1, shape).astype(np.float32)
 
-        # A text's ends have an embedding too.  The last row of each matrix of branches and leaves is their bias.
+        # A text's ends have an embedding too.
         near = draw(len(OFFSETS), CLASSES + 1, WIDTH)
-        return cls({"near": near, "branch": draw(WIDTH + 1, BRANCHES), "leaf": draw(BRANCHES, WIDTH + 1, BRANCHES)})
+        biases = {"branch_bias": np.zeros(BRANCHES, np.float32), "leaf_bias": np.zeros((BRANCHES, BRANCHES), np.float32)}
+        return cls({"near": near, "branch": draw(WIDTH, BRANCHES), "leaf": draw(BRANCHES, WIDTH, BRANCHES)} | biases)
 
     @staticmethod
     def neighbours(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -166,26 +169,29 @@ class WindowNetwork:
 
     def _forward(self, around: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
         """Hidden values, shares of branches and of leaves by word, and the run of words of each branch; ``classes`` ascend."""
-        hidden = np.ones((len(classes), WIDTH + 1), np.float32)
-        hidden[:, :-1] = self.weights["near"][0][around[0]]
+        w = self.weights
+        hidden = w["near"][0].take(around[0], axis=0)
         for k in range(1, len(OFFSETS)):
-            hidden[:, :-1] += self.weights["near"][k][around[k]]
-        np.tanh(hidden[:, :-1], out=hidden[:, :-1])
+            hidden += w["near"][k].take(around[k], axis=0)
+        np.tanh(hidden, out=hidden)
         cuts = np.searchsorted(classes, np.arange(BRANCHES + 1) * BRANCHES)
         runs = [(b, slice(cuts[b], cuts[b + 1])) for b in np.flatnonzero(np.diff(cuts))]
-        leaves = np.empty((len(classes), BRANCHES), np.float32)
+        branches, leaves = self.room[:, : len(classes)]
+        np.matmul(hidden, w["branch"], out=branches)
+        branches += w["branch_bias"]
         for b, run in runs:
-            np.matmul(hidden[run], self.weights["leaf"][b], out=leaves[run])
-        return hidden, _softmax(hidden @ self.weights["branch"]), _softmax(leaves), runs
+            np.matmul(hidden[run], w["leaf"][b], out=leaves[run])
+            leaves[run] += w["leaf_bias"][b]
+        return hidden, _softmax(branches), _softmax(leaves), runs
 
     def log_probabilities(self, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each word's class, given its neighbours."""
         around, out = self.neighbours(classes, offsets), np.zeros(len(classes))
         for a in range(0, len(classes), BATCH):
             part = a + np.argsort(classes[a : a + BATCH], kind="stable")
-            own, each = classes[part], np.arange(len(part))
-            _, branches, leaves, _ = self._forward(around[:, part], own)
-            out[part] = np.log(branches[each, own // BRANCHES]) + np.log(leaves[each, own % BRANCHES])
+            own, first = classes[part], np.arange(len(part)) * BRANCHES
+            _, branches, leaves, _ = self._forward(around.take(part, axis=1), own)
+            out[part] = np.log(branches.take(first + own // BRANCHES)) + np.log(leaves.take(first + own % BRANCHES))
         return out
 
     def learn(self, classes: np.ndarray, offsets: np.ndarray) -> None:
@@ -196,18 +202,21 @@ class WindowNetwork:
         for a in range(0, len(classes), BATCH):
             part = order[a : a + BATCH]
             part = part[np.argsort(classes[part], kind="stable")]
-            own, near, each = classes[part], around[:, part], np.arange(len(part))
+            own, near, first = classes[part], around.take(part, axis=1), np.arange(len(part)) * BRANCHES
             hidden, branches, leaves, runs = self._forward(near, own)
-            branches[each, own // BRANCHES] -= 1
-            leaves[each, own % BRANCHES] -= 1
+            branches.reshape(-1)[first + own // BRANCHES] -= 1
+            leaves.reshape(-1)[first + own % BRANCHES] -= 1
             back = branches @ self.weights["branch"].T
-            slopes = np.empty((len(runs), WIDTH + 1, BRANCHES), np.float32)
+            slopes = np.empty((len(runs), WIDTH, BRANCHES), np.float32)
             for i, (b, run) in enumerate(runs):
                 back[run] += leaves[run] @ self.weights["leaf"][b].T
                 np.matmul(hidden[run].T, leaves[run], out=slopes[i])
-            back = (back * (1 - hidden * hidden))[:, :-1]
+            back *= 1 - hidden * hidden
+            used = np.array([b for b, _ in runs])
             self._step("branch", slice(None), hidden.T @ branches)
-            self._step("leaf", np.array([b for b, _ in runs]), slopes)
+            self._step("branch_bias", slice(None), np.ones(len(part), np.float32) @ branches)
+            self._step("leaf", used, slopes)
+            self._step("leaf_bias", used, np.add.reduceat(leaves, [run.start for _, run in runs], axis=0))
             for k in range(len(OFFSETS)):
                 rows, sums = _sum_rows(near[k], back)
                 self._step("near", (k, rows), sums)
@@ -232,7 +241,7 @@ def _sum_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[starts], np.add.reduceat(rows[order], starts, axis=0)
+    return keys[starts], np.add.reduceat(rows.take(order, axis=0), starts, axis=0)
 
 
 def _average(a: tuple[int, dict], b: tuple[int, dict]) -> tuple[int, dict]:

@@ -411,8 +411,9 @@ def test_masked_scores_equal_a_plain_computation(spark):
         ids, total = [classes[word] for word in (text or "").lower().split()], 0.0
         for i, own in enumerate(ids):
             around = [ids[i + step] if 0 <= i + step < len(ids) else end for step in (-2, -1, 1, 2)]
-            hidden = np.append(np.tanh(sum(w["near"][k][c] for k, c in enumerate(around))), 1)
-            total += math.log(share(hidden @ w["branch"], own // size)) + math.log(share(hidden @ w["leaf"][own // size], own % size))
+            hidden, branch = np.tanh(sum(w["near"][k][c] for k, c in enumerate(around))), own // size
+            total += math.log(share(hidden @ w["branch"] + w["branch_bias"], branch))
+            total += math.log(share(hidden @ w["leaf"][branch] + w["leaf_bias"][branch], own % size))
         assert row.n_words == len(ids) and row.log_likelihood == pytest.approx(total, abs=1e-3)
 
 
