@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tablefit.operators.gradient import persisted
 from tablefit.functions.times import utc_instant, utc_month_start
@@ -35,6 +36,9 @@ SPLIT_FRACTION = 0.7
 SPLIT_SEED = 42
 # Statistics of the stored scaler come from applications before this instant.
 SCALER_CUTOFF = "2026-07-01 00:00:00"
+# Applications before this instant train the model whose cutoffs later ones judge.
+TRADEOFF_CUTOFF = "2026-10-01 00:00:00"
+PROBABILITY_RANGES = 1 << 14
 
 
 def labelled_applicants(applicants: DataFrame) -> DataFrame:
@@ -188,6 +192,57 @@ def admission_converged_model(spark: SparkSession, data_dir: str, tol: float = 1
     )
 
 
+def ranking_quality(scored: DataFrame) -> float | None:
+    """Share of (admitted, rejected) pairs in which the admitted one has the higher ``p``; ties count half.
+
+    ``scored`` has one row for each distinct ``p`` with its numbers of ``admitted``
+    and ``rejected``.  Rows are ranked within narrow ranges of ``p``, and only the
+    ranges' totals are ranked among themselves.
+    """
+    ranges = scored.withColumn("range", F.floor(F.col("p") * PROBABILITY_RANGES))
+    before = Window.partitionBy("range").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.coalesce(F.sum("rejected").over(before), F.lit(0)) + F.col("rejected") / 2
+    totals = ranges.withColumn("lower", lower).groupBy("range").agg(
+        F.sum("admitted").alias("admitted"), F.sum("rejected").alias("rejected"), F.sum(F.col("admitted") * F.col("lower")).alias("pairs")
+    )
+    rows = totals.orderBy("range").collect()
+    admitted, rejected, pairs = (np.array([float(r[c]) for r in rows]) for c in ("admitted", "rejected", "pairs"))
+    every = admitted.sum() * rejected.sum()
+    return float((pairs + admitted * (np.cumsum(rejected) - rejected)).sum() / every) if every else None
+
+
+def admission_cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrong admissions and wrong rejections of later applicants at 99 probability cutoffs.
+
+    The model and its scaling come from applications before the cutoff date only.
+    """
+    rows = labelled_applicants(read_table(spark, data_dir, "applicants"))
+    early = F.col("applied_at") < utc_instant(TRADEOFF_CUTOFF)
+    model = fit_admission(rows.where(early)).model
+    tested = rows.where(~early).select(model.probability(list(EXAMS)).alias("p"), "admitted")
+    scored = tested.groupBy("p").agg(
+        F.sum(F.col("admitted").cast("long")).alias("admitted"), F.sum(1 - F.col("admitted").cast("long")).alias("rejected")
+    )
+    scored = persisted(scored)
+    try:
+        # How many cutoffs a probability reaches; the comparisons settle what rounding leaves open.
+        near = F.floor(F.col("p") * 100)
+        reached = near + (F.col("p") >= (near + 1) / 100).cast("long") - (F.col("p") < near / 100).cast("long")
+        counts = np.zeros((101, 2), np.int64)
+        for r in scored.groupBy(reached.alias("i")).agg(F.sum("admitted").alias("a"), F.sum("rejected").alias("r")).collect():
+            counts[r["i"]] = r["a"], r["r"]
+        auc = ranking_quality(scored)
+    finally:
+        scored.unpersist()
+    out = []
+    for i in range(1, 100):
+        right, wrong = (int(n) for n in counts[i:].sum(axis=0))
+        out.append((i / 100, right + wrong, wrong, int(counts[:i, 0].sum()), auc))
+    return spark.createDataFrame(
+        out, "cutoff DOUBLE, n_admitted BIGINT, n_wrongly_admitted BIGINT, n_wrongly_rejected BIGINT, auc DOUBLE"
+    )
+
+
 def monthly_admission_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One admission model per calendar month, fitted on all rows up to its end.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.times import utc_instant
@@ -21,7 +21,9 @@ from tablefit.operators.gradient import (
     DescentSettings,
     descend_moment_arrays,
     half_mse_arrays,
+    persisted,
 )
+from tablefit.operators.kmeans import lloyd, nearest, seeded_start
 from tablefit.operators.least_squares import (
     LeastSquares,
     covariance_aggregates,
@@ -32,7 +34,7 @@ from tablefit.operators.least_squares import (
 from tablefit.operators.models import LinearModel
 from tablefit.operators.gradient import Params
 from tablefit.operators.scaling import Scaler, deviation, fit_scaler
-from tablefit.sources.tables import read_table
+from tablefit.sources.tables import read_table, stored_table
 
 # Settings of the single-feature profit program: 30 steps of 0.6 from weight 0.8.
 TOWN_PROFIT_SETTINGS = DescentSettings(iterations=30, step=0.6)
@@ -46,6 +48,8 @@ PROFIT_UNIT = 10000.0
 HOLDOUT_CUTOFF = "2026-10-01 00:00:00"
 # Towns with fewer clean sales than this get no model of their own.
 MIN_TOWN_SALES = 30
+# Towns are resampled in this many blocks.
+TOWN_BLOCKS = 64
 
 # A stored price model in scaled units with the statistics it was fitted with.
 STORED_PRICE_MODEL = LinearModel(
@@ -308,6 +312,111 @@ def town_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_town.join(towns, "town_id", "left").select("town_id", "town_name", "population", "n_sales", "mean_gap")
 
 
+def resampled_moments(sales: DataFrame, terms: list[Column], resamples: int, seed: int) -> np.ndarray:
+    """Sums of all products of two terms, for each resample of whole towns: an array of resample, term and term.
+
+    A resample draws as many towns as there are, with replacement.  Towns lie
+    in hashed blocks: how many draws fall to each block is drawn first, and each
+    block then draws among its own towns, so no task holds all of them.
+    """
+    pairs = [(i, j) for i in range(len(terms)) for j in range(i, len(terms))]
+    names = [f"s{i}_{j}" for i, j in pairs]
+    sums = [F.sum(terms[i] * terms[j]).alias(name) for (i, j), name in zip(pairs, names)]
+    towns = sales.groupBy("town_id").agg(*sums).withColumn("block", F.pmod(F.xxhash64("town_id"), F.lit(TOWN_BLOCKS)))
+    towns = persisted(towns)
+    try:
+        sizes = np.zeros(TOWN_BLOCKS, np.int64)
+        for row in towns.groupBy("block").count().collect():
+            sizes[row["block"]] = row["count"]
+        draws = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), size=resamples)
+
+        def draw(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+            rng = np.random.default_rng([seed, int(key[0])])
+            moments = block.sort_values("town_id")[names].to_numpy(float)
+            times = (np.bincount(rng.integers(len(moments), size=n), minlength=len(moments)) for n in draws[:, key[0]])
+            drawn = pd.DataFrame([t @ moments for t in times], columns=names)
+            return drawn.assign(resample=np.arange(resamples))
+
+        schema = ", ".join(f"{name} DOUBLE" for name in names) + ", resample BIGINT"
+        drawn = towns.groupBy("block").applyInPandas(draw, schema)
+        rows = drawn.groupBy("resample").agg(*[F.sum(name).alias(name) for name in names]).orderBy("resample").collect()
+    finally:
+        towns.unpersist()
+    out = np.zeros((resamples, len(terms), len(terms)))
+    for (i, j), name in zip(pairs, names):
+        out[:, i, j] = out[:, j, i] = [row[name] for row in rows]
+    return out
+
+
+def house_price_uncertainty(spark: SparkSession, data_dir: str, resamples: int = 2000, seed: int = 1) -> DataFrame:
+    """How far the least-squares price model and its 1650 sqft, 3-bed quote could be off by chance.
+
+    Houses of one town share a price level, so whole towns are resampled.
+    Resamples that do not determine a model do not count.
+    """
+    sales = persisted(clean_sales(read_table(spark, data_dir, "listings")).select("town_id", *HOUSE_FEATURES, "price"))
+    try:
+        summary = summary_from_row(sales.agg(*covariance_aggregates(list(HOUSE_FEATURES), "price")).first(), 2)
+        fit = solve(summary)
+        # Terms are taken about their means and in units of their deviations, where sums lose no digits.
+        mean = np.append(summary.mean_x, summary.mean_y)
+        unit = np.sqrt(np.append(np.diag(summary.cov_xx), summary.var_y))
+        unit[unit == 0] = 1.0
+        terms = [(F.col(c) - float(m)) / float(u) for c, m, u in zip((*HOUSE_FEATURES, "price"), mean, unit)]
+        moments = resampled_moments(sales, [F.lit(1.0), *terms], resamples, seed)
+    finally:
+        sales.unpersist()
+    spread = np.linalg.eigvalsh(moments[:, :3, :3])
+    moments = moments[spread[:, 0] > 1e-9 * spread[:, -1]]
+    level, *scaled = np.linalg.solve(moments[:, :3, :3], moments[:, :3, 3:])[:, :, 0].T
+    w_sqft, w_bedrooms = (w * unit[2] / unit[i] for i, w in enumerate(scaled))
+    intercept = mean[2] + level * unit[2] - w_sqft * mean[0] - w_bedrooms * mean[1]
+    found = {
+        "intercept": (fit.intercept, intercept),
+        "w_sqft": (fit.weights[0], w_sqft),
+        "w_bedrooms": (fit.weights[1], w_bedrooms),
+        "price_at_1650_3": (fit.predict_value([1650.0, 3.0]), intercept + 1650.0 * w_sqft + 3.0 * w_bedrooms),
+    }
+    rows = [
+        (name, float(estimate), *((float(v.std()), *map(float, np.quantile(v, [0.025, 0.975]))) if len(v) else (None,) * 3))
+        for name, (estimate, v) in found.items()
+    ]
+    return spark.createDataFrame(rows, "quantity STRING, estimate DOUBLE, std_error DOUBLE, low DOUBLE, high DOUBLE")
+
+
+def town_market_segments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Towns in three segments by population, mean price and mean area, numbered from the cheapest.
+
+    Sales are averaged per town first, so every town weighs the same.  There
+    are fewer segments where fewer towns differ.
+    """
+    sales = read_table(spark, data_dir, "listings").where(all_finite(["sqft", "price"]))
+    sales = sales.withColumn("note", F.sha2("note", 256)).dropDuplicates()
+    means = sales.groupBy("town_id").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.avg("price").alias("mean_price"), F.avg("sqft").alias("mean_sqft")
+    )
+    towns = read_table(spark, data_dir, "towns").where(all_finite(["population"])).select("town_id", "town_name", "population")
+    towns = stored_table(towns.join(means, "town_id"), "town-features")
+    features, xs = ["population", "mean_price", "mean_sqft"], ["z0", "z1", "z2"]
+    scaler = fit_scaler(towns, features).features
+    scaled = towns.select("*", *[z.alias(x) for x, z in zip(xs, scaler.scale(features))])
+    k = scaled.select(*xs).distinct().limit(k).count()
+    if k == 0:
+        return towns.withColumn("segment", F.lit(0))
+    for seed in range(1, 100):
+        found = lloyd(scaled, xs, seeded_start(scaled, xs, k, ["town_id"], seed), max_iter=1000, tol=1e-9, settle=True)
+        # A segment can lose all its towns on the way; another start then decides.
+        if found.sizes.min() > 0:
+            break
+    else:
+        raise RuntimeError(f"no start led to {k} segments with towns in each")
+    index = nearest(xs, found.centroids)[0]
+    prices = scaled.groupBy(index.alias("i")).agg(F.avg("mean_price").alias("price")).collect()
+    order = [r["i"] for r in sorted(prices, key=lambda r: (r["price"], r["i"]))]
+    segment = F.array_position(F.array(*map(F.lit, order)), index) - 1
+    return scaled.select("town_id", "town_name", *features[:1], "n_sales", *features[1:], segment.cast("int").alias("segment"))
+
+
 # DuckDB statements that state what the stored-model and least-squares jobs
 # return.  The stored model's prediction in price units is
 # (0.8 (sqft - 1900) / 750 - 0.1 (bedrooms - 3)) * 110000 + 330000.

@@ -7,6 +7,7 @@ when files change, and lets the Parquet scan prune to the columns a job uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from tablefit.session import scratch_folder
 
 SCHEMAS = {
     "towns": "town_id BIGINT, town_name STRING, population DOUBLE, truck_profit DOUBLE, surveyed_at TIMESTAMP",
@@ -35,3 +36,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """The same rows as a table in the shared checkpoint folder, for jobs that read them several times."""
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
