@@ -120,7 +120,8 @@ def write_token_files(encoded: DataFrame, path: str) -> np.ndarray:
             )
 
     filled = encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
-    short = filled.mapInArrow(shorten, "doc_id long, n_tokens long, control binary, data binary")
+    # Sorting reads its rows twice, first for the bounds of its ranges.
+    short = stored(filled.mapInArrow(shorten, "doc_id long, n_tokens long, control binary, data binary"), "short-ids")
     ordered = short.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
     ordered.mapInArrow(number, FILE_SCHEMA).write.parquet(path)
     return ranking
