@@ -87,3 +87,18 @@ def test_scores_are_written_as_lines(spark, small_dir, tmp_path):
     scores = points.ellipse_pca_projection(spark, small_dir, f"{tmp_path}/scores").collect()
     lines = [r.value.split(",") for r in spark.read.text(f"{tmp_path}/scores").collect()]
     assert sorted((int(i), float(s)) for i, s in lines) == sorted(map(tuple, scores))
+
+
+def test_each_landed_pixel_file_gets_its_own_palette(spark, tmp_path):
+    # Made-up files: 20 greys that need 16 colours, two colours, and a line that is no pixel.
+    greys = [("landing/pixels/a.txt", i, f"{i / 20} {i / 20} {i / 20}") for i in range(20)]
+    two = [("landing/pixels/b.txt", i, "1 0 0" if i % 3 else "0 0 1") for i in range(9)]
+    lines = [*greys, *two, ("landing/pixels/b.txt", 9, "1 x 0")]
+    spark.createDataFrame(lines, "file_name STRING, line_no LONG, line STRING").write.parquet(f"{tmp_path}/text_lines.parquet")
+    rows = landing.pixel_quantization_from_files(spark, str(tmp_path), f"{tmp_path}/load", f"{tmp_path}/colours").collect()
+    found = {(r.file_name, r.line_no): (r.red, r.green, r.blue) for r in rows}
+    assert found.keys() == {(name, i) for name, i, _ in lines[:-1]}
+    assert len({c for (name, _), c in found.items() if name == "landing/pixels/a.txt"}) == 16
+    assert all(found[name, i] == tuple(map(float, line.split())) for name, i, line in two)
+    assert spark.read.text(f"{tmp_path}/colours").count() == len(rows)
+    assert spark.read.parquet(f"{tmp_path}/load").where("outcome = 'quarantined'").count() == 1
