@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -116,31 +117,27 @@ def seeded_start(df: DataFrame, xs: Sequence[str], k: int, key: Sequence[str], s
 # ---------------------------------------------------------------------------
 
 
-def first_distinct_start(
-    points: DataFrame, group: str, order: str, xs: Sequence[str], k: int, salt_buckets: int = 64
-) -> DataFrame:
-    """Per group, the first k distinct points in ascending ``order``.
+def first_distinct_start(points: DataFrame, by: Sequence[str], xs: Sequence[str], k: int, salt_buckets: int = 64) -> DataFrame:
+    """Per group, the k distinct points of the lowest ``_first`` (see ``weighted_points``), numbered in that order.
 
-    Each distinct point is reduced to its first ``order`` value, then the top
-    k are taken in two rounds: within salted buckets of a group, then among
+    They are taken in two rounds: within salted buckets of a group, then among
     the at most k x buckets survivors, so no task holds a whole large group.
     """
-    firsts = points.groupBy(group, *xs).agg(F.min(order).alias("_first"))
-    salted = firsts.withColumn("_salt", F.pmod(F.hash(*xs), F.lit(salt_buckets)))
-    w1 = Window.partitionBy(group, "_salt").orderBy("_first")
+    salted = points.withColumn("_salt", F.pmod(F.hash(*xs), F.lit(salt_buckets)))
+    w1 = Window.partitionBy(*by, "_salt").orderBy("_first")
     local = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
-    w2 = Window.partitionBy(group).orderBy("_first")
+    w2 = Window.partitionBy(*by).orderBy("_first")
     top = local.withColumn("cluster", (F.row_number().over(w2) - 1).cast("int")).where(F.col("cluster") < k)
-    return top.select(group, "cluster", *xs)
+    return top.select(*by, "cluster", *xs)
 
 
-def weighted_points(points: DataFrame, by: Sequence[str], xs: Sequence[str]) -> DataFrame:
-    """Distinct points per group with their multiplicity as a weight.
+def weighted_points(points: DataFrame, by: Sequence[str], xs: Sequence[str], order: str) -> DataFrame:
+    """Distinct points per group with their multiplicity as a weight ``_w`` and their lowest ``order`` as ``_first``.
 
     Equal points always share a cluster, so k-means over the distinct points
     with weights gives the same centroids from fewer rows.
     """
-    return points.groupBy(*by, *xs).agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    return points.groupBy(*by, *xs).agg(F.count(F.lit(1)).cast("double").alias("_w"), F.min(order).alias("_first"))
 
 
 def palettes_by_group(centroids: DataFrame, by: Sequence[str], xs: Sequence[str]) -> DataFrame:
@@ -155,27 +152,97 @@ def centroid_rows(palettes: DataFrame, by: Sequence[str], xs: Sequence[str], *ot
     return rows.select(*by, "cluster", *[F.col("_c")[j].alias(x) for j, x in enumerate(xs)], *others)
 
 
-def assign_to_palette(
-    points: DataFrame, palettes: DataFrame, xs: Sequence[str], n_groups: int, by: Sequence[str], needed: str = "true"
-) -> DataFrame:
-    """Adds each point's nearest centroid of its group: ``cluster`` (lowest index on ties) and the squared distances.
+def squared_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """From each row of ``x`` to all centroids (k x d), or to its own ones (n x k x d)."""
+    total = np.zeros(())
+    for j in range(x.shape[1]):
+        away = x[:, j, None] - centroids[..., j]
+        total = total + away * away
+    return total
+
+
+def nearest_two(xs: Sequence[str]) -> Column:
+    """Each row's nearest centroid in ``_palette`` and the squared distances to it and to the second nearest."""
+    d = len(xs)
+
+    @F.arrow_udf("cluster INT, _d DOUBLE, _second DOUBLE")
+    def nearest_two_of(palettes: pa.Array, points: pa.Array) -> pa.Array:
+        x = points.flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
+        sizes = pc.list_value_length(palettes).to_numpy(zero_copy_only=False) // d
+        # Missing centroids of smaller palettes are infinitely far.
+        centroids = np.full((len(x), sizes.max(initial=1), d), np.inf)
+        centroids[np.arange(centroids.shape[1]) < sizes[:, None]] = palettes.flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
+        squared = squared_distances(x, centroids)
+        squared[np.isnan(squared)] = np.inf
+        own, rows = squared.argmin(axis=1), np.arange(len(x))
+        least = squared[rows, own]
+        squared[rows, own] = np.inf
+        return pa.StructArray.from_arrays(
+            [pa.array(own, pa.int32()), pa.array(least), pa.array(squared.min(axis=1))], names=["cluster", "_d", "_second"]
+        )
+
+    return nearest_two_of(F.flatten("_palette"), F.array(*[F.col(x).cast("double") for x in xs]))
+
 
-    They are null where ``needed``, a condition on the group, does not hold.
+def assign_to_palette(points: DataFrame, palettes: DataFrame, xs: Sequence[str], n_groups: int, by: Sequence[str]) -> DataFrame:
+    """Adds each point's nearest centroid of its group: ``cluster`` (lowest index on ties).
+
+    Also the squared distances to it, ``_d``, and to the second nearest,
+    ``_second`` (infinite without one).  A group with several palettes gives
+    each point once for every palette.
     """
     joined = points.join(maybe_broadcast(palettes, n_groups), list(by))
-    distances = F.transform("_palette", lambda c: sum(((F.col(x) - c[j]) * (F.col(x) - c[j]) for j, x in enumerate(xs)), F.lit(0.0)))
-    near = joined.withColumn("_distances", F.when(F.expr(needed), distances)).withColumn("_d", F.array_min("_distances"))
-    return near.withColumn("cluster", F.array_position("_distances", F.col("_d")).cast("int") - 1)
+    return joined.withColumn("_near", nearest_two(xs)).select("*", "_near.*").drop("_near")
+
+
+def large_groups(points: DataFrame, by: Sequence[str], limit: int) -> DataFrame | None:
+    """The groups of more than ``limit`` points, which no single task should take; None without any."""
+    large = points.groupBy(*by).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > limit).select(*by)
+    large = written_table(large, scratch_folder(points.sparkSession, "large-groups"))
+    n_large = large.count()
+    return maybe_broadcast(large, n_large) if n_large else None
 
 
-def farthest_first(points: DataFrame, by: Sequence[str], xs: Sequence[str], k: int) -> DataFrame:
+def farthest_first(points: DataFrame, by: Sequence[str], xs: Sequence[str], k: int, open_points: int | None = None) -> DataFrame:
     """Per group, its lowest point and then, again and again, the one farthest from all chosen ones: (by, _palette).
 
     The first j of them are the start for j centroids, so one run serves every
-    size up to ``k``.  Squared distances that agree to 11 decimals tie, and the
+    size up to ``k``.  Squared distances that hardly differ tie, and the
     lowest point goes first.  A group with fewer distinct points gets these.
+
+    One task chooses for a group of at most ``open_points`` points; larger
+    groups take a pass over their points for each choice.
     """
+    points = points.select(*by, *xs)
+    large = large_groups(points, by, OPEN_POINTS if open_points is None else open_points)
+    small = points if large is None else points.join(large, list(by), "left_anti")
     folder = scratch_folder(points.sparkSession, "farthest-first")
+    keys = ", ".join(f"{c} {points.schema[c].dataType.simpleString()}" for c in by)
+
+    def choose(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(x, "ascending") for x in xs])
+        x = np.column_stack([group.column(c).to_numpy() for c in xs]).astype(float)
+        return pa.table({c: group.column(c).slice(0, 1) for c in by} | {"_palette": pa.array([farthest_points(x, k).tolist()])})
+
+    chosen = written_table(small.groupBy(*by).applyInArrow(choose, f"{keys}, _palette ARRAY<ARRAY<DOUBLE>>"), f"{folder}/small")
+    if large is None:
+        return chosen
+    return chosen.unionByName(_farthest_by_passes(points.join(large, list(by), "left_semi"), by, xs, k, folder))
+
+
+def farthest_points(x: np.ndarray, k: int) -> np.ndarray:
+    """The choice of ``farthest_first`` among the sorted rows of ``x``."""
+    chosen, distance = [0], np.full(len(x), np.inf)
+    while len(chosen) < k:
+        distance = np.minimum(distance, squared_distances(x, x[chosen[-1:]])[:, 0])
+        if not distance.max() > 0:
+            break
+        chosen.append(int(((distance >= distance.max() - 1e-12) & (distance > 0)).argmax()))
+    return x[chosen]
+
+
+def _farthest_by_passes(points: DataFrame, by: Sequence[str], xs: Sequence[str], k: int, folder: str) -> DataFrame:
+    """``farthest_first`` for groups of any size; squared distances that agree to 11 decimals tie."""
     chosen = written_table(points.groupBy(*by).agg(F.array(F.array(*[F.min(F.struct(*xs))[x] for x in xs])).alias("_palette")), f"{folder}/1")
     n_groups = chosen.count()
     for size in range(2, k + 1):
@@ -202,6 +269,8 @@ def written_table(df: DataFrame, path: str) -> DataFrame:
 OPEN_POINTS = 100_000
 # Distances that differ by less may fall either way.
 CLOSE = 1e-6
+# What a task knows of the points that it does not hold, by centroid.
+SUMS = "ARRAY<STRUCT<cluster: INT, n: DOUBLE, total: ARRAY<DOUBLE>, gap: DOUBLE, far: STRUCT<_d: DOUBLE>>>"
 
 
 @dataclass(frozen=True)
@@ -223,85 +292,90 @@ class StepRules:
 
 
 def grouped_kmeans(
-    points: DataFrame, start: DataFrame, by: Sequence[str], xs: Sequence[str], rules: StepRules, open_points: int = OPEN_POINTS
+    points: DataFrame, start: DataFrame, by: Sequence[str], xs: Sequence[str], rules: StepRules, open_points: int = OPEN_POINTS,
+    *, fits: Sequence[str] = (),
 ) -> DataFrame:
-    """Independent Lloyd steps in every group: (by, cluster, xs, steps).
+    """Independent Lloyd steps in every group: (by, fits, cluster, xs, steps).
 
     ``points`` has the columns ``by``, ``xs`` and a weight ``_w``; ``start`` has
-    ``by``, ``cluster`` (from 0) and ``xs``.
-
-    A point keeps its centroid until the centroids have moved by more than its
-    gap, the difference of its distances to the nearest two.  So each round
-    measures all gaps, and one task per group goes on with at most about
-    ``open_points`` points of the smallest gaps and the sums of all others.  It
-    takes steps until one of the summed points might change, which starts the
-    next round.  A group within that number is done in one round; a larger one
-    takes several, and no task ever holds it whole.
+    ``by``, ``cluster`` (from 0) and ``xs``.  Where a group is fitted from
+    several starts, the columns ``fits`` of ``start`` tell them apart.
+
+    One task takes all steps of a group of at most ``open_points`` points.  In
+    a larger one, a point keeps its centroid until the centroids have moved by
+    more than its gap, the difference of its distances to the nearest two.  So
+    each round measures all gaps, and one task per fit goes on with at most
+    about ``open_points`` points of the smallest gaps and the sums of all
+    others.  It takes steps until one of the summed points might change, which
+    starts the next round, and no task ever holds the group whole.
     """
-    by, d = list(by), len(xs)
+    by, keys = list(by), [*by, *fits]
     folder = scratch_folder(points.sparkSession, "grouped-kmeans")
-    sizes = points.groupBy(*by).agg(F.count(F.lit(1)).alias("size"))
-    state = palettes_by_group(start, by, xs).join(sizes, by)
-    state = written_table(state.select("*", F.lit(0).alias("steps"), F.lit(False).alias("done")), f"{folder}/round-0")
-    keys = ", ".join(f"{c} {points.schema[c].dataType.simpleString()}" for c in by)
-    schema = f"{keys}, _palette ARRAY<ARRAY<DOUBLE>>, size LONG, steps INT, done BOOLEAN"
+    points = points.select(*by, *xs, "_w")
+    large = large_groups(points, by, open_points)
+    types = ", ".join(f"{c} {start.schema[c].dataType.simpleString()}" for c in keys)
+    schema = f"{types}, _palette ARRAY<ARRAY<DOUBLE>>, steps INT, done BOOLEAN"
+    state = written_table(palettes_by_group(start, keys, xs).select("*", F.lit(0).alias("steps"), F.lit(False).alias("done")), f"{folder}/start")
+    small, heads = (t if large is None else t.join(large, by, "left_anti") for t in (points, state.drop("done")))
+    heads = heads.withColumn("sums", F.lit(None).cast(SUMS))
+    fitted = small.groupBy(*by).cogroup(heads.groupBy(*by)).applyInArrow(group_steps(keys, xs, rules), schema)
+    fitted = written_table(fitted, f"{folder}/small")
+    if large is None:
+        return centroid_rows(fitted, keys, xs, "steps")
+    points, state = points.join(large, by, "left_semi"), written_table(state.join(large, by, "left_semi"), f"{folder}/round-0")
     rounds = 0
     while n_active := state.where("NOT done").count():
         rounds += 1
         active = state.where("NOT done").drop("done")
-        # Where one task takes all points, no gap is needed.
-        near = assign_to_palette(points, active, xs, n_active, by, f"size > {open_points}").drop("size", "steps", "_palette")
-        second = F.get(F.sort_array("_distances"), F.lit(1))
-        near = near.withColumn("_gap", F.coalesce(F.sqrt(second) - F.sqrt("_d"), F.lit(float("inf"))))
+        near = assign_to_palette(points, active, xs, n_active, by).drop("steps", "_palette")
+        near = near.withColumn("_gap", F.sqrt("_second") - F.sqrt("_d"))
         # Classes of gaps that grow by a fifth, the close ones first.
-        near = near.withColumn("_class", F.when(F.col("_d").isNotNull() & (F.col("_gap") > 2 * CLOSE), F.floor(4 * F.log2(F.least("_gap", F.lit(1e9))))).otherwise(-1000))
-        near = written_table(near.drop("_distances"), f"{folder}/near-{rounds}")
-        so_far = F.sum("n").over(Window.partitionBy(*by).orderBy("_class"))
-        classes = near.groupBy(*by, "_class").agg(F.count(F.lit(1)).alias("n")).withColumn("n", so_far)
-        limits = classes.groupBy(*by).agg(
+        near = near.withColumn("_class", F.when(F.col("_gap") > 2 * CLOSE, F.floor(4 * F.log2(F.least("_gap", F.lit(1e9))))).otherwise(-1000))
+        near = written_table(near.drop("_second"), f"{folder}/near-{rounds}")
+        so_far = F.sum("n").over(Window.partitionBy(*keys).orderBy("_class"))
+        classes = near.groupBy(*keys, "_class").agg(F.count(F.lit(1)).alias("n")).withColumn("n", so_far)
+        limits = classes.groupBy(*keys).agg(
             F.coalesce(F.max(F.when(F.col("n") <= open_points, F.col("_class"))), F.min("_class")).alias("_limit")
         )
-        near = near.join(maybe_broadcast(limits, n_active), by)
-        summed = near.where("_class > _limit").groupBy(*by, "cluster").agg(
+        near = near.join(maybe_broadcast(limits, n_active), keys)
+        summed = near.where("_class > _limit").groupBy(*keys, "cluster").agg(
             F.sum("_w").alias("n"), F.array(*[F.sum(F.col(x) * F.col("_w")) for x in xs]).alias("total"), F.min("_gap").alias("gap"),
             F.max(F.struct("_d", *[(-F.col(x)).alias(x) for x in xs])).alias("far"),
         )
-        sums = summed.groupBy(*by).agg(F.collect_list(F.struct("cluster", "n", "total", "gap", "far")).alias("sums"))
-        heads = active.join(sums, by, "left")
-        opened = near.where("_class <= _limit").select(*by, *xs, "_w")
-        moved = opened.groupBy(*by).cogroup(heads.toDF(*heads.columns).groupBy(*by)).applyInArrow(group_steps(by, xs, rules), schema)
+        sums = summed.groupBy(*keys).agg(F.collect_list(F.struct("cluster", "n", "total", "gap", "far")).alias("sums"))
+        heads = active.join(sums, keys, "left")
+        opened = near.where("_class <= _limit").select(*keys, *xs, "_w")
+        moved = opened.groupBy(*keys).cogroup(heads.toDF(*heads.columns).groupBy(*keys)).applyInArrow(group_steps(keys, xs, rules), schema)
         state = written_table(state.where("done").unionByName(moved), f"{folder}/round-{rounds}")
-    return centroid_rows(state, by, xs, "steps")
+    return centroid_rows(fitted.unionByName(state), keys, xs, "steps")
 
 
-def group_steps(by: Sequence[str], xs: Sequence[str], rules: StepRules):
-    """The steps of one group's round, from its open points and the sums of the others."""
+def group_steps(keys: Sequence[str], xs: Sequence[str], rules: StepRules):
+    """The steps of one group's fits, from its open points and the sums of the others."""
 
     def run(points: pa.Table, heads: pa.Table) -> pa.Table:
-        if not heads.num_rows:
-            return heads.select([*by, "_palette", "size", "steps"]).append_column("done", pa.array([], pa.bool_()))
-        head = heads.slice(0, 1).to_pylist()[0]
         # A fixed order of points makes every sum, and so every tie, the same in each run.
         points = points.sort_by([(x, "ascending") for x in xs])
         x = np.column_stack([points.column(c).to_numpy() for c in xs]).astype(float)
-        palette, steps, done = lloyd_steps(
-            x, points.column("_w").to_numpy(), np.array(head["_palette"], float), head["sums"] or [], head["steps"], rules
-        )
-        keys = {c: heads.column(c).slice(0, 1) for c in by}
-        numbers = {"_palette": pa.array([palette.tolist()]), "size": heads.column("size").slice(0, 1), "steps": pa.array([steps], pa.int32()), "done": pa.array([done])}
-        return pa.table(keys | numbers)
+        w = points.column("_w").to_numpy()
+        ends = [lloyd_steps(x, w, np.array(h["_palette"], float), h["sums"] or [], h["steps"], rules) for h in heads.to_pylist()]
+        return pa.table({c: heads.column(c) for c in keys} | {
+            "_palette": pa.array([palette.tolist() for palette, _, _ in ends], pa.list_(pa.list_(pa.float64()))),
+            "steps": pa.array([steps for _, steps, _ in ends], pa.int32()),
+            "done": pa.array([done for _, _, done in ends], pa.bool_()),
+        })
 
     return run
 
 
 def own_and_gap(x: np.ndarray, centroids: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's centroid, and how much farther the second nearest is."""
-    squared = ((x[:, None, :] - centroids) ** 2).sum(axis=2)
-    own = (squared <= squared.min(axis=1, keepdims=True) + tie).argmax(axis=1)
-    if len(centroids) == 1:
-        return own, np.full(len(x), np.inf)
-    nearest_two = np.sqrt(np.partition(squared, 1, axis=1)[:, :2])
-    return own, nearest_two[:, 1] - nearest_two[:, 0]
+    squared = squared_distances(x, centroids)
+    nearest_one, rows = squared.argmin(axis=1), np.arange(len(x))
+    least = squared[rows, nearest_one]
+    own = (squared <= least[:, None] + tie).argmax(axis=1) if tie else nearest_one
+    squared[rows, nearest_one] = np.inf
+    return own, np.sqrt(squared.min(axis=1)) - np.sqrt(least)
 
 
 def lloyd_steps(x: np.ndarray, w: np.ndarray, centroids: np.ndarray, sums: list[dict], steps: int, rules: StepRules) -> tuple[np.ndarray, int, bool]:
@@ -311,10 +385,11 @@ def lloyd_steps(x: np.ndarray, w: np.ndarray, centroids: np.ndarray, sums: list[
     for s in sums:
         other_n[s["cluster"]], other_total[s["cluster"]], other_gap[s["cluster"]] = s["n"], s["total"], s["gap"]
     own, gap = own_and_gap(x, centroids, rules.tie)
+    weighted = [w * x[:, j] for j in range(d)]
     first = True
     while True:
         n = np.bincount(own, w, k) + other_n
-        total = np.column_stack([np.bincount(own, w * x[:, j], k) for j in range(d)]) + other_total
+        total = np.column_stack([np.bincount(own, wx, k) for wx in weighted]) + other_total
         new = np.where(n[:, None] > 0, total / np.where(n > 0, n, 1.0)[:, None], centroids)
         empty = np.flatnonzero(n == 0)
         move = np.sqrt(((new - centroids) ** 2).sum(axis=1))

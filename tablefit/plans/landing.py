@@ -168,7 +168,7 @@ def pixel_quantization_from_files(spark: SparkSession, data_dir: str, lines_path
         *[F.col("features")[j].alias(c) for j, c in enumerate(photos.RGB)],
     )
     pixels = written_table(pixels, scratch_folder(spark, "landed-pixels"))
-    palette = photos.fit_palettes(pixels, photos.colour_table(pixels), photos.SETTLED)
+    palette = photos.fit_palettes(photos.colour_table(pixels), photos.SETTLED)
     out = photos.quantize_photos(pixels, palette).select(
         F.col("photo_id").alias("file_name"), F.col("pixel_id").alias("line_no"), "cluster", *photos.RGB
     )

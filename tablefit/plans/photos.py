@@ -66,16 +66,16 @@ BY_SIZE = StepRules(max_iter=10_000, tol=1e-3, tie=1e-12)
 
 
 def colour_table(pixels: DataFrame) -> DataFrame:
-    """Every photo's distinct colours with their number of pixels, written once."""
-    return written_table(weighted_points(pixels, PHOTO, RGB), scratch_folder(pixels.sparkSession, "photo-colours"))
+    """Every photo's distinct colours with their number of pixels and first pixel_id, written once."""
+    return written_table(weighted_points(pixels, PHOTO, RGB, "pixel_id"), scratch_folder(pixels.sparkSession, "photo-colours"))
 
 
-def fit_palettes(pixels: DataFrame, colours: DataFrame, rules: StepRules) -> DataFrame:
+def fit_palettes(colours: DataFrame, rules: StepRules) -> DataFrame:
     """Per photo: start at its first 16 distinct colours by pixel_id, then Lloyd steps.
 
     Returns photo_id, cluster, red, green, blue, steps.
     """
-    start = first_distinct_start(pixels, "photo_id", "pixel_id", RGB, PALETTE_SIZE)
+    start = first_distinct_start(colours, PHOTO, RGB, PALETTE_SIZE)
     return grouped_kmeans(colours, start, PHOTO, RGB, rules)
 
 
@@ -96,14 +96,14 @@ def photo_palette_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's 16-colour palette from its first distinct colours, at most 20 steps."""
     pixels = cleaned_pixel_table(spark, data_dir)
     colours = colour_table(pixels)
-    return _palette_report(colours, fit_palettes(pixels, colours, FROM_FIRST_COLOURS))
+    return _palette_report(colours, fit_palettes(colours, FROM_FIRST_COLOURS))
 
 
 def photo_palettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's palette run to a k-means fixed point where every colour has pixels."""
     pixels = cleaned_pixel_table(spark, data_dir)
     colours = colour_table(pixels)
-    return _palette_report(colours, fit_palettes(pixels, colours, SETTLED)).drop("photo_cost")
+    return _palette_report(colours, fit_palettes(colours, SETTLED)).drop("photo_cost")
 
 
 def photo_palette_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +116,10 @@ def photo_palette_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     colours = colour_table(finite)
     chosen = farthest_first(colours, PHOTO, RGB, max(CANDIDATE_SIZES))
     by = [*PHOTO, "palette_size"]
-    sizes = F.explode(F.array(*map(F.lit, CANDIDATE_SIZES))).alias("palette_size")
-    start = chosen.select("*", sizes).withColumn("_palette", F.slice("_palette", F.lit(1), F.col("palette_size")))
-    by_size = colours.select("*", sizes)
-    palettes = palettes_by_group(grouped_kmeans(by_size, centroid_rows(start, by, RGB), by, RGB, BY_SIZE), by, RGB)
-    assigned = assign_to_palette(by_size, palettes, RGB, len(CANDIDATE_SIZES) * chosen.count(), by)
+    start = chosen.select("*", F.explode(F.array(*map(F.lit, CANDIDATE_SIZES))).alias("palette_size"))
+    start = centroid_rows(start.withColumn("_palette", F.slice("_palette", F.lit(1), F.col("palette_size"))), by, RGB)
+    palettes = palettes_by_group(grouped_kmeans(colours, start, PHOTO, RGB, BY_SIZE, fits=["palette_size"]), by, RGB)
+    assigned = assign_to_palette(colours, palettes, RGB, len(CANDIDATE_SIZES) * chosen.count(), PHOTO)
     return assigned.groupBy(*by).agg(F.sum("_w").cast("bigint").alias("n_pixels"), F.sum(F.col("_d") * F.col("_w")).alias("cost"))
 
 
@@ -135,7 +134,7 @@ def quantize_photos(pixels: DataFrame, palette: DataFrame) -> DataFrame:
 def photo_color_quantization(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Replace every pixel by its photo's palette colour, and write the colours as tab-separated lines."""
     pixels = cleaned_pixel_table(spark, data_dir)
-    palette = fit_palettes(pixels, colour_table(pixels), SETTLED)
+    palette = fit_palettes(colour_table(pixels), SETTLED)
     out = quantize_photos(pixels, palette)
     write_vectors(out, RGB, output_folder(spark, "quantized-pixels", output_path))
     return out

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablefit.operators.kmeans import StepRules, grouped_kmeans, lloyd
+from tablefit.operators.kmeans import StepRules, assign_to_palette, farthest_first, grouped_kmeans, lloyd
 from tablefit.operators.scaling import fit_scaler
 from tablefit.plans import digits, landing, photos, points
 from tablefit.sources.lines import parse_lines
@@ -102,3 +102,18 @@ def test_each_landed_pixel_file_gets_its_own_palette(spark, tmp_path):
     assert all(found[name, i] == tuple(map(float, line.split())) for name, i, line in two)
     assert spark.read.text(f"{tmp_path}/colours").count() == len(rows)
     assert spark.read.parquet(f"{tmp_path}/load").where("outcome = 'quarantined'").count() == 1
+
+
+def test_start_colours_do_not_depend_on_the_size_of_a_group(spark):
+    rows = [(g, float(i * i % 23), float(i % (7 + g))) for g in range(3) for i in range(60)]
+    pts = spark.createDataFrame([*rows, (3, 1.0, 1.0)], "g INT, x DOUBLE, y DOUBLE").distinct()
+    one_task, passes, mixed = (sorted(farthest_first(pts, ["g"], ["x", "y"], 5, limit).collect()) for limit in (1000, 0, 20))
+    assert one_task == passes == mixed
+    assert [len(r["_palette"]) for r in one_task] == [5, 5, 5, 1]
+
+
+def test_nearest_colour_among_palettes_of_different_sizes(spark):
+    pts = spark.createDataFrame([(1, 1.0), (1, 9.0), (2, 5.0)], "g INT, x DOUBLE")
+    palettes = spark.createDataFrame([(1, [[0.0], [2.0], [8.0]]), (2, [[1.0]])], "g INT, _palette ARRAY<ARRAY<DOUBLE>>")
+    near = assign_to_palette(pts, palettes, ["x"], 2, ["g"]).select("g", "x", "cluster", "_d", "_second").collect()
+    assert sorted(map(tuple, near)) == [(1, 1.0, 0, 1.0, 1.0), (1, 9.0, 2, 1.0, 49.0), (2, 5.0, 0, 16.0, float("inf"))]
