@@ -18,9 +18,19 @@ from pyspark.sql import DataFrame
 # Numbers in a piece: 64 KB.
 PIECE_NUMBERS = 8192
 
+# Rows that a task turns into a matrix at a time: 3 MB for 400 columns.
+SLICE_ROWS = 1024
+
 Merge = Callable[[np.ndarray], np.ndarray]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in short pieces, so that what a task computes from one stays small beside it."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def added(parts: np.ndarray) -> np.ndarray:
     return parts.sum(axis=0)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.vectors import ColumnLike, col
-from tablefit.operators.partials import merged
+from tablefit.operators.partials import merged, slices
 
 
 def covariance_matrix(df: DataFrame, array_col: str, width: int, means: Sequence[float], n: int) -> np.ndarray:
@@ -30,7 +30,7 @@ def covariance_matrix(df: DataFrame, array_col: str, width: int, means: Sequence
 
     def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros((width, width))
-        for batch in batches:
+        for batch in slices(batches):
             x = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width) - mu
             total += x.T @ x
         return total

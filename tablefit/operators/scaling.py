@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.functions.vectors import ColumnLike, col
-from tablefit.operators.partials import merged, merged_moments, moments
+from tablefit.operators.partials import merged, merged_moments, moments, slices
 
 
 @dataclass(frozen=True)
@@ -139,7 +139,7 @@ def array_moments(df: DataFrame, array_col: str) -> np.ndarray | None:
 
     def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
         total = None
-        for batch in batches:
+        for batch in slices(batches):
             rows = batch.column(0).drop_null()
             lengths = pc.list_value_length(rows).to_numpy(zero_copy_only=False)
             if not lengths.any():
