@@ -15,9 +15,9 @@ compute ``g``:
   (or, per group, as column expressions on a table of per-group moments);
 * narrow data (a few features) runs one aggregation per step with every term
   spelled out, so each pass is a single code-generated stage;
-* wide data and many models at once (hundreds of features, many classes) sum
-  ``R^T [1 X]`` in each task with NumPy over Arrow batches and add these
-  model-sized blocks in stages.
+* wide data and many models at once (hundreds of features, many classes) are
+  packed into binary blocks of rows; each task sums ``R^T [1 X]`` over them with
+  NumPy, and these model-sized sums are added in stages.
 """
 
 from __future__ import annotations
@@ -34,11 +34,14 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.vectors import ColumnLike, col, dot, sigmoid
 from tablefit.operators.buckets import BUCKET, draw_rows, in_buckets
-from tablefit.operators.partials import merged
+from tablefit.operators.partials import merged, slices
 from tablefit.operators.scaling import Scaler, deviation
 from tablefit.operators.steplog import StepLog
 from tablefit.session import iteration_conf
 
+# Blocks of rows that a task holds in Python at a time.
+BLOCKS_AT_ONCE = 2
+
 
 @dataclass(frozen=True)
 class DescentSettings:
@@ -296,6 +299,18 @@ def _narrow_loop(train, cols, targets, theta, start, settings, key_cols, state):
     return theta
 
 
+@dataclass(frozen=True)
+class LeftOut:
+    """For each model, the part of the rows that it must not learn from, and the scaler of its own rows.
+
+    ``column`` holds every row's part.
+    """
+
+    column: str
+    parts: Sequence[int]
+    scalers: Sequence[Scaler]
+
+
 def descend_wide(
     train: DataFrame,
     features: str,
@@ -308,59 +323,111 @@ def descend_wide(
     scaler: Scaler | None = None,
     penalties: Sequence[float] | None = None,
     used: np.ndarray | None = None,
+    axes: np.ndarray | None = None,
+    left_out: LeftOut | None = None,
 ) -> list[Params]:
-    """Wide data or many models: per-task NumPy products over Arrow batches.
+    """Wide data or many models: per-task NumPy products over blocks of rows.
 
-    Each task turns its batches into a matrix ``X``, forms the residuals of
-    every model at once and adds ``R^T [1 X]`` into a k x (d + 1) block; the
-    blocks of all tasks are added in stages.  With ``scaler`` the features are
-    raw and scaled inside each task.
+    The features are scaled with ``scaler`` and projected on ``axes`` (a row for
+    each), if given, and kept as binary blocks, so a step reads them without
+    converting every number.  For a block ``X`` each task forms the residuals of
+    every model at once and adds ``R^T [1 X]`` into a k x (d + 1) sum; the sums
+    of all tasks are added in stages.
 
     The models are one for each of ``classes`` (target ``label == c``), or one
     for each of ``penalties``, which replace the settings' L1 penalty.  A model
-    sees only the features that its row of ``used`` names, if given.
+    sees only the features that its row of ``used`` names, if given, and only
+    the rows that ``left_out`` leaves it.
     """
-    k = len(classes or penalties or [0])
-    theta = np.tile(np.concatenate([[settings.intercept], np.zeros(width)]), (k, 1))
+    k, d = len(classes or penalties or [0]), width if axes is None else len(axes)
+    theta = np.tile(np.concatenate([[settings.intercept], np.zeros(d)]), (k, 1))
     start = 1
     if state is not None and (saved := state.latest()) is not None:
         start, theta = saved[0] + 1, np.asarray(saved[1]["theta"], dtype=float)
-    base = train.select(F.col(features).alias("features"), F.col(label).cast("double").alias("y"), *(key_cols or []))
+    part = F.lit(-1) if left_out is None else F.col(left_out.column)
+    base = train.select(F.col(features).alias("features"), F.col(label).cast("double").alias("y"), part.cast("int").alias("part"), *(key_cols or []))
     targets = None if classes is None else np.asarray(classes, dtype=float)
     l1 = np.asarray([settings.l1] * k if penalties is None else penalties, dtype=float)[:, None]
-    mask = np.ones((k, width + 1)) if used is None else np.hstack([np.ones((k, 1)), used])
-    with iteration_conf(train.sparkSession):
-        for t in range(start, settings.iterations + 1):
-            batch = _batch(base, settings, t, key_cols).select("features", "y")
-            sums = merged(batch, _partial_gradient(theta, width, settings.loss, targets, scaler))
-            if sums is not None and sums[0, 0] > 0:
-                grad = sums[0, 1:].reshape(k, width + 1) / sums[0, 0]
-                theta = theta - _eta(settings, t) * grad * mask
-                theta = np.where(l1 > 0, np.sign(theta) * np.maximum(0.0, np.abs(theta) - l1 * _eta(settings, t)), theta)
-            if state is not None:
-                state.save(t, {"theta": theta.tolist()})
+    mask = np.ones((k, d + 1)) if used is None else np.hstack([np.ones((k, 1)), used])
+    # What turns the blocks' features into those of a model scaled by its own rows.
+    mean, inverse, parts = np.zeros((k, d)), np.ones((k, d)), None
+    if left_out is not None:
+        mean, inverse = (np.array(v) for v in zip(*[rescaling(scaler, own) for own in left_out.scalers]))
+        parts = np.asarray(left_out.parts)
+    whole = settings.fraction >= 1.0
+    blocks = in_blocks(spread(base), width, scaler, axes).persist(StorageLevel.MEMORY_AND_DISK) if whole else None
+    try:
+        if whole:
+            # Packing takes batches of full size, so it comes before the settings for blocks.
+            blocks.count()
+        with iteration_conf(train.sparkSession, BLOCKS_AT_ONCE if whole else None):
+            for t in range(start, settings.iterations + 1):
+                batch = blocks if whole else in_blocks(_batch(base, settings, t, key_cols), width, scaler, axes)
+                weights = theta[:, 1:] * inverse
+                shift = theta[:, 0] - (weights * mean).sum(axis=1)
+                sums = merged(batch, _partial_gradient(shift, weights, settings.loss, targets, parts))
+                if sums is not None:
+                    n, total = np.maximum(sums[:, :1], 1), sums[:, 1:]
+                    grad = np.hstack([total[:, :1], (total[:, 1:] - total[:, :1] * mean) * inverse]) / n
+                    new = theta - _eta(settings, t) * grad * mask
+                    new = np.where(l1 > 0, np.sign(new) * np.maximum(0.0, np.abs(new) - l1 * _eta(settings, t)), new)
+                    theta = np.where(sums[:, :1] > 0, new, theta)
+                if state is not None:
+                    state.save(t, {"theta": theta.tolist()})
+    finally:
+        if whole:
+            blocks.unpersist()
     return [Params.from_list(row) for row in theta]
 
 
-def _partial_gradient(theta: np.ndarray, width: int, loss: str, classes: np.ndarray | None, scaler: Scaler | None):
-    """A task's row count and summed gradients of all models, in one row."""
-    b, w = theta[:, 0].copy(), theta[:, 1:].copy()
+def rescaling(shared: Scaler, own: Scaler) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the inverse deviation that ``own`` gives features which ``shared`` has scaled."""
+    std, own_std = np.asarray(shared.std), np.asarray(own.std)
+    mean = np.where(std == 0.0, 0.0, (np.asarray(own.mean) - np.asarray(shared.mean)) / np.where(std == 0.0, 1.0, std))
+    return mean, np.where(own_std == 0.0, 0.0, std / np.where(own_std == 0.0, 1.0, own_std))
 
-    def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        n, total = 0, np.zeros((len(b), width + 1))
-        for batch in batches:
+
+def in_blocks(df: DataFrame, width: int, scaler: Scaler | None = None, axes: np.ndarray | None = None) -> DataFrame:
+    """The columns features, y and part of up to ``SLICE_ROWS`` rows in one: x BINARY, y and part as arrays.
+
+    The features are scaled and projected first.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
             x = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
             x = x if scaler is None else scaler.scale_matrix(x)
-            y = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
-            m = x @ w.T + b
-            if loss == "logistic":
-                e = np.exp(-np.abs(m))
-                m = np.where(m >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
-            r = m - (y[:, None] if classes is None else y[:, None] == classes)
-            total[:, 0] += r.sum(axis=0)
-            total[:, 1:] += r.T @ x
-            n += len(y)
-        return np.concatenate([[n], total.ravel()])[None]
+            x = x if axes is None else x @ axes.T
+            ends = pa.array([0, len(x)], pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, batch.column(c)) for c in (1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()), *lists], names=["x", "y", "part"])
+
+    return df.select("features", "y", "part").mapInArrow(pack, "x BINARY, y ARRAY<DOUBLE>, part ARRAY<INT>")
+
+
+def _partial_gradient(b: np.ndarray, w: np.ndarray, loss: str, classes: np.ndarray | None, parts: np.ndarray | None):
+    """A task's row count and summed gradient of each model, in one row for each."""
+
+    def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros((len(b), w.shape[1] + 2))
+        for batch in batches:
+            for i in range(batch.num_rows):
+                y = batch.column(1)[i].values.to_numpy(zero_copy_only=False)
+                x = np.frombuffer(batch.column(0)[i].as_buffer()).reshape(len(y), -1)
+                m = x @ w.T + b
+                if loss == "logistic":
+                    e = np.exp(-np.abs(m))
+                    m = np.where(m >= 0, 1.0, e) / (1.0 + e)
+                r = m - (y[:, None] if classes is None else y[:, None] == classes)
+                if parts is None:
+                    total[:, 0] += len(y)
+                else:
+                    seen = batch.column(2)[i].values.to_numpy(zero_copy_only=False)[:, None] != parts
+                    r = np.where(seen, r, 0.0)
+                    total[:, 0] += seen.sum(axis=0)
+                total[:, 1] += r.sum(axis=0)
+                total[:, 2:] += r.T @ x
+        return total
 
     return part
 
@@ -381,9 +448,10 @@ def spread(df: DataFrame) -> DataFrame:
     """``df`` dealt to every core when its tables have fewer files than the cluster has cores.
 
     Files are counted, since counting partitions would run the plan's shuffles.
+    Rows in memory, which no file is read for, stay as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
 
 
 __all__ = [

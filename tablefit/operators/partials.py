@@ -66,7 +66,9 @@ def merged(df: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray
         return pa.table({"start": table.column("start")[:1], "n_rows": table.column("n_rows")[:1], "numbers": [merge(stack).tobytes()]})
 
     schema = "start LONG, n_rows INT, numbers BINARY"
-    rows = df.coalesce(at_once).mapInArrow(cut, schema).groupBy("start").applyInArrow(join, schema).collect()
+    # A model has few pieces: more tasks than the cluster runs at once would only be started in vain.
+    pieces = df.coalesce(at_once).mapInArrow(cut, schema).repartition(spark.sparkContext.defaultParallelism, "start")
+    rows = pieces.groupBy("start").applyInArrow(join, schema).collect()
     if not rows:
         return None
     return np.hstack([np.frombuffer(r["numbers"]).reshape(r["n_rows"], -1) for r in sorted(rows, key=lambda r: r["start"])])

@@ -50,20 +50,17 @@ def usable_images(images: DataFrame) -> DataFrame:
 def train_one_vs_rest(images: DataFrame, job: str = "digit_one_vs_rest") -> tuple[OneVsRestModel, int]:
     """Scale the pixels and fit one logistic model per digit class.
 
-    The pixels are persisted once, and every step scales them and is one
-    distributed pass for all classes.  Each finished step is saved under the checkpoint folder,
+    Every step is one distributed pass for all classes over the scaled pixels,
+    which are kept in blocks.  Each finished step is saved under the checkpoint folder,
     keyed by the training rows, so a restarted job resumes after the
     last finished step.
     """
     spark = images.sparkSession
-    rows = persisted(usable_images(images).select("pixels", "digit"))
-    try:
-        n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
-        classes = sorted(r[0] for r in rows.select("digit").distinct().collect())
-        log = StepLog(spark, state_folder(spark, job, rows_fingerprint(rows), classes, DIGIT_SETTINGS))
-        params = descend_wide(rows, "pixels", "digit", WIDTH, DIGIT_SETTINGS, classes=classes, state=log, scaler=scaler)
-    finally:
-        rows.unpersist()
+    rows = usable_images(images).select("pixels", "digit")
+    n, scaler = fit_array_scaler(rows, "pixels", WIDTH)
+    classes = sorted(r[0] for r in rows.select("digit").distinct().collect())
+    log = StepLog(spark, state_folder(spark, job, rows_fingerprint(rows), classes, DIGIT_SETTINGS))
+    params = descend_wide(rows, "pixels", "digit", WIDTH, DIGIT_SETTINGS, classes=classes, state=log, scaler=scaler)
     return OneVsRestModel(tuple(classes), tuple(params), scaler), n
 
 

@@ -106,18 +106,23 @@ def maybe_broadcast(small: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMI
 
 
 @contextmanager
-def iteration_conf(spark: SparkSession):
+def iteration_conf(spark: SparkSession, rows_per_batch: int | None = None):
     """Settings for the many small global aggregations of an iterative fit.
 
     A step's aggregate has no grouping key: its shuffle carries one partial
     row per task into a single partition, which adaptive execution cannot
-    improve, so re-planning each step only adds latency.  The previous value
-    is restored afterwards.
+    improve, so re-planning each step only adds latency.  Where rows are large,
+    ``rows_per_batch`` bounds how many of them Python receives at a time.  The
+    previous values are restored afterwards.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false"}
+    if rows_per_batch is not None:
+        settings["spark.sql.execution.arrow.maxRecordsPerBatch"] = str(rows_per_batch)
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
