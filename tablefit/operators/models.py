@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tablefit.functions.vectors import ColumnLike, argmax, col, dot, sigmoid
 from tablefit.operators.gradient import Params
+from tablefit.operators.partials import SLICE_ROWS
 from tablefit.operators.scaling import Scaler
 
 
@@ -124,7 +125,7 @@ def scaled_products(
 ) -> Column:
     """Array ``b + W z`` per row, with ``z`` the scaled features (0 for a zero deviation).
 
-    One NumPy product per Arrow batch.  Null when the features are null, of
+    One NumPy product for every thousand rows.  Null when the features are null, of
     another width than ``W`` or hold a null or NaN.
     """
     k, width = weights.shape
@@ -132,13 +133,14 @@ def scaled_products(
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def products(rows: pa.Array) -> pa.Array:
-        fits = pc.fill_null(pc.equal(pc.list_value_length(rows), width), False)
-        x = rows.filter(fits).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
-        fits = fits.to_numpy(zero_copy_only=False)
-        out = np.zeros((len(rows), k))
-        out[fits] = (x if scaler is None else scaler.scale_matrix(x)) @ weights.T + shift
-        known = fits.copy()
-        known[fits] = ~np.isnan(x).any(axis=1)
+        out, known = np.zeros((len(rows), k)), np.zeros(len(rows), bool)
+        for start in range(0, len(rows), SLICE_ROWS):
+            some = rows.slice(start, SLICE_ROWS)
+            fits = pc.fill_null(pc.equal(pc.list_value_length(some), width), False)
+            x = some.filter(fits).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
+            at = start + np.flatnonzero(fits.to_numpy(zero_copy_only=False))
+            out[at] = (x if scaler is None else scaler.scale_matrix(x)) @ weights.T + shift
+            known[at] = ~np.isnan(x).any(axis=1)
         offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * k)
         return pa.ListArray.from_arrays(offsets, pa.array(out.ravel()), mask=pa.array(~known))
 

@@ -18,3 +18,15 @@ def test_rows_are_packed_into_blocks(spark):
     x = np.vstack([np.frombuffer(b.x).reshape(-1, 2) for b in blocks])
     assert np.array_equal(x, np.column_stack([(np.arange(3000) - 1) / 2, np.zeros(3000)]))
     assert [v for b in blocks for v in b.y] == list(range(3000))
+
+
+def test_scoring_holds_few_scaled_rows_at_a_time(spark):
+    class Watched(Scaler):
+        def scale_matrix(self, x):
+            if len(x) > SLICE_ROWS:
+                raise ValueError(f"{len(x)} rows at once")
+            return x
+
+    rows = spark.range(0, 5000, 1, 1).select(F.array(F.col("id").cast("double")).alias("x"))
+    scores = rows.select(scaled_products("x", np.array([[2.0]]), scaler=Watched((0.0,), (1.0,))).alias("s"))
+    assert scores.agg(F.sum(F.col("s")[0])).first()[0] == 4999 * 5000
