@@ -176,10 +176,31 @@ def fit_array_scaler(df: DataFrame, array_col: str, width: int) -> tuple[int, Sc
         raise ValueError("no rows to fit: the input is empty after cleaning")
     if found.shape[1] != width:
         raise ValueError(f"arrays of {found.shape[1]} values, expected {width}")
+    return scaler_of(found)
+
+
+def scaler_of(found: np.ndarray) -> tuple[int, Scaler]:
+    """Row count and scaler from the moments of all positions."""
     n, mean, squares = found
     return int(n[0]), Scaler(tuple(map(float, mean)), tuple(map(float, np.sqrt(squares / n))))
 
 
+def moments_by_part(df: DataFrame, array_col: str, part_col: str, n_parts: int, width: int) -> np.ndarray:
+    """The moments of every part's rows (numbered from 0), which all hold ``width`` values: n_parts x 3 x width."""
+
+    def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros((n_parts, 3, width))
+        for batch in slices(batches):
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
+            own = batch.column(1).to_numpy(zero_copy_only=False)
+            for i in np.unique(own):
+                total[i] = merged_moments(np.stack([total[i], moments(x[own == i])]))
+        return np.hstack(total)
+
+    found = merged(df.select(array_col, part_col), part, merged_moments)
+    return np.zeros((n_parts, 3, width)) if found is None else np.stack(np.split(found, n_parts, axis=1))
+
+
 def scale_array(array_col: ColumnLike, scaler: Scaler) -> Column:
     """Scale every position of an array column with literal statistics.
 

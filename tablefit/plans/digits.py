@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from tablefit.functions.times import utc_instant
 from tablefit.operators.features import one_vs_rest_expand as expand_classes
-from tablefit.operators.gradient import DescentSettings, descend_wide, persisted
+from tablefit.operators.gradient import DescentSettings, LeftOut, descend_wide, persisted
 from tablefit.operators.models import OneVsRestModel, scaled_products
 from tablefit.operators.pca import (
     Components,
@@ -27,7 +27,8 @@ from tablefit.operators.pca import (
     decompose,
     retained_profile,
 )
-from tablefit.operators.scaling import Scaler, array_column_stats, fit_array_scaler
+from tablefit.operators.partials import merged_moments
+from tablefit.operators.scaling import Scaler, array_column_stats, fit_array_scaler, moments_by_part, scaler_of
 from tablefit.operators.steplog import StepLog
 from tablefit.session import output_folder, rows_fingerprint, state_folder
 from tablefit.sources.tables import read_table
@@ -256,28 +257,45 @@ def digit_pca_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 AUDIT_FOLDS = 5
 
 
+def train_without_folds(images: DataFrame) -> dict[int, OneVsRestModel]:
+    """For every part of the images, the models that all other parts train; none where no other part has images.
+
+    ``images`` has a column ``fold``.  The models of all parts share each pass.
+    """
+    spark = images.sparkSession
+    rows = images.select("pixels", "digit", "fold")
+    found = moments_by_part(rows, "pixels", "fold", AUDIT_FOLDS, WIDTH)
+    digits_by_fold = [(r["fold"], r["digit"]) for r in rows.select("fold", "digit").distinct().collect()]
+    scalers, classes = {}, {}
+    for i in range(AUDIT_FOLDS):
+        if known := sorted({digit for fold, digit in digits_by_fold if fold != i}):
+            scalers[i], classes[i] = scaler_of(merged_moments(np.delete(found, i, axis=0)))[1], known
+    if not classes:
+        return {}
+    models = [(i, c) for i in classes for c in classes[i]]
+    log = StepLog(spark, state_folder(spark, "digit_label_audit", rows_fingerprint(rows), models, DIGIT_SETTINGS))
+    params = descend_wide(
+        rows, "pixels", "digit", WIDTH, DIGIT_SETTINGS, classes=[c for _, c in models], state=log, scaler=scaler_of(merged_moments(found))[1],
+        left_out=LeftOut("fold", [i for i, _ in models], [scalers[i] for i, _ in models]),
+    )
+    return {i: OneVsRestModel(tuple(classes[i]), tuple(p for p, (j, _) in zip(params, models) if j == i), scalers[i]) for i in classes}
+
+
 def digit_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images whose recorded digit is contradicted by models trained without them.
 
     ``doubt`` is how far the predicted digit's margin exceeds the recorded
     one's; it is null when no training image shows the recorded digit.
     """
-    images = finite_images(read_table(spark, data_dir, "digit_images"))
-    fold = F.pmod("image_id", F.lit(AUDIT_FOLDS))
-    judged = None
-    for i in range(AUDIT_FOLDS):
-        others = images.where(fold != i)
-        if others.isEmpty():
-            continue
-        model, _ = train_one_vs_rest(others, job="digit_label_audit")
+    images = finite_images(read_table(spark, data_dir, "digit_images")).withColumn("fold", F.pmod("image_id", F.lit(AUDIT_FOLDS)).cast("int"))
+    judged = spark.createDataFrame([], "image_id BIGINT, digit INT, predicted_digit INT, doubt DOUBLE")
+    for i, model in train_without_folds(images).items():
         place = F.array_position(F.array(*[F.lit(c) for c in model.classes]), F.col("digit")).cast("int")
-        part = scored_images(images.where(fold == i), model).where("predicted_digit != digit").select(
+        part = scored_images(images.where(F.col("fold") == i), model).where("predicted_digit != digit").select(
             "image_id", "digit", "predicted_digit",
             F.when(place > 0, F.col("margin") - F.try_element_at("margins", F.nullif(place, F.lit(0)))).alias("doubt"),
         )
-        judged = part if judged is None else judged.unionByName(part)
-    if judged is None:
-        return spark.createDataFrame([], "image_id BIGINT, digit INT, predicted_digit INT, doubt DOUBLE")
+        judged = judged.unionByName(part)
     return judged
 
 

@@ -30,3 +30,12 @@ def test_scoring_holds_few_scaled_rows_at_a_time(spark):
     rows = spark.range(0, 5000, 1, 1).select(F.array(F.col("id").cast("double")).alias("x"))
     scores = rows.select(scaled_products("x", np.array([[2.0]]), scaler=Watched((0.0,), (1.0,))).alias("s"))
     assert scores.agg(F.sum(F.col("s")[0])).first()[0] == 4999 * 5000
+
+
+@pytest.mark.parametrize("job", [digits.digit_label_audit])
+def test_all_models_of_a_job_share_each_pass(spark, small_dir, monkeypatch, job):
+    fits = []
+    settings = gradient.DescentSettings(iterations=1, step=1.0, loss="logistic")
+    monkeypatch.setattr(digits, "DIGIT_SETTINGS", settings)
+    monkeypatch.setattr(digits, "descend_wide", lambda *a, **b: fits.append(1) or gradient.descend_wide(*a, **b))
+    assert job(spark, small_dir).count() and len(fits) == 1
