@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from tablefit.functions.times import utc_instant
 from tablefit.operators.features import one_vs_rest_expand as expand_classes
-from tablefit.operators.gradient import DescentSettings, LeftOut, descend_wide, persisted
+from tablefit.operators.gradient import DescentSettings, LeftOut, descend_wide
 from tablefit.operators.models import OneVsRestModel, scaled_products
 from tablefit.operators.pca import (
     Components,
@@ -229,27 +229,28 @@ def digit_pca_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the digit classifier loses when it sees only the leading components.
 
     The one-vs-rest models train on the scores of the first ten components, of
-    as many as keep 99% of the variance, and of all 400.
+    as many as keep 99% of the variance, and of all 400.  They share each pass:
+    all are models over the 400 scores, of which each uses its first ones.
     """
-    rows = persisted(finite_images(read_table(spark, data_dir, "digit_images")).select("pixels", "digit"))
-    try:
-        n, scaler, comps = pixel_components(rows)
-        classes = sorted(r[0] for r in rows.select("digit").distinct().collect())
-        _, retained, chosen = retained_profile(comps.eigenvalues)
-        out = []
-        for k in sorted({N_COMPONENTS, chosen + 1, WIDTH}):
-            axes = comps.leading(k).vectors.T
-            scores = persisted(rows.select(scaled_products("pixels", axes, scaler=scaler).alias("scores"), "digit"))
-            try:
-                params = descend_wide(scores, "scores", "digit", k, DIGIT_SETTINGS, classes=classes)
-                model = OneVsRestModel(tuple(classes), tuple(params))
-                read = scores.select("digit", model.margins("scores").alias("margins"))
-                wrong = read.agg(F.avg((model.predict_class("margins") != F.col("digit")).cast("double"))).first()[0]
-            finally:
-                scores.unpersist()
-            out.append((k, float(retained[k - 1]), float(wrong), n))
-    finally:
-        rows.unpersist()
+    rows = finite_images(read_table(spark, data_dir, "digit_images")).select("pixels", "digit")
+    n, scaler, comps = pixel_components(rows)
+    classes = sorted(r[0] for r in rows.select("digit").distinct().collect())
+    _, retained, chosen = retained_profile(comps.eigenvalues)
+    sizes = sorted({N_COMPONENTS, chosen + 1, WIDTH})
+    axes = comps.vectors.T
+    params = descend_wide(
+        rows, "pixels", "digit", WIDTH, DIGIT_SETTINGS, classes=classes * len(sizes), scaler=scaler, axes=axes,
+        used=np.array([np.arange(WIDTH) < k for k in sizes for _ in classes]),
+    )
+    # A weighted sum of scores is one of the scaled pixels.
+    weights, intercepts = np.array([p.weights for p in params]) @ axes, np.array([p.intercept for p in params])
+    read = rows.select("digit", scaled_products("pixels", weights, intercepts, scaler).alias("margins"))
+    model = OneVsRestModel(tuple(classes), tuple(params[: len(classes)]))
+    wrong = read.agg(*[
+        F.avg((model.predict_class(F.slice("margins", i * len(classes) + 1, len(classes))) != F.col("digit")).cast("double"))
+        for i in range(len(sizes))
+    ]).first()
+    out = [(k, float(retained[k - 1]), float(share), n) for k, share in zip(sizes, wrong)]
     return spark.createDataFrame(out, "n_components INT, retained DOUBLE, error_rate DOUBLE, n_rows BIGINT")
 
 

@@ -32,7 +32,7 @@ def test_scoring_holds_few_scaled_rows_at_a_time(spark):
     assert scores.agg(F.sum(F.col("s")[0])).first()[0] == 4999 * 5000
 
 
-@pytest.mark.parametrize("job", [digits.digit_label_audit])
+@pytest.mark.parametrize("job", [digits.digit_label_audit, digits.digit_pca_classifier])
 def test_all_models_of_a_job_share_each_pass(spark, small_dir, monkeypatch, job):
     fits = []
     settings = gradient.DescentSettings(iterations=1, step=1.0, loss="logistic")
