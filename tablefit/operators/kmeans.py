@@ -153,7 +153,7 @@ def centroid_rows(palettes: DataFrame, by: Sequence[str], xs: Sequence[str], *ot
 
 
 def squared_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """From each row of ``x`` to all centroids (k x d), or to its own ones (n x k x d)."""
+    """From each row of ``x`` to all centroids (k x d)."""
     total = np.zeros(())
     for j in range(x.shape[1]):
         away = x[:, j, None] - centroids[..., j]
@@ -161,6 +161,38 @@ def squared_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return total
 
 
+# Points whose distances are measured together, so that these stay in a core's cache.
+CACHED_POINTS = 4096
+
+
+def nearest_pair(x: np.ndarray, centroids: np.ndarray, unknown: float, tie: float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of ``x`` the lowest centroid within ``tie`` of the nearest, and the squared distances to the nearest two.
+
+    All rows have the same centroids (k x d) or each its own (n x k x d).
+    Distances that are not a number count as ``unknown``.
+    """
+    k = centroids.shape[-2]
+    own, least, second = np.zeros(len(x), np.intp), np.full(len(x), np.inf), np.full(len(x), np.inf)
+    for start in range(0, len(x), CACHED_POINTS):
+        part = slice(start, start + CACHED_POINTS)
+        points, low, next_low = np.ascontiguousarray(x[part].T), least[part], second[part]
+        at = np.ascontiguousarray(np.moveaxis(centroids[part], 0, -1)) if centroids.ndim == 3 else centroids
+        squared = np.zeros((k, points.shape[1]))
+        for c in range(k):
+            for j, values in enumerate(points):
+                away = values - at[c, j]
+                away *= away
+                squared[c] += away
+        squared[np.isnan(squared)] = unknown
+        for row in squared:
+            np.minimum(next_low, np.maximum(low, row), out=next_low)
+            np.minimum(low, row, out=low)
+        limit = low + tie
+        for c in reversed(range(k)):
+            np.copyto(own[part], c, where=squared[c] <= limit)
+    return own, least, second
+
+
 def nearest_two(xs: Sequence[str]) -> Column:
     """Each row's nearest centroid in ``_palette`` and the squared distances to it and to the second nearest."""
     d = len(xs)
@@ -172,13 +204,9 @@ def nearest_two(xs: Sequence[str]) -> Column:
         # Missing centroids of smaller palettes are infinitely far.
         centroids = np.full((len(x), sizes.max(initial=1), d), np.inf)
         centroids[np.arange(centroids.shape[1]) < sizes[:, None]] = palettes.flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
-        squared = squared_distances(x, centroids)
-        squared[np.isnan(squared)] = np.inf
-        own, rows = squared.argmin(axis=1), np.arange(len(x))
-        least = squared[rows, own]
-        squared[rows, own] = np.inf
+        own, least, second = nearest_pair(x, centroids, unknown=np.inf)
         return pa.StructArray.from_arrays(
-            [pa.array(own, pa.int32()), pa.array(least), pa.array(squared.min(axis=1))], names=["cluster", "_d", "_second"]
+            [pa.array(own, pa.int32()), pa.array(least), pa.array(second)], names=["cluster", "_d", "_second"]
         )
 
     return nearest_two_of(F.flatten("_palette"), F.array(*[F.col(x).cast("double") for x in xs]))
@@ -370,12 +398,9 @@ def group_steps(keys: Sequence[str], xs: Sequence[str], rules: StepRules):
 
 def own_and_gap(x: np.ndarray, centroids: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's centroid, and how much farther the second nearest is."""
-    squared = squared_distances(x, centroids)
-    nearest_one, rows = squared.argmin(axis=1), np.arange(len(x))
-    least = squared[rows, nearest_one]
-    own = (squared <= least[:, None] + tie).argmax(axis=1) if tie else nearest_one
-    squared[rows, nearest_one] = np.inf
-    return own, np.sqrt(squared.min(axis=1)) - np.sqrt(least)
+    own, least, second = nearest_pair(x, centroids, unknown=-np.inf, tie=tie)
+    with np.errstate(invalid="ignore"):
+        return own, np.sqrt(second) - np.sqrt(least)
 
 
 def lloyd_steps(x: np.ndarray, w: np.ndarray, centroids: np.ndarray, sums: list[dict], steps: int, rules: StepRules) -> tuple[np.ndarray, int, bool]:

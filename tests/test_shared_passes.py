@@ -39,3 +39,12 @@ def test_all_models_of_a_job_share_each_pass(spark, small_dir, monkeypatch, job)
     monkeypatch.setattr(digits, "DIGIT_SETTINGS", settings)
     monkeypatch.setattr(digits, "descend_wide", lambda *a, **b: fits.append(1) or gradient.descend_wide(*a, **b))
     assert job(spark, small_dir).count() and len(fits) == 1
+
+
+def test_nearest_centroids_of_more_points_than_are_measured_together():
+    x = np.round(np.random.default_rng(1).random((2 * kmeans.CACHED_POINTS + 5, 3)), 1)
+    centroids = x[:7]
+    squared = ((x[:, None] - centroids) ** 2).sum(axis=2)
+    own, least, second = kmeans.nearest_pair(x, centroids, unknown=np.inf)
+    assert np.allclose(np.column_stack([least, second]), np.sort(squared, axis=1)[:, :2])
+    assert np.allclose(squared[np.arange(len(x)), own], least)
