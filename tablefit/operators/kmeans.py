@@ -4,24 +4,26 @@ Assignment is a projection (squared distances to every centroid, lowest
 index on ties), and the update is a grouped average with partial
 aggregation, so a cluster or group holding a large share of the rows is
 still summed in parallel.  Global centroids live on the driver (k x d
-numbers); per-group palettes live in a table that is checkpointed after
-every step, so lineage never grows with the number of steps.
+numbers).  One task takes all steps of a group that it can hold; larger
+groups are kept in blocks that all tasks pass over in each step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablefit.functions.vectors import ColumnLike, all_finite, argmin, col, seeded_uniform, squared_distance
-from tablefit.session import maybe_broadcast, scratch_folder
+from tablefit.operators.partials import merged
+from tablefit.session import iteration_conf, maybe_broadcast, scratch_folder
 
 
 NOT_SETTLED = "k-means did not reach a fixed point in {} steps"
@@ -293,12 +295,12 @@ def written_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Points of a group that one task takes one by one; the rest of a larger group stands for itself by sums.
+# Points of a group that one task takes; all tasks share each step of a larger group.
 OPEN_POINTS = 100_000
+# Blocks of a larger group's points that a task holds in Python at a time.
+BLOCKS_AT_ONCE = 16
 # Distances that differ by less may fall either way.
 CLOSE = 1e-6
-# What a task knows of the points that it does not hold, by centroid.
-SUMS = "ARRAY<STRUCT<cluster: INT, n: DOUBLE, total: ARRAY<DOUBLE>, gap: DOUBLE, far: STRUCT<_d: DOUBLE>>>"
 
 
 @dataclass(frozen=True)
@@ -329,73 +331,147 @@ def grouped_kmeans(
     ``by``, ``cluster`` (from 0) and ``xs``.  Where a group is fitted from
     several starts, the columns ``fits`` of ``start`` tell them apart.
 
-    One task takes all steps of a group of at most ``open_points`` points.  In
-    a larger one, a point keeps its centroid until the centroids have moved by
-    more than its gap, the difference of its distances to the nearest two.  So
-    each round measures all gaps, and one task per fit goes on with at most
-    about ``open_points`` points of the smallest gaps and the sums of all
-    others.  It takes steps until one of the summed points might change, which
-    starts the next round, and no task ever holds the group whole.
+    One task takes all steps of a group of at most ``open_points`` points.  Each
+    step of the larger ones is a pass over their points by all tasks, which add
+    up the sums of every centroid, so no task ever holds such a group whole.
     """
     by, keys = list(by), [*by, *fits]
     folder = scratch_folder(points.sparkSession, "grouped-kmeans")
     points = points.select(*by, *xs, "_w")
     large = large_groups(points, by, open_points)
     types = ", ".join(f"{c} {start.schema[c].dataType.simpleString()}" for c in keys)
-    schema = f"{types}, _palette ARRAY<ARRAY<DOUBLE>>, steps INT, done BOOLEAN"
-    state = written_table(palettes_by_group(start, keys, xs).select("*", F.lit(0).alias("steps"), F.lit(False).alias("done")), f"{folder}/start")
-    small, heads = (t if large is None else t.join(large, by, "left_anti") for t in (points, state.drop("done")))
-    heads = heads.withColumn("sums", F.lit(None).cast(SUMS))
+    schema = f"{types}, _palette ARRAY<ARRAY<DOUBLE>>, steps INT"
+    state = written_table(palettes_by_group(start, keys, xs), f"{folder}/start")
+    small, heads = (t if large is None else t.join(large, by, "left_anti") for t in (points, state))
     fitted = small.groupBy(*by).cogroup(heads.groupBy(*by)).applyInArrow(group_steps(keys, xs, rules), schema)
     fitted = written_table(fitted, f"{folder}/small")
-    if large is None:
-        return centroid_rows(fitted, keys, xs, "steps")
-    points, state = points.join(large, by, "left_semi"), written_table(state.join(large, by, "left_semi"), f"{folder}/round-0")
-    rounds = 0
-    while n_active := state.where("NOT done").count():
-        rounds += 1
-        active = state.where("NOT done").drop("done")
-        near = assign_to_palette(points, active, xs, n_active, by).drop("steps", "_palette")
-        near = near.withColumn("_gap", F.sqrt("_second") - F.sqrt("_d"))
-        # Classes of gaps that grow by a fifth, the close ones first.
-        near = near.withColumn("_class", F.when(F.col("_gap") > 2 * CLOSE, F.floor(4 * F.log2(F.least("_gap", F.lit(1e9))))).otherwise(-1000))
-        near = written_table(near.drop("_second"), f"{folder}/near-{rounds}")
-        so_far = F.sum("n").over(Window.partitionBy(*keys).orderBy("_class"))
-        classes = near.groupBy(*keys, "_class").agg(F.count(F.lit(1)).alias("n")).withColumn("n", so_far)
-        limits = classes.groupBy(*keys).agg(
-            F.coalesce(F.max(F.when(F.col("n") <= open_points, F.col("_class"))), F.min("_class")).alias("_limit")
-        )
-        near = near.join(maybe_broadcast(limits, n_active), keys)
-        summed = near.where("_class > _limit").groupBy(*keys, "cluster").agg(
-            F.sum("_w").alias("n"), F.array(*[F.sum(F.col(x) * F.col("_w")) for x in xs]).alias("total"), F.min("_gap").alias("gap"),
-            F.max(F.struct("_d", *[(-F.col(x)).alias(x) for x in xs])).alias("far"),
-        )
-        sums = summed.groupBy(*keys).agg(F.collect_list(F.struct("cluster", "n", "total", "gap", "far")).alias("sums"))
-        heads = active.join(sums, keys, "left")
-        opened = near.where("_class <= _limit").select(*keys, *xs, "_w")
-        moved = opened.groupBy(*keys).cogroup(heads.toDF(*heads.columns).groupBy(*keys)).applyInArrow(group_steps(keys, xs, rules), schema)
-        state = written_table(state.where("done").unionByName(moved), f"{folder}/round-{rounds}")
-    return centroid_rows(fitted.unionByName(state), keys, xs, "steps")
+    if large is not None:
+        rows = steps_by_passes(points.join(large, by, "left_semi"), state.join(large, by, "left_semi"), by, keys, xs, rules)
+        fitted = fitted.unionByName(points.sparkSession.createDataFrame(rows, schema))
+    return centroid_rows(fitted, keys, xs, "steps")
 
 
 def group_steps(keys: Sequence[str], xs: Sequence[str], rules: StepRules):
-    """The steps of one group's fits, from its open points and the sums of the others."""
+    """All steps of one group's fits."""
 
     def run(points: pa.Table, heads: pa.Table) -> pa.Table:
         # A fixed order of points makes every sum, and so every tie, the same in each run.
         points = points.sort_by([(x, "ascending") for x in xs])
         x = np.column_stack([points.column(c).to_numpy() for c in xs]).astype(float)
         w = points.column("_w").to_numpy()
-        ends = [lloyd_steps(x, w, np.array(h["_palette"], float), h["sums"] or [], h["steps"], rules) for h in heads.to_pylist()]
+        ends = [lloyd_steps(x, w, np.array(palette, float), rules) for palette in heads.column("_palette").to_pylist()]
         return pa.table({c: heads.column(c) for c in keys} | {
-            "_palette": pa.array([palette.tolist() for palette, _, _ in ends], pa.list_(pa.list_(pa.float64()))),
-            "steps": pa.array([steps for _, steps, _ in ends], pa.int32()),
-            "done": pa.array([done for _, _, done in ends], pa.bool_()),
+            "_palette": pa.array([palette.tolist() for palette, _ in ends], pa.list_(pa.list_(pa.float64()))),
+            "steps": pa.array([steps for _, steps in ends], pa.int32()),
         })
 
     return run
 
 
+def steps_by_passes(points: DataFrame, heads: DataFrame, by: list[str], keys: list[str], xs: Sequence[str], rules: StepRules) -> list[tuple]:
+    """All steps of large groups, each a pass that all their fits share: rows of (keys, _palette, steps).
+
+    Only the centroids reach the driver.
+    """
+    spark = points.sparkSession
+    heads = heads.select(*keys, "_palette").collect()
+    palettes, steps = [np.array(h["_palette"], float) for h in heads], [0] * len(heads)
+    active = list(range(len(heads)))
+    blocks = points_in_blocks(points, by, xs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Packing takes batches of full size, so it comes before the settings for blocks.
+        blocks.count()
+        with iteration_conf(spark, BLOCKS_AT_ONCE):
+            while active:
+                sums = merged(blocks, _partial_sums([(tuple(heads[i][c] for c in by), palettes[i]) for i in active], len(by), len(xs), rules.tie))
+                ends, going = np.cumsum([len(palettes[i]) for i in active]), []
+                for i, own in zip(active, np.split(sums, ends[:-1], axis=1)):
+
+                    def far(i=i) -> list[float]:
+                        one = spark.createDataFrame([(*(heads[i][c] for c in by), palettes[i].tolist())], heads_schema(points, by))
+                        distance = F.max(F.struct("_d", *[(-F.col(x)).alias(x) for x in xs])).alias("far")
+                        return [-v for v in assign_to_palette(points, one, xs, 1, by).agg(distance).first()["far"][1:]]
+
+                    palettes[i], taken, done = next_centroids(palettes[i], own[0], own[1:].T, steps[i], rules, far)
+                    steps[i] += taken
+                    if not done:
+                        going.append(i)
+                active = going
+    finally:
+        blocks.unpersist()
+    return [(*(h[c] for c in keys), palette.tolist(), n) for h, palette, n in zip(heads, palettes, steps)]
+
+
+def heads_schema(points: DataFrame, by: Sequence[str]) -> str:
+    return ", ".join(f"{c} {points.schema[c].dataType.simpleString()}" for c in by) + ", _palette ARRAY<ARRAY<DOUBLE>>"
+
+
+def points_in_blocks(points: DataFrame, by: Sequence[str], xs: Sequence[str]) -> DataFrame:
+    """Many points of a group in one row: the columns ``by`` and, as bytes, a matrix with a row for each of ``xs`` and the weights."""
+    columns = [*xs, "_w"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.zeros(batch.num_rows, bool)
+            changes[:1] = True
+            for c in by:
+                code = pc.fill_null(batch.column(c).dictionary_encode().indices, -1).to_numpy(zero_copy_only=False)
+                changes[1:] |= code[1:] != code[:-1]
+            starts = np.flatnonzero(changes)
+            numbers = np.vstack([batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in columns])
+            blocks = [numbers[:, s:e].tobytes() for s, e in zip(starts, [*starts[1:], batch.num_rows])]
+            first = pa.array(starts)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(first) for c in by), pa.array(blocks, pa.binary())], names=[*by, "numbers"])
+
+    types = ", ".join(f"{c} {points.schema[c].dataType.simpleString()}" for c in by)
+    # A fixed number of ranges, so that every core has a share of a small table too.
+    ranges = points.select(*by, *columns).repartitionByRange(points.sparkSession.sparkContext.defaultParallelism, *by, *xs)
+    return ranges.sortWithinPartitions(*by, *xs).mapInArrow(pack, f"{types}, numbers BINARY")
+
+
+def _partial_sums(fits: list[tuple[tuple, np.ndarray]], n_keys: int, d: int, tie: float):
+    """A task's weight and weighted sums of each fit's centroids, which stand side by side."""
+    places: dict[tuple, list[tuple[int, np.ndarray]]] = {}
+    width = 0
+    for key, palette in fits:
+        places.setdefault(key, []).append((width, palette))
+        width += len(palette)
+
+    def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros((d + 1, width))
+        for batch in batches:
+            for i in range(batch.num_rows):
+                numbers = np.frombuffer(batch.column(n_keys)[i].as_buffer()).reshape(d + 1, -1)
+                x, w = numbers[:d], numbers[d]
+                for at, palette in places.get(tuple(batch.column(c)[i].as_py() for c in range(n_keys)), []):
+                    own, k = nearest_pair(x.T, palette, unknown=-np.inf, tie=tie)[0], len(palette)
+                    total[:, at : at + k] += [np.bincount(own, w, k), *(np.bincount(own, w * v, k) for v in x)]
+        return total
+
+    return part
+
+
+def next_centroids(
+    centroids: np.ndarray, n: np.ndarray, total: np.ndarray, steps: int, rules: StepRules, far: Callable[[], Sequence[float]]
+) -> tuple[np.ndarray, int, bool]:
+    """The centroids after a step from the weight and sum of each one's points, the steps taken (0 or 1), and whether it was the last.
+
+    ``far`` finds the point farthest from its centroid, the lowest one on ties.
+    """
+    new = np.where(n[:, None] > 0, total / np.where(n > 0, n, 1.0)[:, None], centroids)
+    moved = np.sqrt(((new - centroids) ** 2).sum(axis=1)).max()
+    if not rules.fixed_point:
+        return new, 1, bool(moved <= rules.tol or steps + 1 >= rules.max_iter)
+    empty = np.flatnonzero(n == 0)
+    if not len(empty) and moved <= rules.tol:
+        return centroids, 0, True
+    if steps >= rules.max_iter:
+        raise RuntimeError(NOT_SETTLED.format(rules.max_iter))
+    if len(empty):
+        new[empty[0]] = far()
+    return new, 1, False
+
+
 def own_and_gap(x: np.ndarray, centroids: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's centroid, and how much farther the second nearest is."""
     own, least, second = nearest_pair(x, centroids, unknown=-np.inf, tie=tie)
@@ -403,49 +479,22 @@ def own_and_gap(x: np.ndarray, centroids: np.ndarray, tie: float) -> tuple[np.nd
         return own, np.sqrt(second) - np.sqrt(least)
 
 
-def lloyd_steps(x: np.ndarray, w: np.ndarray, centroids: np.ndarray, sums: list[dict], steps: int, rules: StepRules) -> tuple[np.ndarray, int, bool]:
-    """Steps until the rules end them or a summed point might change its centroid: centroids, steps, whether done."""
-    k, d = centroids.shape
-    other_n, other_total, other_gap = np.zeros(k), np.zeros((k, d)), np.full(k, np.inf)
-    for s in sums:
-        other_n[s["cluster"]], other_total[s["cluster"]], other_gap[s["cluster"]] = s["n"], s["total"], s["gap"]
+def lloyd_steps(x: np.ndarray, w: np.ndarray, centroids: np.ndarray, rules: StepRules) -> tuple[np.ndarray, int]:
+    """Steps until the rules end them: centroids and number of steps.
+
+    A point keeps its centroid until the centroids have moved by more than its
+    gap, the difference of its distances to the nearest two.
+    """
+    k, steps = len(centroids), 0
     own, gap = own_and_gap(x, centroids, rules.tie)
-    weighted = [w * x[:, j] for j in range(d)]
-    first = True
+    weighted = [w * values for values in x.T]
     while True:
-        n = np.bincount(own, w, k) + other_n
-        total = np.column_stack([np.bincount(own, wx, k) for wx in weighted]) + other_total
-        new = np.where(n[:, None] > 0, total / np.where(n > 0, n, 1.0)[:, None], centroids)
-        empty = np.flatnonzero(n == 0)
-        move = np.sqrt(((new - centroids) ** 2).sum(axis=1))
-        if rules.fixed_point:
-            if not len(empty) and move.max() <= rules.tol:
-                return centroids, steps, True
-            if steps >= rules.max_iter:
-                raise RuntimeError(NOT_SETTLED.format(rules.max_iter))
-            if len(empty):
-                if sums and not first:
-                    # The farthest of the summed points is only known where a round begins.
-                    return centroids, steps, False
-                new[empty[0]] = farthest(x, centroids[own], sums)
-                move = np.sqrt(((new - centroids) ** 2).sum(axis=1))
-        centroids, steps, first = new, steps + 1, False
-        if not rules.fixed_point and (move.max() <= rules.tol or steps >= rules.max_iter):
-            return centroids, steps, True
-        other_gap = other_gap - move - move.max()
-        if (other_gap <= CLOSE).any():
-            return centroids, steps, False
+        n, total = np.bincount(own, w, k), np.column_stack([np.bincount(own, wx, k) for wx in weighted])
+        new, taken, done = next_centroids(centroids, n, total, steps, rules, lambda: x[((x - centroids[own]) ** 2).sum(axis=1).argmax()])
+        move, centroids, steps = np.sqrt(((new - centroids) ** 2).sum(axis=1)), new, steps + taken
+        if done:
+            return centroids, steps
         gap -= move[own] + move.max()
         stale = np.flatnonzero(gap <= CLOSE)
         if len(stale):
             own[stale], gap[stale] = own_and_gap(x[stale], centroids, rules.tie)
-
-
-def farthest(x: np.ndarray, own: np.ndarray, sums: list[dict]) -> np.ndarray:
-    """The point farthest from its centroid, the lowest one on ties."""
-    squared = ((x - own) ** 2).sum(axis=1)
-    candidates = [tuple(s["far"].values()) for s in sums]
-    if len(x):
-        i = int(squared.argmax())
-        candidates.append((squared[i], *-x[i]))
-    return -np.array(max(candidates)[1:])

@@ -48,3 +48,12 @@ def test_nearest_centroids_of_more_points_than_are_measured_together():
     own, least, second = kmeans.nearest_pair(x, centroids, unknown=np.inf)
     assert np.allclose(np.column_stack([least, second]), np.sort(squared, axis=1)[:, :2])
     assert np.allclose(squared[np.arange(len(x)), own], least)
+
+
+def test_each_step_of_large_groups_is_one_pass(spark, monkeypatch):
+    passes, merged = [], kmeans.merged
+    monkeypatch.setattr(kmeans, "merged", lambda *a: passes.append(1) or merged(*a))
+    points = spark.range(120).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("x"), F.lit(1.0).alias("_w"))
+    start = spark.createDataFrame([(g, c, float(c)) for g in range(2) for c in range(3)], "g LONG, cluster INT, x DOUBLE")
+    found = kmeans.grouped_kmeans(points, start, ["g"], ["x"], kmeans.StepRules(max_iter=6), open_points=10)
+    assert found.agg(F.max("steps")).first()[0] == len(passes) == 6
