@@ -34,12 +34,18 @@ def pieces_of(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> I
     values = batch.column(column)
     sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
     sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
+    for start, stop in runs_within(sizes, limit):
+        yield batch.slice(start, stop - start)
+
+
+def runs_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Begin and end of runs of neighbours whose sizes add up to ``limit`` at most; a larger one comes alone."""
     run = np.cumsum(sizes, dtype=np.int64)
     start = 0
-    while start < batch.num_rows:
+    while start < len(run):
         before = run[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(run, before + limit, side="right")))
-        yield batch.slice(start, stop - start)
+        yield start, stop
         start = stop
 
 

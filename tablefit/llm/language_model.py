@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tablefit.llm.batches import pieces_of, sums_of
 from tablefit.llm.token_files import stored, unpack
-from tablefit.llm.word_table import blocks_of, places_of_blocks
+from tablefit.llm.word_table import in_blocks, places_of_blocks, read_block
 
 # Classes are leaves of a tree of two levels with this many branches each.
 BRANCHES = 64
@@ -63,14 +63,14 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def words_of_texts(docs: DataFrame) -> DataFrame:
     """Each distinct word of a block of texts, its place there and how often it occurs: (word, block, place, n)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, _, distinct, places, _ in blocks_of(batches, split_words):
-            at, n = np.arange(len(distinct), dtype=np.int32), np.bincount(places, minlength=len(distinct))
-            yield pa.RecordBatch.from_arrays(
-                [distinct, pa.array(np.full(len(distinct), key)), pa.array(at), pa.array(n)], names=["word", "block", "place", "n"]
-            )
+    def rows_of(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        key, distinct, places, _ = read_block(block, split_words)
+        at, n = np.arange(len(distinct), dtype=np.int32), np.bincount(places, minlength=len(distinct))
+        yield pa.RecordBatch.from_arrays(
+            [distinct, pa.array(np.full(len(distinct), key)), pa.array(at), pa.array(n)], names=["word", "block", "place", "n"]
+        )
 
-    words = docs.select("doc_id", "text").mapInArrow(run, "word binary, block long, place int, n long")
+    words = docs.select("doc_id", "text").mapInArrow(in_blocks(rows_of), "word binary, block long, place int, n long")
     return stored(words, "words-of-texts")
 
 

@@ -22,11 +22,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tablefit.llm.batches import pieces_of, ragged, string_bytes, sums_of, texts_of
+from tablefit.llm.batches import pieces_of, ragged, runs_within, string_bytes, sums_of, texts_of
 from tablefit.llm.token_files import pack, unpack
 
 BLOCK_BYTES = 32_000_000
 SPLIT_BYTES = 2_000_000
+# Words of a block's texts that are packed or joined to their ids at a time.
+PART_WORDS = 500_000
 
 # The words of all texts in a row, as a dictionary array of bytes, and how many each text has.
 Split = Callable[[pa.Array], tuple[pa.DictionaryArray, np.ndarray]]
@@ -49,47 +51,60 @@ def places_by_length(words: pa.Array, counts: np.ndarray) -> np.ndarray:
     return order
 
 
-def blocks_of(batches: Iterator[pa.RecordBatch], split: Split) -> Iterator[tuple[int, pa.Array, pa.Array, np.ndarray, np.ndarray]]:
-    """Blocks of whole texts: name, doc_ids, distinct words, each word's place among them, words a text."""
-    for batch in batches:
-        for block in pieces_of(batch, "text", BLOCK_BYTES):
-            name = hashlib.blake2b(repr(block.column("doc_id").to_pylist()).encode(), digest_size=8)
-            words, counts = [], []
-            for part in pieces_of(block, "text", SPLIT_BYTES):
-                texts = texts_of(part.column("text"))
-                name.update(string_bytes(texts)[0])
-                found, sizes = split(texts)
-                words.append(found)
-                counts.append(sizes)
-            table = pa.chunked_array(words).unify_dictionaries()
-            index = np.concatenate([c.indices.to_numpy() for c in table.chunks])
-            distinct = table.chunk(0).dictionary
-            order = places_by_length(distinct, np.bincount(index, minlength=len(distinct)))
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
-            key = int.from_bytes(name.digest(), "little", signed=True)
-            yield key, block.column("doc_id"), distinct.take(pa.array(order)), place[index], np.concatenate(counts)
+def read_block(block: pa.RecordBatch, split: Split) -> tuple[int, pa.Array, np.ndarray, np.ndarray]:
+    """A block of whole texts: name, distinct words, each word's place among them, words a text."""
+    name = hashlib.blake2b(repr(block.column("doc_id").to_pylist()).encode(), digest_size=8)
+    words, counts = [], []
+    for part in pieces_of(block, "text", SPLIT_BYTES):
+        texts = texts_of(part.column("text"))
+        name.update(string_bytes(texts)[0])
+        found, sizes = split(texts)
+        words.append(found)
+        counts.append(sizes)
+    words = pa.chunked_array(words).unify_dictionaries().chunks
+    distinct = words[0].dictionary
+    # One piece after the other, since counting widens the numbers that it reads.
+    order = places_by_length(distinct, sum(np.bincount(w.indices.to_numpy(), minlength=len(distinct)) for w in words))
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    key = int.from_bytes(name.digest(), "little", signed=True)
+    places = np.concatenate([place[w.indices.to_numpy()] for w in words])
+    return key, distinct.take(pa.array(order)), places, np.concatenate(counts)
+
+
+def in_blocks(rows_of: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Applies ``rows_of`` to one block after the other; what it held for a block is free before the next."""
 
-
-def words_of_blocks(split: Split) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, _, distinct, _, _ in blocks_of(batches, split):
-            keys, places = np.full(len(distinct), key), np.arange(len(distinct), dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([distinct, pa.array(keys), pa.array(places)], names=["word", "block", "place"])
+        for batch in batches:
+            for block in pieces_of(batch, "text", BLOCK_BYTES):
+                yield from rows_of(block)
 
     return run
 
 
+def words_of_blocks(split: Split) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def rows_of(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        key, distinct = read_block(block, split)[:2]
+        keys, places = np.full(len(distinct), key), np.arange(len(distinct), dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([distinct, pa.array(keys), pa.array(places)], names=["word", "block", "place"])
+
+    return in_blocks(rows_of)
+
+
 def places_of_blocks(split: Split) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, doc_ids, _, places, counts in blocks_of(batches, split):
-            control, data = pack(places, np.concatenate(([0], np.cumsum(counts))))
+    def rows_of(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        key, _, places, counts = read_block(block, split)
+        offsets = np.concatenate(([0], np.cumsum(counts)))
+        for start, stop in runs_within(counts, PART_WORDS):
+            own = offsets[start : stop + 1]
+            control, data = pack(places[own[0] : own[-1]], own - own[0])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(counts), key)), doc_ids, pa.array(counts), control, data],
+                [pa.array(np.full(stop - start, key)), block.column("doc_id").slice(start, stop - start), pa.array(counts[start:stop]), control, data],
                 names=["block", "doc_id", "n_words", "control", "data"],
             )
 
-    return run
+    return in_blocks(rows_of)
 
 
 def encode_sorted(encode: Encode, width: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -126,21 +141,25 @@ def join_block(width: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The ids of a block's texts from the ids of its words."""
 
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        counts = texts.column("n_words").to_numpy()
-        control, data = (texts.column(c).combine_chunks() for c in ("control", "data"))
-        places = unpack(control, data, counts) if counts.sum() else np.zeros(0, np.int64)
         data, cuts = string_bytes(words.column("ids").combine_chunks())
         known, at = np.unique(data[ragged(cuts[:-1], np.full(len(cuts) - 1, 4))].view("<u4"), return_index=True)
-        if len(places) and places.max() >= len(known):
-            raise RuntimeError("the texts changed between two reads; encode a stored table instead")
         bytes_ = np.diff(cuts)[at] - 4
         flat = data[ragged(cuts[:-1][at] + 4, bytes_)].view(width)
         size = bytes_ // np.dtype(width).itemsize
         first = np.cumsum(size) - size
-        ids = flat[ragged(first[places], size[places])].astype(np.int32)
-        sizes = sums_of(size[places], np.concatenate(([0], np.cumsum(counts))))
-        ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, pa.array(ids))})
+        parts = []
+        for start, stop in runs_within(texts.column("n_words").to_numpy(), PART_WORDS):
+            part = texts.slice(start, stop - start).combine_chunks()
+            counts = part.column("n_words").to_numpy()
+            control, data = (part.column(c).combine_chunks() for c in ("control", "data"))
+            places = unpack(control, data, counts) if counts.sum() else np.zeros(0, np.int64)
+            if len(places) and places.max() >= len(known):
+                raise RuntimeError("the texts changed between two reads; encode a stored table instead")
+            ids = flat[ragged(first[places], size[places])].astype(np.int32)
+            sizes = sums_of(size[places], np.concatenate(([0], np.cumsum(counts))))
+            ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+            parts.append(pa.table({"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, pa.array(ids))}))
+        return pa.concat_tables(parts) if parts else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
 
     return run
 
