@@ -82,7 +82,7 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all texts' ids to compact files and reads them back: doc_id, start, n_tokens, ids_crc32."""
     encoded = bpe.encode_in_batches(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), END_ID)
     path = scratch_folder(spark, "token-files")
-    ranking = token_files.write_token_files(token_files.stored(encoded, "token-ids"), path)
+    ranking = token_files.write_token_files(token_files.stored(encoded, "token-ids", token_files.CODEC), path)
     return token_files.read_token_files(spark, path, ranking)
 
 

@@ -27,6 +27,8 @@ from tablefit.session import scratch_folder
 CODE_LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], np.uint8)
 # Ids or codes that a task works on at a time.
 PART_BYTES = 4_000_000
+# Byte-aligned codes leave it to the files' compression to give frequent bytes fewer bits, which Snappy does not do.
+CODEC = "zstd"
 FILE_SCHEMA = "shard int, before long, doc_id long, n_tokens long, control binary, data binary"
 
 
@@ -121,9 +123,9 @@ def write_token_files(encoded: DataFrame, path: str) -> np.ndarray:
 
     filled = encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
     # Sorting reads its rows twice, first for the bounds of its ranges.
-    short = stored(filled.mapInArrow(shorten, "doc_id long, n_tokens long, control binary, data binary"), "short-ids")
+    short = stored(filled.mapInArrow(shorten, "doc_id long, n_tokens long, control binary, data binary"), "short-ids", CODEC)
     ordered = short.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
-    ordered.mapInArrow(number, FILE_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(number, FILE_SCHEMA).write.parquet(path, compression=CODEC)
     return ranking
 
 
@@ -158,8 +160,11 @@ def read_token_files(spark: SparkSession, path: str, ranking: np.ndarray) -> Dat
     return rows.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The same rows as a table in the shared checkpoint folder, so that later steps do not repeat the work."""
+def stored(df: DataFrame, name: str, codec: str | None = None) -> DataFrame:
+    """The same rows as a table in the shared checkpoint folder, so that later steps do not repeat the work.
+
+    ``codec`` compresses its files; the session names one otherwise.
+    """
     path = scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)

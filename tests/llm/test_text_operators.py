@@ -86,6 +86,17 @@ def test_token_files_return_every_id_in_order(spark, odd, word_bpe):
         start += len(ids)
 
 
+def test_stored_ids_take_fewer_bytes_than_their_codes(spark):
+    # Made-up ids without repeated passages, few of them frequent.
+    rng = np.random.default_rng(3)
+    docs = [(i, np.minimum(rng.zipf(1.3, 2000), 40_000).tolist()) for i in range(100)]
+    path = scratch_folder(spark, "small-files-test")
+    token_files.write_token_files(spark.createDataFrame(docs, "doc_id long, ids array<int>"), path)
+    codes = spark.read.parquet(path).agg(F.sum(F.length("control") + F.length("data"))).first()[0]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    assert files.agg(F.sum("length")).first()[0] < 0.85 * codes
+
+
 def test_packed_integers_come_back():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     offsets = np.array([0, 0, 1, 6, 9])
