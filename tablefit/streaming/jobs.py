@@ -44,12 +44,20 @@ def stream_listing_price_scores(spark: SparkSession, data_dir: str) -> DataFrame
     return state.read("rows", "listing_id BIGINT, listed_at TIMESTAMP, received_at TIMESTAMP, predicted_price DOUBLE, batch_id INT").drop("batch_id")
 
 
+def fixed_colours(pixels: DataFrame) -> DataFrame:
+    """Each pixel with the index of its nearest fixed-palette colour, null where a channel is unknown.
+
+    An unknown channel makes every distance null, and so the index.  Under a
+    condition of its own Spark would compute the distances anew for each use, in
+    a method too long for the JVM to compile.
+    """
+    return pixels.select("pixel_id", "photo_id", photos.nearest_fixed_colour().alias("cluster"))
+
+
 def stream_pixel_quantize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest fixed-palette colour of each arriving pixel, once per pixel_id."""
     state = StreamState(spark, "stream_pixel_quantize", data_dir, "photo_pixels")
-    rows = read_table_stream(spark, data_dir, "photo_pixels").dropDuplicates(["pixel_id"])
-    known = F.col("red").isNotNull() & F.col("green").isNotNull() & F.col("blue").isNotNull()
-    out = rows.select("pixel_id", "photo_id", F.when(known, photos.nearest_fixed_colour()).alias("cluster"))
+    out = fixed_colours(read_table_stream(spark, data_dir, "photo_pixels")).dropDuplicates(["pixel_id"])
     state.run(out)
     return state.read("rows", "pixel_id BIGINT, photo_id BIGINT, cluster INT, batch_id INT").drop("batch_id")
 

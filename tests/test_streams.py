@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import re
 
 import pytest
 from pyarrow import parquet
@@ -90,3 +91,16 @@ def test_equal_arrival_times_fall_to_the_lowest_lot(spark, tmp_path):
     assert [(r.n_tests, r.n_wrong) for r in jobs.stream_chip_hourly_error(spark, str(tmp_path)).collect()] == [(1, 1)]
     kept = chips.one_per_test(read_table(spark, str(tmp_path), "chip_tests")).first()
     assert (kept.lot_id, kept.accepted) == (1, 0)
+
+
+def test_fixed_colours_run_as_compiled_code(spark, capsys):
+    pixels = spark.createDataFrame(
+        [(1, 7, 0.1, 0.3, 0.1), (2, 7, 0.9, 0.7, 0.95), (3, 7, 0.5, None, 0.5)],
+        "pixel_id LONG, photo_id LONG, red DOUBLE, green DOUBLE, blue DOUBLE",
+    )
+    colours = jobs.fixed_colours(pixels)
+    assert [tuple(r) for r in colours.orderBy("pixel_id").collect()] == [(1, 7, 0), (2, 7, 15), (3, 7, None)]
+    colours.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) < 8000
