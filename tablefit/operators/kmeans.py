@@ -195,23 +195,35 @@ def nearest_pair(x: np.ndarray, centroids: np.ndarray, unknown: float, tie: floa
     return own, least, second
 
 
+def packed(numbers: Column) -> Column:
+    """Each row's list of numbers as bytes, which Spark hands to Python much faster than a list."""
+
+    @F.arrow_udf("BINARY")
+    def as_bytes(rows: pa.Array) -> pa.Array:
+        return pa.array([np.asarray(row, float).tobytes() for row in rows.to_pylist()], pa.binary())
+
+    return as_bytes(numbers)
+
+
 def nearest_two(xs: Sequence[str]) -> Column:
-    """Each row's nearest centroid in ``_palette`` and the squared distances to it and to the second nearest."""
+    """Each row's nearest centroid in ``_packed`` and the squared distances to it and to the second nearest."""
     d = len(xs)
 
     @F.arrow_udf("cluster INT, _d DOUBLE, _second DOUBLE")
-    def nearest_two_of(palettes: pa.Array, points: pa.Array) -> pa.Array:
-        x = points.flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
-        sizes = pc.list_value_length(palettes).to_numpy(zero_copy_only=False) // d
+    def nearest_two_of(palettes: pa.Array, *coordinates: pa.Array) -> pa.Array:
+        x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in coordinates])
+        coded = palettes.dictionary_encode()
+        own_palettes = [np.frombuffer(p).reshape(-1, d) for p in coded.dictionary.to_pylist()]
         # Missing centroids of smaller palettes are infinitely far.
-        centroids = np.full((len(x), sizes.max(initial=1), d), np.inf)
-        centroids[np.arange(centroids.shape[1]) < sizes[:, None]] = palettes.flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
-        own, least, second = nearest_pair(x, centroids, unknown=np.inf)
+        centroids = np.full((len(own_palettes), max(map(len, own_palettes), default=1), d), np.inf)
+        for to, palette in zip(centroids, own_palettes):
+            to[: len(palette)] = palette
+        own, least, second = nearest_pair(x, centroids[coded.indices.to_numpy()], unknown=np.inf)
         return pa.StructArray.from_arrays(
             [pa.array(own, pa.int32()), pa.array(least), pa.array(second)], names=["cluster", "_d", "_second"]
         )
 
-    return nearest_two_of(F.flatten("_palette"), F.array(*[F.col(x).cast("double") for x in xs]))
+    return nearest_two_of("_packed", *[F.col(x).cast("double") for x in xs])
 
 
 def assign_to_palette(points: DataFrame, palettes: DataFrame, xs: Sequence[str], n_groups: int, by: Sequence[str]) -> DataFrame:
@@ -221,8 +233,9 @@ def assign_to_palette(points: DataFrame, palettes: DataFrame, xs: Sequence[str],
     ``_second`` (infinite without one).  A group with several palettes gives
     each point once for every palette.
     """
+    palettes = palettes.withColumn("_packed", packed(F.flatten("_palette")))
     joined = points.join(maybe_broadcast(palettes, n_groups), list(by))
-    return joined.withColumn("_near", nearest_two(xs)).select("*", "_near.*").drop("_near")
+    return joined.withColumn("_near", nearest_two(xs)).select("*", "_near.*").drop("_near", "_packed")
 
 
 def large_groups(points: DataFrame, by: Sequence[str], limit: int) -> DataFrame | None:

@@ -48,10 +48,9 @@ def clean_pixels(pixels: DataFrame) -> DataFrame:
 def cleaned_pixel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean pixels written once to the checkpoint folder and read back.
 
-    The photo jobs read the pixels three times (start colours, k-means,
-    quantization); a written table saves repeating the de-duplication
-    shuffle, cuts the lineage, and leaves no cached blocks behind the lazy
-    result.
+    Quantization reads the pixels twice (for their colours, and to replace
+    them); a written table saves repeating the de-duplication shuffle, cuts
+    the lineage, and leaves no cached blocks behind the lazy result.
     """
     pixels = clean_pixels(read_table(spark, data_dir, "photo_pixels")).select("photo_id", "pixel_id", *RGB)
     return written_table(pixels, scratch_folder(spark, "clean-pixels"))
@@ -94,15 +93,13 @@ def _palette_report(colours: DataFrame, palette: DataFrame) -> DataFrame:
 
 def photo_palette_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's 16-colour palette from its first distinct colours, at most 20 steps."""
-    pixels = cleaned_pixel_table(spark, data_dir)
-    colours = colour_table(pixels)
+    colours = colour_table(clean_pixels(read_table(spark, data_dir, "photo_pixels")))
     return _palette_report(colours, fit_palettes(colours, FROM_FIRST_COLOURS))
 
 
 def photo_palettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's palette run to a k-means fixed point where every colour has pixels."""
-    pixels = cleaned_pixel_table(spark, data_dir)
-    colours = colour_table(pixels)
+    colours = colour_table(clean_pixels(read_table(spark, data_dir, "photo_pixels")))
     return _palette_report(colours, fit_palettes(colours, SETTLED)).drop("photo_cost")
 
 

@@ -57,3 +57,13 @@ def test_each_step_of_large_groups_is_one_pass(spark, monkeypatch):
     start = spark.createDataFrame([(g, c, float(c)) for g in range(2) for c in range(3)], "g LONG, cluster INT, x DOUBLE")
     found = kmeans.grouped_kmeans(points, start, ["g"], ["x"], kmeans.StepRules(max_iter=6), open_points=10)
     assert found.agg(F.max("steps")).first()[0] == len(passes) == 6
+
+
+def test_palettes_of_several_sizes_share_a_batch(spark):
+    points = spark.createDataFrame([(g, float(x)) for x in range(6) for g in (1, 2)], "g INT, x DOUBLE").coalesce(1)
+    palettes = spark.createDataFrame([(1, [[0.0], [5.0]]), (2, [[4.0]])], "g INT, _palette ARRAY<ARRAY<DOUBLE>>")
+    near = kmeans.assign_to_palette(points, palettes, ["x"], 2, ["g"])
+    assert near.columns == ["g", "x", "_palette", "cluster", "_d", "_second"]
+    for r in near.collect():
+        away = sorted(((r["x"] - c[0]) ** 2, i) for i, c in enumerate(r["_palette"]))
+        assert (r["_d"], r["cluster"]) == away[0] and r["_second"] == (away[1][0] if len(away) > 1 else float("inf"))
